@@ -5,6 +5,7 @@ named like the source tables. The files favour clarity over speed; the tests hol
 """
 
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
 
@@ -12,3 +13,9 @@ def definition_sql(name: str) -> str:
     """The SQL of ``name``, such as ``"reports/top_next_models"``; ``${name}`` includes another."""
     text = files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{([\w/]+)\}", lambda include: definition_sql(include[1]), text)
+
+
+def sql_of_job(job: Callable) -> str | None:
+    """The SQL in the file named like ``job`` beside its module, if there is one."""
+    name = f"{job.__module__.split('.')[1]}/{job.__name__}"
+    return definition_sql(name) if files(__package__).joinpath(f"{name}.sql").is_file() else None

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idpair.sources.keys import ID
 from idpair.sources.schemas import TELCO
 from idpair.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def carrier_bridge(telco: DataFrame) -> DataFrame:
             F.max("data_month").alias("last_month"),
         )
     )
-    named = F.count("carrier").over(Window.partitionBy("market", "ifa"))
+    named = F.count("carrier").over(Window.partitionBy(*ID))
     return (
         per_carrier.withColumn("named", named)
         .where(F.col("carrier").isNotNull() | (F.col("named") == 0))

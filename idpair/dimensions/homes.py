@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from idpair.functions.columns import greatest_row
 from idpair.functions.geo import geohash_prefix
+from idpair.sources.keys import ID
 from idpair.sources.tables import AREA_LEVELS, read_homes
 
 
@@ -13,7 +14,7 @@ def best_homes(homes: DataFrame) -> DataFrame:
     best = greatest_row("data_month", "home_total_days", "home_geohash", *AREA_LEVELS)
     return (
         homes.dropna(subset="ifa")
-        .groupBy("market", "ifa")
+        .groupBy(*ID)
         .agg(best.alias("best"), F.count("*").alias("candidates"))
         .select(
             "market",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import geohash_prefix
+from idpair.operators.joins import lookup_join
 from idpair.sources.schemas import CELLS, HOUSEHOLDS
 from idpair.sources.tables import read_table, read_tables
 
@@ -18,16 +19,13 @@ def member_rows(households: DataFrame) -> DataFrame:
 def member_areas(households: DataFrame, cells: DataFrame) -> DataFrame:
     """The member rows with the area of their home's cell, null where the lookup lacks the cell.
 
-    The lookup is joined before the members are unfolded. Spark broadcasts it while its files are
-    small, and beyond that splits crowded cells with its skew join.
+    The lookup is joined before the members are unfolded, so once per household.
     """
     lookup = cells.select(
         "market", F.col("geohash6").alias("home_geohash6"), "geohash6", *AREA_COLUMNS
     )
-    located = households.withColumn("home_geohash6", geohash_prefix("home_geohash")).join(
-        lookup, ["market", "home_geohash6"], "left"
-    )
-    return member_rows(located).select(
+    located = households.withColumn("home_geohash6", geohash_prefix("home_geohash"))
+    return member_rows(lookup_join(located, [lookup], ["home_geohash6", "market"])).select(
         "market",
         "household_id",
         "household_size",

@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idpair.estimates.merging import aggregate_in_two_steps
 from idpair.quality.keys import key_rows, monthly_sources
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
 
-# A frequent-items sketch of this size miscounts by less than 0.03% of the rows.
-TRACKED_IDS = 10_000
+# A frequent-items sketch of this size miscounts by less than 0.09% of the rows.
+TRACKED_IDS = 3000
 
 REPORTED_SHARE = 0.00375
 
@@ -21,13 +22,18 @@ def heavy_ids(keys: DataFrame) -> DataFrame:
     With the sketch's error, an id with 0.5% of the rows is always found and one with less than
     0.25% never is.
     """
-    most = F.lit(math.ceil(1 / REPORTED_SHARE))
-    frequent = F.call_function("approx_top_k", F.col("ifa"), most, F.lit(TRACKED_IDS))
+    size, most = F.lit(TRACKED_IDS), F.lit(math.ceil(1 / REPORTED_SHARE))
+    steps = {
+        "sketch": (
+            F.call_function("approx_top_k_accumulate", F.col("ifa"), size),
+            F.call_function("approx_top_k_combine", F.col("sketch"), size),
+        ),
+        "source_rows": (F.count("*"), F.sum("source_rows")),
+    }
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
-        keys.dropna(subset="ifa")
-        .groupBy("source")
-        .agg(frequent.alias("frequent"), F.count("*").alias("source_rows"))
-        .select("source", F.inline("frequent").alias("ifa", "estimated_rows"), "source_rows")
+        aggregate_in_two_steps(keys.dropna(subset="ifa"), ["source"], steps)
+        .select("source", F.inline(frequent).alias("ifa", "estimated_rows"), "source_rows")
         .where(F.col("estimated_rows") >= REPORTED_SHARE * F.col("source_rows"))
     )
 

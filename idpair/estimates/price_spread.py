@@ -11,7 +11,7 @@ from idpair.sources.tables import read_table
 PERCENTILES = [10, 25, 50, 75, 90, 99]
 
 # A reported price is off its true rank by at most one part in this many.
-ACCURACY = 10_000
+ACCURACY = 2000
 
 
 def price_percentiles(pairs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idpair.estimates.merging import aggregate_in_two_steps
+from idpair.sources.keys import ID_MONTH
 from idpair.sources.schemas import LISTS, TELCO
 from idpair.sources.tables import read_table, read_tables
 from idpair.storage.parquet import write_table
@@ -16,8 +18,7 @@ THETA_BITS = 16
 
 
 def _carrier_users(telco: DataFrame) -> DataFrame:
-    rows = telco.select("market", "data_month", "ifa", F.explode("cellular_carriers").alias("carrier"))
-    return rows.dropna()
+    return telco.select(*ID_MONTH, F.explode("cellular_carriers").alias("carrier")).dropna()
 
 
 def _id_number() -> Column:
@@ -27,12 +28,12 @@ def _id_number() -> Column:
 
 def monthly_sketches(telco: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the ids of each market, carrier and month."""
-    sketch = F.hll_sketch_agg(_id_number(), HLL_BITS).alias("sketch")
-    return _carrier_users(telco).groupBy("market", "carrier", "data_month").agg(sketch)
+    steps = {"sketch": (F.hll_sketch_agg(_id_number(), HLL_BITS), F.hll_union_agg("sketch"))}
+    return aggregate_in_two_steps(_carrier_users(telco), ["market", "carrier", "data_month"], steps)
 
 
 def reach_by_range(sketches: DataFrame) -> DataFrame:
-    """Each carrier's distinct ids between any two of its months, from ``monthly_sketches`` alone."""
+    """Each carrier's distinct ids between any two of its months, from ``monthly_sketches``."""
     carrier = ["market", "carrier"]
     months_so_far = F.collect_list("data_month").over(
         Window.partitionBy(*carrier).orderBy("data_month")
@@ -60,15 +61,19 @@ def approx_carrier_reach(
 
 def audience_overlaps(telco: DataFrame, lists: DataFrame) -> DataFrame:
     """The ids that each lifestage shares with each carrier, by intersecting theta sketches."""
-    sketch = F.theta_sketch_agg(_id_number(), THETA_BITS)
-    audiences = lists.dropna().groupBy("market", "lifestage").agg(sketch.alias("listed"))
-    carriers = _carrier_users(telco).groupBy("market", "carrier").agg(sketch.alias("users"))
+    audiences = _theta_sketches(lists.dropna(subset="ifa"), "lifestage", "listed")
+    carriers = _theta_sketches(_carrier_users(telco), "carrier", "users")
     shared = F.theta_sketch_estimate(F.theta_intersection("listed", "users"))
     return audiences.join(carriers, "market").select(
         "market", "lifestage", "carrier", shared.alias("shared_ids")
     )
 
 
+def _theta_sketches(rows: DataFrame, label: str, name: str) -> DataFrame:
+    steps = (F.theta_sketch_agg(_id_number(), THETA_BITS), F.theta_union_agg(name, THETA_BITS))
+    return aggregate_in_two_steps(rows, ["market", label], {name: steps})
+
+
 def approx_list_carrier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many ids of each lifestage audience each carrier reaches."""
     return audience_overlaps(*read_tables(spark, data_dir, TELCO, LISTS))

@@ -5,25 +5,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.operators.profiles import TELCO_ATTRIBUTES
-from idpair.sources.schemas import LISTS, TELCO
+from idpair.sources.keys import ID_MONTH, MARKET_MONTH
+from idpair.sources.schemas import LISTS, TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_tables
 
-MARKET_MONTH = ["market", "data_month"]
-
 
 def panel_cells(telco: DataFrame, lists: DataFrame) -> DataFrame:
     """Per month and combination of attributes: all ``units``, and the listed ``panel_units``.
 
     A unit is an id with one of its combinations.
     """
-    key = [*MARKET_MONTH, "ifa"]
-    listed = lists.select(*key).distinct().withColumn("listed", F.lit(True))
+    listed = lists.select(*ID_MONTH).distinct().withColumn("listed", F.lit(True))
     return (
         telco.dropna(subset="ifa")
-        .select(*key, *TELCO_ATTRIBUTES)
+        .select(*ID_MONTH, *TELCO_ATTRIBUTES)
         .distinct()
-        .join(listed, key, "left")
+        .join(listed, ID_MONTH, "left")
         .groupBy(*MARKET_MONTH, *TELCO_ATTRIBUTES)
         .agg(F.count("*").alias("units"), F.count("listed").alias("panel_units"))
     )

@@ -12,6 +12,12 @@ def month_index(month: ColumnOrName) -> Column:
     return (F.floor(month / 100) * 12 + month % 100 - 1).cast("int")
 
 
+def month_before(month: int) -> int:
+    """The yyyyMM month before ``month``."""
+    year, number = divmod(month, 100)
+    return month - 1 if number > 1 else (year - 1) * 100 + 12
+
+
 def month_of(moment: ColumnOrName) -> Column:
     """The yyyyMM month of a date or timestamp."""
     return F.year(moment) * 100 + F.month(moment)

@@ -22,7 +22,7 @@ def cluster_ids(pairs: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("ifa").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup_join(members, [clusters], ["component"], salt_by=["ifa"]).drop("component")
+    return lookup_join(members, [clusters], ["component"]).drop("component")
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

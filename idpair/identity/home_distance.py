@@ -1,34 +1,31 @@
 """How far apart two linked ids live; one person's ids should share a home."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import is_on_earth, is_unset_point
 from idpair.functions.ids import is_tracked
-from idpair.operators.proximity import POINT, closest_distances
+from idpair.operators.proximity import OWNERS, POINT, closest_distances
+from idpair.sources.keys import LINK
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_homes, read_table
 
-LINK = ["market", "old_ifa", "new_ifa"]
-
 
 def tracked_links(pairs: DataFrame) -> DataFrame:
-    """The distinct links between two tracked ids."""
-    return pairs.where(is_tracked("old_ifa") & is_tracked("new_ifa")).select(*LINK).distinct()
+    """The market and ids of the pairs in which both ids are tracked."""
+    return pairs.where(is_tracked("old_ifa") & is_tracked("new_ifa")).select(*LINK)
 
 
 def home_distances(links: DataFrame, homes: DataFrame) -> DataFrame:
-    """Each link with the least ``distance_km`` between its ids' homes; null if one has none."""
-    points = homes.select(
-        _resident("ifa").alias("owner"), *(F.col(f"home_{name}").alias(name) for name in POINT)
-    ).where(is_tracked("owner.ifa") & is_on_earth(*POINT) & ~is_unset_point(*POINT))
-    ends = links.select(_resident("old_ifa").alias("a"), _resident("new_ifa").alias("b"))
-    distances = closest_distances(ends, points).select("a.market", "a.ifa", "b.ifa", "distance_km")
-    return links.join(distances.toDF(*LINK, "distance_km"), LINK, "left")
-
-
-def _resident(ifa: str) -> Column:
-    return F.struct("market", F.col(ifa).alias("ifa"))
+    """Each distinct link with the least ``distance_km`` between its ids' homes, or null."""
+    coordinates = (F.col(f"home_{name}").alias(name) for name in POINT)
+    points = homes.select(F.col("ifa").alias("owner"), "market", *coordinates).where(
+        is_tracked("owner") & is_on_earth(*POINT) & ~is_unset_point(*POINT)
+    )
+    distances = closest_distances(links.select(*LINK).toDF(*OWNERS, "market"), points, ["market"])
+    return distances.select("market", *OWNERS, "distance_km").withColumnsRenamed(
+        dict(zip(OWNERS, ["old_ifa", "new_ifa"]))
+    )
 
 
 def link_home_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import greatest_row
+from idpair.sources.keys import ID, ID_MONTH
 from idpair.sources.schemas import AFFLUENCE
 from idpair.sources.tables import read_table
 from idpair.storage.parquet import write_table
@@ -19,10 +20,10 @@ def band_periods(affluence: DataFrame) -> DataFrame:
     band = greatest_row("landed_at", "final_affluence")["final_affluence"]
     monthly = (
         affluence.dropna(subset=["ifa", "final_affluence"])
-        .groupBy("market", "ifa", "data_month")
+        .groupBy(*ID_MONTH)
         .agg(band.alias("affluence"))
     )
-    timeline = Window.partitionBy("market", "ifa").orderBy("data_month")
+    timeline = Window.partitionBy(*ID).orderBy("data_month")
     from_here_on = timeline.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     starts = monthly.withColumns(
         {

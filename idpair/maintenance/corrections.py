@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from idpair.functions.columns import greatest_row
 from idpair.maintenance.deliveries import DELIVERY, DeliveredTable
+from idpair.sources.keys import LINK, MARKET_MONTH
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 
-PAIR_KEY = ["market", "data_month", "old_ifa", "new_ifa"]
+PAIR_KEY = [*LINK, "data_month"]
 
 # The stored version of a pair, in the order in which two versions are ranked.
 VERSION = ["landed_at", "old_device_name", "new_device_name"]
@@ -31,7 +32,7 @@ def _summarise(pairs: DataFrame) -> DataFrame:
         pairs.dropna(subset=["old_ifa", "new_ifa"])
         .withColumn("old_device_name", F.col("device_old.device_name"))
         .withColumn("new_device_name", F.col("device_new.device_name"))
-        .groupBy(DELIVERY, *PAIR_KEY)
+        .groupBy(*PAIR_KEY, DELIVERY)
         .agg(greatest_row(*VERSION).alias("last"), landings.alias("landings"))
         .select(DELIVERY, *PAIR_KEY, "last.*", "landings")
     )
@@ -57,7 +58,9 @@ def with_version_counts(stored: DataFrame) -> DataFrame:
     """The stored pairs with their number of ``versions`` and the date on which the last landed."""
     versions = F.aggregate(F.map_values("landings"), F.lit(0).cast("long"), lambda a, b: a + b)
     return stored.select(
-        *PAIR_KEY,
+        *MARKET_MONTH,
+        "old_ifa",
+        "new_ifa",
         "old_device_name",
         "new_device_name",
         versions.alias("versions"),

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.maintenance.deliveries import DELIVERY, DeliveredTable
-from idpair.operators.profiles import TELCO_ATTRIBUTES
-from idpair.sources.schemas import TELCO
+from idpair.sources.keys import ID
+from idpair.sources.schemas import TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_table
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 
-PROFILE_KEY = ["market", "ifa"]
-
 
 def current_profiles(spark: SparkSession, folder: str) -> DeliveredTable:
     """The table of current profiles at ``folder``.
@@ -27,32 +25,35 @@ def _dated(attribute: str) -> Column:
     return F.when(value.isNotNull(), F.struct("data_month", "landed_at", value.alias("value")))
 
 
-def _newest(profiles: DataFrame, *key: str) -> DataFrame:
-    return profiles.groupBy(*key).agg(
-        *(F.max(name).alias(name) for name in TELCO_ATTRIBUTES),
-        F.min("first_month").alias("first_month"),
-        F.max("last_month").alias("last_month"),
-    )
-
-
 def _summarise(telco: DataFrame) -> DataFrame:
-    profiles = telco.dropna(subset="ifa").select(
-        DELIVERY,
-        *PROFILE_KEY,
-        *(_dated(name).alias(name) for name in TELCO_ATTRIBUTES),
-        F.col("data_month").alias("first_month"),
-        F.col("data_month").alias("last_month"),
+    return (
+        telco.dropna(subset="ifa")
+        .groupBy(*ID, DELIVERY)
+        .agg(
+            *(F.max(_dated(name)).alias(name) for name in TELCO_ATTRIBUTES),
+            F.min("data_month").alias("first_month"),
+            F.max("data_month").alias("last_month"),
+        )
     )
-    return _newest(profiles, DELIVERY, *PROFILE_KEY)
 
 
 def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _newest(stored.unionByName(changes), *PROFILE_KEY)
+    newest = (*TELCO_ATTRIBUTES, "last_month")
+    return (
+        stored.alias("stored")
+        .join(changes.alias("changes"), ID, "full")
+        .select(
+            *ID,
+            *(F.greatest(f"stored.{name}", f"changes.{name}").alias(name) for name in newest),
+            F.least("stored.first_month", "changes.first_month").alias("first_month"),
+        )
+    )
 
 
 def plain_profiles(stored: DataFrame) -> DataFrame:
     """The stored profiles without the dates of their attributes."""
-    return stored.withColumns({name: F.col(name)["value"] for name in TELCO_ATTRIBUTES})
+    values = (F.col(name)["value"].alias(name) for name in TELCO_ATTRIBUTES)
+    return stored.select("market", "ifa", *values, "first_month", "last_month")
 
 
 def telco_profile_upsert(

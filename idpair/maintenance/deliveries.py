@@ -39,11 +39,15 @@ class DeliveredTable:
         """
         summaries = self.summarise(rows.withColumn(DELIVERY, month_of("landed_at")))
         inbox = materialize(summaries, partition_by=[DELIVERY])
-        for (month,) in sorted(inbox.select(DELIVERY).distinct().collect()):
+        deliveries = inbox.groupBy(DELIVERY).agg(F.collect_set(self.table.partition_name()))
+        for month, touched in sorted(deliveries.collect()):
             changes = inbox.where(F.col(DELIVERY) == month).drop(DELIVERY)
-            self.table.merge(changes, self.combine, label=str(month))
+            self.table.merge(changes, self.combine, str(month), touched)
         return self.table.read(inbox.drop(DELIVERY).schema)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
-        """Merge the deliveries of ``source`` that the table lacks; this is also how to restart."""
+        """Merge the deliveries of ``source`` that the table lacks; this is also how to restart.
+
+        A delivery that has grown since it was merged must be given to ``merge`` again.
+        """
         return self.merge(source.where(~month_of("landed_at").isin(self.merged_deliveries())))

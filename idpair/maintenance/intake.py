@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from idpair.functions.ids import ZERO_ID, is_well_formed
 from idpair.operators.bags import expand, tally_remainder
+from idpair.operators.sieve import sieve
+from idpair.sources.keys import LINK
 from idpair.sources.schemas import PAIRS, check_schema
 from idpair.sources.tables import table_path
 from idpair.storage.files import join_path, require_absent
@@ -27,31 +29,40 @@ def first_fault() -> Column:
 def take_in(pairs: DataFrame, folder: str) -> DataFrame:
     """Split ``pairs`` into ``<folder>/accepted`` and ``<folder>/quarantine``; return all, judged.
 
-    The first landing of each faultless row is accepted. The quarantine is the input minus exactly
-    those rows, so the two always add up, and its ``verdict`` says why each row is there. Repeats
-    are counted rather than ranked, so a row delivered a billion times burdens no single task.
+    The first landing of each faultless row is accepted. All other rows go to the quarantine, where
+    a ``verdict`` says why.
     """
     check_schema(pairs, PAIRS.schema, PAIRS.name)
     accepted_folder, quarantine_folder = (join_path(folder, n) for n in ("accepted", "quarantine"))
     require_absent(pairs.sparkSession, accepted_folder, quarantine_folder)
 
-    first_landings = (
-        pairs.where(first_fault().isNull())
-        .groupBy(*pairs.drop("landed_at").columns)
-        .agg(F.min("landed_at").alias("landed_at"))
+    faultless = pairs.where(first_fault().isNull())
+    first_landings = faultless.groupBy(*pairs.drop("landed_at").columns).agg(
+        F.min("landed_at").alias("landed_at")
     )
     accepted = write_table(first_landings.select(*pairs.columns), accepted_folder)
 
-    verdict = F.coalesce(first_fault(), F.lit("repeat"))
-    refused = tally_remainder(pairs, accepted).withColumn("verdict", verdict)
-    quarantine = write_table(expand(refused), quarantine_folder)
+    faulty = pairs.withColumn("verdict", first_fault()).dropna(subset="verdict")
+    repeats = _later_landings(faultless, accepted).withColumn("verdict", F.lit("repeat"))
+    quarantine = write_table(faulty.unionByName(repeats), quarantine_folder)
     return accepted.withColumn("verdict", F.lit("ok")).unionByName(quarantine)
 
 
+def _later_landings(faultless: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The faultless rows minus the accepted ones.
+
+    Only links that came more than once are compared whole. Their rows are counted rather than
+    ranked, so a row delivered a billion times burdens no single task.
+    """
+    key = [*LINK, "data_month"]
+    repeated = faultless.groupBy(*key).count().where(F.col("count") > 1)
+    return expand(tally_remainder(sieve(faultless, repeated, key), sieve(accepted, repeated, key)))
+
+
 def pair_intake_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Validate the delivered pairs, store the usable and the refused ones, and list the verdicts."""
+    """Validate delivered pairs, store the usable and the refused ones, and list the verdicts."""
     pairs = spark.read.parquet(table_path(data_dir, PAIRS))
     judged = take_in(pairs, output_folder(spark, output, "intake"))
     return judged.select("market", "data_month", "old_ifa", "new_ifa", "verdict")

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import or_zero
 from idpair.operators.flatten import flatten_rows
 from idpair.operators.switches import switches
+from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 
-MARKET_MONTH = ["market", "data_month"]
-
 
 def published_pairs(spark: SparkSession, folder: str) -> VersionedTable:
     """The table of one flat row per switch at ``folder``, split by market and month."""
@@ -57,7 +56,7 @@ def _count_rows(stored: DataFrame, name: str) -> DataFrame:
 def late_month_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cut: str = "2021-07-01 00:00:00"
 ) -> DataFrame:
-    """Publish the pairs that landed before the cut, unless done, and refresh with the later ones."""
+    """Publish the pairs that landed before the cut, unless done, and refresh with the rest."""
     pairs = read_table(spark, data_dir, PAIRS)
     table = published_pairs(spark, output_folder(spark, output, "published_pairs"))
     if not table.labels():

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.dimensions.homes import best_homes
-from idpair.functions.columns import greatest_row, traits
+from idpair.functions.columns import greatest_row
 from idpair.functions.geo import geohash_cell
 from idpair.functions.ids import loosely
 from idpair.models.features import describe_ids, is_held_out
 from idpair.models.learners import classify
+from idpair.sources.keys import ID
 from idpair.sources.schemas import AFFLUENCE, TELCO
 from idpair.sources.tables import read_market_homes, read_tables
 from idpair.storage.workspace import materialize
@@ -24,34 +25,29 @@ def impute_bands(telco: DataFrame, affluence: DataFrame, homes: DataFrame) -> Da
     newest = greatest_row("data_month", "landed_at", "final_affluence")["final_affluence"]
     known_bands = (
         affluence.where(F.col("final_affluence").isin(BANDS))
-        .groupBy("market", "ifa")
+        .groupBy(*ID)
         .agg(newest.alias("known_band"))
     )
-    known = {
-        "age": "age_cat",
-        "activity": "activity",
+    places = {
         "district": loosely(F.concat("region", F.lit("/"), "district")),
         "area": loosely("area"),
         "cell": loosely(geohash_cell("home_geohash6", 5)),
     }
+    features = ["age", "activity", "carrier", "fastest", "slowest", *places]
     ids = materialize(
         describe_ids(telco)
-        .join(best_homes(homes), ["market", "ifa"], "left")
-        .join(known_bands, ["market", "ifa"], "left")
-        .select(
-            "ifa",
-            is_held_out("ifa").alias("held_out"),
-            "known_band",
-            traits(known, {"carrier": "carriers", "connection": "connections"}).alias("traits"),
-        )
+        .join(best_homes(homes), ID, "left")
+        .join(known_bands, ID, "left")
+        .withColumns(places)
+        .select("ifa", is_held_out("ifa").alias("held_out"), "known_band", *features)
     )
     label = F.array_position(F.lit(BANDS), F.col("known_band")) - 1
     examples = ids.where(~F.col("held_out")).dropna(subset="known_band").withColumn("label", label)
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return (
-        classify(examples, ids, len(BANDS))
+        classify(examples, ids, features, len(BANDS))
         .withColumn("predicted_band", F.element_at(F.lit(BANDS), likeliest))
-        .drop("traits", "chances")
+        .drop(*features, "chances")
     )
 
 

@@ -12,11 +12,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.identity.home_distance import LINK, home_distances, tracked_links
+from idpair.identity.home_distance import home_distances, tracked_links
 from idpair.models.features import describe_ids
 from idpair.operators.flatten import SIDES
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import HOUSEHOLD, memberships
+from idpair.operators.profiles import memberships
+from idpair.operators.sieve import sieve
+from idpair.sources.keys import HOUSEHOLD, ID, LINK
 from idpair.sources.schemas import HOUSEHOLDS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_tables
 from idpair.storage.workspace import materialize
@@ -58,27 +60,28 @@ def compare_ids(
     links: DataFrame, telco: DataFrame, homes: DataFrame, households: DataFrame
 ) -> DataFrame:
     """Each link with the comparisons of ``EXPECTED_AGREEMENT``; null where a side is unknown."""
-    members = materialize(memberships(households).withColumnRenamed("old_ifa", "ifa"))
-    household_counts = members.groupBy("market", "ifa").agg(F.count("*").alias("households"))
-    people = describe_ids(telco).join(household_counts, ["market", "ifa"], "full")
-    people = people.select("market", "ifa", F.struct("gender", "age_cat", "carriers", "households"))
+    linked = links.withColumn("ifa", F.explode(F.array("old_ifa", "new_ifa")))
+    members = memberships(households).withColumnRenamed("old_ifa", "ifa")
+    members = materialize(sieve(members, linked, ID))
+    people = materialize(
+        describe_ids(sieve(telco, linked, ID))
+        .join(members.groupBy(*ID).agg(F.count("*").alias("households")), ID, "full")
+        .select(*ID, F.struct("gender", "age", "carrier", "households").alias("person"))
+    )
 
     rows = home_distances(links, homes)
     for side in SIDES:
-        person = people.toDF("market", f"{side}_ifa", side)
-        rows = lookup_join(rows, [person], ["market", f"{side}_ifa"], salt_by=LINK)
+        key = [f"{side}_ifa", "market"]
+        rows = lookup_join(rows, [people.toDF(*key, side)], key, keys_from=links)
     old, new = F.col("old"), F.col("new")
     return _with_same_household(materialize(rows), members).select(
-        *LINK,
+        "market",
+        "old_ifa",
+        "new_ifa",
         "distance_km",
         (F.col("distance_km") <= SAME_HOME_KM).alias("same_home"),
         "same_household",
-        (old.gender == new.gender).alias("same_gender"),
-        (old.age_cat == new.age_cat).alias("same_age"),
-        F.when(
-            F.least(F.array_size(old.carriers), F.array_size(new.carriers)) > 0,
-            F.arrays_overlap(old.carriers, new.carriers),
-        ).alias("same_carrier"),
+        *((old[name] == new[name]).alias(f"same_{name}") for name in ("gender", "age", "carrier")),
     )
 
 
@@ -93,7 +96,7 @@ def _with_same_household(rows: DataFrame, members: DataFrame) -> DataFrame:
     )
     others = members.select(*HOUSEHOLD, F.col("ifa").alias("other"), F.lit(True).alias("found"))
     shared = (
-        lookup_join(probes, [members], ["market", "ifa"], salt_by=LINK)
+        lookup_join(probes, [members], ID)
         .join(others, [*HOUSEHOLD, "other"], "left")
         .groupBy(*LINK)
         .agg((F.count("found") > 0).alias("same_household"))

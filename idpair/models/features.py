@@ -5,15 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import ColumnOrName, as_column
+from idpair.functions.columns import ColumnOrName, as_column, or_zero
 from idpair.functions.ids import is_tracked, loosely
-from idpair.operators.profiles import TELCO_ATTRIBUTES, with_carrier
+from idpair.sources.keys import ID
 
-# The labels by which telco rows say that they do not know a gender or an age.
+# The labels by which telco rows say that they do not know a gender, an age or a carrier.
 NOT_KNOWN = ("u", "unknown", "")
 
+# The mobile connection types from slowest to fastest.
+NETWORKS = ["2g", "3g", "4g", "5g"]
+
 HELD_OUT_ENDINGS = ("0", "1", "2")
 
+LABEL_CODES = 2**40
+
 
 def is_held_out(ifa: ColumnOrName) -> Column:
     """Whether the id is kept out of training; about three ids in sixteen are."""
@@ -25,23 +30,33 @@ def log_band(amount: ColumnOrName, bands_per_doubling: int = 1) -> Column:
     return F.floor(F.log2(as_column(amount)) * bands_per_doubling)
 
 
-def describe_ids(telco: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
-    """Per ``by`` and tracked ``ifa``: its newest known attributes and how it goes online.
+def describe_ids(telco: DataFrame, by: Sequence[str] = tuple(ID)) -> DataFrame:
+    """One row of numbers per tracked id, or whatever else ``by`` names.
 
-    ``carriers`` and ``connections`` are the distinct ones seen and ``activity`` is the band of the
-    most ad requests. All labels are in lower case without padding.
+    ``gender``, ``age`` and ``carrier`` (the first listed) are codes of the newest known label,
+    equal where labels differ only in case or padding. ``carriers`` is the most listed at once, up
+    to 3; ``fastest`` and ``slowest`` rank the mobile networks used; ``activity`` is the band of the
+    most ad requests. Spark aggregates numbers in a hash table, where text would need two sorts.
     """
-    tidy = with_carrier(telco.where(is_tracked("ifa"))).withColumns(
-        {name: loosely(name) for name in (*TELCO_ATTRIBUTES, "carrier")}
-    )
-    return tidy.groupBy(*by, "ifa").agg(
-        *(_newest_known(name).alias(name) for name in TELCO_ATTRIBUTES),
-        F.collect_set("carrier").alias("carriers"),
-        F.collect_set("connection_type").alias("connections"),
-        log_band(F.max("ad_requests")).alias("activity"),
+    network = F.nullif(F.array_position(F.lit(NETWORKS), loosely("connection_type")), F.lit(0))
+    return (
+        telco.where(is_tracked("ifa"))
+        .withColumn("network", network)
+        .groupBy(*by)
+        .agg(
+            _newest_code("gender").alias("gender"),
+            _newest_code("age_cat").alias("age"),
+            _newest_code(F.get("cellular_carriers", 0)).alias("carrier"),
+            F.least(or_zero(F.max(F.array_size("cellular_carriers"))), F.lit(3)).alias("carriers"),
+            F.max("network").alias("fastest"),
+            F.min("network").alias("slowest"),
+            log_band(F.max("ad_requests")).alias("activity"),
+        )
     )
 
 
-def _newest_known(attribute: str) -> Column:
-    known = ~F.col(attribute).isin(*NOT_KNOWN)
-    return F.max(F.when(known, F.struct("data_month", "landed_at", attribute)))[attribute]
+def _newest_code(label: ColumnOrName) -> Column:
+    """Aggregate: with the month above the code in one number, the greatest is the newest."""
+    tidy = loosely(label)
+    code = F.when(~tidy.isin(*NOT_KNOWN), F.pmod(F.xxhash64(tidy), F.lit(LABEL_CODES)))
+    return F.max(F.col("data_month") * LABEL_CODES + code) % LABEL_CODES

@@ -1,13 +1,15 @@
-"""Linear models over a ``traits`` column: a list of texts such as ``age=18-24``.
+"""Linear models over categorical features.
 
-Traits are hashed, so there is no vocabulary to collect and an unseen value simply has no effect.
-Examples with equal traits are merged into one weighted row first, so fitting costs far less than
-a pass over the examples per iteration.
+Values are hashed, so there is no vocabulary to collect, and a null or unseen value has no effect.
+Examples with equal features are merged into one weighted row first, so an iteration costs far less
+than a pass over the examples.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from idpair.storage.workspace import materialize
 
-# The pull of every coefficient towards 0, in examples; it keeps rare traits from ruling.
+# The pull of every coefficient towards 0, in examples; it keeps rare values from ruling.
 PRIOR_STRENGTH = 3.0
 
 CLASSIFIER_SLOTS = 2**14
@@ -24,47 +26,48 @@ CLASSIFIER_SLOTS = 2**14
 REGRESSION_SLOTS = 2**9
 
 
-def classify(examples: DataFrame, rows: DataFrame, classes: int) -> DataFrame:
+def classify(
+    examples: DataFrame, rows: DataFrame, features: Sequence[str], classes: int
+) -> DataFrame:
     """``rows`` with the ``chances`` of each class, learned from the examples' ``label``.
 
-    Labels count from 0. Every class starts with half an example without traits, so that a class
+    Labels count from 0. Every class starts with half an example without features, so that a class
     that was never seen, or an empty training set, still gives valid chances.
     """
     prior = examples.sparkSession.range(0, classes, numPartitions=1).select(
-        F.array().cast("array<string>").alias("traits"),
-        F.col("id").alias("label"),
-        F.lit(0.5).alias("weight"),
-    )
-    training = (
-        examples.select("traits", "label", F.lit(1.0).alias("weight"))
-        .unionByName(prior)
-        .groupBy("traits", "label")
-        .agg(F.sum("weight").alias("weight"))
+        F.col("id").alias("label"), F.lit(0.5).alias("weight")
     )
-    model = _fit(LogisticRegression(maxIter=40, tol=1e-5), training, CLASSIFIER_SLOTS)
-    scored = model.transform(_hashed(rows, CLASSIFIER_SLOTS))
+    merged = examples.groupBy(*features, "label").agg(F.count("*").alias("weight"))
+    training = merged.unionByName(prior, allowMissingColumns=True)
+    hasher = _hasher(features, CLASSIFIER_SLOTS)
+    model = _fit(LogisticRegression(maxIter=40, tol=1e-5), training, hasher)
+    scored = model.transform(hasher.transform(rows))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 
-def regress(examples: DataFrame, rows: DataFrame) -> DataFrame:
+def regress(examples: DataFrame, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """``rows`` with a ``prediction`` of the examples' ``label``; null if there are no examples."""
-    training = examples.groupBy("traits").agg(
-        F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")
+    training = examples.groupBy(*features).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
     )
-    model = _fit(LinearRegression(solver="normal"), training, REGRESSION_SLOTS)
+    hasher = _hasher(features, REGRESSION_SLOTS)
+    model = _fit(LinearRegression(solver="normal"), training, hasher)
     if model is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
-    return model.transform(_hashed(rows, REGRESSION_SLOTS)).drop("features")
+    return model.transform(hasher.transform(rows)).drop("features")
 
 
-def _fit(learner: Estimator, training: DataFrame, slots: int) -> Model | None:
+def _fit(learner: Estimator, training: DataFrame, hasher: FeatureHasher) -> Model | None:
     training = materialize(training)
     (examples,) = training.agg(F.sum("weight")).first()
     if not examples:
         return None
     learner.setParams(weightCol="weight", regParam=PRIOR_STRENGTH / examples, standardization=False)
-    return learner.fit(_hashed(training, slots))
+    return learner.fit(hasher.transform(training))
 
 
-def _hashed(rows: DataFrame, slots: int) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=slots).transform(rows)
+def _hasher(features: Sequence[str], slots: int) -> FeatureHasher:
+    names = list(features)
+    return FeatureHasher(
+        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=slots
+    )

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import sum_where
 from idpair.models.features import describe_ids, is_held_out
 from idpair.operators.joins import lookup_join
+from idpair.sources.keys import ID
 from idpair.sources.schemas import LISTS, TELCO
 from idpair.sources.tables import read_tables
 from idpair.storage.workspace import materialize
 
 # The attributes that narrow a group of ids, most telling first, and how many examples a group
 # needs before its own rate counts as much as that of the wider group.
-REFINEMENTS = {"age_cat": 5, "gender": 200, "connection_type": 400}
+REFINEMENTS = {"age": 5, "gender": 200, "fastest": 400}
 
 
 def score_lookalikes(telco: DataFrame, lists: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def score_lookalikes(telco: DataFrame, lists: DataFrame) -> DataFrame:
     names = F.sort_array(F.collect_set("lifestage"))
     ids = materialize(
         describe_ids(telco)
-        .join(lists.groupBy("market", "ifa").agg(names.alias("on")), ["market", "ifa"], "left")
+        .join(lists.groupBy(*ID).agg(names.alias("on")), ID, "left")
         .select(
             F.struct("market", *REFINEMENTS).alias("profile"),
             "ifa",
@@ -35,7 +36,7 @@ def score_lookalikes(telco: DataFrame, lists: DataFrame) -> DataFrame:
     offered = lists.select("market", "lifestage").distinct()
     scores = materialize(_profile_scores(ids, offered))
     listed = F.coalesce(F.array_contains("on", F.col("lifestage")), F.lit(False))
-    return lookup_join(ids, [scores], ["profile"], salt_by=["ifa"], how="inner").select(
+    return lookup_join(ids, [scores], ["profile"], how="inner").select(
         "profile.market", "ifa", "lifestage", "held_out", listed.alias("listed"), "score"
     )
 

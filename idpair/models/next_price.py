@@ -3,48 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import traits
 from idpair.functions.devices import usable_price
 from idpair.functions.ids import is_tracked, loosely
 from idpair.models.features import log_band
 from idpair.models.learners import regress
 from idpair.operators.switches import OLD_VENDOR, switches
 from idpair.plans.point_in_time import with_known_attributes
+from idpair.sources.keys import LINK
 from idpair.sources.schemas import AFFLUENCE, PAIRS, TELCO
 from idpair.sources.tables import read_tables
 from idpair.storage.workspace import materialize
 
+OWNER_FEATURES = ["age_cat", "connection_type", "affluence"]
+FEATURES = ["market", "vendor", "grade", "price_band", *OWNER_FEATURES]
 
-def predict_prices(pairs: DataFrame, telco: DataFrame, affluence: DataFrame, month: int) -> DataFrame:
+
+def predict_prices(
+    pairs: DataFrame, telco: DataFrame, affluence: DataFrame, month: int
+) -> DataFrame:
     """Learn from the priced switches before ``month`` and predict the price of those in it.
 
     The logarithm of the price is fitted to the old handset and to what was known of its owner at
     the time. The old price enters as a band, so that placeholder prices cannot pull the fit.
     """
-    purchases = (
+    purchases = materialize(
         switches(pairs.where(F.col("data_month") <= month))
-        .withColumn("new_price", usable_price("device_new.price"))
+        .select(
+            *LINK,
+            "data_month",
+            usable_price("device_new.price").alias("new_price"),
+            loosely(OLD_VENDOR).alias("vendor"),
+            F.col("device_old.pricegrade").alias("grade"),
+            log_band(usable_price("device_old.price"), bands_per_doubling=2).alias("price_band"),
+        )
         .dropna(subset="new_price")
     )
-    known = {
-        "market": "market",
-        "vendor": loosely(OLD_VENDOR),
-        "grade": "device_old.pricegrade",
-        "price": log_band(usable_price("device_old.price"), bands_per_doubling=2),
-        **{name: loosely(name) for name in ("age_cat", "connection_type", "affluence")},
-    }
-    shown = ["market", "old_ifa", "new_ifa", "new_price"]
     sources = (source.where(is_tracked("ifa")) for source in (telco, affluence))
-    examples = materialize(
-        with_known_attributes(purchases, *sources).select(
-            *shown, "data_month", traits(known).alias("traits")
-        )
-    )
+    tidy = {name: loosely(name) for name in OWNER_FEATURES}
+    examples = materialize(with_known_attributes(purchases, *sources).withColumns(tidy))
     predicted = regress(
         examples.where(F.col("data_month") < month).withColumn("label", F.log("new_price")),
         examples.where(F.col("data_month") == month),
+        FEATURES,
+    )
+    return predicted.select(
+        "market", "old_ifa", "new_ifa", "new_price", F.exp("prediction").alias("predicted_price")
     )
-    return predicted.select(*shown, F.exp("prediction").alias("predicted_price"))
 
 
 def new_price_model(spark: SparkSession, data_dir: str, month: int = 202106) -> DataFrame:

@@ -1,5 +1,7 @@
 """The vendors that an owner is most likely to choose next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,13 +49,13 @@ def guess_vendors(pairs: DataFrame, month: int) -> DataFrame:
     counts = materialize(earlier.groupBy("owner", "new_vendor").count())
     asked = choices.where(F.col("data_month") == month)
     guesses = materialize(_guesses(asked.select("owner").distinct(), counts))
-    return lookup_join(asked, [guesses], ["owner"], salt_by=["old_ifa", "new_ifa"]).select(
+    return lookup_join(asked, [guesses], ["owner"]).select(
         "market", "old_ifa", "new_ifa", "old_vendor", "new_vendor", *guesses.drop("owner").columns
     )
 
 
 def _guesses(owners: DataFrame, counts: DataFrame) -> DataFrame:
-    """The best vendors per kind of owner; the overall favourites fill in where votes are lacking."""
+    """The best vendors per kind of owner; overall favourites fill in where votes are lacking."""
     popular = counts.groupBy("new_vendor").agg(F.sum("count").alias("chosen"))
     favourites = popular.orderBy(F.desc("chosen"), "new_vendor").limit(GUESSES)
     fallback = favourites.agg(F.collect_list(F.struct("new_vendor", "chosen"))).scalar()
@@ -76,7 +78,7 @@ def _guesses(owners: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def _votes(owners: DataFrame, counts: DataFrame, shared: tuple[str, ...], weight: float) -> DataFrame:
+def _votes(owners: DataFrame, counts: DataFrame, shared: Sequence[str], weight: float) -> DataFrame:
     """One group's vote for each vendor, as a decimal so that sums do not depend on their order."""
     group = F.struct(*(f"owner.{name}" for name in shared)).alias("group")
     members = F.sum("count").over(Window.partitionBy("group"))

@@ -3,51 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import traits
 from idpair.functions.months import month_index
 from idpair.models.features import describe_ids
 from idpair.models.learners import classify
-from idpair.operators.profiles import TELCO_ATTRIBUTES
+from idpair.sources.keys import ID, ID_MONTH
 from idpair.sources.schemas import PAIRS, TELCO
 from idpair.sources.tables import read_tables
 from idpair.storage.workspace import materialize
 
+FEATURES = ["market", "age", "carriers", "fastest", "activity", "already_replaced"]
+
 
 def score_propensity(pairs: DataFrame, telco: DataFrame, month: int) -> DataFrame:
     """Learn from the ids active before ``month`` and ``score`` those active in it.
 
-    ``switched`` is what really happened in the month after. An example's traits use only rows up
+    ``switched`` is what really happened in the month after. An example's features use only rows up
     to its own month, so no score depends on anything later than ``month``.
     """
-    examples = materialize(_examples(pairs, telco.where(F.col("data_month") <= month)))
-    earlier = examples.where(F.col("data_month") < month)
-    scored = classify(
-        earlier.withColumn("label", F.col("switched").cast("int")),
-        examples.where(F.col("data_month") == month),
-        classes=2,
-    )
+    examples = materialize(_examples(pairs, telco.where(F.col("data_month") <= month), month))
+    earlier = examples.where(F.isnull("ifa")).withColumn("label", F.col("switched").cast("int"))
+    scored = classify(earlier, examples.dropna(subset="ifa"), FEATURES, classes=2)
     return scored.select("market", "ifa", "switched", F.col("chances")[1].alias("score"))
 
 
-def _examples(pairs: DataFrame, telco: DataFrame) -> DataFrame:
+def _examples(pairs: DataFrame, telco: DataFrame, month: int) -> DataFrame:
+    """One row per id and active month. Only those of ``month``, to be scored, keep their id."""
     now = month_index("data_month")
-    given_up = pairs.groupBy("market", F.col("old_ifa").alias("ifa")).agg(
+    given_up = pairs.groupBy(F.col("old_ifa").alias("ifa"), "market").agg(
         F.collect_set(now).alias("given_up")
     )
-    so_far = Window.partitionBy("market", "ifa").orderBy("data_month")
-    known = {
-        "market": "market",
-        **{name: F.last(name, ignorenulls=True).over(so_far) for name in TELCO_ATTRIBUTES},
-        "activity": "activity",
-        "carriers": F.least(F.max(F.array_size("carriers")).over(so_far), F.lit(3)),
-        "already_replaced": F.when(F.array_min("given_up") <= now, True),
-    }
-    switched = F.coalesce(F.array_contains("given_up", now + 1), F.lit(False))
+    so_far = Window.partitionBy(*ID).orderBy("data_month").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        describe_ids(telco, by=["market", "data_month"])
-        .join(given_up, ["market", "ifa"], "left")
+        describe_ids(telco, by=ID_MONTH)
+        .withColumns(
+            {
+                "age": F.last("age", ignorenulls=True).over(so_far),
+                "carriers": F.max("carriers").over(so_far),
+                "fastest": F.max("fastest").over(so_far),
+            }
+        )
+        .join(given_up, ID, "left")
+        .withColumn("already_replaced", F.when(F.array_min("given_up") <= now, True))
         .select(
-            "market", "data_month", "ifa", switched.alias("switched"), traits(known).alias("traits")
+            F.when(F.col("data_month") == month, F.col("ifa")).alias("ifa"),
+            F.coalesce(F.array_contains("given_up", now + 1), F.lit(False)).alias("switched"),
+            *FEATURES,
         )
     )
 

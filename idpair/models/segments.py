@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import sum_where
 from idpair.functions.geo import geohash_cell
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import OWNER, owners
+from idpair.operators.profiles import as_owners, owner_rows
 from idpair.operators.switches import count_switches
+from idpair.sources.keys import OWNER
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_homes, read_table
 from idpair.storage.workspace import materialize
@@ -23,10 +24,10 @@ def grade_shares(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     grade = F.col("grade")
     counted = count_switches(pairs, OWNER, grade="device_new.pricegrade").where(grade.isin(*GRADES))
     cell = geohash_cell("home_geohash").alias("home_geohash6")
-    cells = owners(homes).select(*OWNER, cell).dropna().distinct()
+    cells = owner_rows(homes, pairs, OWNER).select(*OWNER, cell).dropna().distinct()
     total = F.sum("switches")
     return (
-        lookup_join(cells, [counted], OWNER, salt_by=["home_geohash6"], how="inner")
+        lookup_join(cells, [counted], OWNER, how="inner", keys_from=as_owners(homes))
         .groupBy("market", "home_geohash6")
         .agg(
             total.alias("switches"),

@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idpair.operators.joins import lookup_join
+from idpair.operators.sieve import sieve
+from idpair.sources.tables import stack_padded
 
 
 def join_as_of(
-    rows: DataFrame,
-    histories: Sequence[DataFrame],
-    on: Sequence[str],
-    time: str,
-    salt_by: Sequence[str],
+    rows: DataFrame, histories: Sequence[DataFrame], on: Sequence[str], time: str
 ) -> DataFrame:
     """Add to each row the newest non-null value, at or before its ``time``, of each history column.
 
     A history has the ``on`` and ``time`` columns plus its values; of several values at one time
     the greatest counts. The times that are asked for and the values are laid on one timeline per
-    key, with one row per time, so no row is ever compared with all earlier ones.
+    key, with one row per time, so no row is ever compared with all earlier ones. ``rows`` is
+    read several times.
     """
     moment = [*on, time]
-    events = rows.select(*moment, F.lit(True).alias("_asked"))
-    for history in histories:
-        events = events.unionByName(history, allowMissingColumns=True)
+    asked = rows.select(*moment, F.lit(True).alias("_asked"))
+    events = stack_padded([asked, *(sieve(history, rows, on) for history in histories)])
     values = events.drop(*moment, "_asked").columns
 
     so_far = Window.partitionBy(*on).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
@@ -36,4 +34,4 @@ def join_as_of(
         .where("_asked")
         .drop("_asked")
     )
-    return lookup_join(rows, [answers], moment, salt_by)
+    return lookup_join(rows, [answers], moment)

@@ -32,31 +32,32 @@ def tally_remainder(rows: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def attach(
-    bag: DataFrame, sources: Sequence[DataFrame], key: str, salt_by: Sequence[str]
+    bag: DataFrame, sources: Sequence[DataFrame], key: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Left-join tallied ``sources`` to a tallied ``bag`` on ``key``, as if all repeats were there.
 
     A row meets every source row with its key. Where a source has none, or the key is null, the
-    row stays once with nulls.
+    row stays once with nulls. ``keys_from`` is as in ``lookup_join``.
     """
     counts = [f"_copies_{position}" for position in range(len(sources))]
     lookups = [source.withColumnRenamed(COPIES, count) for source, count in zip(sources, counts)]
     copies = math.prod((F.coalesce(count, F.lit(1)) for count in counts), start=F.col(COPIES))
-    return lookup_join(bag, lookups, [key], salt_by).withColumn(COPIES, copies).drop(*counts)
+    joined = lookup_join(bag, lookups, [key], keys_from=keys_from)
+    return joined.withColumn(COPIES, copies).drop(*counts)
 
 
-def explode_pooled(bag: DataFrame, column: str, key: str, salt_by: Sequence[str]) -> DataFrame:
+def explode_pooled(bag: DataFrame, column: str, key: str) -> DataFrame:
     """Repeat each row for every element in the ``column`` lists of all rows that share its key.
 
     The element takes the list's place. Null and repeated elements count; a row whose key is null
-    or has no elements stays once with a null. ``bag`` is read twice.
+    or has no elements stays once with a null. ``bag`` is read more than once.
     """
     pool = (
         bag.select(key, F.explode(column).alias(column), COPIES)
         .groupBy(key, column)
         .agg(F.sum(COPIES).alias(COPIES))
     )
-    return attach(bag.drop(column), [pool], key, salt_by)
+    return attach(bag.drop(column), [pool], key)
 
 
 def expand(bag: DataFrame) -> DataFrame:

@@ -1,25 +1,5 @@
 -- The select list that flattens a pair row with its own devices.
-market,
-data_month,
-old_ifa,
-new_ifa,
-device_old.device_vendor AS old_device_vendor,
-device_old.device_name AS old_device_name,
-device_old.device_manufacturer AS old_device_manufacturer,
-device_old.device_model AS old_device_model,
-device_old.platform AS old_platform,
-device_old.major_os AS old_major_os,
-device_old.device_category AS old_device_category,
-device_old.price AS old_price,
-device_old.pricegrade AS old_pricegrade,
-device_new.device_vendor AS new_device_vendor,
-device_new.device_name AS new_device_name,
-device_new.device_manufacturer AS new_device_manufacturer,
-device_new.device_model AS new_device_model,
-device_new.platform AS new_platform,
-device_new.major_os AS new_major_os,
-device_new.device_category AS new_device_category,
-device_new.price AS new_price,
-device_new.pricegrade AS new_pricegrade,
-regexp_replace(device_old.device_year_of_release, '[a-z_]', '', 'g') AS old_device_year_of_mfg,
-regexp_replace(device_new.device_year_of_release, '[a-z_]', '', 'g') AS new_device_year_of_mfg
+market, data_month, old_ifa, new_ifa,
+${operators/old_device_columns},
+${operators/new_device_columns},
+${operators/cleaned_years}

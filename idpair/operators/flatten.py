@@ -10,37 +10,39 @@ from idpair.operators.bags import attach, tally
 from idpair.sources.schemas import DEVICE
 
 SIDES = ("old", "new")
+NESTED_COLUMNS = ("old_ifa", "new_ifa", "device_old", "device_new")
 RAW_YEAR = "device_year_of_release"
 COPIED_FIELDS = tuple(name for name in DEVICE.names if name != RAW_YEAR)
 
 
-def device_columns(side: str) -> list[Column]:
-    """The fields of ``device_<side>``, prefixed with the side and with the year cleaned."""
-    device = F.col(f"device_{side}")
-    return [
-        *(device[name].alias(f"{side}_{name}") for name in COPIED_FIELDS),
-        clean_year(device[RAW_YEAR]).alias(f"{side}_device_year_of_mfg"),
-    ]
+def flat_columns(after_old: Sequence[str] = ()) -> list[Column | str]:
+    """Both ids, both devices and their cleaned years, in the dashboard's order.
 
+    Device fields are prefixed with their side; ``after_old`` goes between the two devices.
+    """
+    old, new = (
+        [F.col(f"device_{side}.{name}").alias(f"{side}_{name}") for name in COPIED_FIELDS]
+        for side in SIDES
+    )
+    years = (
+        clean_year(f"device_{side}.{RAW_YEAR}").alias(f"{side}_device_year_of_mfg")
+        for side in SIDES
+    )
+    return ["old_ifa", "new_ifa", *old, *after_old, *new, *years]
 
-def flat_names(after_old: Sequence[str] = ()) -> list[str]:
-    """The flat columns in the dashboard's order; ``after_old`` goes between the two devices."""
-    return [
-        "old_ifa",
-        "new_ifa",
-        *(f"old_{name}" for name in COPIED_FIELDS),
-        *after_old,
-        *(f"new_{name}" for name in COPIED_FIELDS),
-        *(f"{side}_device_year_of_mfg" for side in SIDES),
-    ]
 
+def flatten_rows(pairs: DataFrame) -> DataFrame:
+    """One flat row per pair row, with its market, its month and its own two devices."""
+    return pairs.select("market", "data_month", *flat_columns())
 
-def flatten_rows(pairs: DataFrame, carry: Sequence[str] = ("market", "data_month")) -> DataFrame:
-    """One flat row per pair row, with its own two devices, after the ``carry`` columns."""
-    flat = pairs.select("*", *device_columns("old"), *device_columns("new"))
-    return flat.select(*carry, *flat_names())
 
+def with_reported_devices(links: DataFrame, pairs: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The tally of ``links``, each with every device that ``pairs`` report for either of its ids.
 
-def devices_by_id(pairs: DataFrame, side: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The tally of the devices reported for each id on one side, with their rows' ``carry``."""
-    return tally(pairs.select(f"{side}_ifa", *device_columns(side), *carry))
+    The ``carry`` columns come from the row that reported the old device. A null id has no device.
+    The old side is joined last, so that further joins on ``old_ifa`` can keep its partitioning.
+    """
+    bag = tally(links.select("old_ifa", "new_ifa"))
+    for key, *values in (("new_ifa", "device_new"), ("old_ifa", "device_old", *carry)):
+        bag = attach(bag, [tally(pairs.select(key, *values))], key, keys_from=links)
+    return bag

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop()
     for groups in reversed(passes):
         later = components.toDF("component", "merged")
-        components = lookup_join(groups, [later], ["component"], salt_by=["node"]).select(
+        components = lookup_join(groups, [later], ["component"]).select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return components
@@ -47,7 +47,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _edges_between(groups: DataFrame, edges: DataFrame) -> DataFrame:
     for end in "ab":
-        edges = lookup_join(edges, [groups.toDF(end, f"group_{end}")], [end], salt_by=["a", "b"])
+        edges = lookup_join(edges, [groups.toDF(end, f"group_{end}")], [end])
     a, b = F.col("group_a"), F.col("group_b")
     crossing = edges.where(a != b)
     return crossing.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
@@ -82,7 +82,7 @@ def _jump(pending: DataFrame, pointers: DataFrame) -> DataFrame:
     ahead = pointers.select(
         F.col("node").alias("target"), F.struct("target", "hops", "finished").alias("ahead")
     )
-    return lookup_join(pending, [ahead], ["target"], salt_by=["node"]).select(
+    return lookup_join(pending, [ahead], ["target"]).select(
         "node",
         F.coalesce("ahead.target", "target").alias("target"),
         (F.col("hops") + or_zero("ahead.hops")).alias("hops"),

@@ -1,12 +1,24 @@
-"""Joining rows to lookups when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows.
+
+Heavy keys are spotted in a sample. Their rows are dealt out over all tasks by a salt, and their
+partners are copied to every salt. The sample decides only where rows meet, never which ones do.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.session import parallelism
 
+# A key is heavy from about this many rows on.
+HEAVY_ROWS = 10_000
+SAMPLED_SHARE = 0.01
+
+# Any key beyond the heaviest thousand has under 0.1% of the rows and is joined without a salt.
+MAX_HEAVY_KEYS = 1000
+
 _SALT = "_salt"
 
 
@@ -14,29 +26,86 @@ def lookup_join(
     rows: DataFrame,
     lookups: Sequence[DataFrame],
     on: Sequence[str],
-    salt_by: Sequence[str],
     how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to each lookup, ``left`` or ``inner``, without sending a key to one task.
+    """Join ``rows``, whose keys may be heavy or null, to each lookup, ``left`` or ``inner``.
+
+    ``rows`` is shuffled once at most, however many lookups there are. Unless all lookups can be
+    broadcast, its keys are sampled at once; ``keys_from`` names a table that has the same keys and
+    is cheaper to scan.
+    """
+    keys = list(on)
+    if not all(map(fits_broadcast, lookups)):
+        heavy = heavy_keys(rows if keys_from is None else keys_from, on)
+        if heavy is not None:
+            rows = _salted(rows, split=heavy)
+            lookups = [_salted(lookup, copied=heavy) for lookup in lookups]
+            keys.append(_SALT)
+    return reduce(lambda joined, lookup: joined.join(lookup, keys, how), lookups, rows).drop(_SALT)
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of two large tables in which keys may be heavy on either side."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
+    on_left, on_right = (_or_false(heavy_keys(side, on)) for side in (left, right))
+    only_right = on_right & ~on_left
+    return (
+        _salted(left, split=on_left, copied=only_right)
+        .join(_salted(right, split=only_right, copied=on_left), [*on, _SALT])
+        .drop(_SALT)
+    )
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``unwanted``: an anti join that splits heavy and null keys."""
+    marked = unwanted.select(*on).distinct().withColumn("_unwanted", F.lit(True))
+    return lookup_join(rows, [marked], on).where(F.isnull("_unwanted")).drop("_unwanted")
 
-    A lookup that is small enough is broadcast. For the others each row gets a salt from its
-    ``salt_by`` columns, and a lookup row is copied only to the salts that its key really has. So
-    ordinary keys are not multiplied, lookup rows that match nothing go no further, heavy and null
-    keys are split without having to be known, and a retried task salts its rows the same way.
-    ``rows`` is shuffled once at most, however many lookups there are.
+
+def heavy_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """A test, for any table with the ``on`` columns, of whether a key is heavy in ``rows``.
+
+    ``None`` if no key is. Only the hashes of the heaviest keys leave the executors.
     """
-    salt = F.pmod(F.xxhash64(*salt_by), F.lit(parallelism(rows.sparkSession)))
-    joined = rows.withColumn(_SALT, salt)
-    wanted = joined.select(*on, _SALT).distinct()
-    for lookup in lookups:
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup), list(on), how)
-        else:
-            joined = joined.join(lookup.join(wanted, list(on)), [*on, _SALT], how)
-    return joined.drop(_SALT)
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    heaviest = (
+        rows.select(key.alias("key"))
+        .sample(SAMPLED_SHARE, seed=0)
+        .groupBy("key")
+        .count()
+        .where(F.col("count") >= HEAVY_ROWS * SAMPLED_SHARE)
+        .orderBy(F.desc("count"))
+        .take(MAX_HEAVY_KEYS)
+    )
+    return key.isin([row.key for row in heaviest]) if heaviest else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, from file sizes, is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _salted(
+    rows: DataFrame, split: Column | None = None, copied: Column | None = None
+) -> DataFrame:
+    """Give ``split`` rows one salt each, ``copied`` rows every salt, and all others salt 0.
+
+    A row's salt follows from its content and its input partition. So exact copies are dealt out as
+    well, and a task that is run again salts its rows as it did the first time.
+    """
+    salts = parallelism(rows.sparkSession)
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    first = F.lit(0) if split is None else F.when(split, dealt).otherwise(0)
+    salted = rows.withColumn(_SALT, first)
+    if copied is None:
+        return salted
+    last = F.when(copied, salts - 1).otherwise(F.col(_SALT))
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+
+
+def _or_false(test: Column | None) -> Column:
+    return F.lit(False) if test is None else test

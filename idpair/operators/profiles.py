@@ -1,37 +1,42 @@
-"""What each source knows about the former owner of a handset, as one row per join key.
+"""What each source knows about the former owners in some pairs, as one row per join key.
 
 All of these leave out null and all-zero ids and name the id ``old_ifa``, ready to join to pairs.
 Their lists hold distinct labels, so they are as long as the vocabulary at most, however many rows
 an id has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import greatest_row
 from idpair.functions.geo import geohash_prefix
 from idpair.functions.ids import is_tracked
-
-OWNER = ["market", "old_ifa"]
-OWNER_MONTH = ["market", "data_month", "old_ifa"]
-HOUSEHOLD = ["market", "household_id"]
-TELCO_ATTRIBUTES = ("gender", "age_cat", "connection_type")
+from idpair.operators.sieve import sieve
+from idpair.sources.keys import HOUSEHOLD, OWNER, OWNER_MONTH
+from idpair.sources.schemas import TELCO_ATTRIBUTES
 
 
-def owners(source: DataFrame) -> DataFrame:
+def as_owners(source: DataFrame) -> DataFrame:
     """The source's rows of tracked ids, with ``ifa`` renamed to ``old_ifa``."""
     return source.where(is_tracked("ifa")).withColumnRenamed("ifa", "old_ifa")
 
 
+def owner_rows(source: DataFrame, pairs: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``as_owners`` without most of the rows that match none of the ``pairs``."""
+    return sieve(as_owners(source), pairs, on)
+
+
 def with_carrier(telco: DataFrame) -> DataFrame:
     """One row per listed ``carrier``; a row without any stays, with a null."""
     return telco.withColumn("carrier", F.explode_outer("cellular_carriers"))
 
 
-def telco_by_month(telco: DataFrame) -> DataFrame:
+def telco_by_month(telco: DataFrame, pairs: DataFrame) -> DataFrame:
     """The attributes of the month's last-landed row, and its distinct ``carriers`` and ``ages``."""
     return (
-        with_carrier(owners(telco))
+        with_carrier(owner_rows(telco, pairs, OWNER_MONTH))
         .groupBy(*OWNER_MONTH)
         .agg(
             greatest_row("landed_at", *TELCO_ATTRIBUTES).alias("last"),
@@ -42,29 +47,30 @@ def telco_by_month(telco: DataFrame) -> DataFrame:
     )
 
 
-def affluence_by_month(affluence: DataFrame) -> DataFrame:
+def affluence_by_month(affluence: DataFrame, pairs: DataFrame) -> DataFrame:
     """The month's last-landed ``affluence`` and all of its distinct ``bands``."""
     last = greatest_row("landed_at", "final_affluence")["final_affluence"]
     return (
-        owners(affluence)
+        owner_rows(affluence, pairs, OWNER_MONTH)
         .groupBy(*OWNER_MONTH)
         .agg(last.alias("affluence"), F.collect_set("final_affluence").alias("bands"))
     )
 
 
-def lifestages_by_month(lists: DataFrame) -> DataFrame:
+def lifestages_by_month(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sorted names of the month's lists that hold the id, as ``lifestages``."""
-    names = F.sort_array(F.collect_set("lifestage"))
-    return owners(lists).groupBy(*OWNER_MONTH).agg(names.alias("lifestages"))
+    names = F.sort_array(F.collect_set("lifestage")).alias("lifestages")
+    return owner_rows(lists, pairs, OWNER_MONTH).groupBy(*OWNER_MONTH).agg(names)
 
 
-def main_home(homes: DataFrame) -> DataFrame:
+def main_home(homes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``home_geohash6`` of the home where the id spent most days."""
     geohash = greatest_row("home_total_days", "home_geohash")["home_geohash"]
-    return owners(homes).groupBy(*OWNER).agg(geohash_prefix(geohash).alias("home_geohash6"))
+    cell = geohash_prefix(geohash).alias("home_geohash6")
+    return owner_rows(homes, pairs, OWNER).groupBy(*OWNER).agg(cell)
 
 
 def memberships(households: DataFrame) -> DataFrame:
     """The distinct members of each household that has an id; a member may be in several."""
     members = households.select(*HOUSEHOLD, F.explode("household_members").alias("ifa"))
-    return owners(members).dropna(subset="household_id").distinct()
+    return as_owners(members).dropna(subset="household_id").distinct()

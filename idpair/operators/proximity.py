@@ -1,35 +1,42 @@
-"""Exact distance searches between points, each given as ``latitude`` and ``longitude``."""
+"""Exact distance searches between points, each given as ``latitude`` and ``longitude``.
+
+Both searches cut space into cubes, which need no special case at the poles or the date line.
+"""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import EARTH_RADIUS_KM, haversine_km, position_km
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import lookup_join, without_keys
+from idpair.operators.sieve import sieve
 from idpair.storage.workspace import materialize
 
 POINT = ("latitude", "longitude")
 ENDS = ("a", "b")
+OWNERS = [f"owner_{end}" for end in ENDS]
 
-# Sets, or squares of a set, with at most this many points are compared point by point.
+# Sets, or cubes of a set, with at most this many points are compared point by point.
 FEW_POINTS = 32
 
-# Each level cuts a square's side in four. The last has squares of a few hundredths of a millimetre.
+# Each level cuts a cube's side in four. The last has cubes of a few thousandths of a millimetre.
 SPLIT = 4
 FINEST_LEVEL = 20
 
+# More than rounding can add to or take from a distance.
+ROUNDING_KM = 1e-9
+
 
 def within_radius(
     points: DataFrame, centres: DataFrame, on: Sequence[str], radius_km: float
 ) -> DataFrame:
     """Each point with every centre that shares its ``on`` columns and is at most a radius away.
 
-    Space is cut into cubes as wide as the radius. A centre is listed in the cubes that it can
-    reach, so a point is measured only against the centres listed in its own cube.
+    The cubes are as wide as the radius. A centre is listed in the cubes that it can reach, so a
+    point is measured only against the centres listed in its own cube.
     """
-    reach = radius_km * (1 + 1e-6)
+    reach = radius_km + ROUNDING_KM
     axes = position_km(*POINT)
     for axis, position in axes.items():
         first, last = (F.floor((position + offset) / radius_km) for offset in (-reach, reach))
@@ -37,89 +44,119 @@ def within_radius(
         points = points.withColumn(axis, F.floor(position / radius_km))
     centre = [f"centre_{name}" for name in POINT]
     listed = materialize(centres.withColumnsRenamed(dict(zip(POINT, centre))))
-    candidates = lookup_join(points, [listed], [*on, *axes], points.columns, how="inner")
+    candidates = lookup_join(points, [listed], [*axes, *on], how="inner")
     return candidates.where(haversine_km(*POINT, *centre) <= radius_km).drop(*axes, *centre)
 
 
-def closest_distances(links: DataFrame, points: DataFrame) -> DataFrame:
-    """For links between the point sets ``a`` and ``b``, the least ``distance_km`` between them.
+def closest_distances(links: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The least ``distance_km`` between the points of ``owner_a`` and ``owner_b`` of each link.
 
-    ``points`` names each point's set in ``owner``; links with an empty set get no row. Small sets
-    are compared directly. Where a set is large, the search first narrows both sets down to the
-    few squares that can hold the closest two points.
+    ``points`` names each point's ``owner``, and ``on`` lists the columns that a link and its points
+    share. The distance is null if an owner has no point. Owners with few points are compared
+    directly. For the others, the search first narrows down where the closest two points can lie.
     """
-    points = materialize(points.select("owner", *POINT).distinct())
-    large = points.groupBy("owner").count().where(F.col("count") > FEW_POINTS)
-    candidates = links.withColumns({f"square_{end}": _whole_earth() for end in ENDS})
+    points = materialize(_owned_by_linked(points, links, on).distinct())
+    large = points.groupBy("owner", *on).count().where(F.col("count") > FEW_POINTS)
     if large.isEmpty():
-        return _compare_points(candidates, points, level=0)
+        compared = _meet(links, points, on)
+    else:
+        large = materialize(large)
+        directly = _meet(links, without_keys(points, large, ["owner", *on]), on)
+        searched = _meet_nearest(_links_of(large, links, on), points, on)
+        compared = directly.unionByName(searched.select(*directly.columns))
+    return compared.groupBy(*OWNERS, *on).agg(F.min(_distance_km()).alias("distance_km"))
 
-    for end in ENDS:
-        sizes = large.select(F.col("owner").alias(end), F.col("count").alias(f"count_{end}"))
-        candidates = lookup_join(candidates, [sizes], [end], salt_by=ENDS)
-    candidates = materialize(candidates)
-    is_small = F.coalesce("count_a", "count_b").isNull()
-    hard = candidates.where(~is_small)
-    owners = hard.select(F.explode(F.array(*ENDS)).alias("owner")).distinct()
-    their_points = materialize(lookup_join(points, [owners], ["owner"], POINT, how="inner"))
-    narrowed, level = _narrow_down(hard, their_points)
-    return _compare_points(candidates.where(is_small), points, level=0).unionByName(
-        _compare_points(narrowed, their_points, level)
-    )
+
+def _owned_by_linked(points: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+    linked = links.withColumn("owner", F.explode(F.array(*OWNERS)))
+    return sieve(points.select("owner", *on, *POINT), linked, ["owner", *on])
+
+
+def _links_of(large: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
+    sized = _meet(links, large, on).dropna(how="all", subset=["count_a", "count_b"])
+    return materialize(sized.select(*OWNERS, *on).distinct())
 
 
-def _narrow_down(candidates: DataFrame, points: DataFrame) -> tuple[DataFrame, int]:
-    """Split the candidates' squares until they hold few points, dropping hopeless combinations.
+def _meet_nearest(links: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each link with a few combinations of its owners' points, the closest one among them.
 
-    One point stands for each square. Two squares are hopeless if they stay farther apart than the
-    link's best two such points even when both points move right across their squares.
+    A candidate is a link with one cube of each owner. Level by level the cubes are split, and a
+    candidate is dropped once its cubes lie farther apart than two points seen for that link.
     """
+    link = [*OWNERS, *on]
+    points = materialize(_owned_by_linked(points, links, on))
+    candidates = links.withColumns({f"cube_{end}": _cube(0) for end in ENDS})
     for level in range(1, FINEST_LEVEL + 1):
-        squares = (
-            points.groupBy("owner", _square(level - 1).alias("outer"), _square(level).alias("inner"))
-            .agg(F.count("*").alias("count"), F.min(F.struct(*POINT)).alias("sample"))
-            .select("owner", "outer", "inner", "count", "sample.*")
+        parts = materialize(_parts_of_cubes(points, on, level))
+        best = _meet(candidates, parts, on).groupBy(*link).agg(F.min(_distance_km()).alias("best"))
+        bounded = materialize(lookup_join(candidates, [best], link))
+        candidates = materialize(
+            _meet(bounded, parts, on)
+            .where(_gap_km() <= _chord_km(F.col("best")) + ROUNDING_KM)
+            .select(
+                *link,
+                *(F.col(f"part_{end}").alias(f"cube_{end}") for end in ENDS),
+                F.greatest("count_a", "count_b").alias("most_points"),
+            )
         )
-        measured = materialize(_measure(candidates, squares))
-        best = measured.groupBy(*ENDS).agg(F.min("distance_km").alias("best_km"))
-        diagonal_km = math.sqrt(2) * EARTH_RADIUS_KM * math.radians(_side(level))
-        candidates = (
-            lookup_join(measured, [best], ENDS, salt_by=["inner_a", "inner_b"])
-            .where(F.col("distance_km") - 2 * diagonal_km <= F.col("best_km"))
-            .withColumnsRenamed({f"inner_{end}": f"square_{end}" for end in ENDS})
-        )
-        if candidates.where(F.greatest("count_a", "count_b") > FEW_POINTS).isEmpty():
+        if candidates.where(F.col("most_points") > FEW_POINTS).isEmpty():
             break
-    return candidates, level
+    return _meet(candidates, points.withColumn("cube", _cube(level)), on)
+
+
+def _parts_of_cubes(points: DataFrame, on: Sequence[str], level: int) -> DataFrame:
+    """Per ``part`` of a ``cube``: the number of an owner's points, their extent and a sample."""
+    extent = [
+        bound(position).alias(f"{axis}_{name}")
+        for axis, position in position_km(*POINT).items()
+        for name, bound in (("from", F.min), ("to", F.max))
+    ]
+    return (
+        points.groupBy("owner", *on, _cube(level - 1).alias("cube"), _cube(level).alias("part"))
+        .agg(F.count("*").alias("count"), *extent, F.min(F.struct(*POINT)).alias("sample"))
+        .select("*", "sample.*")
+        .drop("sample")
+    )
 
 
-def _compare_points(candidates: DataFrame, points: DataFrame, level: int) -> DataFrame:
-    measured = _measure(candidates, points.withColumn("outer", _square(level)))
-    return measured.groupBy(*ENDS).agg(F.min("distance_km").alias("distance_km"))
+def _meet(candidates: DataFrame, contents: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join ``contents`` to both ends of the candidates, adding the end to its column names."""
+    rows = candidates
+    for end in ENDS:
+        names = {name: f"{name}_{end}" for name in contents.drop(*on).columns}
+        key = [name for name in names.values() if name in candidates.columns]
+        side = contents.withColumnsRenamed(names)
+        rows = lookup_join(rows, [side], [*key, *on], keys_from=candidates)
+    return rows
 
 
-def _measure(candidates: DataFrame, contents: DataFrame) -> DataFrame:
-    """The distances between the ``contents`` whose ``outer`` squares form a candidate."""
-    squares = [f"square_{end}" for end in ENDS]
-    rows = candidates.select(*ENDS, *squares)
-    for end, square in zip(ENDS, squares):
-        names = {name: f"{name}_{end}" for name in contents.columns}
-        side = contents.withColumnsRenamed({**names, "owner": end, "outer": square})
-        rows = lookup_join(rows, [side], [end, square], salt_by=[*ENDS, *squares])
-    coordinates = [f"{name}_{end}" for end in ENDS for name in POINT]
-    measured = rows.withColumn("distance_km", haversine_km(*coordinates))
-    return measured.dropna(subset=["latitude_a", "latitude_b"]).drop(*coordinates, *squares)
+def _distance_km() -> Column:
+    return haversine_km(*(f"{name}_{end}" for end in ENDS for name in POINT))
 
 
-def _side(level: int) -> float:
-    return 360 / SPLIT**level
+def _chord_km(distance_km: Column) -> Column:
+    """The straight line between two points that are ``distance_km`` apart on the surface."""
+    return 2 * EARTH_RADIUS_KM * F.sin(distance_km / (2 * EARTH_RADIUS_KM))
 
 
-def _square(level: int) -> Column:
-    if level == 0:
-        return _whole_earth()
-    return F.struct(*(F.floor(F.col(name) / _side(level)).alias(name) for name in POINT))
+def _gap_km() -> Column:
+    """The shortest straight line between the extents of the two ends."""
+    gaps = (
+        F.greatest(
+            F.col(f"{axis}_from_a") - F.col(f"{axis}_to_b"),
+            F.col(f"{axis}_from_b") - F.col(f"{axis}_to_a"),
+            F.lit(0.0),
+        )
+        for axis in "xyz"
+    )
+    return F.sqrt(sum(gap * gap for gap in gaps))
 
 
-def _whole_earth() -> Column:
-    return F.struct(*(F.lit(0).cast("long").alias(name) for name in POINT))
+def _cube(level: int) -> Column:
+    """The cube that holds a point; the one cube of level 0 holds the whole Earth."""
+    side = 4 * EARTH_RADIUS_KM / SPLIT**level
+    steps = (
+        F.floor((position + 2 * EARTH_RADIUS_KM) / side).alias(axis)
+        for axis, position in position_km(*POINT).items()
+    )
+    return F.struct(*steps)

@@ -1,0 +1,32 @@
+"""Discarding the source rows that no pair asks for, before they are aggregated or shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most 64-bit words in a sieve, and so the most rows that are broadcast, at some 40 bytes each.
+# A word serves about ten keys well; a fuller sieve lets more rows through.
+WORDS_SETTING = "spark.idpair.sieveWords"
+DEFAULT_WORDS = 2**20
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``wanted``, and a few others; an exact join must follow.
+
+    This is a blocked Bloom filter: every wanted key sets two bits in one word, and the words are
+    broadcast. Unlike a semi join it never shuffles ``rows``, so heavy keys do not matter, and
+    unlike the keys themselves the words have a fixed upper size.
+    """
+    words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
+    word, first, second = (
+        F.pmod(F.xxhash64(F.lit(seed), *on), F.lit(size)).cast("int")
+        for seed, size in enumerate((words, 64, 64))
+    )
+    one = F.lit(1).cast("long")
+    first_bit, second_bit = (F.call_function("shiftleft", one, bit) for bit in (first, second))
+    filled = wanted.groupBy(word.alias("_word")).agg(
+        F.bit_or(first_bit.bitwiseOR(second_bit)).alias("_bits")
+    )
+    both_set = (F.getbit("_bits", first) == 1) & (F.getbit("_bits", second) == 1)
+    return rows.join(F.broadcast(filled), (word == F.col("_word")) & both_set, "left_semi")

@@ -26,7 +26,7 @@ def count_switches(pairs: DataFrame, by: Sequence[str], **derived: ColumnOrName)
     return switches(pairs).groupBy(*by, *labels).agg(F.count("*").alias("switches"))
 
 
-def switched_ids(pairs: DataFrame, by: Sequence[str] = ("market",)) -> DataFrame:
-    """One row per ``by`` and id that gave up a handset, as ``ifa``, with ``switched`` true."""
-    ids = pairs.select(*by, F.col("old_ifa").alias("ifa")).distinct()
+def switched_ids(pairs: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, whose ``ifa`` gave up a handset, with ``switched`` true."""
+    ids = pairs.withColumnRenamed("old_ifa", "ifa").select(*key).distinct()
     return ids.withColumn("switched", F.lit(True))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators import profiles
-from idpair.operators.flatten import flat_names, flatten_rows
+from idpair.operators.flatten import flat_columns, flatten_rows
 from idpair.operators.joins import lookup_join
 from idpair.operators.switches import switches
-from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO
+from idpair.sources.keys import MARKET_MONTH, OWNER, OWNER_MONTH
+from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_homes, read_table, read_tables
 from idpair.storage.parquet import write_table
 from idpair.storage.workspace import output_folder
@@ -22,18 +23,16 @@ def aligned_rows(
     profile, one band and one home. Null and all-zero ids get nulls; no switch is lost.
     """
     monthly = [
-        profiles.telco_by_month(telco),
-        profiles.affluence_by_month(affluence),
-        profiles.lifestages_by_month(lists),
+        profiles.telco_by_month(telco, pairs),
+        profiles.affluence_by_month(affluence, pairs),
+        profiles.lifestages_by_month(lists, pairs),
     ]
-    rows = flatten_rows(switches(pairs))
-    rows = lookup_join(rows, monthly, profiles.OWNER_MONTH, salt_by=["new_ifa"])
-    rows = lookup_join(rows, [profiles.main_home(homes)], profiles.OWNER, salt_by=["new_ifa"])
+    rows = lookup_join(switches(pairs), monthly, OWNER_MONTH, keys_from=pairs)
+    rows = lookup_join(rows, [profiles.main_home(homes, pairs)], OWNER, keys_from=pairs)
     return rows.select(
-        "market",
-        "data_month",
-        *flat_names(),
-        *profiles.TELCO_ATTRIBUTES,
+        *MARKET_MONTH,
+        *flat_columns(),
+        *TELCO_ATTRIBUTES,
         "affluence",
         F.explode_outer("lifestages").alias("lifestage"),
         "home_geohash6",
@@ -47,7 +46,7 @@ def wide_table_month_aligned(
     """Write the month-aligned wide table, split by market and month."""
     tables = read_tables(spark, data_dir, PAIRS, TELCO, AFFLUENCE, LISTS)
     rows = aligned_rows(*tables, read_homes(spark, data_dir))
-    return write_table(rows, output_folder(spark, output, "aligned"), ["market", "data_month"])
+    return write_table(rows, output_folder(spark, output, "aligned"), MARKET_MONTH)
 
 
 def flat_pairs_by_row(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idpair.operators.bags import COPIES, tally
 from idpair.operators.joins import lookup_join
+from idpair.operators.sieve import sieve
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES
 from idpair.sources.layouts import TableLayout
@@ -20,15 +21,17 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
     ``output_rows`` their carriers. The last three are doubles because they can exceed 64 bits.
     Only ids and list lengths are read, and each source is counted per id before it is joined.
     """
-    lengths = F.sum(F.array_size(CARRIERS)).alias("elements")
-    telco = inputs.telco.groupBy("old_ifa").agg(
+    telco, *others = (
+        sieve(source, inputs.pairs, ["old_ifa"]) for source in (inputs.telco, *inputs.others)
+    )
+    profiles = telco.groupBy("old_ifa").agg(
         F.count("*").alias("profiles"),
-        lengths,
+        F.sum(F.array_size(CARRIERS)).alias("elements"),
         F.sum(_at_least_one(F.array_size(CARRIERS))).alias("unfolded"),
     )
-    counts = _flat_rows(inputs).join(telco, "old_ifa", "left")
-    matches = [f"matches_{position}" for position in range(len(inputs.others))]
-    for source, name in zip(inputs.others, matches):
+    counts = _flat_rows(inputs).join(profiles, "old_ifa", "left")
+    matches = [f"matches_{position}" for position in range(len(others))]
+    for source, name in zip(others, matches):
         per_id = source.groupBy("old_ifa").agg(F.count("*").alias(name))
         counts = counts.join(per_id, "old_ifa", "left")
 
@@ -55,7 +58,7 @@ def _flat_rows(inputs: WideInputs) -> DataFrame:
         flat_rows = pair_rows.cast("double")
     else:
         shared_new_ids = tally(links.select("new_ifa")).where(F.col(COPIES) > 1)
-        links = lookup_join(links, [shared_new_ids], ["new_ifa"], salt_by=["old_ifa"])
+        links = lookup_join(links, [shared_new_ids], ["new_ifa"])
         old_devices = F.when(F.col("old_ifa").isNotNull(), pair_rows).otherwise(1)
         flat_rows = old_devices * F.sum(_at_least_one(F.col(COPIES)))
     return links.groupBy("old_ifa").agg(pair_rows.alias("pair_rows"), flat_rows.alias("flat_rows"))

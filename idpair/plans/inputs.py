@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import geohash_prefix
-from idpair.operators.profiles import TELCO_ATTRIBUTES
+from idpair.operators.flatten import NESTED_COLUMNS
 from idpair.plans.spec import WideTableSpec
+from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.layouts import Layout
-from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, homes_table
+from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, TELCO_ATTRIBUTES, homes_table
 
 CARRIERS = "cellular_carriers"
 
@@ -27,24 +28,28 @@ class WideInputs:
     others: list[DataFrame]
 
 
+def read_pairs(layout: Layout, spec: WideTableSpec) -> DataFrame:
+    """The pairs of the table's months, with those months numbered from 1 in ``month``."""
+    pairs = layout.read(PAIRS.only(*NESTED_COLUMNS, *MARKET_MONTH), spec.market, spec.months)
+    number = F.array_position(F.lit(list(spec.months)), F.col("data_month"))
+    return pairs.withColumn("month", number.cast("int"))
+
+
 def read_inputs(layout: Layout, spec: WideTableSpec) -> WideInputs:
     """Select the inputs; a source that lacks a needed column or type raises ``SchemaError``."""
-    market, labels = spec.market, ("market", "data_month")
+    market = spec.market
     owner = F.col("ifa").alias("old_ifa")
 
-    needed = PAIRS.only("old_ifa", "new_ifa", "device_old", "device_new", *labels)
-    month_number = F.array_position(F.lit(list(spec.months)), F.col("data_month")).cast("int")
-    pairs = layout.read(needed, market, spec.months).withColumn("month", month_number)
-
-    needed = TELCO.only("ifa", *TELCO_ATTRIBUTES, CARRIERS, *labels)
+    needed = TELCO.only("ifa", *TELCO_ATTRIBUTES, CARRIERS, *MARKET_MONTH)
     telco = layout.read(needed, market, spec.months).select(owner, *TELCO_ATTRIBUTES, CARRIERS)
 
     others = []
     if spec.with_affluence:
-        bands = layout.read(AFFLUENCE.only("ifa", "final_affluence", *labels), market, spec.months)
+        needed = AFFLUENCE.only("ifa", "final_affluence", *MARKET_MONTH)
+        bands = layout.read(needed, market, spec.months)
         others.append(bands.select(owner, F.col("final_affluence").alias("affluence")))
 
-    needed = LISTS.only("ifa", *spec.list_columns, *labels)
+    needed = LISTS.only("ifa", *spec.list_columns, *MARKET_MONTH)
     lists = layout.read(needed, market, spec.audience_months)
     others.append(lists.select(owner, *spec.list_columns))
 
@@ -53,4 +58,4 @@ def read_inputs(layout: Layout, spec: WideTableSpec) -> WideInputs:
     cell = geohash_prefix("home_geohash").alias("home_geohash6")
     others.append(layout.read(needed, market, [spec.home_month]).select(owner, cell, *regions))
 
-    return WideInputs(spec, pairs, telco, others)
+    return WideInputs(spec, read_pairs(layout, spec), telco, others)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.as_of import join_as_of
-from idpair.operators.profiles import OWNER, TELCO_ATTRIBUTES
-from idpair.sources.schemas import AFFLUENCE, PAIRS, TELCO
+from idpair.sources.keys import OWNER
+from idpair.sources.schemas import AFFLUENCE, PAIRS, TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_tables
 
 
@@ -15,7 +15,7 @@ def with_known_attributes(pairs: DataFrame, telco: DataFrame, affluence: DataFra
         _history(telco, "profile", *TELCO_ATTRIBUTES),
         _history(affluence, "band", "final_affluence"),
     ]
-    return join_as_of(pairs, histories, OWNER, "data_month", salt_by=["new_ifa"]).select(
+    return join_as_of(pairs, histories, OWNER, "data_month").select(
         *pairs.columns,
         F.col("profile.data_month").alias("telco_month"),
         *(f"profile.{name}" for name in TELCO_ATTRIBUTES),

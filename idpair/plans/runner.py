@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from enum import Enum
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.bags import expand
-from idpair.plans.inputs import read_inputs
+from idpair.plans.inputs import CARRIERS, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES, WideTableSpec
 from idpair.plans.wide_table import tally_wide_rows
 from idpair.sources.layouts import Layout, TableLayout
@@ -19,9 +20,11 @@ from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
-class Job:
+class Build:
     """A wide table and the folder that holds it, as a ``VersionedTable``."""
 
     spec: WideTableSpec
@@ -29,55 +32,56 @@ class Job:
 
     @property
     def label(self) -> str:
-        """Marks a finished build. It follows the description, so a changed job is built again."""
+        """Marks a finished build. It follows the description, so a changed one is built again."""
         description = json.dumps(asdict(self.spec), sort_keys=True)
         return hashlib.sha256(description.encode()).hexdigest()[:16]
 
 
 class Progress(Enum):
-    """What a run has just done about a job."""
+    """What a run has just done about a build."""
 
     SKIPPED = "skipped"
     BEGUN = "begun"
     BUILT = "built"
 
 
-def run_steps(layout: Layout, jobs: Sequence[Job]) -> Iterator[tuple[Job, Progress]]:
-    """Build the unfinished jobs in order, reporting each step; the run stops when iteration does.
+def run_steps(layout: Layout, builds: Sequence[Build]) -> Iterator[tuple[Build, Progress]]:
+    """Do the unfinished builds in order, reporting each step; the run stops when iteration does.
 
-    The sources of all jobs are checked before the first write. A table is complete only once its
+    The sources of all builds are checked before the first write. A table is complete only once its
     commit exists, so whatever a stopped run left behind is ignored and built afresh.
     """
-    if len({join_path(job.folder) for job in jobs}) < len(jobs):
-        raise ValueError("each job needs a folder of its own")
-    checked = [read_inputs(layout, job.spec) for job in jobs]
-    for job, inputs in zip(jobs, checked):
-        table = VersionedTable(layout.spark, job.folder)
-        if table.labels()[-1:] == [job.label]:
-            yield job, Progress.SKIPPED
+    if len({join_path(build.folder) for build in builds}) < len(builds):
+        raise ValueError("each table needs a folder of its own")
+    checked = [read_inputs(layout, build.spec) for build in builds]
+    for build, inputs in zip(builds, checked):
+        table = VersionedTable(layout.spark, build.folder)
+        if table.labels()[-1:] == [build.label]:
+            yield build, Progress.SKIPPED
             continue
         begun = table.begin()
-        yield job, Progress.BEGUN
-        table.replace(expand(tally_wide_rows(inputs)), job.label, begun)
-        yield job, Progress.BUILT
+        yield build, Progress.BEGUN
+        table.replace(expand(tally_wide_rows(inputs)), build.label, begun)
+        yield build, Progress.BUILT
 
 
-def run_jobs(layout: Layout, jobs: Sequence[Job]) -> DataFrame:
-    """Finish all jobs and return one row per job, measured on its stored table."""
-    return stack(
-        _measure(layout.spark, job, skipped=progress is Progress.SKIPPED)
-        for job, progress in run_steps(layout, jobs)
-        if progress is not Progress.BEGUN
-    )
+def run_builds(layout: Layout, builds: Sequence[Build]) -> DataFrame:
+    """Finish all builds and return one row for each, measured on its stored table."""
+    reports = []
+    for build, progress in run_steps(layout, builds):
+        logger.info("%s: %s at %s", build.spec.name, progress.value, build.folder)
+        if progress is not Progress.BEGUN:
+            reports.append(_measure(layout.spark, build, skipped=progress is Progress.SKIPPED))
+    return stack(reports)
 
 
-def _measure(spark: SparkSession, job: Job, skipped: bool) -> DataFrame:
-    rows = VersionedTable(spark, job.folder).read()
+def _measure(spark: SparkSession, build: Build, skipped: bool) -> DataFrame:
+    rows = VersionedTable(spark, build.folder).read()
     return rows.agg(
-        F.lit(job.spec.name).alias("job"),
+        F.lit(build.spec.name).alias("job"),
         F.lit(skipped).alias("skipped"),
         F.count("*").alias("output_rows"),
-        F.count("cellular_carriers").alias("carrier_rows"),
+        F.count(CARRIERS).alias("carrier_rows"),
         F.count_distinct("old_ifa").alias("old_ids"),
     )
 
@@ -88,8 +92,8 @@ def run_markets_with_restart(
     """Build the three dashboard tables as a recovery drill: stop in the second, then run again."""
     root = output_folder(spark, output, "markets")
     layout = TableLayout(spark, data_dir)
-    jobs = [Job(spec, join_path(root, spec.name)) for spec in DASHBOARD_TABLES]
-    for step in run_steps(layout, jobs):
-        if step == (jobs[1], Progress.BEGUN):
+    builds = [Build(spec, join_path(root, spec.name)) for spec in DASHBOARD_TABLES]
+    for step in run_steps(layout, builds):
+        if step == (builds[1], Progress.BEGUN):
             break
-    return run_jobs(layout, jobs)
+    return run_builds(layout, builds)

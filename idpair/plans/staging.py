@@ -14,7 +14,7 @@ from idpair.plans.spec import MY_QUARTER, TH_QUARTER
 from idpair.sources.schemas import AFFLUENCE, LISTS, TELCO
 from idpair.sources.tables import read_table
 from idpair.storage.files import exists, join_path, require_absent
-from idpair.storage.parquet import parquet_writer, read_written
+from idpair.storage.parquet import add_files, read_written
 from idpair.storage.workspace import output_folder
 
 QUARTERLY_TABLES = (MY_QUARTER, TH_QUARTER)
@@ -45,7 +45,7 @@ def stage(
         for market, wanted in months.items()
     )
     rows = source.where(reduce(or_, markets))
-    parquet_writer(rows, ["market", "data_month", *subfolders]).mode("append").save(root)
+    add_files(rows, root, ["market", "data_month", *subfolders])
 
     filled = [folder for folder in targets if exists(spark, folder)]
     return read_written(spark, rows.schema, root, *filled) if filled else rows.limit(0)
@@ -75,4 +75,6 @@ def stage_lifestage_lists(
     """Stage each market's audience lists by month and list, keeping both as columns."""
     lists = read_table(spark, data_dir, LISTS.only("market", "data_month", "lifestage", "ifa"))
     months = {spec.market: spec.audience_months for spec in QUARTERLY_TABLES}
-    return stage(lists, months, output_folder(spark, output, "lists"), subfolders=["lifestage"])
+    staged = stage(lists, months, output_folder(spark, output, "lists"), subfolders=["lifestage"])
+    # List names are never null, but Spark reads the folder of an empty name back as null.
+    return staged.fillna({"lifestage": ""})

@@ -13,8 +13,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.operators.bags import COPIES, attach, expand, explode_pooled, tally
-from idpair.operators.flatten import devices_by_id, flat_names, flatten_rows
+from idpair.operators.bags import attach, expand, explode_pooled, tally
+from idpair.operators.flatten import NESTED_COLUMNS, flat_columns, with_reported_devices
+from idpair.operators.joins import without_keys
+from idpair.operators.sieve import sieve
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER, TH_QUARTER, WideTableSpec
 from idpair.sources.layouts import Layout, TableLayout
@@ -23,31 +25,35 @@ from idpair.storage.parquet import write_table
 from idpair.storage.workspace import materialize, output_folder
 
 
+def tally_enriched_pairs(inputs: WideInputs, without: DataFrame | None = None) -> DataFrame:
+    """The pairs with their device records and source rows, the carriers still being a list.
+
+    The ``old_ifa`` listed in ``without`` get no rows but still lend their new devices to others.
+    """
+    pairs, month = inputs.pairs, inputs.spec.month_columns
+    kept = pairs if without is None else without_keys(pairs, without, ["old_ifa"])
+    if inputs.spec.own_devices:
+        with_devices = tally(kept.select(*NESTED_COLUMNS, *month))
+    else:
+        with_devices = with_reported_devices(kept, pairs, carry=month)
+    sources = [tally(sieve(source, kept, ["old_ifa"])) for source in (inputs.telco, *inputs.others)]
+    return attach(with_devices, sources, "old_ifa", keys_from=kept)
+
+
 def tally_wide_rows(inputs: WideInputs, without: DataFrame | None = None) -> DataFrame:
     """The wide table as rows with ``copies``, leaving out the ``old_ifa`` listed in ``without``."""
-    sources = [inputs.telco, *inputs.others]
-    flat = _tally_flat_pairs(inputs, without)
-    enriched = attach(flat, [tally(source) for source in sources], "old_ifa", salt_by=["new_ifa"])
-
+    enriched = tally_enriched_pairs(inputs, without)
     if inputs.spec.own_carriers:
         rows = enriched.withColumn(CARRIERS, F.explode_outer(CARRIERS))
     else:
-        salt_by = ["new_ifa", "old_device_model", "home_geohash6"]
-        rows = explode_pooled(materialize(enriched), CARRIERS, "old_ifa", salt_by)
-
-    added = [name for source in sources for name in source.drop("old_ifa", CARRIERS).columns]
-    return rows.select(*flat_names(inputs.spec.month_columns), *added, CARRIERS, COPIES)
+        rows = explode_pooled(materialize(enriched), CARRIERS, "old_ifa")
+    return in_dashboard_order(rows, inputs.spec)
 
 
-def _tally_flat_pairs(inputs: WideInputs, without: DataFrame | None) -> DataFrame:
-    """The pairs with their devices. Ids left out still lend their new devices to other ids."""
-    pairs, month = inputs.pairs, inputs.spec.month_columns
-    kept = pairs if without is None else pairs.join(without, "old_ifa", "left_anti")
-    if inputs.spec.own_devices:
-        return tally(flatten_rows(kept, carry=month))
-    links = tally(kept.select("old_ifa", "new_ifa"))
-    links = attach(links, [devices_by_id(pairs, "new")], "new_ifa", salt_by=["old_ifa"])
-    return attach(links, [devices_by_id(pairs, "old", month)], "old_ifa", salt_by=["new_ifa"])
+def in_dashboard_order(rows: DataFrame, spec: WideTableSpec) -> DataFrame:
+    """Flatten the device records, which travel through the joins whole, and put carriers last."""
+    added = rows.drop(*NESTED_COLUMNS, *spec.month_columns, CARRIERS).columns
+    return rows.select(*flat_columns(spec.month_columns), *added, CARRIERS)
 
 
 def write_wide_table(layout: Layout, spec: WideTableSpec, folder: str | None = None) -> DataFrame:

@@ -1,54 +1,6 @@
--- The one-month wide table of MY, by joining every row.
-WITH pairs AS (
-    SELECT * FROM device_pairs WHERE market = 'MY' AND data_month = 202101
-), telco AS (
-    SELECT * FROM telco_profiles WHERE market = 'MY' AND data_month = 202101
-), bands AS (
-    SELECT * FROM affluence_bands WHERE market = 'MY' AND data_month = 202101
-), lists AS (
-    SELECT * FROM lifestage_lists WHERE market = 'MY' AND data_month = 202101
-), homes AS (
-    SELECT * FROM home_locations_my WHERE data_month = 202106
-), combined AS (
-    SELECT
-        p.old_ifa,
-        p.new_ifa,
-        o.device_old.device_vendor AS old_device_vendor,
-        o.device_old.device_name AS old_device_name,
-        o.device_old.device_manufacturer AS old_device_manufacturer,
-        o.device_old.device_model AS old_device_model,
-        o.device_old.platform AS old_platform,
-        o.device_old.major_os AS old_major_os,
-        o.device_old.device_category AS old_device_category,
-        o.device_old.price AS old_price,
-        o.device_old.pricegrade AS old_pricegrade,
-        n.device_new.device_vendor AS new_device_vendor,
-        n.device_new.device_name AS new_device_name,
-        n.device_new.device_manufacturer AS new_device_manufacturer,
-        n.device_new.device_model AS new_device_model,
-        n.device_new.platform AS new_platform,
-        n.device_new.major_os AS new_major_os,
-        n.device_new.device_category AS new_device_category,
-        n.device_new.price AS new_price,
-        n.device_new.pricegrade AS new_pricegrade,
-        regexp_replace(o.device_old.device_year_of_release, '[a-z_]', '', 'g')
-            AS old_device_year_of_mfg,
-        regexp_replace(n.device_new.device_year_of_release, '[a-z_]', '', 'g')
-            AS new_device_year_of_mfg,
-        t.gender, t.age_cat, t.connection_type,
-        b.final_affluence AS affluence,
-        left(h.home_geohash, 6) AS home_geohash6,
-        h.home_state, h.home_district, h.home_parlimen,
-        t.cellular_carriers AS carrier_list
-    FROM pairs p
-    LEFT JOIN pairs o ON o.old_ifa = p.old_ifa
-    LEFT JOIN pairs n ON n.new_ifa = p.new_ifa
-    LEFT JOIN telco t ON t.ifa = p.old_ifa
-    LEFT JOIN bands b ON b.ifa = p.old_ifa
-    LEFT JOIN lists l ON l.ifa = p.old_ifa
-    LEFT JOIN homes h ON h.ifa = p.old_ifa
-), carriers AS (
-    SELECT old_ifa, unnest(carrier_list) AS cellular_carriers FROM combined
+WITH months(data_month) AS (VALUES (202101)),
+${plans/my_inputs},
+combined AS (
+    SELECT * EXCLUDE (month, lifestage) FROM (${plans/reported_devices}) ${plans/my_source_joins}
 )
-SELECT c.* EXCLUDE (carrier_list), k.cellular_carriers
-FROM combined c LEFT JOIN carriers k ON k.old_ifa = c.old_ifa
+${plans/pooled_carriers}

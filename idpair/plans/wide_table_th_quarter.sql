@@ -1,51 +1,18 @@
--- The three-month wide table of TH, by joining every row.
 WITH pairs AS (
     SELECT * FROM device_pairs WHERE market = 'TH' AND data_month BETWEEN 202101 AND 202103
 ), telco AS (
-    SELECT * FROM telco_profiles WHERE market = 'TH' AND data_month BETWEEN 202101 AND 202103
+    SELECT ifa AS old_ifa, gender, age_cat, connection_type, cellular_carriers AS carrier_list
+    FROM telco_profiles WHERE market = 'TH' AND data_month BETWEEN 202101 AND 202103
 ), lists AS (
-    SELECT * FROM lifestage_lists WHERE market = 'TH' AND data_month BETWEEN 202011 AND 202101
+    SELECT ifa AS old_ifa
+    FROM lifestage_lists WHERE market = 'TH' AND data_month BETWEEN 202011 AND 202101
 ), homes AS (
-    SELECT * FROM home_locations_th WHERE data_month = 202106
-), combined AS (
     SELECT
-        p.old_ifa,
-        p.new_ifa,
-        o.device_old.device_vendor AS old_device_vendor,
-        o.device_old.device_name AS old_device_name,
-        o.device_old.device_manufacturer AS old_device_manufacturer,
-        o.device_old.device_model AS old_device_model,
-        o.device_old.platform AS old_platform,
-        o.device_old.major_os AS old_major_os,
-        o.device_old.device_category AS old_device_category,
-        o.device_old.price AS old_price,
-        o.device_old.pricegrade AS old_pricegrade,
-        CAST(o.data_month - 202100 AS INTEGER) AS month,
-        n.device_new.device_vendor AS new_device_vendor,
-        n.device_new.device_name AS new_device_name,
-        n.device_new.device_manufacturer AS new_device_manufacturer,
-        n.device_new.device_model AS new_device_model,
-        n.device_new.platform AS new_platform,
-        n.device_new.major_os AS new_major_os,
-        n.device_new.device_category AS new_device_category,
-        n.device_new.price AS new_price,
-        n.device_new.pricegrade AS new_pricegrade,
-        regexp_replace(o.device_old.device_year_of_release, '[a-z_]', '', 'g')
-            AS old_device_year_of_mfg,
-        regexp_replace(n.device_new.device_year_of_release, '[a-z_]', '', 'g')
-            AS new_device_year_of_mfg,
-        t.gender, t.age_cat, t.connection_type,
-        left(h.home_geohash, 6) AS home_geohash6,
-        h.home_province, h.home_district, h.home_sub_district,
-        t.cellular_carriers AS carrier_list
-    FROM pairs p
-    LEFT JOIN pairs o ON o.old_ifa = p.old_ifa
-    LEFT JOIN pairs n ON n.new_ifa = p.new_ifa
-    LEFT JOIN telco t ON t.ifa = p.old_ifa
-    LEFT JOIN lists l ON l.ifa = p.old_ifa
-    LEFT JOIN homes h ON h.ifa = p.old_ifa
-), carriers AS (
-    SELECT old_ifa, unnest(carrier_list) AS cellular_carriers FROM combined
+        ifa AS old_ifa, left(home_geohash, 6) AS home_geohash6,
+        home_province, home_district, home_sub_district
+    FROM home_locations_th WHERE data_month = 202106
+), combined AS (
+    SELECT * FROM (${plans/reported_devices})
+    LEFT JOIN telco USING (old_ifa) LEFT JOIN lists USING (old_ifa) LEFT JOIN homes USING (old_ifa)
 )
-SELECT c.* EXCLUDE (carrier_list), k.cellular_carriers
-FROM combined c LEFT JOIN carriers k ON k.old_ifa = c.old_ifa
+${plans/pooled_carriers}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from idpair.functions.columns import ColumnOrName, as_column
 from idpair.operators.bags import COPIES, tally
-from idpair.operators.profiles import TELCO_ATTRIBUTES
-from idpair.sources.schemas import TELCO
+from idpair.sources.keys import MARKET_MONTH
+from idpair.sources.schemas import TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_table
 from idpair.storage.workspace import materialize
 
@@ -15,11 +15,10 @@ SNAPSHOT = ["market", "attribute", "data_month"]
 
 def value_counts(telco: DataFrame) -> DataFrame:
     """How often each ``value`` of each ``attribute``, carriers included, occurs in each month."""
-    month = ["market", "data_month"]
-    single_valued = tally(telco.select(*month, *TELCO_ATTRIBUTES)).unpivot(
-        [*month, COPIES], list(TELCO_ATTRIBUTES), "attribute", "value"
+    single_valued = tally(telco.select(*MARKET_MONTH, *TELCO_ATTRIBUTES)).unpivot(
+        [*MARKET_MONTH, COPIES], list(TELCO_ATTRIBUTES), "attribute", "value"
     )
-    carriers = tally(telco.select(*month, F.explode("cellular_carriers").alias("value")))
+    carriers = tally(telco.select(*MARKET_MONTH, F.explode("cellular_carriers").alias("value")))
     both = single_valued.unionByName(carriers.withColumn("attribute", F.lit("carrier")))
     return both.groupBy(*SNAPSHOT, "value").agg(F.sum(COPIES).alias(COPIES))
 

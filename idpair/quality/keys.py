@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import most_frequent, or_zero, sum_where
 from idpair.functions.ids import loosely
 from idpair.operators.bags import COPIES, tally
+from idpair.operators.sieve import sieve
+from idpair.sources.keys import MARKET_MONTH, OWNER_MONTH
 from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_table, read_tables, stack
 
-MARKET_MONTH = ["market", "data_month"]
-
 
 def monthly_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The sources that describe an ``ifa`` month by month, under their short names."""
@@ -61,13 +61,11 @@ def coverage(
 
     ``monthly`` sources must hold the id in the pair's month, ``timeless`` ones in any.
     """
-    ids = pairs.select(*MARKET_MONTH, "old_ifa").distinct()
+    ids = pairs.select(*OWNER_MONTH).distinct()
     ways = F.create_map(F.lit(True), "old_ifa", F.lit(False), loosely("old_ifa"))
-    probes = (
-        ids.select(*MARKET_MONTH, F.explode(ways).alias("exactly", "spelling"))
-        .join(_spellings(monthly, MARKET_MONTH), [*MARKET_MONTH, "spelling"], "left")
-        .join(_spellings(timeless, ["market"]), ["market", "spelling"], "left")
-    )
+    probes = ids.select(*MARKET_MONTH, F.explode(ways).alias("exactly", "spelling"))
+    for sources, scope in ((monthly, MARKET_MONTH), (timeless, ["market"])):
+        probes = probes.join(_spellings(sources, pairs, scope), ["spelling", *scope], "left")
     exactly = F.col("exactly")
     per_source = (
         F.struct(
@@ -86,7 +84,7 @@ def coverage(
     )
 
 
-def _spellings(sources: Mapping[str, DataFrame], scope: list[str]) -> DataFrame:
+def _spellings(sources: Mapping[str, DataFrame], pairs: DataFrame, scope: list[str]) -> DataFrame:
     """One row per ``spelling`` under which an id can be found, with a flag for each source.
 
     The flag is true if the source has this very spelling, false if it has only untidy forms of it
@@ -95,10 +93,12 @@ def _spellings(sources: Mapping[str, DataFrame], scope: list[str]) -> DataFrame:
     ids = stack(
         rows.select(*scope, "ifa", F.lit(name).alias("source")) for name, rows in sources.items()
     ).dropna(subset="ifa")
-    forms = F.array_distinct(F.array("ifa", loosely("ifa")))
+    wanted = pairs.withColumn("tidy", loosely("old_ifa"))
+    ids = sieve(ids.withColumn("tidy", loosely("ifa")), wanted, ["tidy", *scope])
+    forms = F.array_distinct(F.array("ifa", "tidy"))
     as_written = F.col("spelling") == F.col("ifa")
     flags = (F.max(F.when(F.col("source") == name, as_written)).alias(name) for name in sources)
-    return ids.withColumn("spelling", F.explode(forms)).groupBy(*scope, "spelling").agg(*flags)
+    return ids.withColumn("spelling", F.explode(forms)).groupBy("spelling", *scope).agg(*flags)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import OWNER, OWNER_MONTH, owners, telco_by_month, with_carrier
+from idpair.operators.profiles import owner_rows, telco_by_month, with_carrier
 from idpair.operators.switches import NEW_VENDOR, count_switches, switched_ids
 from idpair.reports.vendors import outcome_totals
+from idpair.sources.keys import ID_MONTH, MARKET_MONTH, OWNER, OWNER_MONTH
 from idpair.sources.schemas import PAIRS, TELCO
 from idpair.sources.tables import read_tables
 
@@ -17,7 +18,7 @@ def vendor_mix(pairs: DataFrame, telco: DataFrame) -> DataFrame:
     carrier_total = F.sum("weighted_switches").over(Window.partitionBy("market", "carrier"))
     return (
         count_switches(pairs, OWNER_MONTH, new_vendor=NEW_VENDOR)
-        .join(telco_by_month(telco), OWNER_MONTH, "left")
+        .join(telco_by_month(telco, pairs), OWNER_MONTH, "left")
         .withColumn("carrier", F.explode_outer("carriers"))
         .groupBy("market", "carrier", "new_vendor")
         .agg(F.sum("switches").alias("switches"), F.sum(weight).alias("weighted_switches"))
@@ -35,16 +36,17 @@ def carrier_churn(pairs: DataFrame, telco: DataFrame) -> DataFrame:
 
     Each id's history, with one entry per month and carrier, is built once and serves both sides.
     """
+    either_id = pairs.withColumn("old_ifa", F.explode(F.array("old_ifa", "new_ifa")))
     histories = (
-        with_carrier(owners(telco))
+        with_carrier(owner_rows(telco, either_id, OWNER))
         .dropna(subset="carrier")
         .groupBy(*OWNER)
         .agg(F.collect_set(F.struct("data_month", "carrier")))
     )
     moves = count_switches(pairs, [*OWNER_MONTH, "new_ifa"])
     for side in ("old", "new"):
-        history = histories.toDF("market", f"{side}_ifa", f"{side}_history")
-        moves = lookup_join(moves, [history], ["market", f"{side}_ifa"], ["old_ifa", "new_ifa"])
+        key = [f"{side}_ifa", "market"]
+        moves = lookup_join(moves, [histories.toDF(*key, f"{side}_history")], key, keys_from=pairs)
 
     month = F.col("data_month")
     last = F.array_max(F.filter("old_history.data_month", lambda seen: seen <= month))
@@ -77,22 +79,21 @@ def switch_rates(pairs: DataFrame, telco: DataFrame) -> DataFrame:
 
     Every id is also counted under a null carrier, which gives the market's rate in the same pass.
     """
-    month = ["market", "data_month"]
-    # One row per market and calendar month.
-    months_with_pairs = F.broadcast(pairs.select(*month).distinct())
+    # Two markets times the months of the calendar: small at any scale.
+    months_with_pairs = F.broadcast(pairs.select(*MARKET_MONTH).distinct())
     users = (
-        with_carrier(telco.dropna(subset="ifa").join(months_with_pairs, month, "left_semi"))
-        .groupBy(*month, "ifa")
+        with_carrier(telco.dropna(subset="ifa").join(months_with_pairs, MARKET_MONTH, "left_semi"))
+        .groupBy(*ID_MONTH)
         .agg(F.collect_set("carrier").alias("carriers"))
     )
     market_rate = F.max(F.when(F.col("carrier").isNull(), F.col("switch_rate")))
     return (
-        users.join(switched_ids(pairs, month), [*month, "ifa"], "left")
+        users.join(switched_ids(pairs, ID_MONTH), ID_MONTH, "left")
         .withColumn("carrier", F.explode(F.array_append("carriers", F.lit(None).cast("string"))))
-        .groupBy(*month, "carrier")
+        .groupBy(*MARKET_MONTH, "carrier")
         .agg(F.count("*").alias("base_ids"), F.count("switched").alias("switched_ids"))
         .withColumn("switch_rate", F.col("switched_ids") / F.col("base_ids"))
-        .withColumn("market_rate", market_rate.over(Window.partitionBy(*month)))
+        .withColumn("market_rate", market_rate.over(Window.partitionBy(*MARKET_MONTH)))
         .dropna(subset="carrier")
     )
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idpair.operators.profiles import OWNER, OWNER_MONTH, owners
+from idpair.operators.profiles import owner_rows
 from idpair.operators.switches import NEW_VENDOR, count_switches
+from idpair.sources.keys import OWNER, OWNER_MONTH
 from idpair.sources.schemas import AFFLUENCE, PAIRS, TELCO
 from idpair.sources.tables import read_tables
 
@@ -46,7 +47,8 @@ def _owner_groups(pairs: DataFrame, telco: DataFrame, affluence: DataFrame) -> D
     sources = (telco, affluence.withColumnRenamed("final_affluence", "affluence"))
     for source, (name, dimensions) in zip(sources, SOURCE_DIMENSIONS.items()):
         values = F.sort_array(F.collect_set(F.struct(*dimensions))).alias(name)
-        rows = rows.join(owners(source).groupBy(*OWNER_MONTH).agg(values), OWNER_MONTH, "left")
+        known = owner_rows(source, pairs, OWNER_MONTH).groupBy(*OWNER_MONTH).agg(values)
+        rows = rows.join(known, OWNER_MONTH, "left")
     return (
         rows.withColumn("id_rows", F.count("old_ifa").over(Window.partitionBy(*OWNER)))
         .withColumn("recurring_id", F.when(F.col("id_rows") > 1, F.col("old_ifa")))

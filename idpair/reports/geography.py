@@ -7,13 +7,13 @@ from idpair.functions.columns import most_frequent, or_zero
 from idpair.functions.geo import geohash_cell, geohash_prefix, is_on_earth
 from idpair.functions.ids import is_tracked
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import OWNER, owners
+from idpair.operators.profiles import as_owners, owner_rows
 from idpair.operators.proximity import POINT, within_radius
 from idpair.operators.switches import NEW_VENDOR, count_switches, switched_ids
+from idpair.sources.keys import ID, OWNER
 from idpair.sources.schemas import CELLS, PAIRS
 from idpair.sources.tables import AREA_LEVELS, read_homes, read_table, read_tables
 
-RESIDENT = ["market", "ifa"]
 ZOOM_LEVELS = (4, 5, 6)
 
 
@@ -25,9 +25,9 @@ def region_rates(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     """
     residents = (
         homes.where(is_tracked("ifa"))
-        .groupBy(*RESIDENT)
+        .groupBy(*ID)
         .agg(F.collect_set(F.struct(*AREA_LEVELS)).alias("areas"))
-        .join(switched_ids(pairs), RESIDENT, "left")
+        .join(switched_ids(pairs, ID), ID, "left")
     )
     return (
         residents.withColumn("areas", F.sort_array("areas"))
@@ -58,11 +58,11 @@ def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_map(pairs: DataFrame, homes: DataFrame) -> DataFrame:
-    """Switches and the leading new vendor in every cell, at each zoom level, of an owner's homes."""
+    """Switches and the leading new vendor in the cells of the owners' homes, at each zoom."""
     zoomed = F.array(*(geohash_cell("geohash", length) for length in ZOOM_LEVELS))
     counted = count_switches(pairs, OWNER, new_vendor=NEW_VENDOR)
     cells = (
-        owners(homes)
+        owner_rows(homes, pairs, OWNER)
         .select(*OWNER, geohash_prefix("home_geohash", max(ZOOM_LEVELS)).alias("geohash"))
         .select(*OWNER, F.explode(zoomed).alias("cell"))
         .dropna(subset="cell")
@@ -70,7 +70,7 @@ def heat_map(pairs: DataFrame, homes: DataFrame) -> DataFrame:
     )
     named_switches = F.when(F.col("new_vendor").isNotNull(), F.col("switches"))
     return (
-        lookup_join(cells, [counted], OWNER, salt_by=["cell"], how="inner")
+        lookup_join(cells, [counted], OWNER, how="inner", keys_from=as_owners(homes))
         .groupBy("market", "cell", "new_vendor")
         .agg(F.sum("switches").alias("switches"))
         .groupBy("market", "cell")
@@ -94,15 +94,16 @@ def catchments(pairs: DataFrame, homes: DataFrame, cells: DataFrame, radius_km:
     A home is near many cells. An id with a single home cannot count twice in any, so it is added
     up on the spot, and only ids with several homes go through a distinct count.
     """
-    located = _located(homes.where(is_tracked("ifa")), "home", *RESIDENT)
+    located = _located(homes.where(is_tracked("ifa")), "home", *ID)
     traits = (
-        located.groupBy(*RESIDENT)
+        located.groupBy(*ID)
         .agg((F.count("*") > 1).alias("several"))
-        .join(switched_ids(pairs), RESIDENT, "left")
+        .join(switched_ids(pairs, ID), ID, "left")
         .where(F.col("several") | F.col("switched"))
     )
-    residents = lookup_join(located, [traits], RESIDENT, salt_by=POINT)
-    near = within_radius(residents, _located(cells, "cell", "market", "geohash6"), ["market"], radius_km)
+    residents = lookup_join(located, [traits], ID)
+    centres = _located(cells, "cell", "market", "geohash6")
+    near = within_radius(residents, centres, ["market"], radius_km)
 
     counts = {"resident_ids": F.count("*"), "switched_ids": F.count("switched")}
     per_id = near.groupBy("geohash6", F.when(F.col("several"), F.col("ifa")).alias("ifa")).agg(

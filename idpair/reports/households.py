@@ -5,51 +5,56 @@ from pyspark.sql import functions as F
 
 from idpair.functions.columns import or_zero, sum_where
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import HOUSEHOLD, OWNER, OWNER_MONTH, memberships
+from idpair.operators.profiles import memberships
+from idpair.operators.sieve import sieve
 from idpair.operators.switches import NEW_NAME, NEW_VENDOR, OLD_NAME, count_switches
+from idpair.sources.keys import HOUSEHOLD, OWNER, OWNER_MONTH
 from idpair.sources.schemas import HOUSEHOLDS, PAIRS
-from idpair.sources.tables import read_tables
+from idpair.sources.tables import read_tables, stack_padded
 from idpair.storage.workspace import materialize
 
+TOTALS = ("member_ids", "switches", "new_vendors", "handed_down")
+
 
 def household_totals(pairs: DataFrame, households: DataFrame) -> DataFrame:
     """Members, switches, distinct new vendors and handed-down handsets of every household."""
+    members = materialize(memberships(households))
+    theirs = sieve(pairs, members, OWNER)
     moves = materialize(
-        count_switches(pairs, OWNER_MONTH, old=OLD_NAME, new=NEW_NAME, new_vendor=NEW_VENDOR)
-    )
-    members = memberships(households)
-    per_member = moves.groupBy(*OWNER).agg(
-        F.sum("switches").alias("switches"), F.collect_set("new_vendor").alias("vendors")
+        count_switches(theirs, OWNER_MONTH, old=OLD_NAME, new=NEW_NAME, new_vendor=NEW_VENDOR)
     )
-    first_of_member = or_zero("position") == 0
-    totals = (
-        lookup_join(members, [per_member], OWNER, salt_by=["household_id"])
-        .select("*", F.posexplode_outer("vendors").alias("position", "vendor"))
-        .groupBy(*HOUSEHOLD)
-        .agg(
-            F.count_if(first_of_member).alias("member_ids"),
-            sum_where(first_of_member, "switches").alias("switches"),
-            F.count_distinct("vendor").alias("new_vendors"),
-        )
+    parts = [
+        households.select(*HOUSEHOLD).dropna(),
+        members.select(*HOUSEHOLD, F.lit(1).alias("member_ids")),
+        _by_new_vendor(members, moves),
+        _handed_down(members, moves),
+    ]
+    return (
+        stack_padded(parts)
+        .groupBy("market", "household_id")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in TOTALS))
     )
+
+
+def _by_new_vendor(members: DataFrame, moves: DataFrame) -> DataFrame:
+    """One row per household and new vendor, which counts as one of ``new_vendors`` unless null."""
+    switches = F.sum("switches").alias("switches")
+    per_member = moves.groupBy(*OWNER, "new_vendor").agg(switches)
     return (
-        households.select(*HOUSEHOLD)
-        .dropna()
-        .distinct()
-        .join(totals, HOUSEHOLD, "left")
-        .join(_handed_down(members, moves), HOUSEHOLD, "left")
-        .fillna(0)
+        lookup_join(members, [per_member], OWNER, how="inner")
+        .groupBy(*HOUSEHOLD, "new_vendor")
+        .agg(switches, F.col("new_vendor").isNotNull().cast("int").alias("new_vendors"))
     )
 
 
 def _handed_down(members: DataFrame, moves: DataFrame) -> DataFrame:
-    """Count the switches to a model that another member had given up by that month.
+    """Per model and month, the switches to it after another member had given it up.
 
     Switches are not compared with each other. It is enough to know how many members had given the
     model up: one, or two if the taker is among them.
     """
     monthly = (
-        lookup_join(members, [_model_events(moves)], OWNER, salt_by=["household_id"], how="inner")
+        lookup_join(members, [_model_events(moves)], OWNER, how="inner")
         .groupBy(*HOUSEHOLD, "model", "data_month")
         .agg(
             F.count_if(F.col("gives") & (F.col("times_given") == 1)).alias("new_givers"),
@@ -60,10 +65,8 @@ def _handed_down(members: DataFrame, moves: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*HOUSEHOLD, "model").orderBy("data_month")
     givers = F.col("givers")
     handed = F.when(givers == 1, F.col("taken_by_others")).when(givers > 1, F.col("taken"))
-    return (
-        monthly.withColumn("givers", F.sum("new_givers").over(so_far))
-        .groupBy(*HOUSEHOLD)
-        .agg(F.sum(handed).alias("handed_down"))
+    return monthly.withColumn("givers", F.sum("new_givers").over(so_far)).select(
+        *HOUSEHOLD, handed.alias("handed_down")
     )
 
 

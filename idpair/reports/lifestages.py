@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import or_zero
 from idpair.functions.months import month_index
 from idpair.operators.bags import COPIES, tally
-from idpair.operators.profiles import OWNER, OWNER_MONTH, owners
+from idpair.operators.profiles import owner_rows
 from idpair.operators.switches import NEW_VENDOR, count_switches
+from idpair.sources.keys import ID_MONTH, MARKET_MONTH, OWNER, OWNER_MONTH
 from idpair.sources.schemas import LISTS, PAIRS
 from idpair.sources.tables import read_table, read_tables
 from idpair.storage.workspace import materialize
@@ -20,7 +21,8 @@ def vendor_affinity(pairs: DataFrame, lists: DataFrame, months_back: int = 2) ->
     switch is also counted under a null lifestage, which gives the market's shares in the same pass.
     """
     entry = F.struct(month_index("data_month").alias("month"), "lifestage")
-    entries = owners(lists).groupBy(*OWNER).agg(F.collect_set(entry).alias("entries"))
+    listed = owner_rows(lists, pairs, OWNER)
+    entries = listed.groupBy(*OWNER).agg(F.collect_set(entry).alias("entries"))
     month = month_index("data_month")
     recent = F.filter("entries", lambda seen: (month - seen.month).between(0, months_back))
     everyone = F.array(F.lit(None).cast("string"))
@@ -52,27 +54,27 @@ def list_overlaps(lists: DataFrame) -> DataFrame:
     Ids are counted by the set of lists that they are on. Only those few sets, never the ids, are
     then unfolded to two names at a time.
     """
-    month = ["market", "data_month"]
     names = F.collect_set("lifestage")
-    per_id = lists.dropna(subset="ifa").groupBy(*month, "ifa").agg(F.sort_array(names).alias("on"))
+    per_id = lists.dropna(subset="ifa").groupBy(*ID_MONTH).agg(F.sort_array(names).alias("on"))
     sets = materialize(tally(per_id.drop("ifa"))).withColumn("list_a", F.explode("on"))
 
     shared = (
         sets.withColumn("list_b", F.explode("on"))
-        .groupBy(*month, "list_a", "list_b")
+        .groupBy(*MARKET_MONTH, "list_a", "list_b")
         .agg(F.sum(COPIES).alias("ids_both"))
     )
     sizes = (
-        sets.groupBy(*month, "list_a")
+        sets.groupBy(*MARKET_MONTH, "list_a")
         .agg(F.sum(COPIES).alias("ids"))
-        .groupBy(*month)
+        .groupBy(*MARKET_MONTH)
         .agg(F.map_from_entries(F.collect_list(F.struct("list_a", "ids"))).alias("sizes"))
     )
     both = or_zero("ids_both")
+    two_lists = (F.explode("sizes").alias(f"list_{end}", f"ids_{end}") for end in "ab")
     return (
-        sizes.select(*month, *(F.explode("sizes").alias(f"list_{n}", f"ids_{n}") for n in "ab"))
+        sizes.select(*MARKET_MONTH, *two_lists)
         .where(F.col("list_a") < F.col("list_b"))
-        .join(shared, [*month, "list_a", "list_b"], "left")
+        .join(shared, [*MARKET_MONTH, "list_a", "list_b"], "left")
         .withColumn("ids_both", both)
         .withColumn("jaccard", both / (F.col("ids_a") + F.col("ids_b") - both))
     )

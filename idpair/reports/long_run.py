@@ -62,9 +62,9 @@ def _solve_in_tasks(flows: DataFrame, tolerance: float) -> DataFrame:
 
 
 def _solve_by_joins(flows: DataFrame, tolerance: float) -> DataFrame:
-    origin = ["market", "old_name"]
+    origin = ["old_name", "market"]
     leavers = flows.groupBy(*origin).agg(F.sum("switches").alias("leavers"))
-    parts = lookup_join(flows, [leavers], origin, salt_by=["new_name"])
+    parts = lookup_join(flows, [leavers], origin)
     parts = materialize(parts.withColumn("part", F.col("switches") / F.col("leavers")))
 
     names = F.explode(F.array("old_name", "new_name")).alias("device_name")
@@ -76,7 +76,7 @@ def _solve_by_joins(flows: DataFrame, tolerance: float) -> DataFrame:
             break
 
     totals = weights.groupBy("market").agg(F.sum("weight").alias("total"))
-    return lookup_join(weights, [totals], ["market"], salt_by=["device_name"]).select(
+    return lookup_join(weights, [totals], ["market"]).select(
         "market", "device_name", (F.col("weight") / F.col("total")).alias("long_run_share")
     )
 
@@ -84,12 +84,12 @@ def _solve_by_joins(flows: DataFrame, tolerance: float) -> DataFrame:
 def _next_weights(parts: DataFrame, weights: DataFrame) -> DataFrame:
     origins = weights.select("market", F.col("device_name").alias("old_name"), "weight")
     inflows = (
-        lookup_join(parts, [origins], ["market", "old_name"], salt_by=["new_name"])
+        lookup_join(parts, [origins], ["old_name", "market"])
         .groupBy("market", F.col("new_name").alias("device_name"))
         .agg(F.sum(F.col("weight") * F.col("part")).alias("inflow"))
     )
     updated = 1 + DAMPING * or_zero("inflow")
-    return weights.join(inflows, ["market", "device_name"], "left").select(
+    return weights.join(inflows, ["device_name", "market"], "left").select(
         "market",
         "device_name",
         F.abs(updated - F.col("weight")).alias("change"),

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from idpair.functions.devices import grade_number, usable_price
 from idpair.operators.flatten import SIDES
-from idpair.operators.profiles import TELCO_ATTRIBUTES
 from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES, WideTableSpec
 from idpair.plans.wide_table import tally_wide_rows
 from idpair.sources.layouts import TableLayout
+from idpair.sources.schemas import TELCO_ATTRIBUTES
 from idpair.sources.tables import stack
 
 # The columns that make two rows of a wide table the same move.
@@ -57,7 +57,9 @@ def measures(wide: DataFrame, spec: WideTableSpec) -> DataFrame:
 
 
 def _filters(spec: WideTableSpec) -> dict[str, Column]:
-    copied = [*spec.month_columns, *TELCO_ATTRIBUTES, *(["affluence"] if spec.with_affluence else [])]
+    copied = [*spec.month_columns, *TELCO_ATTRIBUTES]
+    if spec.with_affluence:
+        copied.append("affluence")
     return {
         "total": F.lit("all"),
         "old_vendor": F.col("old_device_vendor"),

@@ -7,8 +7,9 @@ from idpair.functions.columns import sum_where
 from idpair.functions.devices import grade_number, usable_price
 from idpair.operators.joins import lookup_join
 from idpair.operators.median import exact_median
-from idpair.operators.profiles import OWNER_MONTH, affluence_by_month
+from idpair.operators.profiles import affluence_by_month
 from idpair.operators.switches import switches
+from idpair.sources.keys import OWNER_MONTH
 from idpair.sources.schemas import AFFLUENCE, PAIRS
 from idpair.sources.tables import read_tables
 from idpair.storage.workspace import materialize
@@ -42,14 +43,13 @@ def _count_steps(pairs: DataFrame, affluence: DataFrame) -> DataFrame:
     old_price, new_price = (usable_price(device.price).cast("double") for device in (old, new))
     moves = switches(pairs).select(
         *OWNER_MONTH,
-        "new_ifa",
         old.pricegrade.alias("old_pricegrade"),
         (grade_number(old.pricegrade) - grade_number(new.pricegrade)).alias("grades_up"),
         (new_price - old_price).alias("step"),
     )
-    bands = affluence_by_month(affluence).select(*OWNER_MONTH, "bands")
+    bands = affluence_by_month(affluence, pairs).select(*OWNER_MONTH, "bands")
     return (
-        lookup_join(moves, [bands], OWNER_MONTH, salt_by=["new_ifa"])
+        lookup_join(moves, [bands], OWNER_MONTH, keys_from=pairs)
         .withColumn("affluence", F.explode_outer("bands"))
         .groupBy(*SEGMENT, "step")
         .agg(

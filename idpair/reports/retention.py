@@ -7,13 +7,15 @@ from idpair.functions.columns import sum_where
 from idpair.functions.ids import is_tracked
 from idpair.functions.months import month_index
 from idpair.operators.bags import COPIES, tally
+from idpair.operators.sieve import sieve
 from idpair.operators.switches import NEW_VENDOR
+from idpair.sources.keys import ID
 from idpair.sources.schemas import PAIRS, TELCO
 from idpair.sources.tables import read_table, read_tables
 
 
 def holdings(pairs: DataFrame) -> DataFrame:
-    """One row per acquired handset: its ``vendor``, ``months_held`` and whether it was ``given_up``.
+    """Each acquired handset with its ``vendor``, ``months_held`` and whether it was ``given_up``.
 
     A handset that was not given up is held until the last month of the table.
     """
@@ -22,16 +24,16 @@ def holdings(pairs: DataFrame) -> DataFrame:
     )
     acquired = (
         changes.where(is_tracked("new_ifa"))
-        .groupBy("market", F.col("new_ifa").alias("ifa"))
+        .groupBy(F.col("new_ifa").alias("ifa"), "market")
         .agg(F.min(F.struct("month", F.col("vendor").isNull(), "vendor")).alias("start"))
     )
-    left = changes.groupBy("market", F.col("old_ifa").alias("ifa")).agg(
+    left = changes.groupBy(F.col("old_ifa").alias("ifa"), "market").agg(
         F.collect_set("month").alias("months_left")
     )
     start = F.col("start.month")
     end = F.array_min(F.filter("months_left", lambda month: month >= start))
     last_month = pairs.agg(F.max(month_index("data_month"))).scalar()
-    return acquired.join(left, ["market", "ifa"], "left").select(
+    return acquired.join(left, ID, "left").select(
         "market",
         "start.vendor",
         (F.coalesce(end, last_month) - start).alias("months_held"),
@@ -66,13 +68,10 @@ def cohort_activity(pairs: DataFrame, telco: DataFrame) -> DataFrame:
     Ids with the same cohort and active months are counted together before the months are unfolded.
     """
     months = F.sort_array(F.collect_set("data_month"))
-    cohorts = (
-        pairs.dropna(subset="new_ifa")
-        .groupBy("market", F.col("new_ifa").alias("ifa"))
-        .agg(F.min("data_month").alias("cohort_month"))
-    )
-    activity = telco.groupBy("market", "ifa").agg(months.alias("active"))
-    patterns = tally(cohorts.join(activity, ["market", "ifa"], "left").drop("ifa"))
+    new_ids = pairs.withColumnRenamed("new_ifa", "ifa").dropna(subset="ifa")
+    cohorts = new_ids.groupBy(*ID).agg(F.min("data_month").alias("cohort_month"))
+    activity = sieve(telco, new_ids, ID).groupBy(*ID).agg(months.alias("active"))
+    patterns = tally(cohorts.join(activity, ID, "left").drop("ifa"))
     calendar = telco.select("market", "data_month").distinct()
     is_active = F.array_contains("active", F.col("data_month"))
     return (

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import traits
-from idpair.operators.profiles import OWNER_MONTH, lifestages_by_month, telco_by_month
+from idpair.operators.profiles import lifestages_by_month, telco_by_month
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR, count_switches
 from idpair.session import parallelism
+from idpair.sources.keys import OWNER_MONTH
 from idpair.sources.schemas import LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_tables
 from idpair.storage.workspace import materialize
@@ -31,8 +32,8 @@ def trait_baskets(pairs: DataFrame, telco: DataFrame, lists: DataFrame) -> DataF
     )
     return (
         counted.dropna(subset="new_vendor")
-        .join(telco_by_month(telco), OWNER_MONTH, "left")
-        .join(lifestages_by_month(lists), OWNER_MONTH, "left")
+        .join(telco_by_month(telco, pairs), OWNER_MONTH, "left")
+        .join(lifestages_by_month(lists, pairs), OWNER_MONTH, "left")
         .groupBy(*CHOICE, basket.alias("basket"))
         .agg(F.sum("switches").alias("switches"))
     )
@@ -49,7 +50,8 @@ def frequent_rules(baskets: DataFrame) -> DataFrame:
     markets = baskets.groupBy("market").agg(F.sum("switches").alias("market_switches"))
     totals = chosen.join(markets, "market")
 
-    useful = _rules(baskets, totals, 1).groupBy("market").agg(F.collect_set("items").alias("useful"))
+    single_items = _rules(baskets, totals, max_items=1)
+    useful = single_items.groupBy("market").agg(F.collect_set("items").alias("useful"))
     trimmed = (
         baskets.join(useful, "market")
         .withColumn("basket", F.sort_array(F.array_intersect("basket", "useful")))
@@ -60,7 +62,7 @@ def frequent_rules(baskets: DataFrame) -> DataFrame:
 
 
 def _rules(baskets: DataFrame, totals: DataFrame, max_items: int) -> DataFrame:
-    """Count every choice of up to ``max_items`` rising positions; one past the end picks nothing."""
+    """Count each choice of up to ``max_items`` rising positions; past the end picks nothing."""
     size = F.array_size("basket")
     picks = baskets.where(size > 0).withColumn("at_0", F.explode(F.sequence(F.lit(0), size - 1)))
     for pick in range(1, max_items):

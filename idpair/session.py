@@ -5,10 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM does not compile methods of over 8,000 bytes, and Spark's code for rows of some thirty
+# columns is longer. With this limit Spark generates smaller methods for such stages.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(app_name: str = "idpair") -> SparkSession:
     """The active session, or a new one configured by ``spark-submit``, with its web page off."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    for name, value in unless_set(spark, WIDE_ROW_SETTINGS).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -19,6 +26,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the ``defaults`` for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block and put the earlier ones back after it."""

@@ -32,7 +32,8 @@ def stack_folders(
         # Spark compares all footers in one parallel job, but its error leaves out the column.
         _check_types_agree(spark, folders)
         raise
-    check_schema(rows, StructType([field for field in expected if field.name in rows.columns]), root)
+    delivered = [field for field in expected if field.name in rows.columns]
+    check_schema(rows, StructType(delivered), root)
     return no_rows(spark, expected).unionByName(rows, allowMissingColumns=True)
 
 

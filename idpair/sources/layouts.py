@@ -11,10 +11,10 @@ from idpair.sources.schemas import LIFESTAGES, Table, check_schema
 from idpair.sources.tables import read_table, stack
 from idpair.storage.files import glob
 
-# Column names as suppliers spell them, and the plain names used everywhere else.
+# Plain column names and how suppliers spell them. A job may ask for either.
 SUPPLIER_SPELLINGS = {
-    "home_sub-district": "home_sub_district",
-    "home_average_days/month": "home_average_days_per_month",
+    "home_sub_district": "home_sub-district",
+    "home_average_days_per_month": "home_average_days/month",
 }
 
 
@@ -77,9 +77,10 @@ class FolderLayout:
         return folders
 
     def _read_folder(self, table: Table, path: str, labels: Mapping[str, object]) -> DataFrame:
+        asked = {SUPPLIER_SPELLINGS.get(name, name): name for name in table.schema.names}
         rows = (
             self.spark.read.parquet(path)
-            .withColumnsRenamed(SUPPLIER_SPELLINGS)
+            .withColumnsRenamed(asked)
             .withColumns({name: F.lit(value) for name, value in labels.items()})
         )
         check_schema(rows, table.schema, path)

@@ -37,6 +37,9 @@ LIFESTAGES = (
     "college_university_student",
 )
 
+# The telco columns that hold one label each.
+TELCO_ATTRIBUTES = ("gender", "age_cat", "connection_type")
+
 # The snapshot of home locations that the dashboard uses.
 HOME_MONTH = 202106
 

@@ -1,7 +1,7 @@
 """Reading whole source tables from a data folder that holds ``<table name>.parquet``."""
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def stack_padded(frames: Iterable[DataFrame]) -> DataFrame:
+    """``stack`` for frames with different columns; a column is null where a frame lacks it."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where a table lies: one Parquet file or a folder of them."""
     return join_path(data_dir, f"{table.name}.parquet")

@@ -1,6 +1,7 @@
 """Parquet tables that can be updated without a moment in which they are unreadable."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idpair.storage import files
-from idpair.storage.parquet import no_rows, parquet_writer, read_written
+from idpair.storage.parquet import add_files, no_rows, read_written
+
+logger = logging.getLogger(__name__)
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -65,32 +68,35 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame, label: str, outdated: Sequence[str]) -> None:
         """Put ``rows`` in place of the ``outdated`` partitions; all others keep their files."""
-        kept = [f for f in self._last_commit()["folders"] if _partition_name(f) not in outdated]
+        kept = [f for f in self._last_commit()["folders"] if _partition_of(f) not in outdated]
         self._commit(label, rows.schema, kept + self._write(rows, self.begin()))
 
-    def merge(self, changes: DataFrame, combine: Combine, label: str) -> None:
-        """Rewrite the partitions that ``changes`` touches as ``combine(stored rows, changes)``.
-
-        ``changes`` has the table's columns and is read twice.
-        """
-        touched = self.partitions_of(changes)
+    def merge(
+        self, changes: DataFrame, combine: Combine, label: str, touched: Sequence[str]
+    ) -> None:
+        """Rewrite the ``touched`` partitions as ``combine(their stored rows, changes)``."""
         stored = self.read(changes.schema).where(self.within(touched))
         self.replace_partitions(combine(stored, changes), label, touched)
 
+    def partitions(self) -> list[str]:
+        """The names, such as ``MY/202101``, of the current version's partitions."""
+        return sorted({_partition_of(folder) for folder in self._last_commit()["folders"]})
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names, such as ``MY/202101``, of the partitions that ``rows`` belong to."""
-        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+        """The names of the partitions that ``rows`` belong to."""
+        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
 
     def within(self, partitions: Sequence[str]) -> Column:
         """A filter for the rows of the named partitions."""
-        return self._partition().isin(list(partitions))
+        return self.partition_name().isin(list(partitions))
 
-    def _partition(self) -> Column:
+    def partition_name(self) -> Column:
+        """The name of a row's partition."""
         return F.concat_ws("/", *self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write one update and return its partition folders, relative to the root."""
-        parquet_writer(rows, self.partition_by).mode("append").save(folder)
+        add_files(rows, folder, self.partition_by)
         steps = [f"{column}=*" for column in self.partition_by]
         found = files.glob(self.spark, files.join_path(folder, *steps))
         return ["/".join(path.split("/")[-len(steps) - 1 :]) for path in found]
@@ -99,6 +105,7 @@ class VersionedTable:
         name = f"{len(self._commits()) + 1:08d}.{label}.json"
         content = json.dumps({"schema": schema.jsonValue(), "folders": folders})
         files.publish_text(self.spark, files.join_path(self.root, "_commits"), name, content)
+        logger.info("committed %s to %s", label, self.root)
 
     def _commits(self) -> list[str]:
         return files.glob(self.spark, files.join_path(self.root, "_commits", "*.json"))
@@ -108,5 +115,5 @@ class VersionedTable:
         return json.loads(files.read_text(self.spark, commits[-1])) if commits else {"folders": []}
 
 
-def _partition_name(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return "/".join(unquote(step.partition("=")[2]) for step in folder.split("/")[1:])

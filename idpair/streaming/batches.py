@@ -1,6 +1,7 @@
 """Applying each batch of a stream to a versioned table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +12,7 @@ from idpair.storage.versioned import VersionedTable
 def once_per_batch(
     stream: DataFrame, table: VersionedTable, update: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``update(batch, label)``, which must commit to ``table`` with that label.
+    """A writer that calls ``update(batch, label)``, which commits to ``table`` with that label.
 
     After a stop Spark offers the last batch again. If its label is among the table's commits, it
     is not applied a second time.
@@ -19,12 +20,19 @@ def once_per_batch(
 
     def apply(batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        batch.persist()
-        try:
+        if label in table.labels():
             # Even a batch that is skipped must be computed in full, or its state is not saved.
-            if batch.count() and label not in table.labels():
-                update(batch, label)
-        finally:
-            batch.unpersist()
+            batch.write.format("noop").mode("append").save()
+        else:
+            update(batch, label)
 
     return stream.writeStream.foreachBatch(apply)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch for the length of a block that reads it several times."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

@@ -1,126 +1,114 @@
-"""Confirming each reported new id by the telco profiles that land around the same time."""
+"""Confirming each reported new id by the telco profiles that land around the same time.
 
-import json
-from collections.abc import Sequence
+Most telco rows never meet a pair, so holding weeks of them in a state store would be the main cost
+of a stream-to-stream join. Both feeds are instead appended to a Parquet log, and each batch is
+joined to the stretch of the log that it can reach. That join can split heavy ids, and no row is
+ever too late for it.
+"""
+
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from idpair.estimates.heavy_ids import heavy_ids
 from idpair.functions.ids import is_tracked
-from idpair.functions.months import utc_date, utc_instant
-from idpair.operators.joins import lookup_join
+from idpair.functions.months import month_of
+from idpair.operators.joins import balanced_join, without_keys
+from idpair.operators.sieve import sieve
 from idpair.sources.schemas import PAIRS, TELCO
-from idpair.sources.tables import read_table
-from idpair.storage import files
-from idpair.storage.parquet import read_written
+from idpair.storage.files import join_path
+from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
-from idpair.streaming.feeds import LANDING_DELAY, finish, replay, start
-
-DAYS_BEFORE = 7
-DAYS_AFTER = 45
+from idpair.streaming.batches import once_per_batch
+from idpair.streaming.feeds import finish, replay, start
 
-# How many state partitions share the telco rows of one heavy id.
-SALTS = 256
+# How long before and after a pair a profile may land to confirm it, both ends included.
+BEFORE = timedelta(days=7)
+AFTER = timedelta(days=45)
 
+NEW_ID = ["new_ifa", "market"]
 PAIR = ["market", "data_month", "old_ifa", "new_ifa"]
 PROFILE = ["telco_month", "connection_type", "wait_days"]
-PAIR_FEED = PAIRS.only(*PAIR, "landed_at")
-TELCO_FEED = TELCO.only("market", "data_month", "ifa", "connection_type", "ad_requests", "landed_at")
-EVENTS = """
-    market string, data_month int, old_ifa string, new_ifa string, landed_at timestamp_ntz,
-    telco_month int, connection_type string, wait_days int, event string
-"""
 
+PAIR_FEED = PAIRS.only(*PAIR, "landed_at")
+TELCO_FEED = TELCO.only("market", "data_month", "ifa", "connection_type", "landed_at")
 
-def matches(
-    pairs: DataFrame, telco: DataFrame, heavy: Sequence[str] = (), delay: str = LANDING_DELAY
-) -> DataFrame:
-    """Join two streams: each pair with the telco rows of its new id that land near it in time.
-
-    Rows leave the state once nothing can match them any more. Null and all-zero ids never enter
-    it, and the telco rows of ``heavy`` ids are spread over its partitions.
-    """
-    salts = F.when(F.col("new_ifa").isin(list(heavy)), SALTS).otherwise(1)
-    reported = (
-        pairs.where(is_tracked("new_ifa"))
-        .select(*PAIR, "landed_at", utc_instant("landed_at").alias("reported"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .withWatermark("reported", delay)
-    )
-    seen = (
-        telco.withColumns({"new_ifa": F.col("ifa"), "row_hash": F.hash(*telco.columns)})
-        .where(is_tracked("new_ifa"))
-        .select(
-            "market",
-            "new_ifa",
-            F.pmod("row_hash", salts).alias("salt"),
-            F.col("data_month").alias("telco_month"),
-            "connection_type",
-            utc_instant("landed_at").alias("seen"),
-        )
-        .withWatermark("seen", delay)
-    )
-    same_id = [reported[name] == seen[name] for name in ("market", "new_ifa", "salt")]
-    in_time = F.expr(
-        f"seen BETWEEN reported - INTERVAL {24 * DAYS_BEFORE} HOURS"
-        f" AND reported + INTERVAL {24 * DAYS_AFTER} HOURS"
-    )
-    return reported.join(seen, [*same_id, in_time]).select(
-        *(reported[name] for name in PAIR),
-        "landed_at",
-        "telco_month",
-        "connection_type",
-        F.datediff(utc_date("seen"), utc_date("reported")).alias("wait_days"),
-    )
+LANDING = "market string, data_month int, old_ifa string, new_ifa string, landed_at timestamp_ntz"
+LOG = f"{LANDING}, connection_type string, batch string, feed string, landing_month int"
+MATCHES = f"{LANDING}, telco_month int, connection_type string, wait_days int"
 
 
 def start_confirmation(
-    pairs: DataFrame,
-    telco: DataFrame,
-    folder: str,
-    every: str | None = None,
-    heavy: Sequence[str] = (),
-    delay: str = LANDING_DELAY,
+    pairs: DataFrame, telco: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Log every pair, and every match found for one, to ``<folder>/table``.
-
-    The state depends on the ``heavy`` ids, so those of the first start hold for all later ones.
-    """
+    """Log both streams below ``folder`` and store each match as soon as its two rows are there."""
     spark = pairs.sparkSession
-    reports = pairs.select(*PAIR, "landed_at", F.lit("pair").alias("event"))
-    found = matches(pairs, telco, _first_choice(spark, folder, heavy), delay)
-    writer = (
-        found.withColumn("event", F.lit("match"))
-        .unionByName(reports, allowMissingColumns=True)
-        .writeStream.format("parquet")
-        .partitionBy("event")
-        .options(path=files.join_path(folder, "table"), compression="snappy")
+    log, matches = _tables(spark, folder)
+    profiles = telco.select(*TELCO_FEED.schema.names).withColumnRenamed("ifa", "new_ifa")
+    landings = pairs.select(*PAIR, "landed_at", F.lit("pairs").alias("feed")).unionByName(
+        profiles.where(is_tracked("new_ifa")).withColumn("feed", F.lit("telco")),
+        allowMissingColumns=True,
     )
-    return start(spark, writer, folder, every)
+
+    def match(batch: DataFrame, label: str) -> None:
+        if label not in log.labels():
+            filing = {"batch": F.lit(label), "landing_month": month_of("landed_at")}
+            log.append(batch.withColumns(filing), label)
+        matches.append(new_matches(log.read(StructType.fromDDL(LOG)), label), label)
+
+    return start(spark, once_per_batch(landings, matches, match), folder, every)
 
 
-def _first_choice(spark: SparkSession, folder: str, heavy: Sequence[str]) -> list[str]:
-    name = "heavy_ids.json"
-    if not files.exists(spark, files.join_path(folder, name)):
-        files.publish_text(spark, folder, name, json.dumps(list(heavy)))
-    return json.loads(files.read_text(spark, files.join_path(folder, name)))
+def new_matches(log: DataFrame, batch: str) -> DataFrame:
+    """The matches whose pair, profile or both came with the log's last ``batch``."""
+    log = log.withColumn("fresh", F.col("batch") == batch)
+    day = F.to_date("landed_at")
+    span = log.where("fresh").agg(F.min(day), F.max(day)).first()
+    first, last = (F.lit(bound).cast("date") for bound in span)
+
+    pairs = _stretch(log, "pairs", F.date_sub(first, AFTER.days), F.date_add(last, BEFORE.days))
+    pairs = pairs.where(is_tracked("new_ifa")).select(*PAIR, "landed_at", "fresh")
+    telco = _stretch(log, "telco", F.date_sub(first, BEFORE.days), F.date_add(last, AFTER.days))
+    profiles = sieve(telco, pairs, NEW_ID).select(
+        *NEW_ID,
+        F.col("data_month").alias("telco_month"),
+        "connection_type",
+        F.col("landed_at").alias("seen_at"),
+        F.col("fresh").alias("freshly_seen"),
+    )
+    landed = F.col("landed_at")
+    return (
+        balanced_join(pairs, profiles, NEW_ID)
+        .where(F.col("fresh") | F.col("freshly_seen"))
+        .where(F.col("seen_at").between(landed - BEFORE, landed + AFTER))
+        .withColumn("wait_days", F.datediff("seen_at", "landed_at"))
+        .select(*PAIR, "landed_at", *PROFILE)
+    )
+
+
+def _stretch(log: DataFrame, feed: str, first_day: Column, last_day: Column) -> DataFrame:
+    """A feed's rows of some days; the folders of other months are not read."""
+    return log.where(
+        (F.col("feed") == feed)
+        & F.col("landing_month").between(month_of(first_day), month_of(last_day))
+        & F.to_date("landed_at").between(first_day, last_day)
+    )
 
 
 def confirmations(spark: SparkSession, folder: str) -> DataFrame:
-    """All matches logged at ``folder``, and one row with nulls for each pair that has none so far.
+    """All matches stored at ``folder``, and one row with nulls for each pair that has none yet."""
+    log, matches = _tables(spark, folder)
+    pairs = log.read(StructType.fromDDL(LOG)).where(F.col("feed") == "pairs")
+    found = matches.read(StructType.fromDDL(MATCHES))
+    unconfirmed = without_keys(pairs.select(*PAIR, "landed_at"), found, [*NEW_ID, "landed_at"])
+    return found.unionByName(unconfirmed, allowMissingColumns=True).select(*PAIR, *PROFILE)
+
 
-    An outer join of the streams would hold such a pair back until its time had run out.
-    """
-    events = read_written(spark, StructType.fromDDL(EVENTS), files.join_path(folder, "table"))
-    found, reports = (events.where(F.col("event") == kind) for kind in ("match", "pair"))
-    report = ["market", "new_ifa", "landed_at"]
-    confirmed = found.select(*report).distinct().withColumn("confirmed", F.lit(True))
-    looked_up = lookup_join(reports, [confirmed], report, salt_by=["old_ifa"])
-    unconfirmed = looked_up.where(F.col("confirmed").isNull()).drop("confirmed")
-    return found.unionByName(unconfirmed).select(*PAIR, *PROFILE)
+def _tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, VersionedTable]:
+    log = VersionedTable(spark, join_path(folder, "log"), ["feed", "landing_month"])
+    return log, VersionedTable(spark, join_path(folder, "matches"))
 
 
 def stream_pair_telco_match(
@@ -128,8 +116,6 @@ def stream_pair_telco_match(
 ) -> DataFrame:
     """Replay pairs and telco rows in landing order, and report which new ids were confirmed."""
     folder = output_folder(spark, output, "confirmations")
-    ids = read_table(spark, data_dir, TELCO_FEED).withColumn("source", F.lit(TELCO.name))
-    heavy = [row.ifa for row in heavy_ids(ids.where(is_tracked("ifa"))).collect()]
     for pairs, telco in replay(spark, data_dir, [PAIR_FEED, TELCO_FEED], folder):
-        finish(start_confirmation(pairs, telco, folder, heavy=heavy))
+        finish(start_confirmation(pairs, telco, folder))
     return confirmations(spark, folder)

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 from idpair.operators import profiles
 from idpair.operators.joins import lookup_join
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR
+from idpair.sources.keys import MARKET_MONTH, OWNER, OWNER_MONTH
 from idpair.sources.schemas import LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_tables
 from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
-from idpair.streaming.batches import once_per_batch
+from idpair.streaming.batches import cached, once_per_batch
 from idpair.streaming.feeds import finish, start, stream_table
 
 ENRICHED_PAIRS = """
@@ -30,11 +31,11 @@ def enrich(moves: DataFrame, telco: DataFrame, lists: DataFrame, homes: DataFram
     months = [month for (month,) in moves.select("data_month").distinct().collect()]
     wanted = F.col("data_month").isin(months)
     monthly = [
-        profiles.telco_by_month(telco.where(wanted)).select(*profiles.OWNER_MONTH, "carriers"),
-        profiles.lifestages_by_month(lists.where(wanted)),
+        profiles.telco_by_month(telco.where(wanted), moves).select(*OWNER_MONTH, "carriers"),
+        profiles.lifestages_by_month(lists.where(wanted), moves),
     ]
-    rows = lookup_join(moves, monthly, profiles.OWNER_MONTH, salt_by=["new_ifa"])
-    rows = lookup_join(rows, [profiles.main_home(homes)], profiles.OWNER, salt_by=["new_ifa"])
+    rows = lookup_join(moves, monthly, OWNER_MONTH)
+    rows = lookup_join(rows, [profiles.main_home(homes, moves)], OWNER, keys_from=moves)
     return rows.select(
         *moves.columns,
         F.explode_outer("carriers").alias("carrier"),
@@ -57,14 +58,16 @@ def start_enrichment(
     """
     table = _table(pairs.sparkSession, folder)
     moves = pairs.select(
-        *profiles.OWNER_MONTH,
+        *MARKET_MONTH,
+        "old_ifa",
         "new_ifa",
         F.col(OLD_VENDOR).alias("old_vendor"),
         F.col(NEW_VENDOR).alias("new_vendor"),
     )
 
     def append(batch: DataFrame, label: str) -> None:
-        table.append(enrich(batch, telco, lists, homes), label)
+        with cached(batch):
+            table.append(enrich(batch, telco, lists, homes), label)
 
     return start(pairs.sparkSession, once_per_batch(moves, table, append), folder, every)
 

@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idpair.functions.months import month_index, month_of
-from idpair.session import parallelism, settings
+from idpair.session import WIDE_ROW_SETTINGS, parallelism, settings, unless_set
 from idpair.sources.schemas import Table
 from idpair.sources.tables import read_table, table_path
 from idpair.storage import files
-from idpair.storage.parquet import parquet_writer
-
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from idpair.storage.parquet import add_files
+
+# Unless the session says otherwise: state lives off the heap, a batch saves only its changes to it,
+# and expired state is cleared by the next batch with data, not by an extra one.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 # How far out of landing order a file may appear in a feed that a watermark is applied to.
 LANDING_DELAY = "1 day"
@@ -47,7 +55,7 @@ def replay(
 
     An archive's files follow no order, and in one batch it would all sit in the job's state. So it
     is sorted into periods in one pass. Each step lands the next period below ``folder`` and yields
-    the tables' streams for the job to catch up on. Periods that have landed before stay as they are.
+    the tables' streams for the job to catch up on. Periods that landed before are left alone.
     """
     feeds = [files.join_path(folder, "feeds", table.name) for table in tables]
     drafts: dict[int, dict[str, str]] = {}
@@ -55,7 +63,7 @@ def replay(
         period = F.floor(month_index(month_of("landed_at")) / months)
         rows = read_table(spark, data_dir, table).withColumn("period", period)
         sorting = files.make_folder(spark, folder, "sorting-", temporary=True)
-        parquet_writer(rows, ["period"]).mode("append").save(sorting)
+        add_files(rows, sorting, ["period"])
         for draft in files.glob(spark, files.join_path(sorting, "period=*")):
             drafts.setdefault(int(draft.rpartition("=")[2]), {})[feed] = draft
 
@@ -73,11 +81,11 @@ def start(
     """Start a query that resumes from ``<folder>/checkpoint``.
 
     It looks for new files ``every`` so often, such as "1 minute"; without that it stops once it
-    has caught up. State is kept off the heap unless the session names a state store.
+    has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query_settings = {
-        STATE_STORE: spark.conf.get(STATE_STORE, None) or ROCKSDB,
+        **unless_set(spark, STATE_DEFAULTS | WIDE_ROW_SETTINGS),
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.session.timeZone": "UTC",
     }

@@ -8,7 +8,7 @@ from idpair.functions.columns import fingerprint
 from idpair.operators.flatten import flatten_rows
 from idpair.sources.schemas import PAIRS
 from idpair.storage.files import join_path
-from idpair.storage.parquet import no_rows, read_written
+from idpair.storage.parquet import FILE_OPTIONS, no_rows, read_written
 from idpair.storage.workspace import output_folder
 from idpair.streaming.feeds import finish, start, stream_table
 
@@ -29,7 +29,7 @@ def start_ingest(pairs: DataFrame, folder: str, every: str | None = None) -> Str
     writer = (
         unseen.writeStream.format("parquet")
         .partitionBy("market", "data_month")
-        .options(path=join_path(folder, "table"), compression="snappy")
+        .options(path=join_path(folder, "table"), **FILE_OPTIONS)
     )
     return start(pairs.sparkSession, writer, folder, every)
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from idpair.functions.columns import or_zero
-from idpair.functions.months import month_index
+from idpair.functions.months import month_before, month_index
+from idpair.sources.keys import ID
 from idpair.sources.schemas import TELCO
 from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
@@ -25,7 +26,7 @@ def one_month_spells(telco: DataFrame) -> DataFrame:
     """The telco rows as one spell per id and month."""
     return (
         telco.dropna(subset="ifa")
-        .groupBy("market", "ifa", F.col("data_month").alias("first_month"))
+        .groupBy(*ID, F.col("data_month").alias("first_month"))
         .agg(
             F.max("data_month").alias("last_month"),
             F.count("*").alias("profile_rows"),
@@ -36,13 +37,13 @@ def one_month_spells(telco: DataFrame) -> DataFrame:
 
 def join_spells(spells: DataFrame) -> DataFrame:
     """Merge the spells of an id that overlap or follow each other without a gap."""
-    timeline = Window.partitionBy("market", "ifa").orderBy("first_month")
+    timeline = Window.partitionBy(*ID).orderBy("first_month")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     after_gap = month_index("first_month") > F.max(month_index("last_month")).over(earlier) + 1
     return (
         spells.withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(timeline))
-        .groupBy("market", "ifa", "spell")
+        .groupBy(*ID, "spell")
         .agg(
             F.min("first_month").alias("first_month"),
             F.max("last_month").alias("last_month"),
@@ -63,10 +64,13 @@ def start_spells(telco: DataFrame, folder: str, every: str | None = None) -> Str
     table = _table(spark, folder)
 
     def mend(batch: DataFrame, label: str) -> None:
-        (earliest,) = batch.agg(F.min(month_index("data_month"))).first()
-        in_reach = stored_spells(spark, folder).where(month_index("last_month") >= earliest - 1)
-        mended = join_spells(in_reach.unionByName(one_month_spells(batch)))
-        table.replace_partitions(mended, label, outdated=table.partitions_of(in_reach))
+        (earliest,) = batch.agg(F.min("data_month")).first()
+        if earliest is None:
+            return
+        in_reach = [end for end in table.partitions() if int(end) >= month_before(earliest)]
+        stored = stored_spells(spark, folder).where(table.within(in_reach))
+        mended = join_spells(stored.unionByName(one_month_spells(batch)))
+        table.replace_partitions(mended, label, outdated=in_reach)
 
     rows = telco.select("market", "data_month", "ifa", "ad_requests")
     return start(spark, once_per_batch(rows, table, mend), folder, every)

@@ -12,7 +12,7 @@ from idpair.sources.schemas import PAIRS
 from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
-from idpair.streaming.batches import once_per_batch
+from idpair.streaming.batches import cached, once_per_batch
 from idpair.streaming.feeds import LANDING_DELAY, finish, replay, start
 
 WINDOW_KEY = ["window_start", "market", "vendor"]
@@ -48,12 +48,18 @@ def start_vendor_windows(
     """Keep the ``weekly_balances`` of the stream, open windows included, in the stored table."""
     table = _table(pairs.sparkSession, folder)
     changed = weekly_balances(pairs, delay).withColumn("window_month", month_of("window_start"))
-    writer = once_per_batch(changed, table, lambda rows, label: table.merge(rows, _upsert, label))
-    return start(pairs.sparkSession, writer.outputMode("update"), folder, every)
+
+    def store(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            table.merge(batch, _upsert, label, touched=table.partitions_of(batch))
+
+    writer = once_per_batch(changed, table, store).outputMode("update")
+    return start(pairs.sparkSession, writer, folder, every)
 
 
 def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, WINDOW_KEY, "left_anti").unionByName(changes)
+    current = stored.join(changes, WINDOW_KEY, "left_anti").unionByName(changes)
+    return current.hint("rebalance", "window_month")
 
 
 def vendor_windows(spark: SparkSession, folder: str) -> DataFrame:
