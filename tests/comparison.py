@@ -1,12 +1,15 @@
-"""Comparing a job's result with what DuckDB makes of its SQL definition."""
+"""Comparing a job's result with what DuckDB makes of the same tables."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from idpair.definitions import sql_of_job
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -28,13 +31,25 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(sql: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB query over the tables in the folder."""
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_as_defined(result: DataFrame, job, data_dir: str) -> None:
+    """The result is what the SQL beside ``job`` says for these tables."""
+    assert_matches_sql(result, sql_of_job(job), data_dir)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Names, order and types of the columns agree, and so do the rows with their repeats."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, types)
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert result.dtypes == list(zip(expected.columns, types))
+        actual = connection.from_arrow(result.toArrow())
+        assert_same_rows(_counted(actual), _counted(expected))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -42,7 +57,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    assert len(actual) == len(expected)
+
+
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """How often each combination of the columns, by default of all, occurs."""
+    return Counter(map(tuple, rows.select(*(columns or rows.columns)).collect()))
+
+
+def _counted(rows: duckdb.DuckDBPyRelation) -> list[tuple]:
+    return rows.query("compared", "SELECT *, count(*) FROM compared GROUP BY ALL").fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:
