@@ -1,7 +1,5 @@
 """General column helpers."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,19 +40,3 @@ def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
 def fingerprint(*columns: ColumnOrName) -> Column:
     """A SHA-256 digest of the named values that also tells which of them were null."""
     return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
-
-
-def traits(
-    values: Mapping[str, ColumnOrName], lists: Mapping[str, ColumnOrName] | None = None
-) -> Column:
-    """A sorted list of texts like ``age=18-24``, one for each non-null value or list element."""
-
-    def labelled(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}="), value.cast("string"))
-
-    def each_labelled(name: str, elements: ColumnOrName) -> Column:
-        return F.coalesce(F.transform(elements, lambda value: labelled(name, value)), F.array())
-
-    single = F.array(*(labelled(name, as_column(value)) for name, value in values.items()))
-    several = (each_labelled(name, elements) for name, elements in (lists or {}).items())
-    return F.sort_array(F.array_compact(F.concat(single, *several)))

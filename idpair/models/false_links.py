@@ -62,7 +62,7 @@ def compare_ids(
     """Each link with the comparisons of ``EXPECTED_AGREEMENT``; null where a side is unknown."""
     linked = links.withColumn("ifa", F.explode(F.array("old_ifa", "new_ifa")))
     members = memberships(households).withColumnRenamed("old_ifa", "ifa")
-    members = materialize(sieve(members, linked, ID))
+    members = materialize(sieve(members, linked, ID).distinct())
     people = materialize(
         describe_ids(sieve(telco, linked, ID))
         .join(members.groupBy(*ID).agg(F.count("*").alias("households")), ID, "full")

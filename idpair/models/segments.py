@@ -37,14 +37,19 @@ def grade_shares(pairs: DataFrame, homes: DataFrame) -> DataFrame:
 
 
 def with_segments(areas: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """``grade_shares`` with a k-means ``segment``, the best of several random ``starts``."""
+    """``grade_shares`` with a k-means ``segment``, the best of several random ``starts``.
+
+    Areas with equal shares enter the fit as one weighted point.
+    """
     areas = materialize(areas)
-    if areas.isEmpty():
+    points = materialize(areas.groupBy(*SHARES).count())
+    if points.count() < 2:
+        # Spark's k-means fails unless it finds at least two centres.
         return areas.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
-    points = materialize(areas.groupBy(*SHARES).count()).withColumn("features", features)
     learner = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3)
-    fits = (learner.setSeed(seed).fit(points) for seed in range(starts))
+    training = points.withColumn("features", features)
+    fits = (learner.setSeed(seed).fit(training) for seed in range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(areas.withColumn("features", features)).drop("features")
 

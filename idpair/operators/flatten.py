@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.devices import clean_year
-from idpair.operators.bags import attach, tally
+from idpair.operators.bags import tally
 from idpair.sources.schemas import DEVICE
 
 SIDES = ("old", "new")
@@ -36,13 +36,6 @@ def flatten_rows(pairs: DataFrame) -> DataFrame:
     return pairs.select("market", "data_month", *flat_columns())
 
 
-def with_reported_devices(links: DataFrame, pairs: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The tally of ``links``, each with every device that ``pairs`` report for either of its ids.
-
-    The ``carry`` columns come from the row that reported the old device. A null id has no device.
-    The old side is joined last, so that further joins on ``old_ifa`` can keep its partitioning.
-    """
-    bag = tally(links.select("old_ifa", "new_ifa"))
-    for key, *values in (("new_ifa", "device_new"), ("old_ifa", "device_old", *carry)):
-        bag = attach(bag, [tally(pairs.select(key, *values))], key, keys_from=links)
-    return bag
+def devices_by_id(pairs: DataFrame, side: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The tally of the devices reported for each id on one side, with their rows' ``carry``."""
+    return tally(pairs.select(f"{side}_ifa", f"device_{side}", *carry))

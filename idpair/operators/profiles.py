@@ -71,6 +71,6 @@ def main_home(homes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def memberships(households: DataFrame) -> DataFrame:
-    """The distinct members of each household that has an id; a member may be in several."""
+    """The listed members of the households that have an id; a member may be listed again."""
     members = households.select(*HOUSEHOLD, F.explode("household_members").alias("ifa"))
-    return as_owners(members).dropna(subset="household_id").distinct()
+    return as_owners(members).dropna(subset="household_id")

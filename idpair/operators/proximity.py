@@ -154,6 +154,8 @@ def _gap_km() -> Column:
 
 def _cube(level: int) -> Column:
     """The cube that holds a point; the one cube of level 0 holds the whole Earth."""
+    if level == 0:
+        return F.struct(*(F.lit(0).cast("long").alias(axis) for axis in "xyz"))
     side = 4 * EARTH_RADIUS_KM / SPLIT**level
     steps = (
         F.floor((position + 2 * EARTH_RADIUS_KM) / side).alias(axis)

@@ -18,6 +18,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     broadcast. Unlike a semi join it never shuffles ``rows``, so heavy keys do not matter, and
     unlike the keys themselves the words have a fixed upper size.
     """
+    if rows.select(*on).dtypes != wanted.select(*on).dtypes:
+        raise TypeError(f"the columns {list(on)} must have the same types in both tables")
     words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
     word, first, second = (
         F.pmod(F.xxhash64(F.lit(seed), *on), F.lit(size)).cast("int")

@@ -21,9 +21,7 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
     ``output_rows`` their carriers. The last three are doubles because they can exceed 64 bits.
     Only ids and list lengths are read, and each source is counted per id before it is joined.
     """
-    telco, *others = (
-        sieve(source, inputs.pairs, ["old_ifa"]) for source in (inputs.telco, *inputs.others)
-    )
+    telco, *others = (sieve(source, inputs.pairs, ["old_ifa"]) for source in inputs.sources)
     profiles = telco.groupBy("old_ifa").agg(
         F.count("*").alias("profiles"),
         F.sum(F.array_size(CARRIERS)).alias("elements"),

@@ -27,6 +27,11 @@ class WideInputs:
     telco: DataFrame
     others: list[DataFrame]
 
+    @property
+    def sources(self) -> list[DataFrame]:
+        """All sources, in the order of their columns in the table."""
+        return [self.telco, *self.others]
+
 
 def read_pairs(layout: Layout, spec: WideTableSpec) -> DataFrame:
     """The pairs of the table's months, with those months numbered from 1 in ``month``."""

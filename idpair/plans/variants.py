@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.bags import COPIES, expand
-from idpair.operators.flatten import flat_columns, with_reported_devices
+from idpair.operators.flatten import flat_columns
 from idpair.plans.inputs import read_inputs, read_pairs
 from idpair.plans.spec import MY_QUARTER, WideTableSpec
 from idpair.plans.wide_table import (
     in_dashboard_order,
-    tally_enriched_pairs,
+    tally_joined_pairs,
     tally_wide_rows,
     write_wide_table,
 )
@@ -25,8 +25,7 @@ def flat_pairs_by_id(
     spark: SparkSession, data_dir: str, spec: WideTableSpec = MY_QUARTER
 ) -> DataFrame:
     """Stack a wide table's pairs and flatten each with every device reported for its two ids."""
-    pairs = read_pairs(TableLayout(spark, data_dir), spec)
-    bag = with_reported_devices(pairs, pairs, carry=spec.month_columns)
+    bag = tally_joined_pairs(read_pairs(TableLayout(spark, data_dir), spec), spec)
     return expand(bag.select(*flat_columns(spec.month_columns), COPIES))
 
 
@@ -35,7 +34,8 @@ def pairs_with_sources(
 ) -> DataFrame:
     """Show a wide table before its carriers are unfolded, with the name of each audience list."""
     spec = replace(spec, list_columns=["lifestage"])
-    enriched = tally_enriched_pairs(read_inputs(TableLayout(spark, data_dir), spec))
+    inputs = read_inputs(TableLayout(spark, data_dir), spec)
+    enriched = tally_joined_pairs(inputs.pairs, spec, inputs.sources)
     return expand(in_dashboard_order(enriched, spec))
 
 

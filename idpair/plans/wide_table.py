@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.bags import attach, expand, explode_pooled, tally
-from idpair.operators.flatten import NESTED_COLUMNS, flat_columns, with_reported_devices
+from idpair.operators.flatten import NESTED_COLUMNS, devices_by_id, flat_columns
 from idpair.operators.joins import without_keys
 from idpair.operators.sieve import sieve
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
@@ -25,24 +25,33 @@ from idpair.storage.parquet import write_table
 from idpair.storage.workspace import materialize, output_folder
 
 
-def tally_enriched_pairs(inputs: WideInputs, without: DataFrame | None = None) -> DataFrame:
-    """The pairs with their device records and source rows, the carriers still being a list.
+def tally_joined_pairs(
+    pairs: DataFrame,
+    spec: WideTableSpec,
+    sources: Sequence[DataFrame] = (),
+    without: DataFrame | None = None,
+) -> DataFrame:
+    """The pairs with their device records and with every row of ``sources`` for their old id.
 
     The ``old_ifa`` listed in ``without`` get no rows but still lend their new devices to others.
+    The new side is joined first, so that all other joins share one shuffle by the old id.
     """
-    pairs, month = inputs.pairs, inputs.spec.month_columns
-    kept = pairs if without is None else without_keys(pairs, without, ["old_ifa"])
-    if inputs.spec.own_devices:
-        with_devices = tally(kept.select(*NESTED_COLUMNS, *month))
-    else:
-        with_devices = with_reported_devices(kept, pairs, carry=month)
-    sources = [tally(sieve(source, kept, ["old_ifa"])) for source in (inputs.telco, *inputs.others)]
-    return attach(with_devices, sources, "old_ifa", keys_from=kept)
+    month = spec.month_columns
+    kept = pairs.select([*NESTED_COLUMNS, *month] if spec.own_devices else ["old_ifa", "new_ifa"])
+    if without is not None:
+        kept = materialize(without_keys(kept, without, ["old_ifa"]))
+
+    bag = tally(kept)
+    by_old_id = [tally(sieve(source, kept, ["old_ifa"])) for source in sources]
+    if not spec.own_devices:
+        bag = attach(bag, [devices_by_id(pairs, "new")], "new_ifa", keys_from=kept)
+        by_old_id.insert(0, devices_by_id(pairs, "old", carry=month))
+    return attach(bag, by_old_id, "old_ifa", keys_from=kept)
 
 
 def tally_wide_rows(inputs: WideInputs, without: DataFrame | None = None) -> DataFrame:
     """The wide table as rows with ``copies``, leaving out the ``old_ifa`` listed in ``without``."""
-    enriched = tally_enriched_pairs(inputs, without)
+    enriched = tally_joined_pairs(inputs.pairs, inputs.spec, inputs.sources, without)
     if inputs.spec.own_carriers:
         rows = enriched.withColumn(CARRIERS, F.explode_outer(CARRIERS))
     else:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idpair.functions.ids import is_tracked
+from idpair.operators.bags import COPIES, tally
 from idpair.operators.joins import lookup_join
-from idpair.operators.profiles import owner_rows, telco_by_month, with_carrier
-from idpair.operators.switches import NEW_VENDOR, count_switches, switched_ids
+from idpair.operators.profiles import telco_by_month, with_carrier
+from idpair.operators.sieve import sieve
+from idpair.operators.switches import NEW_VENDOR, count_switches, switched_ids, switches
 from idpair.reports.vendors import outcome_totals
-from idpair.sources.keys import ID_MONTH, MARKET_MONTH, OWNER, OWNER_MONTH
+from idpair.sources.keys import ID, ID_MONTH, LINK, MARKET_MONTH, OWNER_MONTH
 from idpair.sources.schemas import PAIRS, TELCO
 from idpair.sources.tables import read_tables
 
@@ -34,39 +37,53 @@ def carrier_vendor_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_churn(pairs: DataFrame, telco: DataFrame) -> DataFrame:
     """Compare the old id's last carriers up to a switch with the new id's first ones from then on.
 
-    Each id's history, with one entry per month and carrier, is built once and serves both sides.
+    Switches are counted by their two sets of carriers before those sets are unfolded.
     """
-    either_id = pairs.withColumn("old_ifa", F.explode(F.array("old_ifa", "new_ifa")))
-    histories = (
-        with_carrier(owner_rows(telco, either_id, OWNER))
-        .dropna(subset="carrier")
-        .groupBy(*OWNER)
-        .agg(F.collect_set(F.struct("data_month", "carrier")))
-    )
-    moves = count_switches(pairs, [*OWNER_MONTH, "new_ifa"])
-    for side in ("old", "new"):
-        key = [f"{side}_ifa", "market"]
-        moves = lookup_join(moves, [histories.toDF(*key, f"{side}_history")], key, keys_from=pairs)
+    around = _carriers_around_switches(pairs, telco)
+    moves = switches(pairs).select(*LINK, "data_month")
+    for ifa, when in (("old_ifa", "before"), ("new_ifa", "after")):
+        key = [ifa, *MARKET_MONTH]
+        known = around.withColumnRenamed("ifa", ifa).select(*key, when)
+        moves = lookup_join(moves, [known], key, how="inner", keys_from=pairs)
 
-    month = F.col("data_month")
-    last = F.array_max(F.filter("old_history.data_month", lambda seen: seen <= month))
-    first = F.array_min(F.filter("new_history.data_month", lambda seen: seen >= month))
     had, has = (F.array_contains(name, F.col("carrier")) for name in ("before", "after"))
     return (
-        moves.withColumns({"old_month": last, "new_month": first})
-        .dropna(subset=["old_month", "new_month"])
-        .withColumns({"before": _carriers_then("old"), "after": _carriers_then("new")})
+        tally(moves.select("market", "before", "after"))
+        .where(F.least(F.array_size("before"), F.array_size("after")) > 0)
         .withColumn("carrier", F.explode(F.array_union("before", "after")))
         .withColumn("outcome", F.when(had & has, "kept").when(had, "lost").otherwise("gained"))
         .groupBy("market", "carrier")
-        .agg(*outcome_totals(F.col("switches")))
+        .agg(*outcome_totals(F.col(COPIES)))
         .withColumn("churn_rate", F.try_divide("lost", F.col("kept") + F.col("lost")))
     )
 
 
-def _carriers_then(side: str) -> Column:
-    month = F.col(f"{side}_month")
-    return F.filter(f"{side}_history", lambda entry: entry.data_month == month)["carrier"]
+def _carriers_around_switches(pairs: DataFrame, telco: DataFrame) -> DataFrame:
+    """For each id and month of a pair, its carriers ``before`` and ``after``, possibly none.
+
+    An id's history, with one entry per month and carrier, is built once and serves both sides.
+    """
+    linked = pairs.withColumn("ifa", F.explode(F.array("old_ifa", "new_ifa")))
+    histories = (
+        with_carrier(sieve(telco.where(is_tracked("ifa")), linked, ID))
+        .dropna(subset="carrier")
+        .groupBy(*ID)
+        .agg(F.sort_array(F.collect_set(F.struct("data_month", "carrier"))).alias("history"))
+    )
+    month = F.col("data_month")
+    last = F.array_max(F.filter("history.data_month", lambda seen: seen <= month))
+    first = F.array_min(F.filter("history.data_month", lambda seen: seen >= month))
+    return (
+        linked.select(*ID_MONTH)
+        .distinct()
+        .join(histories, ID)
+        .withColumns({"last": last, "first": first})
+        .withColumns({"before": _carriers_in("last"), "after": _carriers_in("first")})
+    )
+
+
+def _carriers_in(month: str) -> Column:
+    return F.filter("history", lambda entry: entry.data_month == F.col(month))["carrier"]
 
 
 def carrier_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import or_zero, sum_where
+from idpair.functions.columns import greatest_row, or_zero, sum_where
 from idpair.operators.joins import lookup_join
 from idpair.operators.profiles import memberships
 from idpair.operators.sieve import sieve
@@ -18,16 +18,21 @@ TOTALS = ("member_ids", "switches", "new_vendors", "handed_down")
 
 def household_totals(pairs: DataFrame, households: DataFrame) -> DataFrame:
     """Members, switches, distinct new vendors and handed-down handsets of every household."""
-    members = materialize(memberships(households))
+    members = memberships(households)
     theirs = sieve(pairs, members, OWNER)
     moves = materialize(
         count_switches(theirs, OWNER_MONTH, old=OLD_NAME, new=NEW_NAME, new_vendor=NEW_VENDOR)
     )
+    per_member = moves.groupBy(*OWNER).agg(
+        F.sum("switches").alias("switches"), F.collect_set("new_vendor").alias("vendors")
+    )
+    members = materialize(lookup_join(members.distinct(), [per_member], OWNER, keys_from=members))
+    vendors = members.select(*HOUSEHOLD, F.explode("vendors").alias("vendor")).distinct()
     parts = [
         households.select(*HOUSEHOLD).dropna(),
-        members.select(*HOUSEHOLD, F.lit(1).alias("member_ids")),
-        _by_new_vendor(members, moves),
-        _handed_down(members, moves),
+        members.select(*HOUSEHOLD, F.lit(1).alias("member_ids"), "switches"),
+        vendors.select(*HOUSEHOLD, F.lit(1).alias("new_vendors")),
+        _handed_down(_shared_events(members.dropna(subset="switches"), _model_events(moves))),
     ]
     return (
         stack_padded(parts)
@@ -36,31 +41,34 @@ def household_totals(pairs: DataFrame, households: DataFrame) -> DataFrame:
     )
 
 
-def _by_new_vendor(members: DataFrame, moves: DataFrame) -> DataFrame:
-    """One row per household and new vendor, which counts as one of ``new_vendors`` unless null."""
-    switches = F.sum("switches").alias("switches")
-    per_member = moves.groupBy(*OWNER, "new_vendor").agg(switches)
-    return (
-        lookup_join(members, [per_member], OWNER, how="inner")
-        .groupBy(*HOUSEHOLD, "new_vendor")
-        .agg(switches, F.col("new_vendor").isNotNull().cast("int").alias("new_vendors"))
+def _shared_events(switchers: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``events`` of each household's members that can be part of a hand-down.
+
+    It takes two members, so the events of the busiest one matter only for models that another
+    member has touched. An id that is in many households is thus not unfolded in each of them.
+    """
+    busiest = switchers.groupBy(*HOUSEHOLD).agg(
+        greatest_row("switches", "old_ifa")["old_ifa"].alias("busiest")
     )
+    led = lookup_join(switchers.select(*OWNER, "household_id"), [busiest], HOUSEHOLD)
+    others = led.where(F.col("old_ifa") != F.col("busiest"))
+    of_others = materialize(lookup_join(others, [events], OWNER, "inner", keys_from=switchers))
+    touched = of_others.select(*HOUSEHOLD, F.col("busiest").alias("old_ifa"), "model")
+    key = [*OWNER, "model"]
+    of_busiest = lookup_join(touched.distinct(), [events], key, "inner", keys_from=touched)
+    return of_others.drop("busiest").unionByName(of_busiest)
 
 
-def _handed_down(members: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per model and month, the switches to it after another member had given it up.
+def _handed_down(events: DataFrame) -> DataFrame:
+    """Per household, model and month, the switches to it after another member had given it up.
 
     Switches are not compared with each other. It is enough to know how many members had given the
     model up: one, or two if the taker is among them.
     """
-    monthly = (
-        lookup_join(members, [_model_events(moves)], OWNER, how="inner")
-        .groupBy(*HOUSEHOLD, "model", "data_month")
-        .agg(
-            F.count_if(F.col("gives") & (F.col("times_given") == 1)).alias("new_givers"),
-            sum_where(F.col("times_given") == 0, "taken").alias("taken_by_others"),
-            F.sum("taken").alias("taken"),
-        )
+    monthly = events.groupBy(*HOUSEHOLD, "model", "data_month").agg(
+        F.count_if(F.col("gives") & (F.col("times_given") == 1)).alias("new_givers"),
+        sum_where(F.col("times_given") == 0, "taken").alias("taken_by_others"),
+        F.sum("taken").alias("taken"),
     )
     so_far = Window.partitionBy(*HOUSEHOLD, "model").orderBy("data_month")
     givers = F.col("givers")

@@ -1,9 +1,8 @@
 """Association rules from the traits of an owner to the vendor chosen next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import traits
 from idpair.operators.profiles import lifestages_by_month, telco_by_month
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR, count_switches
 from idpair.session import parallelism
@@ -20,25 +19,39 @@ ONE_IN = 200
 
 CHOICE = ["market", "new_vendor"]
 
+# An item is a text like "grade=2". The old handset gives one of each of these kinds at most.
+HANDSET_ITEMS = {"vendor": OLD_VENDOR, "grade": "device_old.pricegrade"}
+
+# The owner gives any number of these kinds, from the lists named here.
+OWNER_ITEMS = {"age": "ages", "carrier": "carriers", "lifestage": "lifestages"}
+
 
 def trait_baskets(pairs: DataFrame, telco: DataFrame, lists: DataFrame) -> DataFrame:
-    """The number of ``switches`` per market, new vendor and sorted ``basket`` of owner traits."""
-    counted = count_switches(
-        pairs, OWNER_MONTH, vendor=OLD_VENDOR, grade="device_old.pricegrade", new_vendor=NEW_VENDOR
-    )
-    basket = traits(
-        {"vendor": "vendor", "grade": "grade"},
-        lists={"age": "ages", "carrier": "carriers", "lifestage": "lifestages"},
-    )
-    return (
-        counted.dropna(subset="new_vendor")
+    """The ``switches`` per market, new vendor, handset items and ``basket`` of owner items."""
+    handset = {kind: _item(kind, F.col(field)) for kind, field in HANDSET_ITEMS.items()}
+    basket = F.concat(*(_items(kind, labels) for kind, labels in OWNER_ITEMS.items()))
+    return _merged(
+        count_switches(pairs, OWNER_MONTH, new_vendor=NEW_VENDOR, **handset)
+        .dropna(subset="new_vendor")
         .join(telco_by_month(telco, pairs), OWNER_MONTH, "left")
         .join(lifestages_by_month(lists, pairs), OWNER_MONTH, "left")
-        .groupBy(*CHOICE, basket.alias("basket"))
-        .agg(F.sum("switches").alias("switches"))
+        .withColumn("basket", F.sort_array(basket))
     )
 
 
+def _item(kind: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{kind}="), value)
+
+
+def _items(kind: str, labels: str) -> Column:
+    return F.coalesce(F.transform(labels, lambda value: _item(kind, value)), F.array())
+
+
+def _merged(baskets: DataFrame) -> DataFrame:
+    same = baskets.groupBy(*CHOICE, *HANDSET_ITEMS, "basket")
+    return same.agg(F.sum("switches").alias("switches"))
+
+
 def frequent_rules(baskets: DataFrame) -> DataFrame:
     """The rules of ``trait_baskets`` with enough support, with their confidence and lift.
 
@@ -46,50 +59,70 @@ def frequent_rules(baskets: DataFrame) -> DataFrame:
     before the combinations of a basket are listed, which keeps long lists of rare carriers cheap.
     """
     baskets = materialize(baskets)
-    chosen = baskets.groupBy(*CHOICE).agg(F.sum("switches").alias("vendor_switches"))
-    markets = baskets.groupBy("market").agg(F.sum("switches").alias("market_switches"))
-    totals = chosen.join(markets, "market")
-
-    single_items = _rules(baskets, totals, max_items=1)
-    useful = single_items.groupBy("market").agg(F.collect_set("items").alias("useful"))
-    trimmed = (
-        baskets.join(useful, "market")
-        .withColumn("basket", F.sort_array(F.array_intersect("basket", "useful")))
-        .drop("useful")
-        .repartition(parallelism(baskets.sparkSession), *CHOICE, "basket")
+    market_switches = F.sum(F.sum("switches")).over(Window.partitionBy("market"))
+    totals = baskets.groupBy(*CHOICE).agg(
+        F.sum("switches").alias("vendor_switches"), market_switches.alias("market_switches")
+    )
+    single_items = baskets.withColumn("item", F.explode("basket")).groupBy(*CHOICE, "item")
+    useful = (
+        _frequent(single_items.agg(F.sum("switches").alias("support")), totals)
+        .groupBy("market")
+        .agg(F.collect_set("item").alias("useful"))
+    )
+    trimmed = baskets.join(useful, "market", "left").withColumn(
+        "basket", F.coalesce(F.sort_array(F.array_intersect("basket", "useful")), F.array())
     )
-    return _rules(trimmed, totals, MAX_ITEMS)
+    vendor_share = F.col("vendor_switches") / F.col("market_switches")
+    return _frequent(_count_rules(trimmed), totals).select(
+        "market",
+        "items",
+        "new_vendor",
+        "support",
+        "confidence",
+        (F.col("confidence") / vendor_share).alias("lift"),
+    )
+
 
+def _frequent(rules: DataFrame, totals: DataFrame) -> DataFrame:
+    support = F.col("support")
+    enough = (support >= MIN_SUPPORT) & (support * ONE_IN >= F.col("market_switches"))
+    return rules.join(totals, CHOICE).where(enough)
 
-def _rules(baskets: DataFrame, totals: DataFrame, max_items: int) -> DataFrame:
-    """Count each choice of up to ``max_items`` rising positions; past the end picks nothing."""
-    size = F.array_size("basket")
-    picks = baskets.where(size > 0).withColumn("at_0", F.explode(F.sequence(F.lit(0), size - 1)))
-    for pick in range(1, max_items):
-        first = F.least(F.col(f"at_{pick - 1}") + 1, size)
-        picks = picks.withColumn(f"at_{pick}", F.explode(F.sequence(first, size)))
-    items = {f"item_{pick}": F.get("basket", F.col(f"at_{pick}")) for pick in range(max_items)}
 
-    support, everyone = F.col("support"), F.col("market_switches")
+def _count_rules(baskets: DataFrame) -> DataFrame:
+    """The ``support`` and ``confidence`` of every set of ``items`` with every new vendor.
+
+    Handset items are picked first and the baskets merged again. The many triples of a large basket
+    are then listed once per new vendor, not once more for every kind of old handset.
+    """
+    for kind in HANDSET_ITEMS:
+        baskets = baskets.withColumn(kind, F.explode(F.array_distinct(F.array(kind, F.lit(None)))))
+    tasks = parallelism(baskets.sparkSession)
+    picked = _pick_owner_items(_merged(baskets).repartition(tasks, *CHOICE, "basket"))
+    items = picked.drop(*CHOICE, "switches").columns
     same_items = Window.partitionBy("market", *items)
     return (
-        picks.withColumns(items)
-        .groupBy(*CHOICE, *items)
+        picked.groupBy(*CHOICE, *items)
         .agg(F.sum("switches").alias("support"))
-        .withColumn("confidence", support / F.sum(support).over(same_items))
-        .join(totals, CHOICE)
-        .where((support >= MIN_SUPPORT) & (support * ONE_IN >= everyone))
-        .select(
-            "market",
-            F.concat_ws("|", *items).alias("items"),
-            "new_vendor",
-            "support",
-            "confidence",
-            (F.col("confidence") / (F.col("vendor_switches") / everyone)).alias("lift"),
-        )
+        .dropna(how="all", subset=items)
+        .withColumn("confidence", F.col("support") / F.sum("support").over(same_items))
+        .withColumn("items", F.array_join(F.sort_array(F.array(*items)), "|"))
     )
 
 
+def _pick_owner_items(baskets: DataFrame) -> DataFrame:
+    """Each choice of rising positions that a rule has room for; past the end picks nothing."""
+    end = F.array_size("basket")
+    room = MAX_ITEMS - sum(F.col(kind).isNotNull().cast("int") for kind in HANDSET_ITEMS)
+    position, items = F.lit(-1), []
+    for pick in range(MAX_ITEMS):
+        first = F.when(room > pick, F.least(position + 1, end)).otherwise(end)
+        baskets = baskets.withColumn(f"at_{pick}", F.explode(F.sequence(first, end)))
+        position = F.col(f"at_{pick}")
+        items.append(F.get("basket", position).alias(f"item_{pick}"))
+    return baskets.select(*CHOICE, "switches", *HANDSET_ITEMS, *items)
+
+
 def switch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the frequent combinations of owner traits that go with choosing a vendor next."""
     return frequent_rules(trait_baskets(*read_tables(spark, data_dir, PAIRS, TELCO, LISTS)))

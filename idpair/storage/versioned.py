@@ -94,9 +94,17 @@ class VersionedTable:
         """The name of a row's partition."""
         return F.concat_ws("/", *self.partition_by)
 
+    def unused_folders(self) -> list[str]:
+        """The folders, relative to the root, of superseded versions and of unfinished updates."""
+        stored = self._folders_of(files.join_path(self.root, "write=*"))
+        return sorted(set(stored) - set(self._last_commit()["folders"]))
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write one update and return its partition folders, relative to the root."""
         add_files(rows, folder, self.partition_by)
+        return self._folders_of(folder)
+
+    def _folders_of(self, folder: str) -> list[str]:
+        """The partition folders of an update, relative to the root."""
         steps = [f"{column}=*" for column in self.partition_by]
         found = files.glob(self.spark, files.join_path(folder, *steps))
         return ["/".join(path.split("/")[-len(steps) - 1 :]) for path in found]
