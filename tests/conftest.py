@@ -81,6 +81,6 @@ def as_if_huge(spark, no_broadcasts, monkeypatch):
     """Send small tables down the paths of huge ones: salted joins, a crowded sieve, large sets."""
     monkeypatch.setattr(joins, "HEAVY_ROWS", 3)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr(proximity, "FEW_POINTS", 3)
+    monkeypatch.setattr(proximity, "FEW_POINTS", 2)
     with settings(spark, {sieve.WORDS_SETTING: "4"}):
         yield
