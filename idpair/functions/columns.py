@@ -35,8 +35,3 @@ def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
     value = as_column(value)
     ranked = F.struct((-as_column(count)).alias("rank"), value.alias("value"))
     return F.min(F.when(value.isNotNull(), ranked))["value"]
-
-
-def fingerprint(*columns: ColumnOrName) -> Column:
-    """A SHA-256 digest of the named values that also tells which of them were null."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

@@ -11,7 +11,7 @@ from idpair.sources.schemas import PAIRS, check_schema
 from idpair.sources.tables import table_path
 from idpair.storage.files import join_path, require_absent
 from idpair.storage.parquet import write_table
-from idpair.storage.workspace import output_folder
+from idpair.storage.workspace import materialize, output_folder
 
 
 def first_fault() -> Column:
@@ -55,7 +55,7 @@ def _later_landings(faultless: DataFrame, accepted: DataFrame) -> DataFrame:
     ranked, so a row delivered a billion times burdens no single task.
     """
     key = [*LINK, "data_month"]
-    repeated = faultless.groupBy(*key).count().where(F.col("count") > 1)
+    repeated = materialize(faultless.groupBy(*key).count().where(F.col("count") > 1))
     return expand(tally_remainder(sieve(faultless, repeated, key), sieve(accepted, repeated, key)))
 
 

@@ -2,33 +2,45 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most 64-bit words in a sieve, and so the most rows that are broadcast, at some 40 bytes each.
-# A word serves about ten keys well; a fuller sieve lets more rows through.
+from idpair.operators.joins import fits_broadcast
+
+# The most 64-bit words in a Bloom filter, and so the most rows broadcast, at some 40 bytes each.
 WORDS_SETTING = "spark.idpair.sieveWords"
 DEFAULT_WORDS = 2**20
 
+# A filter this full lets about one in six unwanted rows through.
+MAX_KEYS_PER_WORD = 16
+
 
 def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose key occurs in ``wanted``, and a few others; an exact join must follow.
+    """All ``rows`` whose key is in ``wanted``, and maybe others; an exact match must follow.
 
-    This is a blocked Bloom filter: every wanted key sets two bits in one word, and the words are
-    broadcast. Unlike a semi join it never shuffles ``rows``, so heavy keys do not matter, and
-    unlike the keys themselves the words have a fixed upper size.
+    The keys go into a Bloom filter of fixed size, which drops rows as they are scanned. If they are
+    too many for it, all rows are kept: a semi join would shuffle them to save only one aggregation.
+    Rows with equal keys, null ones included, are kept or dropped together.
     """
-    if rows.select(*on).dtypes != wanted.select(*on).dtypes:
+    keys = wanted.select(*on)
+    if rows.select(*on).dtypes != keys.dtypes:
         raise TypeError(f"the columns {list(on)} must have the same types in both tables")
     words = int(rows.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
-    word, first, second = (
-        F.pmod(F.xxhash64(F.lit(seed), *on), F.lit(size)).cast("int")
-        for seed, size in enumerate((words, 64, 64))
-    )
-    one = F.lit(1).cast("long")
-    first_bit, second_bit = (F.call_function("shiftleft", one, bit) for bit in (first, second))
-    filled = wanted.groupBy(word.alias("_word")).agg(
-        F.bit_or(first_bit.bitwiseOR(second_bit)).alias("_bits")
-    )
-    both_set = (F.getbit("_bits", first) == 1) & (F.getbit("_bits", second) == 1)
-    return rows.join(F.broadcast(filled), (word == F.col("_word")) & both_set, "left_semi")
+    if fits_broadcast(keys) or keys.count() <= words * MAX_KEYS_PER_WORD:
+        return _through_bloom_filter(rows, keys, words)
+    return rows
+
+
+def _through_bloom_filter(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """Each key sets two bits in one word; a row passes if the two bits of its key are set."""
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(words))
+    bits = _single_bit(hashed).bitwiseOR(_single_bit(F.shiftright(hashed, 6)))
+    filled = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(filled), passes, "left_semi")
+
+
+def _single_bit(number: Column) -> Column:
+    """A word with one bit set, at the position that the lowest six bits of ``number`` give."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

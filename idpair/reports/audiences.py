@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from idpair.functions.ids import is_tracked
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR
+from idpair.session import parallelism
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
 from idpair.storage.parquet import write_table
@@ -26,10 +27,11 @@ def lost_owners(pairs: DataFrame) -> DataFrame:
 def export_lists(owners: DataFrame, folder: str) -> DataFrame:
     """Write ``lost_owners`` to a new folder, with one subfolder per list, and read them back.
 
-    Rebalancing gives a short list one file and lets several tasks share a long one.
+    Splitting by range keeps a short list together and lets several tasks share a long one.
     """
     filed = owners.withColumn("vendor", _folder_name(F.col("lost_vendor")))
-    return write_table(filed.hint("rebalance", *LIST_FOLDER), folder, LIST_FOLDER).drop("vendor")
+    spread = filed.repartitionByRange(parallelism(owners.sparkSession), *LIST_FOLDER, "ifa")
+    return write_table(spread, folder, LIST_FOLDER).drop("vendor")
 
 
 def _folder_name(vendor: Column) -> Column:

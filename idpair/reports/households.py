@@ -41,18 +41,18 @@ def household_totals(pairs: DataFrame, households: DataFrame) -> DataFrame:
     )
 
 
-def _shared_events(switchers: DataFrame, events: DataFrame) -> DataFrame:
+def _shared_events(members: DataFrame, events: DataFrame) -> DataFrame:
     """The ``events`` of each household's members that can be part of a hand-down.
 
     It takes two members, so the events of the busiest one matter only for models that another
     member has touched. An id that is in many households is thus not unfolded in each of them.
     """
-    busiest = switchers.groupBy(*HOUSEHOLD).agg(
+    busiest = members.groupBy(*HOUSEHOLD).agg(
         greatest_row("switches", "old_ifa")["old_ifa"].alias("busiest")
     )
-    led = lookup_join(switchers.select(*OWNER, "household_id"), [busiest], HOUSEHOLD)
+    led = lookup_join(members.select(*OWNER, "household_id"), [busiest], HOUSEHOLD)
     others = led.where(F.col("old_ifa") != F.col("busiest"))
-    of_others = materialize(lookup_join(others, [events], OWNER, "inner", keys_from=switchers))
+    of_others = materialize(lookup_join(others, [events], OWNER, "inner", keys_from=members))
     touched = of_others.select(*HOUSEHOLD, F.col("busiest").alias("old_ifa"), "model")
     key = [*OWNER, "model"]
     of_busiest = lookup_join(touched.distinct(), [events], key, "inner", keys_from=touched)

@@ -6,33 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from idpair.session import WIDE_ROW_SETTINGS, settings, unless_set
 from idpair.storage.files import require_absent
 
-# Spark never reads Parquet's size statistics, and keeping them slows down every value written.
-FILE_OPTIONS = {
-    "compression": "snappy",
-    "maxRecordsPerFile": "20000000",
-    "parquet.size.statistics.enabled": "false",
-}
+FILE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 20_000_000}
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return them as stored."""
     require_absent(rows.sparkSession, folder)
-    _save(rows, folder, partition_by, mode="errorifexists")
+    rows.write.options(**FILE_OPTIONS).partitionBy(*partition_by).parquet(folder, "errorifexists")
     return read_written(rows.sparkSession, rows.schema, folder)
 
 
 def add_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` to a folder, leaving alone what it may already hold."""
-    _save(rows, folder, partition_by, mode="append")
-
-
-def _save(rows: DataFrame, folder: str, partition_by: Sequence[str], mode: str) -> None:
-    spark = rows.sparkSession
-    with settings(spark, unless_set(spark, WIDE_ROW_SETTINGS)):
-        rows.write.options(**FILE_OPTIONS).partitionBy(*partition_by).mode(mode).parquet(folder)
+    rows.write.options(**FILE_OPTIONS).partitionBy(*partition_by).parquet(folder, "append")
 
 
 def read_written(spark: SparkSession, schema: StructType, root: str, *folders: str) -> DataFrame:

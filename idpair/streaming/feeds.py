@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from idpair.functions.months import month_index, month_of
-from idpair.session import WIDE_ROW_SETTINGS, parallelism, settings, unless_set
+from idpair.session import parallelism, settings, unless_set
 from idpair.sources.schemas import Table
 from idpair.sources.tables import read_table, table_path
 from idpair.storage import files
@@ -27,9 +27,12 @@ STATE_DEFAULTS = {
 # How far out of landing order a file may appear in a feed that a watermark is applied to.
 LANDING_DELAY = "1 day"
 
+# A backlog of files is taken in batches of this size, so that a stop loses one of them at most.
+BACKLOG_BATCH_BYTES = 2**40
+
 
 def read_feed(
-    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, path: str, table: Table, batch_bytes: int | None = None
 ) -> DataFrame:
     """The Parquet files that land at ``path`` as a stream with the table's declared schema."""
     if files.is_file(spark, path):
@@ -37,15 +40,15 @@ def read_feed(
         folder, name = path.rsplit("/", 1)
         path = files.join_path(folder, f"{{{name}}}")
     reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A source table's own files as a stream, in no particular order, after checking its schema."""
     read_table(spark, data_dir, table)
-    return read_feed(spark, table_path(data_dir, table), table)
+    return read_feed(spark, table_path(data_dir, table), table, BACKLOG_BATCH_BYTES)
 
 
 def replay(
@@ -85,7 +88,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query_settings = {
-        **unless_set(spark, STATE_DEFAULTS | WIDE_ROW_SETTINGS),
+        **unless_set(spark, STATE_DEFAULTS),
         "spark.sql.shuffle.partitions": str(parallelism(spark)),
         "spark.sql.session.timeZone": "UTC",
     }

@@ -1,43 +1,60 @@
-"""Flattening pairs as they land and storing each once."""
+"""Flattening pairs as they land and storing each once.
+
+A repeat may land at any time, so no watermark could ever expire what has been seen. The stored
+table itself is therefore the memory. Unlike a stateful ``dropDuplicates`` this also merges copies
+before they are shuffled, so a row that is delivered a billion times burdens no single task.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from idpair.functions.columns import fingerprint
 from idpair.operators.flatten import flatten_rows
+from idpair.operators.sieve import sieve
+from idpair.sources.keys import LINK, MARKET_MONTH
 from idpair.sources.schemas import PAIRS
 from idpair.storage.files import join_path
-from idpair.storage.parquet import FILE_OPTIONS, no_rows, read_written
+from idpair.storage.parquet import no_rows
+from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
+from idpair.streaming.batches import once_per_batch
 from idpair.streaming.feeds import finish, start, stream_table
 
-PRICES = ("old_price", "new_price")
-
 
 def start_ingest(pairs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each new flat row of the stream to ``<folder>/table``, split by market and month.
-
-    A repeat may land at any time, so no watermark can expire what has been seen. The state is
-    therefore only a 32-byte digest per stored row.
-    """
-    flat = flatten_rows(pairs)
-    # Adding 0 gives the prices -0.0 and 0.0, which are equal, the same digest.
-    prices = ((F.col(name) + 0.0).alias(name) for name in PRICES)
-    digest = fingerprint(*flat.drop(*PRICES).columns, *prices)
-    unseen = flat.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    writer = (
-        unseen.writeStream.format("parquet")
-        .partitionBy("market", "data_month")
-        .options(path=join_path(folder, "table"), **FILE_OPTIONS)
-    )
+    """Append each new flat row of the stream to a table split by market and month."""
+    table = _table(pairs.sparkSession, folder)
+
+    def append(batch: DataFrame, label: str) -> None:
+        table.append(_unseen(batch, table), label)
+
+    writer = once_per_batch(flatten_rows(pairs), table, append)
     return start(pairs.sparkSession, writer, folder, every)
 
 
+def _unseen(batch: DataFrame, table: VersionedTable) -> DataFrame:
+    """The batch's distinct rows that the table lacks; only the months in the batch are read."""
+    if not table.partitions():
+        return batch.distinct()
+    same_months = table.read().where(table.within(table.partitions_of(batch)))
+    stored = sieve(same_months, batch, LINK).withColumn("stored", F.lit(True))
+    return (
+        batch.withColumn("stored", F.lit(False))
+        .unionByName(stored)
+        .groupBy(*batch.columns)
+        .agg(F.max("stored").alias("stored"))
+        .where(~F.col("stored"))
+        .drop("stored")
+    )
+
+
 def ingested_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The flat pairs that the ingest at ``folder`` has committed."""
-    schema = flatten_rows(no_rows(spark, PAIRS.schema)).schema
-    return read_written(spark, schema, join_path(folder, "table"))
+    return _table(spark, folder).read(flatten_rows(no_rows(spark, PAIRS.schema)).schema)
+
+
+def _table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, join_path(folder, "table"), MARKET_MONTH)
 
 
 def stream_pair_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def no_broadcasts(spark):
 
 @pytest.fixture
 def as_if_huge(spark, no_broadcasts, monkeypatch):
-    """Send small tables down the paths of huge ones: salted joins, a crowded sieve, large sets."""
+    """Send small tables down the paths of huge ones: salted joins, no Bloom filter, large sets."""
     monkeypatch.setattr(joins, "HEAVY_ROWS", 3)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(proximity, "FEW_POINTS", 2)

@@ -7,7 +7,6 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from idpair.functions import devices, geo, ids
-from idpair.functions.columns import fingerprint
 from idpair.functions.months import month_before, month_index
 from tests.tables import uuid
 
@@ -62,11 +61,6 @@ def test_months_run_on_across_the_new_year(spark):
     assert [month_before(202101), month_before(202112)] == [202012, 202111]
 
 
-def test_fingerprints_tell_where_a_value_stands(spark):
-    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None)]
-    assert len(set(evaluate(spark, fingerprint, "x string, y string", rows))) == len(rows)
-
-
 def geohash_by_halving(latitude, longitude):
     ranges, bits = [[-180, 180], [-90, 90]], ""
     for step in range(30):

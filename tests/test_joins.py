@@ -84,7 +84,7 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, fixed_tasks):
 
 
 @pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (100, 3_000), (2**20, 1_010)])
-def test_a_sieve_keeps_every_wanted_row_however_full_it_is(spark, words, most_kept):
+def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, no_broadcasts, words, most_kept):
     with settings(spark, {WORDS_SETTING: str(words)}):
         kept = sieve(spark.range(20_000), spark.range(0, 20_000, 20), ["id"]).collect()
     assert len(set(kept)) == len(kept) <= most_kept

@@ -46,7 +46,7 @@ def ordered(rows, key, value):
     return [row[value] for row in rows.orderBy(*key, value).collect()]
 
 
-def test_propensity_ranks_next_months_switchers_higher(spark, large_dir):
+def test_propensity_is_higher_for_the_ids_that_go_on_to_switch(spark, large_dir):
     scored = switch_propensity(spark, large_dir).toPandas()
     assert area_under_curve(scored.score, scored.switched) >= 0.62
 

@@ -48,7 +48,7 @@ def test_ingest_drops_repeats_across_batches_and_crashes(spark, messy_dir, land,
         finish(ingest.start_ingest(land(PAIRS, rows), output))
         crash_before_the_checkpoint(output)
     assert_as_defined(ingest.ingested_pairs(spark, output), ingest.stream_pair_ingest, messy_dir)
-    assert list(Path(output).glob("table/market=MY/data_month=202104/*.parquet"))
+    assert list(Path(output).glob("table/*/market=MY/data_month=202104/*.parquet"))
 
 
 def test_enrichment_appends_each_row_once(spark, messy_dir, land, output):
