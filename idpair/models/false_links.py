@@ -95,9 +95,9 @@ def _with_same_household(rows: DataFrame, members: DataFrame) -> DataFrame:
         F.when(old_has_fewer, new).otherwise(old).alias("other"),
     )
     others = members.select(*HOUSEHOLD, F.col("ifa").alias("other"), F.lit(True).alias("found"))
+    visited = lookup_join(probes, [members], ID)
     shared = (
-        lookup_join(probes, [members], ID)
-        .join(others, [*HOUSEHOLD, "other"], "left")
+        lookup_join(visited, [others], ["other", *HOUSEHOLD])
         .groupBy(*LINK)
         .agg((F.count("found") > 0).alias("same_household"))
     )

@@ -5,13 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idpair.functions.columns import or_zero
 from idpair.operators.bags import COPIES, tally
 from idpair.operators.joins import lookup_join
 from idpair.operators.sieve import sieve
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES
 from idpair.sources.layouts import TableLayout
-from idpair.sources.tables import stack
+from idpair.sources.tables import stack, stack_padded
 
 
 def forecast_rows(inputs: WideInputs) -> DataFrame:
@@ -19,22 +20,10 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
 
     ``pair_rows`` go in, ``flat_rows`` have met their devices, ``enriched_rows`` their sources and
     ``output_rows`` their carriers. The last three are doubles because they can exceed 64 bits.
-    Only ids and list lengths are read, and each source is counted per id before it is joined.
+    Only ids and list lengths are read, and the sources are counted per id before they are joined.
     """
-    telco, *others = (sieve(source, inputs.pairs, ["old_ifa"]) for source in inputs.sources)
-    profiles = telco.groupBy("old_ifa").agg(
-        F.count("*").alias("profiles"),
-        F.sum(F.array_size(CARRIERS)).alias("elements"),
-        F.sum(_at_least_one(F.array_size(CARRIERS))).alias("unfolded"),
-    )
-    counts = _flat_rows(inputs).join(profiles, "old_ifa", "left")
-    matches = [f"matches_{position}" for position in range(len(others))]
-    for source, name in zip(others, matches):
-        per_id = source.groupBy("old_ifa").agg(F.count("*").alias(name))
-        counts = counts.join(per_id, "old_ifa", "left")
-
-    factors = (_at_least_one(F.col(name)) for name in matches)
-    per_profile = math.prod(factors, start=F.col("flat_rows"))
+    counts = _flat_rows(inputs).join(_source_counts(inputs), "old_ifa", "left")
+    per_profile = F.col("flat_rows") * _at_least_one(F.col("combinations"))
     enriched = per_profile * _at_least_one(F.col("profiles"))
     if inputs.spec.own_carriers:
         output = per_profile * _at_least_one(F.col("unfolded"))
@@ -49,6 +38,25 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
     )
 
 
+def _source_counts(inputs: WideInputs) -> DataFrame:
+    """Per id: its telco rows, their list lengths, and the ``combinations`` of its other rows."""
+    names = [f"source_{position}" for position in range(len(inputs.others))]
+    marked = [
+        inputs.telco.select("old_ifa", or_zero(F.array_size(CARRIERS)).alias("length")),
+        *(rows.select("old_ifa", F.lit(1).alias(name)) for rows, name in zip(inputs.others, names)),
+    ]
+    return (
+        sieve(stack_padded(marked), inputs.pairs, ["old_ifa"])
+        .groupBy("old_ifa")
+        .agg(
+            F.count("length").alias("profiles"),
+            F.sum("length").alias("elements"),
+            (F.sum("length") + F.count_if(F.col("length") == 0)).alias("unfolded"),
+            math.prod(_at_least_one(F.count(name)) for name in names).alias("combinations"),
+        )
+    )
+
+
 def _flat_rows(inputs: WideInputs) -> DataFrame:
     links = inputs.pairs.select("old_ifa", "new_ifa")
     pair_rows = F.count("*")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idpair.operators.joins import lookup_join
 from idpair.operators.profiles import lifestages_by_month, telco_by_month
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR, count_switches
 from idpair.session import parallelism
@@ -64,12 +65,12 @@ def frequent_rules(baskets: DataFrame) -> DataFrame:
         F.sum("switches").alias("vendor_switches"), market_switches.alias("market_switches")
     )
     single_items = baskets.withColumn("item", F.explode("basket")).groupBy(*CHOICE, "item")
-    useful = (
+    useful = materialize(
         _frequent(single_items.agg(F.sum("switches").alias("support")), totals)
         .groupBy("market")
         .agg(F.collect_set("item").alias("useful"))
     )
-    trimmed = baskets.join(useful, "market", "left").withColumn(
+    trimmed = lookup_join(baskets, [useful], ["market"]).withColumn(
         "basket", F.coalesce(F.sort_array(F.array_intersect("basket", "useful")), F.array())
     )
     vendor_share = F.col("vendor_switches") / F.col("market_switches")

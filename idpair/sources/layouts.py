@@ -1,14 +1,14 @@
 """The two ways in which monthly sources are stored, behind one way to read them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.sources.schemas import LIFESTAGES, Table, check_schema
-from idpair.sources.tables import read_table, stack
+from idpair.sources.schemas import LIFESTAGES, Table
+from idpair.sources.tables import declared_columns, stack, table_path
 from idpair.storage.files import glob
 
 # Plain column names and how suppliers spell them. A job may ask for either.
@@ -29,14 +29,20 @@ class Layout(Protocol):
 
 @dataclass(frozen=True)
 class TableLayout:
-    """One table per source, in which market, month and list name are columns."""
+    """One table per source, in which market, month and list name are columns.
+
+    A table's files are listed once, so everything built from one layout sees the same files.
+    """
 
     spark: SparkSession
     data_dir: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, table: Table, market: str, months: Sequence[int]) -> DataFrame:
         """Filter the table; a table without a ``market`` column belongs to one market already."""
-        rows = read_table(self.spark, self.data_dir, table)
+        if table.name not in self._opened:
+            self._opened[table.name] = self.spark.read.parquet(table_path(self.data_dir, table))
+        rows = declared_columns(self._opened[table.name], table, table.name)
         if "market" in table.schema.names:
             rows = rows.where(F.col("market") == market)
         return rows.where(F.col("data_month").isin(*months))
@@ -83,5 +89,4 @@ class FolderLayout:
             .withColumnsRenamed(asked)
             .withColumns({name: F.lit(value) for name, value in labels.items()})
         )
-        check_schema(rows, table.schema, path)
-        return rows.select(*table.schema.names)
+        return declared_columns(rows, table, path)

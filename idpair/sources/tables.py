@@ -27,13 +27,17 @@ def table_path(data_dir: str, table: Table) -> str:
     return join_path(data_dir, f"{table.name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The declared columns of a table, after checking their presence and types."""
-    rows = spark.read.parquet(table_path(data_dir, table))
-    check_schema(rows, table.schema, table.name)
+def declared_columns(rows: DataFrame, table: Table, source: str) -> DataFrame:
+    """The table's columns of ``rows``, after checking their presence and types."""
+    check_schema(rows, table.schema, source)
     return rows.select(*table.schema.names)
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The declared columns of a table in the data folder."""
+    return declared_columns(spark.read.parquet(table_path(data_dir, table)), table, table.name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """``read_table`` for several tables."""
     return [read_table(spark, data_dir, table) for table in tables]
