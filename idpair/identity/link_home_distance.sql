@@ -5,6 +5,7 @@ WITH links AS (
     SELECT market, ifa, radians(home_latitude) AS lat, radians(home_longitude) AS lon
     FROM (${sources/homes})
     WHERE data_month = 202106 AND abs(home_latitude) <= 90 AND abs(home_longitude) <= 180
+        AND isfinite(home_latitude + home_longitude)
         AND NOT (home_latitude = 0 AND home_longitude = 0)
 ), compared AS (
     SELECT l.*,

@@ -27,7 +27,7 @@ def first_fault() -> Column:
 
 
 def take_in(pairs: DataFrame, folder: str) -> DataFrame:
-    """Split ``pairs`` into ``<folder>/accepted`` and ``<folder>/quarantine``; return all, judged.
+    """Split ``pairs`` into ``<folder>/accepted`` and ``<folder>/quarantine``; return them all.
 
     The first landing of each faultless row is accepted. All other rows go to the quarantine, where
     a ``verdict`` says why.
@@ -64,5 +64,5 @@ def pair_intake_quarantine(
 ) -> DataFrame:
     """Validate delivered pairs, store the usable and the refused ones, and list the verdicts."""
     pairs = spark.read.parquet(table_path(data_dir, PAIRS))
-    judged = take_in(pairs, output_folder(spark, output, "intake"))
-    return judged.select("market", "data_month", "old_ifa", "new_ifa", "verdict")
+    stored = take_in(pairs, output_folder(spark, output, "intake"))
+    return stored.select("market", "data_month", "old_ifa", "new_ifa", "verdict")

@@ -69,7 +69,8 @@ def expand(bag: DataFrame) -> DataFrame:
     tasks = parallelism(bag.sparkSession)
     values = [name for name in bag.columns if name != COPIES]
     blocks = _divided(F.col(COPIES) + BLOCK_ROWS - 1, F.lit(BLOCK_ROWS))
-    shares = _split(bag, F.least(blocks, F.lit(tasks))).repartition(tasks, *values, "_part")
+    task = F.pmod(F.hash(*values) + F.col("_part"), F.lit(tasks)).cast("int")
+    shares = _split(bag, F.least(blocks, F.lit(tasks))).repartitionById(tasks, task)
     repeats = F.array_repeat(F.lit(True), F.col(COPIES).cast("int"))
     return _split(shares, blocks).withColumn("_copy", F.explode(repeats)).select(*values)
 

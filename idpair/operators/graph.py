@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import or_zero
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import fits_broadcast, lookup_join
+from idpair.operators.sieve import sieve
 from idpair.sources.tables import stack
 from idpair.storage.workspace import materialize
 
@@ -82,6 +83,9 @@ def _jump(pending: DataFrame, pointers: DataFrame) -> DataFrame:
     ahead = pointers.select(
         F.col("node").alias("target"), F.struct("target", "hops", "finished").alias("ahead")
     )
+    if not fits_broadcast(ahead):
+        # Few chains are long, so later passes need only a sliver of the pointers.
+        ahead = sieve(ahead, pending, ["target"])
     return lookup_join(pending, [ahead], ["target"]).select(
         "node",
         F.coalesce("ahead.target", "target").alias("target"),

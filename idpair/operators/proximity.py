@@ -3,7 +3,7 @@
 Both searches cut space into cubes, which need no special case at the poles or the date line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +34,26 @@ def within_radius(
     """Each point with every centre that shares its ``on`` columns and is at most a radius away.
 
     The cubes are as wide as the radius. A centre is listed in the cubes that it can reach, so a
-    point is measured only against the centres listed in its own cube.
+    point is measured only against the centres listed in its own cube. The straight line between
+    the two, which needs no trigonometry, settles all but the closest calls.
     """
-    reach = radius_km + ROUNDING_KM
     axes = position_km(*POINT)
-    for axis, position in axes.items():
-        first, last = (F.floor((position + offset) / radius_km) for offset in (-reach, reach))
-        centres = centres.withColumn(axis, F.explode(F.sequence(first, last)))
-        points = points.withColumn(axis, F.floor(position / radius_km))
-    centre = [f"centre_{name}" for name in POINT]
-    listed = materialize(centres.withColumnsRenamed(dict(zip(POINT, centre))))
-    candidates = lookup_join(points, [listed], [*axes, *on], how="inner")
-    return candidates.where(haversine_km(*POINT, *centre) <= radius_km).drop(*axes, *centre)
+    points, centres = points.withColumns(axes), centres.withColumns(axes)
+    cube = [f"cube_{axis}" for axis in axes]
+    reach = radius_km + ROUNDING_KM
+    for axis, step in zip(axes, cube):
+        first, last = (F.floor((F.col(axis) + offset) / radius_km) for offset in (-reach, reach))
+        centres = centres.withColumn(step, F.explode(F.sequence(first, last)))
+        points = points.withColumn(step, F.floor(F.col(axis) / radius_km))
+    centre = {name: f"centre_{name}" for name in (*POINT, *axes)}
+    listed = materialize(centres.withColumnsRenamed(centre))
+
+    straight = _length(F.col(axis) - F.col(centre[axis]) for axis in axes)
+    excess = straight - _chord_km(F.lit(radius_km))
+    on_surface = haversine_km(*POINT, *(centre[name] for name in POINT))
+    is_near = F.when(F.abs(excess) > ROUNDING_KM, excess < 0).otherwise(on_surface <= radius_km)
+    candidates = lookup_join(points, [listed], [*cube, *on], how="inner")
+    return candidates.where(is_near).drop(*axes, *cube, *centre.values())
 
 
 def closest_distances(links: DataFrame, points: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -141,7 +149,7 @@ def _chord_km(distance_km: Column) -> Column:
 
 def _gap_km() -> Column:
     """The shortest straight line between the extents of the two ends."""
-    gaps = (
+    return _length(
         F.greatest(
             F.col(f"{axis}_from_a") - F.col(f"{axis}_to_b"),
             F.col(f"{axis}_from_b") - F.col(f"{axis}_to_a"),
@@ -149,7 +157,10 @@ def _gap_km() -> Column:
         )
         for axis in "xyz"
     )
-    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(sum(offset * offset for offset in offsets))
 
 
 def _cube(level: int) -> Column:

@@ -5,6 +5,7 @@ WITH RECURSIVE homes AS (${sources/homes}
     FROM homes
     WHERE home_latitude >= -90 AND home_latitude < 90
         AND home_longitude >= -180 AND home_longitude < 180
+        AND isfinite(home_latitude + home_longitude)
         AND NOT (home_latitude = 0 AND home_longitude = 0)
     UNION ALL
     SELECT

@@ -5,9 +5,11 @@ WITH residents AS (
         USING (market, ifa)
     WHERE data_month = 202106 AND ifa <> '00000000-0000-0000-0000-000000000000'
         AND abs(home_latitude) <= 90 AND abs(home_longitude) <= 180
+        AND isfinite(home_latitude + home_longitude)
 ), centres AS (
     SELECT market, geohash6, radians(cell_latitude) AS lat, radians(cell_longitude) AS lon
     FROM geohash_cells WHERE abs(cell_latitude) <= 90 AND abs(cell_longitude) <= 180
+        AND isfinite(cell_latitude + cell_longitude)
 ), near AS (
     SELECT geohash6, ifa, switched FROM centres a JOIN residents b USING (market)
     WHERE 2 * 6371 * asin(sqrt(least(1,

@@ -3,7 +3,7 @@ WITH members AS (
     WHERE ifa <> '00000000-0000-0000-0000-000000000000'
 ), moves AS MATERIALIZED (
     SELECT * FROM members LEFT JOIN (${operators/switches}) USING (market, owner)
-), judged AS (
+), marked AS (
     SELECT m.*, m.old_name <> m.new_name AND EXISTS (
         FROM moves other
         WHERE other.market = m.market AND other.household_id = m.household_id
@@ -15,5 +15,5 @@ SELECT
     market, household_id, count(DISTINCT owner) AS member_ids, count(switch_id) AS switches,
     count(DISTINCT new_vendor) AS new_vendors, count(*) FILTER (handed) AS handed_down
 FROM (SELECT DISTINCT market, household_id FROM households WHERE household_id IS NOT NULL)
-LEFT JOIN judged USING (market, household_id)
+LEFT JOIN marked USING (market, household_id)
 GROUP BY ALL

@@ -86,6 +86,10 @@ PAIRS = Table(
     _struct(old_ifa=TEXT, new_ifa=TEXT, device_new=DEVICE, device_old=DEVICE, **_DELIVERED),
 )
 
+# The pairs for jobs that copy them but need nothing of the devices except their vendors.
+_VENDOR = _struct(device_vendor=TEXT)
+PAIR_VENDORS = Table(PAIRS.name, _struct(device_new=_VENDOR, device_old=_VENDOR, **_DELIVERED))
+
 TELCO = Table(
     "telco_profiles",
     _struct(

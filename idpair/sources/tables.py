@@ -28,9 +28,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def declared_columns(rows: DataFrame, table: Table, source: str) -> DataFrame:
-    """The table's columns of ``rows``, after checking their presence and types."""
+    """The table's columns and struct fields of ``rows``, after checking presence and types."""
     check_schema(rows, table.schema, source)
-    return rows.select(*table.schema.names)
+    columns = rows.select(*table.schema.names)
+    as_declared = columns.schema.simpleString() == table.schema.simpleString()
+    return columns if as_declared else columns.to(table.schema)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

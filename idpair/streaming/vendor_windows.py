@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from idpair.functions.months import month_of, utc_date, utc_instant
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR
 from idpair.reports.vendors import OUTCOMES, outcome_totals, vendor_outcomes
-from idpair.sources.schemas import PAIRS
+from idpair.sources.schemas import PAIR_VENDORS
 from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
@@ -74,7 +74,6 @@ def _table(spark: SparkSession, folder: str) -> VersionedTable:
 def stream_vendor_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the pairs in landing order into rolling seven-day counts per vendor."""
     folder = output_folder(spark, output, "vendor_windows")
-    needed = PAIRS.only("market", "landed_at", "device_old", "device_new")
-    for (pairs,) in replay(spark, data_dir, [needed], folder):
+    for (pairs,) in replay(spark, data_dir, [PAIR_VENDORS], folder):
         finish(start_vendor_windows(pairs, folder))
     return vendor_windows(spark, folder)

@@ -37,7 +37,7 @@ def test_components_of_a_long_chain_a_star_a_ring_and_a_loner(spark):
     assert sorted(map(sorted, found.values())) == [sorted(set(sum(shape, ()))) for shape in shapes]
 
 
-def test_chains_end_or_run_into_loops(spark):
+def test_chains_end_or_run_into_loops(spark, no_broadcasts):
     chain = {n: n + 1 for n in range(130)} | {500: 64}
     loops = {1000 + n: 1000 + (n + 1) % 8 for n in range(8)} | {998: 999, 999: 1000}
     successors = spark.createDataFrame((chain | loops).items(), "node int, target int")
@@ -87,6 +87,14 @@ def test_radius_search_also_at_the_pole_and_the_date_line(spark):
     }
 
 
+def test_the_radius_is_exact_to_a_hair(spark):
+    border = math.degrees(2 / 6371)
+    rows = [("inside", border * (1 - 1e-12), 0.0), ("outside", border * (1 + 1e-12), 0.0)]
+    points = spark.createDataFrame(rows, ["name", *POINT])
+    centres = spark.createDataFrame([(0.0, 0.0)], list(POINT))
+    assert bag(within_radius(points, centres, on=[], radius_km=2), "name") == {("inside",): 1}
+
+
 def test_medians_of_counted_values(spark):
     dice = random.Random(5)
     counted = {

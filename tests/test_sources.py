@@ -13,7 +13,7 @@ from idpair.plans.wide_table import write_wide_table
 from idpair.sources.drift import stack_folders
 from idpair.sources.layouts import FolderLayout, TableLayout
 from idpair.sources.schemas import LISTS, PAIRS, TELCO, SchemaError, check_schema
-from idpair.sources.tables import read_table
+from idpair.sources.tables import declared_columns, read_table
 from tests.comparison import bag
 from tests.tables import TABLES, entry, home, pair, profile, rewrite, write_file
 
@@ -38,6 +38,15 @@ def test_a_schema_error_names_every_problem(spark, empty_dir):
     )
 
 
+def test_extra_and_reordered_device_fields_are_read_as_declared(spark, messy_dir):
+    pairs = read_table(spark, messy_dir, PAIRS)
+    old = F.col("device_old")
+    moved = old.dropFields("platform").withField("colour", F.lit("red"))
+    delivered = pairs.withColumn("device_old", moved.withField("platform", old.platform))
+    read = declared_columns(delivered, PAIRS, "delivery")
+    assert read.dtypes == pairs.dtypes and read.exceptAll(pairs).isEmpty()
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
     read_inputs(TableLayout(spark, small_dir), MY_QUARTER).telco.explain("formatted")
     plan = capsys.readouterr().out

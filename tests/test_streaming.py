@@ -21,7 +21,8 @@ def land(spark, tmp_path):
 
     def add_file(table, rows):
         feed = tmp_path / table.name
-        write_file(feed / f"{len(list(feed.glob('*')))}.parquet", table, rows)
+        write_file(feed / "_arriving", table, rows)
+        (feed / "_arriving").rename(feed / f"{len(list(feed.iterdir()))}.parquet")
         return read_feed(spark, str(feed), table)
 
     return add_file
@@ -51,6 +52,17 @@ def test_ingest_drops_repeats_across_batches_and_crashes(spark, messy_dir, land,
     assert list(Path(output).glob("table/*/market=MY/data_month=202104/*.parquet"))
 
 
+def test_a_running_ingest_picks_up_new_files(spark, land, output):
+    query = ingest.start_ingest(land(PAIRS, [pair("a", "x")]), output, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(PAIRS, [pair("a", "x", landed="2021-08-01"), pair(None, "y")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(ingest.ingested_pairs(spark, output), "new_ifa") == {("x",): 1, ("y",): 1}
+
+
 def test_enrichment_appends_each_row_once(spark, messy_dir, land, output):
     sources = [*read_tables(spark, messy_dir, TELCO, LISTS), read_homes(spark, messy_dir)]
     for rows in halves("pairs"):
