@@ -1,4 +1,4 @@
-"""What each source knows about the former owners in some pairs, as one row per join key.
+"""What each source knows about the former owners in some pairs, as one row per id and month.
 
 All of these leave out null and all-zero ids and name the id ``old_ifa``, ready to join to pairs.
 Their lists hold distinct labels, so they are as long as the vocabulary at most, however many rows
@@ -63,11 +63,16 @@ def lifestages_by_month(lists: DataFrame, pairs: DataFrame) -> DataFrame:
     return owner_rows(lists, pairs, OWNER_MONTH).groupBy(*OWNER_MONTH).agg(names)
 
 
-def main_home(homes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``home_geohash6`` of the home where the id spent most days."""
+def home_by_month(homes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``home_geohash6`` of the home where the id spent most days.
+
+    It is repeated for the months of the id's pairs, so that it joins in the same shuffle as the
+    monthly sources.
+    """
     geohash = greatest_row("home_total_days", "home_geohash")["home_geohash"]
     cell = geohash_prefix(geohash).alias("home_geohash6")
-    return owner_rows(homes, pairs, OWNER).groupBy(*OWNER).agg(cell)
+    main_homes = owner_rows(homes, pairs, OWNER).groupBy(*OWNER).agg(cell)
+    return pairs.select(*OWNER_MONTH).distinct().join(main_homes, OWNER)
 
 
 def memberships(households: DataFrame) -> DataFrame:

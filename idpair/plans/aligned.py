@@ -7,7 +7,7 @@ from idpair.operators import profiles
 from idpair.operators.flatten import flat_columns, flatten_rows
 from idpair.operators.joins import lookup_join
 from idpair.operators.switches import switches
-from idpair.sources.keys import MARKET_MONTH, OWNER, OWNER_MONTH
+from idpair.sources.keys import MARKET_MONTH, OWNER_MONTH
 from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, TELCO_ATTRIBUTES
 from idpair.sources.tables import read_homes, read_table, read_tables
 from idpair.storage.parquet import write_table
@@ -22,14 +22,13 @@ def aligned_rows(
     Each switch keeps its own devices and sees only source rows of its own month, reduced to one
     profile, one band and one home. Null and all-zero ids get nulls; no switch is lost.
     """
-    monthly = [
+    known = [
         profiles.telco_by_month(telco, pairs),
         profiles.affluence_by_month(affluence, pairs),
         profiles.lifestages_by_month(lists, pairs),
+        profiles.home_by_month(homes, pairs),
     ]
-    rows = lookup_join(switches(pairs), monthly, OWNER_MONTH, keys_from=pairs)
-    rows = lookup_join(rows, [profiles.main_home(homes, pairs)], OWNER, keys_from=pairs)
-    return rows.select(
+    return lookup_join(switches(pairs), known, OWNER_MONTH, keys_from=pairs).select(
         *MARKET_MONTH,
         *flat_columns(),
         *TELCO_ATTRIBUTES,

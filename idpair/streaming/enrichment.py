@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from idpair.operators import profiles
 from idpair.operators.joins import lookup_join
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR
-from idpair.sources.keys import MARKET_MONTH, OWNER, OWNER_MONTH
+from idpair.sources.keys import MARKET_MONTH, OWNER_MONTH
 from idpair.sources.schemas import LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_tables
 from idpair.storage.files import join_path
@@ -30,13 +30,12 @@ def enrich(moves: DataFrame, telco: DataFrame, lists: DataFrame, homes: DataFram
     """
     months = [month for (month,) in moves.select("data_month").distinct().collect()]
     wanted = F.col("data_month").isin(months)
-    monthly = [
+    known = [
         profiles.telco_by_month(telco.where(wanted), moves).select(*OWNER_MONTH, "carriers"),
         profiles.lifestages_by_month(lists.where(wanted), moves),
+        profiles.home_by_month(homes, moves),
     ]
-    rows = lookup_join(moves, monthly, OWNER_MONTH)
-    rows = lookup_join(rows, [profiles.main_home(homes, moves)], OWNER, keys_from=moves)
-    return rows.select(
+    return lookup_join(moves, known, OWNER_MONTH).select(
         *moves.columns,
         F.explode_outer("carriers").alias("carrier"),
         F.array_join("lifestages", ",").alias("lifestages"),
