@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node joins the neighbour, or itself, that a fresh hash ranks first, and the
     graph shrinks to the edges between these groups. Chains halve, stars collapse at once and
-    finished components drop out (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    finished components drop out (randomised contraction; Bögeholz, Brand and Todor, 2020). The
+    first pass ranks the nodes as they are, so edges that lead to a group's least node need no other.
     """
     passes = []
     while True:
@@ -38,7 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    a, b = (F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items())
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
         .groupBy("node")

@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from idpair.session import parallelism
 
-# A key is heavy from about this many rows on.
+# A key is heavy if it has about this many rows, and this part of a task's even share of all rows.
 HEAVY_ROWS = 10_000
+HEAVY_TASK_SHARE = 0.05
 SAMPLED_SHARE = 0.01
 
-# Any key beyond the heaviest thousand has under 0.1% of the rows and is joined without a salt.
-MAX_HEAVY_KEYS = 1000
-
 _SALT = "_salt"
 
 
@@ -67,20 +65,16 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> Dat
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """A test, for any table with the ``on`` columns, of whether a key is heavy in ``rows``.
 
-    ``None`` if no key is. Only the hashes of the heaviest keys leave the executors.
+    ``None`` if no key is. Only their hashes leave the executors, and by ``HEAVY_TASK_SHARE`` there
+    cannot be more than twenty of them per task.
     """
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-    heaviest = (
-        rows.select(key.alias("key"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("key")
-        .count()
-        .where(F.col("count") >= HEAVY_ROWS * SAMPLED_SHARE)
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
-    )
-    return key.isin([row.key for row in heaviest]) if heaviest else None
+    counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
+    even_share = counts.agg(F.sum("count")).scalar() / parallelism(rows.sparkSession)
+    least = F.greatest(F.lit(HEAVY_ROWS * SAMPLED_SHARE), even_share * HEAVY_TASK_SHARE)
+    heavy = counts.where(F.col("count") >= least).collect()
+    return key.isin([row.key for row in heavy]) if heavy else None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

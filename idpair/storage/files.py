@@ -58,12 +58,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all."""
+    """``publish_bytes`` for a text."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = join_path(folder, f"_draft-{uuid4().hex}")
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     publish(spark, draft, join_path(folder, name))

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from idpair.session import settings, unless_set
 from idpair.storage.files import join_path, make_folder
 from idpair.storage.parquet import write_table
 
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -32,8 +35,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and go on from a stored copy, kept until the application ends.
 
     The copy outlives lost executors and cuts the lineage. Being Parquet, it also lets later steps
-    read single columns and choose joins by its true size.
+    read single columns and choose joins by its true size. The shuffle files behind it are freed at
+    once, since nothing reads them again.
     """
     spark = rows.sparkSession
     folder = make_folder(spark, shared_folder(spark), "idpair-scratch-", temporary=True)
-    return write_table(rows, join_path(folder, "rows"), partition_by)
+    with settings(spark, unless_set(spark, FREE_SHUFFLE_FILES)):
+        return write_table(rows, join_path(folder, "rows"), partition_by)
