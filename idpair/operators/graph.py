@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node joins the neighbour, or itself, that a fresh hash ranks first, and the
     graph shrinks to the edges between these groups. Chains halve, stars collapse at once and
     finished components drop out (randomised contraction; Bögeholz, Brand and Todor, 2020). The
-    first pass ranks the nodes as they are, so edges that lead to a group's least node need no other.
+    first pass ranks the nodes as they are, so edges to a group's least node need no other pass.
     """
     passes = []
     while True:

@@ -14,7 +14,7 @@ ARCHIVE = "idpair.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, unless the application has ``idpair.zip`` already."""
+    """Send the library's code to the executors, unless they were given an ``idpair.zip``."""
     context = spark.sparkContext
     if any(path.endswith(f"/{ARCHIVE}") for path in context.listFiles):
         return
