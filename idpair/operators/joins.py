@@ -26,15 +26,18 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavy or null, to each lookup, ``left`` or ``inner``.
 
     ``rows`` is shuffled once at most, however many lookups there are. Unless all lookups can be
     broadcast, its keys are sampled at once; ``keys_from`` names a table that has the same keys and
-    is cheaper to scan.
+    is cheaper to scan. Without ``may_broadcast``, the plan is the same at every size.
     """
     keys = list(on)
-    if not all(map(fits_broadcast, lookups)):
+    if not may_broadcast:
+        lookups = [lookup.hint("merge") for lookup in lookups]
+    if not (may_broadcast and all(map(fits_broadcast, lookups))):
         heavy = heavy_keys(rows if keys_from is None else keys_from, on)
         if heavy is not None:
             rows = _salted(rows, split=heavy)
