@@ -21,14 +21,3 @@ def month_before(month: int) -> int:
 def month_of(moment: ColumnOrName) -> Column:
     """The yyyyMM month of a date or timestamp."""
     return F.year(moment) * 100 + F.month(moment)
-
-
-def utc_instant(landed_at: ColumnOrName) -> Column:
-    """A zoneless UTC time as a true timestamp, whatever the session's time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, landed_at))
-
-
-def utc_date(instant: ColumnOrName) -> Column:
-    """The UTC date of a true timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

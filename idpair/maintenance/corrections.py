@@ -23,54 +23,45 @@ def current_pairs(spark: SparkSession, folder: str) -> DeliveredTable:
     It counts each pair's versions per delivery, in ``landings``, so that merging a delivery again
     cannot count them twice.
     """
-    return DeliveredTable(VersionedTable(spark, folder, ["data_month"]), _summarise, _combine)
+    return DeliveredTable(VersionedTable(spark, folder), _summarise, _resolve)
 
 
 def _summarise(pairs: DataFrame) -> DataFrame:
-    landings = F.create_map(F.col(DELIVERY), F.count_distinct("landed_at"))
     return (
         pairs.dropna(subset=["old_ifa", "new_ifa"])
         .withColumn("old_device_name", F.col("device_old.device_name"))
         .withColumn("new_device_name", F.col("device_new.device_name"))
         .groupBy(*PAIR_KEY, DELIVERY)
-        .agg(greatest_row(*VERSION).alias("last"), landings.alias("landings"))
-        .select(DELIVERY, *PAIR_KEY, "last.*", "landings")
+        .agg(greatest_row(*VERSION).alias("last"), F.count_distinct("landed_at").alias("landings"))
     )
 
 
-def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    before, now = F.col("stored.landings"), F.col("changes.landings")
-    both = F.map_zip_with(before, now, lambda _, first, second: F.greatest(first, second))
-    versions = (F.struct(*(f"{side}.{name}" for name in VERSION)) for side in ("stored", "changes"))
-    return (
-        stored.alias("stored")
-        .join(changes.alias("changes"), PAIR_KEY, "full")
-        .select(
-            *PAIR_KEY,
-            F.greatest(*versions).alias("last"),
-            F.coalesce(both, before, now).alias("landings"),
-        )
-        .select(*PAIR_KEY, "last.*", "landings")
-    )
+def _resolve(summaries: DataFrame) -> DataFrame:
+    greatest = (F.max(name).alias(name) for name in ("last", "landings"))
+    return summaries.groupBy(*PAIR_KEY, DELIVERY).agg(*greatest)
 
 
 def with_version_counts(stored: DataFrame) -> DataFrame:
     """The stored pairs with their number of ``versions`` and the date on which the last landed."""
-    versions = F.aggregate(F.map_values("landings"), F.lit(0).cast("long"), lambda a, b: a + b)
-    return stored.select(
-        *MARKET_MONTH,
-        "old_ifa",
-        "new_ifa",
-        "old_device_name",
-        "new_device_name",
-        versions.alias("versions"),
-        F.to_date("landed_at").alias("last_landed"),
+    totals = F.max("last").alias("last"), F.sum("landings").alias("versions")
+    return (
+        stored.groupBy(*PAIR_KEY)
+        .agg(*totals)
+        .select(
+            *MARKET_MONTH,
+            "old_ifa",
+            "new_ifa",
+            "last.old_device_name",
+            "last.new_device_name",
+            "versions",
+            F.to_date("last.landed_at").alias("last_landed"),
+        )
     )
 
 
 def pair_corrections_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge each unmerged delivery of pairs into the table of current pairs."""
+    """Merge each new or grown delivery of pairs into the table of current pairs."""
     table = current_pairs(spark, output_folder(spark, output, "current_pairs"))
-    return with_version_counts(table.catch_up(read_table(spark, data_dir, PAIRS)))
+    return with_version_counts(table.merge(read_table(spark, data_dir, PAIRS)))

@@ -17,7 +17,7 @@ def current_profiles(spark: SparkSession, folder: str) -> DeliveredTable:
     Each attribute is stored with the month and landing time of the row it came from, and the
     newest non-null one wins. So deliveries may be applied twice or in any order.
     """
-    return DeliveredTable(VersionedTable(spark, folder, ["market"]), _summarise, _combine)
+    return DeliveredTable(VersionedTable(spark, folder), _summarise, _resolve)
 
 
 def _dated(attribute: str) -> Column:
@@ -37,17 +37,9 @@ def _summarise(telco: DataFrame) -> DataFrame:
     )
 
 
-def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    newest = (*TELCO_ATTRIBUTES, "last_month")
-    return (
-        stored.alias("stored")
-        .join(changes.alias("changes"), ID, "full")
-        .select(
-            *ID,
-            *(F.greatest(f"stored.{name}", f"changes.{name}").alias(name) for name in newest),
-            F.least("stored.first_month", "changes.first_month").alias("first_month"),
-        )
-    )
+def _resolve(summaries: DataFrame) -> DataFrame:
+    newest = (F.max(name).alias(name) for name in (DELIVERY, *TELCO_ATTRIBUTES, "last_month"))
+    return summaries.groupBy(*ID).agg(*newest, F.min("first_month").alias("first_month"))
 
 
 def plain_profiles(stored: DataFrame) -> DataFrame:
@@ -59,6 +51,6 @@ def plain_profiles(stored: DataFrame) -> DataFrame:
 def telco_profile_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Apply each new telco delivery to the table of current profiles."""
+    """Apply each new or grown telco delivery to the table of current profiles."""
     table = current_profiles(spark, output_folder(spark, output, "current_profiles"))
-    return plain_profiles(table.catch_up(read_table(spark, data_dir, TELCO)))
+    return plain_profiles(table.merge(read_table(spark, data_dir, TELCO)))

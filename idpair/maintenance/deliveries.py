@@ -1,6 +1,8 @@
 """Folding deliveries into a stored table, one after another.
 
-A delivery is the rows that landed in one calendar month.
+A delivery is the rows that landed in one calendar month. Its summary is appended to the table, so
+it costs what it holds, and the summaries of a key are resolved when the table is read. Once the
+appended ones make up half of the table, it is stored resolved.
 """
 
 from collections.abc import Callable
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.months import month_of
-from idpair.storage.versioned import Combine, VersionedTable
+from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import materialize
 
 DELIVERY = "delivery"
@@ -20,34 +22,37 @@ DELIVERY = "delivery"
 class DeliveredTable:
     """A stored table and the rules by which deliveries change it.
 
-    ``summarise`` reduces source rows to one table row per ``delivery`` and key. ``combine`` merges
-    such rows into the stored ones, and gives the same table however often it sees them.
+    ``summarise`` reduces source rows to one row per ``delivery`` and key. ``resolve`` merges such
+    rows into fewer of the same form, and gives the same however often it sees any of them.
     """
 
     table: VersionedTable
     summarise: Callable[[DataFrame], DataFrame]
-    combine: Combine
+    resolve: Callable[[DataFrame], DataFrame]
 
-    def merged_deliveries(self) -> list[int]:
-        """The yyyyMM landing months in the table, in the order in which they were merged."""
-        return [int(label) for label in self.table.labels()]
+    def merged_deliveries(self) -> dict[str, list]:
+        """The row count and last landing time that each yyyyMM delivery had when it was merged."""
+        return self.table.notes().get("merged", {})
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        """Merge the deliveries in ``rows`` in landing order, committing each; return the table.
+        """Merge the deliveries in ``rows`` that are new or have changed, and return the table.
 
-        The source is read once for all of them, and each rewrites only the partitions it touches.
+        They are summarised in one pass and committed in landing order. This is also how to restart.
         """
-        summaries = self.summarise(rows.withColumn(DELIVERY, month_of("landed_at")))
-        inbox = materialize(summaries, partition_by=[DELIVERY])
-        deliveries = inbox.groupBy(DELIVERY).agg(F.collect_set(self.table.partition_name()))
-        for month, touched in sorted(deliveries.collect()):
-            changes = inbox.where(F.col(DELIVERY) == month).drop(DELIVERY)
-            self.table.merge(changes, self.combine, str(month), touched)
-        return self.table.read(inbox.drop(DELIVERY).schema)
-
-    def catch_up(self, source: DataFrame) -> DataFrame:
-        """Merge the deliveries of ``source`` that the table lacks; this is also how to restart.
+        rows = rows.withColumn(DELIVERY, month_of("landed_at"))
+        merged, unresolved = self.merged_deliveries(), self.table.notes().get("unresolved", 0)
+        sizes = rows.groupBy(DELIVERY).agg(F.count("*"), F.max("landed_at").cast("string"))
+        due = {month: size for month, *size in sizes.collect() if merged.get(str(month)) != size}
 
-        A delivery that has grown since it was merged must be given to ``merge`` again.
-        """
-        return self.merge(source.where(~month_of("landed_at").isin(self.merged_deliveries())))
+        summaries = self.summarise(rows.where(F.col(DELIVERY).isin(list(due))))
+        inbox = materialize(summaries, partition_by=[DELIVERY])
+        for month, size in sorted(due.items()):
+            merged[str(month)], unresolved = size, unresolved + size[0]
+            summary = inbox.where(F.col(DELIVERY) == month)
+            self.table.append(summary, str(month), merged=merged, unresolved=unresolved)
+
+        stored = self.table.read(inbox.schema)
+        if 2 * unresolved <= sum(count for count, _ in merged.values()):
+            return self.resolve(stored) if unresolved else stored
+        self.table.replace(self.resolve(stored), "resolved", merged=merged)
+        return self.table.read(inbox.schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from idpair.functions.ids import ZERO_ID, is_well_formed
 from idpair.operators.bags import expand, tally_remainder
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import matching
 from idpair.sources.keys import LINK
 from idpair.sources.schemas import PAIRS, check_schema
 from idpair.sources.tables import table_path
@@ -56,7 +56,7 @@ def _later_landings(faultless: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     key = [*LINK, "data_month"]
     repeated = materialize(faultless.groupBy(*key).count().where(F.col("count") > 1))
-    return expand(tally_remainder(sieve(faultless, repeated, key), sieve(accepted, repeated, key)))
+    return expand(tally_remainder(matching(faultless, repeated, key), matching(accepted, repeated, key)))
 
 
 def pair_intake_quarantine(

@@ -1,4 +1,11 @@
-"""The published flat pairs, refreshed only where late rows arrived."""
+"""The published flat pairs, refreshed only where late rows arrived.
+
+The table is a plain Parquet folder, split by market and month. A refreshed month is written aside
+and then swapped in, and the month that it replaces is kept below ``_superseded``.
+"""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,33 +16,41 @@ from idpair.operators.switches import switches
 from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
-from idpair.storage.versioned import VersionedTable
+from idpair.storage import files
+from idpair.storage.parquet import read_written, write_table
 from idpair.storage.workspace import output_folder
 
-
-def published_pairs(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table of one flat row per switch at ``folder``, split by market and month."""
-    return VersionedTable(spark, folder, MARKET_MONTH)
+BUILD_COUNTS = "_build/counts"
 
 
-def publish(table: VersionedTable, pairs: DataFrame, cut: str) -> None:
-    """Build the table from the rows that landed before ``cut``, a UTC time."""
-    table.replace(flatten_rows(switches(pairs.where(~_landed_since(cut)))), "build")
+def publish(pairs: DataFrame, cut: str, folder: str) -> None:
+    """Build the table from the rows that landed before ``cut``, a UTC time, and note its size."""
+    draft = files.draft_for(pairs.sparkSession, folder)
+    stored = write_table(_flat(pairs.where(~_landed_since(cut))), draft, MARKET_MONTH)
+    write_table(_count_rows(stored, "rows_before"), files.join_path(draft, BUILD_COUNTS))
+    files.publish(pairs.sparkSession, draft, folder)
 
 
-def refresh(table: VersionedTable, pairs: DataFrame, cut: str) -> DataFrame:
+def refresh(pairs: DataFrame, cut: str, folder: str) -> DataFrame:
     """Rebuild the months that received a row at or after ``cut``; report all months' stored rows.
 
     They are rebuilt from all of their source rows, because two switches can flatten to the same
-    row and so cannot be told from a repeat afterwards.
+    row and so cannot be told from a repeat afterwards. After a stop, run it again.
     """
-    before = table.read()
-    months = table.partitions_of(pairs.where(_landed_since(cut)))
-    received = table.within(months)
-    table.replace_partitions(flatten_rows(switches(pairs.where(received))), "refresh", months)
+    spark = pairs.sparkSession
+    built = spark.read.parquet(files.join_path(folder, BUILD_COUNTS))
+    months = pairs.where(_landed_since(cut)).select(*MARKET_MONTH).distinct().collect()
+    tests = ((F.col("market") == code) & (F.col("data_month") == month) for code, month in months)
+    received = reduce(or_, tests, F.lit(False))
+
+    draft = files.draft_for(spark, folder)
+    rebuilt = write_table(_flat(pairs.where(received)), draft, MARKET_MONTH)
+    for market, month in months:
+        steps = (f"market={market}", f"data_month={month}")
+        files.supersede(spark, *(files.join_path(root, *steps) for root in (draft, folder)))
     return (
-        _count_rows(table.read(), "rows_after")
-        .join(_count_rows(before, "rows_before"), MARKET_MONTH, "left")
+        _count_rows(read_written(spark, rebuilt.schema, folder), "rows_after")
+        .join(built, MARKET_MONTH, "left")
         .select(
             *MARKET_MONTH,
             or_zero("rows_before").alias("rows_before"),
@@ -45,6 +60,10 @@ def refresh(table: VersionedTable, pairs: DataFrame, cut: str) -> DataFrame:
     )
 
 
+def _flat(pairs: DataFrame) -> DataFrame:
+    return flatten_rows(switches(pairs))
+
+
 def _landed_since(cut: str) -> Column:
     return F.col("landed_at") >= F.lit(cut).cast("timestamp_ntz")
 
@@ -58,7 +77,7 @@ def late_month_refresh(
 ) -> DataFrame:
     """Publish the pairs that landed before the cut, unless done, and refresh with the rest."""
     pairs = read_table(spark, data_dir, PAIRS)
-    table = published_pairs(spark, output_folder(spark, output, "published_pairs"))
-    if not table.labels():
-        publish(table, pairs, cut)
-    return refresh(table, pairs, cut)
+    folder = output_folder(spark, output, "published_pairs")
+    if not files.exists(spark, files.join_path(folder, BUILD_COUNTS)):
+        publish(pairs, cut, folder)
+    return refresh(pairs, cut, folder)

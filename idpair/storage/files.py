@@ -75,7 +75,7 @@ def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -
 
 
 def publish(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a file or folder that this run has just written its final, unused name."""
+    """Give a file or folder its final, unused name."""
     require_absent(spark, target)
     system, location = _locate(spark, target)
     system.mkdirs(location.getParent())
@@ -83,6 +83,26 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not publish {target}")
 
 
+def draft_for(spark: SparkSession, target: str) -> str:
+    """An unused path beside ``target`` that readers ignore; what stays there goes at the end."""
+    parent, name = _split(spark, target)
+    return join_path(make_folder(spark, parent, "_draft-", temporary=True), name)
+
+
+def supersede(spark: SparkSession, draft: str, target: str) -> None:
+    """``publish`` a draft. What is at ``target`` is kept, in a ``_superseded`` folder beside it."""
+    if exists(spark, target):
+        parent, name = _split(spark, target)
+        archive = make_folder(spark, join_path(parent, "_superseded"), "")
+        publish(spark, target, join_path(archive, name))
+    publish(spark, draft, target)
+
+
+def _split(spark: SparkSession, path: str) -> tuple[str, str]:
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString(), location.getName()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

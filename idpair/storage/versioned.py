@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,8 +16,6 @@ from idpair.storage.parquet import add_files, no_rows, read_written
 
 logger = logging.getLogger(__name__)
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -24,103 +23,128 @@ class VersionedTable:
 
     ::
 
-        root/write=<unique>/market=MY/...      the files of one update
-        root/_commits/00000003.<label>.json    the folders that make up version 3
+        root/_versions/write=<unique>/market=MY/...   the files of one update
+        root/_commits/00000003.json                   the folders that version 3 adds to its base
 
     An update that stops halfway leaves the previous version as it was. Nothing is overwritten or
-    removed, so a DataFrame read earlier stays valid. Each commit carries a label, by which a
-    restarted job sees what it has already done. A table has one writer at a time.
+    removed, so a DataFrame read earlier stays valid, and a plain Parquet reader sees no version at
+    all. Each commit carries a label and may carry notes, by which a restarted job sees what it has
+    already done. A table has one writer at a time.
     """
 
     spark: SparkSession
     root: str
     partition_by: Sequence[str] = ()
 
-    def labels(self) -> list[str]:
-        """The labels of all finished updates, oldest first."""
-        names = (path.rsplit("/", 1)[1] for path in self._commits())
-        return [name.split(".", 1)[1].removesuffix(".json") for name in names]
+    def last_label(self) -> str | None:
+        """The label of the last finished update."""
+        return self._commit_of(self._version()).get("label")
+
+    def notes(self) -> dict:
+        """The notes of the last finished update."""
+        return self._commit_of(self._version()).get("notes", {})
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current version. With a ``schema``, a table without any version reads as empty."""
-        commit = self._last_commit()
         if schema is None:
-            if "schema" not in commit:
+            commit = self._commit_of(self._version())
+            if not commit:
                 raise FileNotFoundError(f"no finished table at {self.root}")
             schema = StructType.fromJson(commit["schema"])
-        folders = [files.join_path(self.root, folder) for folder in commit["folders"]]
+        folders = [files.join_path(self._data, folder) for folder in self._folders()]
         if not folders:
             return no_rows(self.spark, schema)
-        return read_written(self.spark, schema, self.root, *folders)
+        return read_written(self.spark, schema, self._data, *folders)
 
-    def begin(self) -> str:
-        """Open the folder of a new update."""
-        return files.make_folder(self.spark, self.root, "write=w")
+    def replace(self, rows: DataFrame, label: str, **notes: object) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(label, rows.schema, self._write(rows), notes=notes)
 
-    def replace(self, rows: DataFrame, label: str, begun: str | None = None) -> None:
-        """Make ``rows`` the whole table, writing to the folder ``begun`` if one is open."""
-        self._commit(label, rows.schema, self._write(rows, begun or self.begin()))
+    def append(self, rows: DataFrame, label: str, **notes: object) -> None:
+        """Add ``rows`` to the table.
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` to the table."""
-        written = self._write(rows, self.begin())
-        self._commit(label, rows.schema, self._last_commit()["folders"] + written)
+        A commit takes over its base's list only while that is no longer than its own. So commits
+        stay small on average, and a reader follows a logarithmic number of them.
+        """
+        folders, base = self._write(rows), self._version()
+        for commit in self._chain():
+            if len(commit["folders"]) > len(folders):
+                break
+            folders, base = commit["folders"] + folders, commit["base"]
+        self._commit(label, rows.schema, folders, base, notes)
 
     def replace_partitions(self, rows: DataFrame, label: str, outdated: Sequence[str]) -> None:
         """Put ``rows`` in place of the ``outdated`` partitions; all others keep their files."""
-        kept = [f for f in self._last_commit()["folders"] if _partition_of(f) not in outdated]
-        self._commit(label, rows.schema, kept + self._write(rows, self.begin()))
-
-    def merge(
-        self, changes: DataFrame, combine: Combine, label: str, touched: Sequence[str]
-    ) -> None:
-        """Rewrite the ``touched`` partitions as ``combine(their stored rows, changes)``."""
-        stored = self.read(changes.schema).where(self.within(touched))
-        self.replace_partitions(combine(stored, changes), label, touched)
+        kept = [folder for folder in self._folders() if _partition_of(folder) not in outdated]
+        self._commit(label, rows.schema, kept + self._write(rows))
 
     def partitions(self) -> list[str]:
         """The names, such as ``MY/202101``, of the current version's partitions."""
-        return sorted({_partition_of(folder) for folder in self._last_commit()["folders"]})
+        return sorted({_partition_of(folder) for folder in self._folders()})
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` belong to."""
-        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
+        return [name for (name,) in rows.select(self._partition_name()).distinct().collect()]
 
     def within(self, partitions: Sequence[str]) -> Column:
         """A filter for the rows of the named partitions."""
-        return self.partition_name().isin(list(partitions))
-
-    def partition_name(self) -> Column:
-        """The name of a row's partition."""
-        return F.concat_ws("/", *self.partition_by)
+        return self._partition_name().isin(list(partitions))
 
     def unused_folders(self) -> list[str]:
-        """The folders, relative to the root, of superseded versions and of unfinished updates."""
-        stored = self._folders_of(files.join_path(self.root, "write=*"))
-        return sorted(set(stored) - set(self._last_commit()["folders"]))
+        """The folders, below ``_versions``, of superseded versions and of unfinished updates."""
+        stored = self._folders_of(files.join_path(self._data, "write=*"))
+        return sorted(set(stored) - set(self._folders()))
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    @property
+    def _data(self) -> str:
+        return files.join_path(self.root, "_versions")
+
+    def _partition_name(self) -> Column:
+        return F.concat_ws("/", *self.partition_by)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = files.make_folder(self.spark, self._data, "write=w")
         add_files(rows, folder, self.partition_by)
         return self._folders_of(folder)
 
     def _folders_of(self, folder: str) -> list[str]:
-        """The partition folders of an update, relative to the root."""
         steps = [f"{column}=*" for column in self.partition_by]
         found = files.glob(self.spark, files.join_path(folder, *steps))
         return ["/".join(path.split("/")[-len(steps) - 1 :]) for path in found]
 
-    def _commit(self, label: str, schema: StructType, folders: list[str]) -> None:
-        name = f"{len(self._commits()) + 1:08d}.{label}.json"
-        content = json.dumps({"schema": schema.jsonValue(), "folders": folders})
-        files.publish_text(self.spark, files.join_path(self.root, "_commits"), name, content)
+    def _commit(
+        self, label: str, schema: StructType, folders: list, base: int = 0, notes: dict | None = None
+    ) -> None:
+        commit = {"label": label, "schema": schema.jsonValue(), "folders": folders, "base": base}
+        folder, name = self._commit_path(self._version() + 1).rsplit("/", 1)
+        files.publish_text(self.spark, folder, name, json.dumps(commit | {"notes": notes or {}}))
         logger.info("committed %s to %s", label, self.root)
 
-    def _commits(self) -> list[str]:
-        return files.glob(self.spark, files.join_path(self.root, "_commits", "*.json"))
+    def _folders(self) -> list[str]:
+        return [folder for commit in self._chain() for folder in commit["folders"]]
+
+    def _chain(self) -> Iterator[dict]:
+        commit = self._commit_of(self._version())
+        while commit:
+            yield commit
+            commit = self._commit_of(commit["base"])
+
+    def _version(self) -> int:
+        """The number of the last commit, or 0. It is found by bisection, not by listing them."""
+
+        def is_last_or_later(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version + 1))
+
+        bound = 1
+        while not is_last_or_later(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_last_or_later)
+
+    def _commit_of(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_path(version))) if version else {}
 
-    def _last_commit(self) -> dict:
-        commits = self._commits()
-        return json.loads(files.read_text(self.spark, commits[-1])) if commits else {"folders": []}
+    def _commit_path(self, version: int) -> str:
+        return files.join_path(self.root, "_commits", f"{version:08d}.json")
 
 
 def _partition_of(folder: str) -> str:

@@ -14,16 +14,13 @@ def once_per_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``update(batch, label)``, which commits to ``table`` with that label.
 
-    After a stop Spark offers the last batch again. If its label is among the table's commits, it
-    is not applied a second time.
+    After a stop Spark offers the last batch again. If the table's last commit has its label, it is
+    not applied a second time. The table is the only state, so no row is ever too late.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        if label in table.labels():
-            # Even a batch that is skipped must be computed in full, or its state is not saved.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if table.last_label() != label:
             update(batch, label)
 
     return stream.writeStream.foreachBatch(apply)

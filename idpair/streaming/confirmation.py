@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 from idpair.functions.ids import is_tracked
 from idpair.functions.months import month_of
 from idpair.operators.joins import balanced_join, without_keys
-from idpair.operators.sieve import sieve
 from idpair.sources.schemas import PAIRS, TELCO
+from idpair.sources.tables import stack
 from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 from idpair.streaming.batches import once_per_batch
-from idpair.streaming.feeds import finish, replay, start
+from idpair.streaming.feeds import start, stream_table
 
 # How long before and after a pair a profile may land to confirm it, both ends included.
 BEFORE = timedelta(days=7)
@@ -53,7 +53,7 @@ def start_confirmation(
     )
 
     def match(batch: DataFrame, label: str) -> None:
-        if label not in log.labels():
+        if log.last_label() != label:
             filing = {"batch": F.lit(label), "landing_month": month_of("landed_at")}
             log.append(batch.withColumns(filing), label)
         matches.append(new_matches(log.read(StructType.fromDDL(LOG)), label), label)
@@ -62,7 +62,10 @@ def start_confirmation(
 
 
 def new_matches(log: DataFrame, batch: str) -> DataFrame:
-    """The matches whose pair, profile or both came with the log's last ``batch``."""
+    """The matches whose pair, profile or both came with the log's last ``batch``.
+
+    An earlier pair never meets an earlier profile again.
+    """
     log = log.withColumn("fresh", F.col("batch") == batch)
     day = F.to_date("landed_at")
     span = log.where("fresh").agg(F.min(day), F.max(day)).first()
@@ -71,17 +74,17 @@ def new_matches(log: DataFrame, batch: str) -> DataFrame:
     pairs = _stretch(log, "pairs", F.date_sub(first, AFTER.days), F.date_add(last, BEFORE.days))
     pairs = pairs.where(is_tracked("new_ifa")).select(*PAIR, "landed_at", "fresh")
     telco = _stretch(log, "telco", F.date_sub(first, BEFORE.days), F.date_add(last, AFTER.days))
-    profiles = sieve(telco, pairs, NEW_ID).select(
+    profiles = telco.select(
         *NEW_ID,
         F.col("data_month").alias("telco_month"),
         "connection_type",
         F.col("landed_at").alias("seen_at"),
-        F.col("fresh").alias("freshly_seen"),
+        "fresh",
     )
-    landed = F.col("landed_at")
+    fresh, landed = F.col("fresh"), F.col("landed_at")
+    meetings = [(pairs.where(fresh), profiles), (pairs.where(~fresh), profiles.where(fresh))]
     return (
-        balanced_join(pairs, profiles, NEW_ID)
-        .where(F.col("fresh") | F.col("freshly_seen"))
+        stack(balanced_join(own.drop("fresh"), seen.drop("fresh"), NEW_ID) for own, seen in meetings)
         .where(F.col("seen_at").between(landed - BEFORE, landed + AFTER))
         .withColumn("wait_days", F.datediff("seen_at", "landed_at"))
         .select(*PAIR, "landed_at", *PROFILE)
@@ -114,8 +117,8 @@ def _tables(spark: SparkSession, folder: str) -> tuple[VersionedTable, Versioned
 def stream_pair_telco_match(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay pairs and telco rows in landing order, and report which new ids were confirmed."""
+    """Match the files that have landed since the last run; report which new ids are confirmed."""
     folder = output_folder(spark, output, "confirmations")
-    for pairs, telco in replay(spark, data_dir, [PAIR_FEED, TELCO_FEED], folder):
-        finish(start_confirmation(pairs, telco, folder))
+    pairs, telco = (stream_table(spark, data_dir, feed) for feed in (PAIR_FEED, TELCO_FEED))
+    start_confirmation(pairs, telco, folder).awaitTermination()
     return confirmations(spark, folder)

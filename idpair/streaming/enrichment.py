@@ -15,7 +15,7 @@ from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 from idpair.streaming.batches import cached, once_per_batch
-from idpair.streaming.feeds import finish, start, stream_table
+from idpair.streaming.feeds import start, stream_table
 
 ENRICHED_PAIRS = """
     market string, data_month int, old_ifa string, new_ifa string, old_vendor string,
@@ -86,5 +86,5 @@ def stream_enriched_pairs(
     """Enrich the pair files that have landed since the last run with carriers, lists and home."""
     folder = output_folder(spark, output, "enriched_pairs")
     sources = [*read_tables(spark, data_dir, TELCO, LISTS), read_homes(spark, data_dir)]
-    finish(start_enrichment(stream_table(spark, data_dir, PAIRS), *sources, folder))
+    start_enrichment(stream_table(spark, data_dir, PAIRS), *sources, folder).awaitTermination()
     return enriched_pairs(spark, folder)

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from idpair.operators.flatten import flatten_rows
-from idpair.operators.sieve import sieve
-from idpair.sources.keys import LINK, MARKET_MONTH
+from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.schemas import PAIRS
 from idpair.storage.files import join_path
 from idpair.storage.parquet import no_rows
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 from idpair.streaming.batches import once_per_batch
-from idpair.streaming.feeds import finish, start, stream_table
+from idpair.streaming.feeds import start, stream_table
 
 
 def start_ingest(pairs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -37,7 +36,7 @@ def _unseen(batch: DataFrame, table: VersionedTable) -> DataFrame:
     if not table.partitions():
         return batch.distinct()
     same_months = table.read().where(table.within(table.partitions_of(batch)))
-    stored = sieve(same_months, batch, LINK).withColumn("stored", F.lit(True))
+    stored = same_months.withColumn("stored", F.lit(True))
     return (
         batch.withColumn("stored", F.lit(False))
         .unionByName(stored)
@@ -60,5 +59,5 @@ def _table(spark: SparkSession, folder: str) -> VersionedTable:
 def stream_pair_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten and store the pair files that have landed since the last run, dropping repeats."""
     folder = output_folder(spark, output, "pair_ingest")
-    finish(start_ingest(stream_table(spark, data_dir, PAIRS), folder))
+    start_ingest(stream_table(spark, data_dir, PAIRS), folder).awaitTermination()
     return ingested_pairs(spark, folder)

@@ -13,9 +13,9 @@ from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 from idpair.streaming.batches import once_per_batch
-from idpair.streaming.feeds import finish, replay, start
+from idpair.streaming.feeds import start, stream_table
 
-ACTIVITY_FEED = TELCO.only("market", "data_month", "ifa", "ad_requests", "landed_at")
+ACTIVITY_FEED = TELCO.only("market", "data_month", "ifa", "ad_requests")
 SPELLS = """
     market string, ifa string, first_month int, last_month int, profile_rows bigint,
     ad_requests bigint
@@ -86,8 +86,7 @@ def _table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def stream_id_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the telco rows in landing order into each id's spells of activity."""
+    """Fold the telco files that have landed since the last run into each id's spells."""
     folder = output_folder(spark, output, "spells")
-    for (telco,) in replay(spark, data_dir, [ACTIVITY_FEED], folder):
-        finish(start_spells(telco, folder))
+    start_spells(stream_table(spark, data_dir, ACTIVITY_FEED), folder).awaitTermination()
     return stored_spells(spark, folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from idpair.functions.months import month_of, utc_date, utc_instant
+from idpair.functions.months import month_of
 from idpair.operators.switches import NEW_VENDOR, OLD_VENDOR
 from idpair.reports.vendors import OUTCOMES, outcome_totals, vendor_outcomes
 from idpair.sources.schemas import PAIR_VENDORS
@@ -13,53 +13,49 @@ from idpair.storage.files import join_path
 from idpair.storage.versioned import VersionedTable
 from idpair.storage.workspace import output_folder
 from idpair.streaming.batches import cached, once_per_batch
-from idpair.streaming.feeds import LANDING_DELAY, finish, replay, start
+from idpair.streaming.feeds import start, stream_table
 
-WINDOW_KEY = ["window_start", "market", "vendor"]
+WINDOW_DAYS = 7
+WINDOW_KEY = ["window_start", "market", "vendor", "window_month"]
 WINDOWS = """
     window_start date, market string, vendor string, kept bigint, lost bigint, gained bigint,
     window_month int
 """
 
 
-def weekly_balances(pairs: DataFrame, delay: str = LANDING_DELAY) -> DataFrame:
+def weekly_balances(pairs: DataFrame) -> DataFrame:
     """Each vendor's outcomes in the seven days of landings from every UTC midnight.
 
-    A window leaves the state once the stream is ``delay`` past its end.
+    They are counted per day first, so that only those totals are repeated for seven windows.
     """
     moves = pairs.select(
         "market",
-        utc_instant("landed_at").alias("landed"),
+        F.to_date("landed_at").alias("day"),
         F.col(OLD_VENDOR).alias("old_vendor"),
         F.col(NEW_VENDOR).alias("new_vendor"),
     )
-    return (
-        vendor_outcomes(moves)
-        .withWatermark("landed", delay)
-        .groupBy(F.window("landed", "7 days", "1 day"), "market", "vendor")
-        .agg(*outcome_totals(F.lit(1)))
-        .select(utc_date("window.start").alias("window_start"), "market", "vendor", *OUTCOMES)
-    )
+    daily = vendor_outcomes(moves).groupBy("day", "market", "vendor").agg(*outcome_totals(F.lit(1)))
+    starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
+    windows = daily.withColumn("window_start", starts)
+    return _added_up(windows.withColumn("window_month", month_of("window_start")))
 
 
-def start_vendor_windows(
-    pairs: DataFrame, folder: str, every: str | None = None, delay: str = LANDING_DELAY
-) -> StreamingQuery:
-    """Keep the ``weekly_balances`` of the stream, open windows included, in the stored table."""
+def start_vendor_windows(pairs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+    """Add each batch's ``weekly_balances`` to the stored ones, however late its rows are."""
     table = _table(pairs.sparkSession, folder)
-    changed = weekly_balances(pairs, delay).withColumn("window_month", month_of("window_start"))
 
-    def store(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            table.merge(batch, _upsert, label, touched=table.partitions_of(batch))
+    def add(batch: DataFrame, label: str) -> None:
+        with cached(weekly_balances(batch)) as changes:
+            months = table.partitions_of(changes)
+            stored = table.read(StructType.fromDDL(WINDOWS)).where(table.within(months))
+            current = _added_up(stored.unionByName(changes)).hint("rebalance", "window_month")
+            table.replace_partitions(current, label, months)
 
-    writer = once_per_batch(changed, table, store).outputMode("update")
-    return start(pairs.sparkSession, writer, folder, every)
+    return start(pairs.sparkSession, once_per_batch(pairs, table, add), folder, every)
 
 
-def _upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    current = stored.join(changes, WINDOW_KEY, "left_anti").unionByName(changes)
-    return current.hint("rebalance", "window_month")
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in OUTCOMES))
 
 
 def vendor_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +68,7 @@ def _table(spark: SparkSession, folder: str) -> VersionedTable:
 
 
 def stream_vendor_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the pairs in landing order into rolling seven-day counts per vendor."""
+    """Add the pair files that have landed since the last run to seven-day counts per vendor."""
     folder = output_folder(spark, output, "vendor_windows")
-    for (pairs,) in replay(spark, data_dir, [PAIR_VENDORS], folder):
-        finish(start_vendor_windows(pairs, folder))
+    start_vendor_windows(stream_table(spark, data_dir, PAIR_VENDORS), folder).awaitTermination()
     return vendor_windows(spark, folder)

@@ -1,8 +1,8 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
-from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +12,9 @@ from idpair.operators.flatten import flatten_rows
 from idpair.operators.switches import switches
 from idpair.sources.schemas import PAIRS, TELCO, SchemaError
 from idpair.sources.tables import read_table
+from idpair.storage.versioned import VersionedTable
 from tests.comparison import assert_as_defined, assert_same_rows, bag
-from tests.tables import device, pair, rewrite, uuid
+from tests.tables import device, files_below, pair, profile, rewrite, uuid
 
 
 def landed_in(rows, month):
@@ -48,21 +49,22 @@ def test_intake_writes_nothing_if_a_column_is_missing(spark, tables, output):
 
 def test_a_stopped_merge_leaves_the_table_readable_and_resumes(spark, messy_dir, output):
     pairs = read_table(spark, messy_dir, PAIRS)
-    table = corrections.current_pairs(spark, output)
+    table, append = corrections.current_pairs(spark, output), VersionedTable.append
 
-    def stop_in_the_second(stored, changes):
-        combined = table.combine(stored, changes)
-        failing = combined.withColumn("new_device_name", F.raise_error("stopped").cast("string"))
-        return failing if table.merged_deliveries() else combined
+    def stop_in_the_second(stored, rows, label, **notes):
+        failing = rows.withColumn("old_ifa", F.raise_error("stopped").cast("string"))
+        append(stored, failing if stored.last_label() else rows, label, **notes)
 
-    with pytest.raises(Exception, match="stopped"):
-        replace(table, combine=stop_in_the_second).catch_up(pairs)
-    assert set(bag(table.table.read().select(F.month("landed_at")))) == {(2,)}
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(VersionedTable, "append", stop_in_the_second)
+        table.merge(pairs)
+    assert set(bag(table.table.read(), "delivery")) == {(202102,)}
 
-    table.catch_up(pairs)
-    assert table.merged_deliveries() == [202102, 202104, 202105, 202106, 202107]
+    table.merge(pairs)
+    assert list(table.merged_deliveries()) == ["202102", "202104", "202105", "202106", "202107"]
 
-    merged_again = corrections.with_version_counts(table.merge(landed_in(pairs, 5)))
+    part_of_may = landed_in(pairs, 5).where(F.col("market") == "MY")
+    merged_again = corrections.with_version_counts(table.merge(part_of_may))
     assert_as_defined(merged_again, corrections.pair_corrections_merge, messy_dir)
 
 
@@ -75,6 +77,18 @@ def test_profiles_do_not_depend_on_the_order_or_repeats_of_deliveries(spark, mes
     assert_as_defined(profiles, current_profiles.telco_profile_upsert, messy_dir)
 
 
+def test_a_delivery_of_one_row_writes_one_row(spark, tables, output):
+    telco = [profile(f"{number}", gender="F") for number in range(50)]
+    current_profiles.telco_profile_upsert(spark, tables(telco=telco), output)
+    earlier = files_below(output)
+
+    telco.append(profile("0", gender="M", landed="2021-03-01"))
+    profiles = current_profiles.telco_profile_upsert(spark, tables(telco=telco), output)
+    assert bag(profiles, "gender") == {("F",): 49, ("M",): 1}
+    added = [name for name in files_below(output).keys() - earlier if name.endswith(".parquet")]
+    assert sum(pq.read_metadata(Path(output, name)).num_rows for name in added) == 1
+
+
 def test_a_refresh_rewrites_only_the_months_that_received_rows(spark, tables, output):
     cut = "2021-07-01"
     may, june = (device(device_year_of_release=year) for year in ("2019_may", "2019_june"))
@@ -87,17 +101,17 @@ def test_a_refresh_rewrites_only_the_months_that_received_rows(spark, tables, ou
         pair("new month", "x", month=202104, landed=cut),
     ]
     pairs = read_table(spark, tables(pairs=rows), PAIRS)
-    table = late_months.published_pairs(spark, output)
-    late_months.publish(table, pairs, cut)
-    first_files = set(table.read().inputFiles())
-
-    assert bag(late_months.refresh(table, pairs, cut).drop("market")) == {
-        (202101, 1, 1, False): 1,
-        (202102, 1, 1, True): 1,
-        (202103, 1, 2, True): 1,
-        (202104, 0, 1, True): 1,
-    }
-    late_months.refresh(table, pairs, cut)
-    (kept_file,) = first_files & set(table.read().inputFiles())
+    late_months.publish(pairs, cut, output)
+    first_files = set(spark.read.parquet(output).inputFiles())
+
+    for _ in range(2):
+        assert bag(late_months.refresh(pairs, cut, output).drop("market")) == {
+            (202101, 1, 1, False): 1,
+            (202102, 1, 1, True): 1,
+            (202103, 1, 2, True): 1,
+            (202104, 0, 1, True): 1,
+        }
+    published, expected = spark.read.parquet(output), flatten_rows(switches(pairs))
+    (kept_file,) = first_files & set(published.inputFiles())
     assert "data_month=202101" in kept_file
-    assert_same_rows(table.read().collect(), flatten_rows(switches(pairs)).collect())
+    assert_same_rows(published.select(*expected.columns).collect(), expected.collect())

@@ -1,9 +1,12 @@
 """Versioned tables and the shared workspace."""
 
+import json
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from idpair.storage.parquet import add_files
@@ -33,19 +36,33 @@ def test_replacing_a_partition_keeps_the_other_files_and_earlier_readers(table,
     assert bag(table.read()) == {("MY", 3): 1, ("TH", 2): 1, ("a/b", 4): 1}
     assert bag(earlier) == {("MY", 1): 1, ("TH", 2): 1}
     assert files.items() <= files_below(table.root).items()
-    assert table.labels() == ["first", "second", "third"]
+    assert table.last_label() == "third"
     assert table.partitions() == ["MY", "TH", "a/b"]
     assert [folder.split("/")[1] for folder in table.unused_folders()] == ["market=MY"]
 
 
 def test_unfinished_updates_are_invisible(table, rows):
-    add_files(rows(("MY", 9)), table.begin(), ["market"])
+    add_files(rows(("MY", 9)), f"{table.root}/_versions/write=stopped", ["market"])
     failing = rows(("MY", 9)).withColumn("number", F.raise_error("stopped").cast("int"))
     with pytest.raises(Exception, match="stopped"):
         table.replace(failing, "second")
 
     assert bag(table.read()) == {("MY", 1): 1, ("TH", 2): 1}
-    assert table.labels() == ["first"]
+    assert table.last_label() == "first"
+
+
+def test_appends_do_not_repeat_every_folder(spark, table):
+    for number in range(15):
+        row = spark.range(1).select(F.lit("SG").alias("market"), F.lit(number).alias("number"))
+        table.append(row, "more")
+    commits = [json.loads(path.read_text()) for path in Path(table.root).glob("_commits/*.json")]
+    assert table.read().count() == 17
+    assert sum(len(commit["folders"]) for commit in commits) < 3 * 17
+
+
+def test_a_plain_reader_cannot_add_up_versions(spark, table):
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.root)
 
 
 def test_a_table_without_a_version_cannot_be_read(spark, output):

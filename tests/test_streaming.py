@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from idpair.operators.joins import balanced_join
 from idpair.sources.schemas import LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_tables
 from idpair.storage.versioned import VersionedTable
 from idpair.streaming import confirmation, enrichment, ingest, spells, vendor_windows
-from idpair.streaming.feeds import finish, read_feed
+from idpair.streaming.feeds import read_feed
 from tests.comparison import assert_as_defined, bag
 from tests.messy import messy_rows
 from tests.tables import files_below, pair, profile, write_file
@@ -28,11 +29,9 @@ def land(spark, tmp_path):
     return add_file
 
 
-def halves(table, in_landing_order=False):
+def halves(table):
     rows = messy_rows()[table]
     random.Random(0).shuffle(rows)
-    if in_landing_order:
-        rows.sort(key=lambda row: row["landed_at"])
     return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
 
@@ -46,10 +45,10 @@ def crash_before_the_checkpoint(output):
 
 def test_ingest_drops_repeats_across_batches_and_crashes(spark, messy_dir, land, output):
     for rows in halves("pairs"):
-        finish(ingest.start_ingest(land(PAIRS, rows), output))
+        ingest.start_ingest(land(PAIRS, rows), output).awaitTermination()
         crash_before_the_checkpoint(output)
     assert_as_defined(ingest.ingested_pairs(spark, output), ingest.stream_pair_ingest, messy_dir)
-    assert list(Path(output).glob("table/*/market=MY/data_month=202104/*.parquet"))
+    assert list(Path(output).glob("table/_versions/*/market=MY/data_month=202104/*.parquet"))
 
 
 def test_a_running_ingest_picks_up_new_files(spark, land, output):
@@ -66,34 +65,38 @@ def test_a_running_ingest_picks_up_new_files(spark, land, output):
 def test_enrichment_appends_each_row_once(spark, messy_dir, land, output):
     sources = [*read_tables(spark, messy_dir, TELCO, LISTS), read_homes(spark, messy_dir)]
     for rows in halves("pairs"):
-        finish(enrichment.start_enrichment(land(PAIRS, rows), *sources, output))
+        enrichment.start_enrichment(land(PAIRS, rows), *sources, output).awaitTermination()
         crash_before_the_checkpoint(output)
     stored = enrichment.enriched_pairs(spark, output)
     assert_as_defined(stored, enrichment.stream_enriched_pairs, messy_dir)
 
 
 def test_windows_count_each_row_once(spark, messy_dir, land, output):
-    for rows in halves("pairs", in_landing_order=True):
-        finish(vendor_windows.start_vendor_windows(land(PAIRS, rows), output))
+    for rows in halves("pairs"):
+        vendor_windows.start_vendor_windows(land(PAIRS, rows), output).awaitTermination()
         crash_before_the_checkpoint(output)
     stored = vendor_windows.vendor_windows(spark, output)
     assert_as_defined(stored, vendor_windows.stream_vendor_flows, messy_dir)
 
 
-def test_a_row_behind_the_watermark_is_reported(land, output):
-    def catch_up(day):
-        stream = land(PAIRS, [pair("a", "x", landed=day)])
-        finish(vendor_windows.start_vendor_windows(stream, output))
+def test_a_batch_joins_no_earlier_pair_to_an_earlier_profile(land, output, monkeypatch):
+    met = []
+
+    def counted_join(*arguments):
+        joined = balanced_join(*arguments)
+        met.append(joined.count())
+        return joined
 
-    catch_up("2021-06-01")
-    catch_up("2021-06-02")
-    with pytest.raises(RuntimeError, match="behind the watermark"):
-        catch_up("2021-01-01")
+    monkeypatch.setattr(confirmation, "balanced_join", counted_join)
+    for ids in ("xxx", "y"):
+        feeds = land(PAIRS, [pair("a", new) for new in ids]), land(TELCO, list(map(profile, ids)))
+        confirmation.start_confirmation(*feeds, output).awaitTermination()
+    assert sum(met) == 3 * 3 + 1
 
 
 def test_matches_are_found_in_any_landing_order(spark, messy_dir, land, output):
     for pairs, telco in zip(halves("pairs"), halves("telco")):
-        finish(confirmation.start_confirmation(land(PAIRS, pairs), land(TELCO, telco), output))
+        confirmation.start_confirmation(land(PAIRS, pairs), land(TELCO, telco), output).awaitTermination()
         crash_before_the_checkpoint(output)
     stored = confirmation.confirmations(spark, output)
     assert_as_defined(stored, confirmation.stream_pair_telco_match, messy_dir)
@@ -108,7 +111,7 @@ def test_both_ends_of_the_wait_count_across_batches(spark, land, output):
     for pair_times, telco_times in batches:
         pairs = land(PAIRS, [pair("a", new, landed=at) for at in pair_times for new in "xy"])
         telco = land(TELCO, [profile("x", landed=at) for at in telco_times])
-        finish(confirmation.start_confirmation(pairs, telco, output))
+        confirmation.start_confirmation(pairs, telco, output).awaitTermination()
     stored = confirmation.confirmations(spark, output)
     assert bag(stored, "new_ifa", "wait_days") == {("x", -7): 1, ("x", 45): 1, ("y", None): 1}
 
@@ -120,16 +123,16 @@ def test_a_stop_between_logging_and_matching_doubles_nothing(spark, land, output
     feeds = land(PAIRS, [pair("a", "x")]), land(TELCO, [profile("x")])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(confirmation, "new_matches", stop)
-        finish(confirmation.start_confirmation(*feeds, output))
-    assert VersionedTable(spark, f"{output}/log").labels() == ["batch-0"]
+        confirmation.start_confirmation(*feeds, output).awaitTermination()
+    assert VersionedTable(spark, f"{output}/log").last_label() == "batch-0"
 
-    finish(confirmation.start_confirmation(*feeds, output))
+    confirmation.start_confirmation(*feeds, output).awaitTermination()
     assert bag(confirmation.confirmations(spark, output), "wait_days") == {(0,): 1}
 
 
 def test_a_late_month_joins_two_spells(spark, land, output):
     def spells_after(*months):
-        finish(spells.start_spells(land(TELCO, [profile("a", month=m) for m in months]), output))
+        spells.start_spells(land(TELCO, [profile("a", month=m) for m in months]), output).awaitTermination()
         crash_before_the_checkpoint(output)
         return bag(spells.stored_spells(spark, output), "first_month", "last_month", "profile_rows")
 
@@ -140,7 +143,7 @@ def test_a_late_month_joins_two_spells(spark, land, output):
     assert spells_after(202101, 202101) == long_ago | {(202011, 202102, 5): 1}
 
 
-def test_a_second_replay_changes_nothing(spark, messy_dir, output):
+def test_a_second_run_changes_nothing(spark, messy_dir, output):
     spells.stream_id_activity(spark, messy_dir, output)
     files = files_below(f"{output}/table")
     again = spells.stream_id_activity(spark, messy_dir, output)
