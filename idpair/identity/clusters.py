@@ -18,7 +18,8 @@ def cluster_ids(pairs: DataFrame) -> DataFrame:
     """
     old, new = tracked_id("old_ifa"), tracked_id("new_ifa")
     links = pairs.select(F.coalesce(old, new).alias("a"), F.coalesce(new, old).alias("b"))
-    members = materialize(connected_components(links.dropna()).toDF("ifa", "component"))
+    links = materialize(links.dropna().distinct())
+    members = materialize(connected_components(links).toDF("ifa", "component"))
     clusters = members.groupBy("component").agg(
         F.min("ifa").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from idpair.operators.joins import lookup_join
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import lookup_join, matching
 from idpair.sources.tables import stack_padded
 
 
@@ -22,7 +21,7 @@ def join_as_of(
     """
     moment = [*on, time]
     asked = rows.select(*moment, F.lit(True).alias("_asked"))
-    events = stack_padded([asked, *(sieve(history, rows, on) for history in histories)])
+    events = stack_padded([asked, *(matching(history, rows, on) for history in histories)])
     values = events.drop(*moment, "_asked").columns
 
     so_far = Window.partitionBy(*on).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)

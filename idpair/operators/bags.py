@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idpair.operators.joins import lookup_join
+from idpair.operators.fan_out import fan_out_join
 from idpair.session import parallelism
 
 COPIES = "copies"
 
-# How many copies of a row are produced from one array.
+# How many copies of a row are produced from one array, and about how many rows by one task.
 BLOCK_ROWS = 4096
+TASK_ROWS = 100_000_000
 
 
 def tally(rows: DataFrame) -> DataFrame:
@@ -31,42 +32,29 @@ def tally_remainder(rows: DataFrame, taken: DataFrame) -> DataFrame:
     return balance.where(F.col(COPIES) > 0)
 
 
-def attach(
-    bag: DataFrame, sources: Sequence[DataFrame], key: str, keys_from: DataFrame | None = None
-) -> DataFrame:
+def attach(bag: DataFrame, sources: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join tallied ``sources`` to a tallied ``bag`` on ``key``, as if all repeats were there.
 
     A row meets every source row with its key. Where a source has none, or the key is null, the
-    row stays once with nulls. ``keys_from`` is as in ``lookup_join``.
+    row stays once with nulls. The counts become doubles, since their product can exceed 64 bits;
+    they are exact up to 2**53.
     """
     counts = [f"_copies_{position}" for position in range(len(sources))]
-    lookups = [source.withColumnRenamed(COPIES, count) for source, count in zip(sources, counts)]
-    copies = math.prod((F.coalesce(count, F.lit(1)) for count in counts), start=F.col(COPIES))
-    joined = lookup_join(bag, lookups, [key], keys_from=keys_from)
-    return joined.withColumn(COPIES, copies).drop(*counts)
+    others = [source.withColumnRenamed(COPIES, count) for source, count in zip(sources, counts)]
+    factors = (F.coalesce(count, F.lit(1)) for count in counts)
+    copies = math.prod(factors, start=F.col(COPIES).cast("double"))
+    return fan_out_join(bag, others, key).withColumn(COPIES, copies).drop(*counts)
 
 
-def explode_pooled(bag: DataFrame, column: str, key: str) -> DataFrame:
-    """Repeat each row for every element in the ``column`` lists of all rows that share its key.
-
-    The element takes the list's place. Null and repeated elements count; a row whose key is null
-    or has no elements stays once with a null. ``bag`` is read more than once.
-    """
-    pool = (
-        bag.select(key, F.explode(column).alias(column), COPIES)
-        .groupBy(key, column)
-        .agg(F.sum(COPIES).alias(COPIES))
-    )
-    return attach(bag.drop(column), [pool], key)
-
-
-def expand(bag: DataFrame) -> DataFrame:
+def expand(bag: DataFrame, total_rows: float = 0) -> DataFrame:
     """Every row of a tallied ``bag`` as often as its count says.
 
     A row with many copies is first cut into shares that go to different tasks. The copies are
     made after that shuffle and a block at a time, so they are never shuffled or held in memory.
+    Where ``total_rows`` is known, there are enough tasks for that many rows.
     """
-    tasks = parallelism(bag.sparkSession)
+    tasks = max(parallelism(bag.sparkSession), math.ceil(total_rows / TASK_ROWS))
+    bag = bag.withColumn(COPIES, F.col(COPIES).cast("long"))
     values = [name for name in bag.columns if name != COPIES]
     blocks = _divided(F.col(COPIES) + BLOCK_ROWS - 1, F.lit(BLOCK_ROWS))
     task = F.pmod(F.hash(*values) + F.col("_part"), F.lit(tasks)).cast("int")

@@ -4,7 +4,7 @@ Heavy keys are spotted in a sample. Their rows are dealt out over all tasks by a
 partners are copied to every salt. The sample decides only where rows meet, never which ones do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,15 @@ def lookup_join(
     return reduce(lambda joined, lookup: joined.join(lookup, keys, how), lookups, rows).drop(_SALT)
 
 
+def repeated_join(rows: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """An inner ``lookup_join`` of the same ``rows`` to one lookup after another, sampled once."""
+    heavy = heavy_keys(rows, on)
+    if heavy is None:
+        return lambda lookup: rows.join(lookup, list(on))
+    salted = _salted(rows, split=heavy)
+    return lambda lookup: salted.join(_salted(lookup, copied=heavy), [*on, _SALT]).drop(_SALT)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join of two large tables in which keys may be heavy on either side."""
     if fits_broadcast(left) or fits_broadcast(right):
@@ -59,6 +68,11 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     )
 
 
+def matching(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``: a semi join that splits heavy keys."""
+    return lookup_join(rows, [wanted.select(*on).distinct()], on, "inner").select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``: an anti join that splits heavy and null keys."""
     marked = unwanted.select(*on).distinct().withColumn("_unwanted", F.lit(True))
@@ -68,18 +82,25 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> Dat
 def heavy_keys(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """A test, for any table with the ``on`` columns, of whether a key is heavy in ``rows``.
 
-    ``None`` if no key is. Only their hashes leave the executors, and by ``HEAVY_TASK_SHARE`` there
-    cannot be more than twenty of them per task.
+    ``None`` if no key is. Only the hashes of the heavy keys leave the executors.
     """
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
     counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
-    even_share = counts.agg(F.sum("count")).scalar() / parallelism(rows.sparkSession)
-    least = F.greatest(F.lit(HEAVY_ROWS * SAMPLED_SHARE), even_share * HEAVY_TASK_SHARE)
-    heavy = counts.where(F.col("count") >= least).collect()
+    heavy = heavy_groups(counts, "count", least=HEAVY_ROWS * SAMPLED_SHARE).collect()
     return key.isin([row.key for row in heavy]) if heavy else None
 
 
+def heavy_groups(groups: DataFrame, work: str, least: float) -> DataFrame:
+    """The heavy groups, with their ``work`` as a ``task_share``: at most twenty groups per task."""
+    even_share = groups.agg(F.sum(work)).scalar() / parallelism(groups.sparkSession)
+    return (
+        groups.where(F.col(work) >= least)
+        .withColumn("task_share", F.col(work) / even_share)
+        .where(F.col("task_share") >= HEAVY_TASK_SHARE)
+    )
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate, from file sizes, is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import greatest_row
 from idpair.functions.geo import geohash_prefix
 from idpair.functions.ids import is_tracked
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import matching
 from idpair.sources.keys import HOUSEHOLD, OWNER, OWNER_MONTH
 from idpair.sources.schemas import TELCO_ATTRIBUTES
 
@@ -24,8 +24,8 @@ def as_owners(source: DataFrame) -> DataFrame:
 
 
 def owner_rows(source: DataFrame, pairs: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``as_owners`` without most of the rows that match none of the ``pairs``."""
-    return sieve(as_owners(source), pairs, on)
+    """``as_owners`` without the rows that match none of the ``pairs``."""
+    return matching(as_owners(source), pairs, on)
 
 
 def with_carrier(telco: DataFrame) -> DataFrame:

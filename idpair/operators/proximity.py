@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import EARTH_RADIUS_KM, haversine_km, position_km
-from idpair.operators.joins import lookup_join, without_keys
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import lookup_join, matching, without_keys
 from idpair.storage.workspace import materialize
 
 POINT = ("latitude", "longitude")
@@ -77,7 +76,7 @@ def closest_distances(links: DataFrame, points: DataFrame, on: Sequence[str]) ->
 
 def _owned_by_linked(points: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:
     linked = links.withColumn("owner", F.explode(F.array(*OWNERS)))
-    return sieve(points.select("owner", *on, *POINT), linked, ["owner", *on])
+    return matching(points.select("owner", *on, *POINT), linked, ["owner", *on])
 
 
 def _links_of(large: DataFrame, links: DataFrame, on: Sequence[str]) -> DataFrame:

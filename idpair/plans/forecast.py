@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import or_zero
 from idpair.operators.bags import COPIES, tally
 from idpair.operators.joins import lookup_join
-from idpair.operators.sieve import sieve
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES
 from idpair.sources.layouts import TableLayout
@@ -22,6 +21,11 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
     ``output_rows`` their carriers. The last three are doubles because they can exceed 64 bits.
     Only ids and list lengths are read, and the sources are counted per id before they are joined.
     """
+    return count_matches(inputs).drop("pool_copies")
+
+
+def count_matches(inputs: WideInputs) -> DataFrame:
+    """``forecast_rows``, and as ``pool_copies`` how often each listed carrier is in the id's pool."""
     counts = _flat_rows(inputs).join(_source_counts(inputs), "old_ifa", "left")
     per_profile = F.col("flat_rows") * _at_least_one(F.col("combinations"))
     enriched = per_profile * _at_least_one(F.col("profiles"))
@@ -35,6 +39,7 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
         "flat_rows",
         enriched.alias("enriched_rows"),
         output.alias("output_rows"),
+        F.when(F.col("elements") > 0, per_profile).alias("pool_copies"),
     )
 
 
@@ -46,7 +51,7 @@ def _source_counts(inputs: WideInputs) -> DataFrame:
         *(rows.select("old_ifa", F.lit(1).alias(name)) for rows, name in zip(inputs.others, names)),
     ]
     return (
-        sieve(stack_padded(marked), inputs.pairs, ["old_ifa"])
+        stack_padded(marked)
         .groupBy("old_ifa")
         .agg(
             F.count("length").alias("profiles"),

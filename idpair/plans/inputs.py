@@ -1,16 +1,19 @@
 """Reading and checking what one wide table is made from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import geohash_prefix
 from idpair.operators.flatten import NESTED_COLUMNS
+from idpair.operators.joins import matching
 from idpair.plans.spec import WideTableSpec
 from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.layouts import Layout
 from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, TELCO_ATTRIBUTES, homes_table
+from idpair.sources.tables import stack_padded
+from idpair.storage.workspace import materialize
 
 CARRIERS = "cellular_carriers"
 
@@ -32,6 +35,21 @@ class WideInputs:
         """All sources, in the order of their columns in the table."""
         return [self.telco, *self.others]
 
+    def narrowed(self) -> "WideInputs":
+        """The inputs with only the source rows of the pairs' old ids, found in one stored join.
+
+        Most source rows belong to no pair, so all later steps are about the size of the pairs.
+        """
+        tagged = stack_padded(
+            source.withColumn("_source", F.lit(number)) for number, source in enumerate(self.sources)
+        )
+        kept = materialize(matching(tagged, self.pairs, ["old_ifa"]), partition_by=["_source"])
+        telco, *others = (
+            kept.where(F.col("_source") == number).select(*source.columns)
+            for number, source in enumerate(self.sources)
+        )
+        return replace(self, telco=telco, others=others)
+
 
 def read_pairs(layout: Layout, spec: WideTableSpec) -> DataFrame:
     """The pairs of the table's months, with those months numbered from 1 in ``month``."""

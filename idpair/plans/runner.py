@@ -10,14 +10,13 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.operators.bags import expand
 from idpair.plans.inputs import CARRIERS, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES, WideTableSpec
-from idpair.plans.wide_table import tally_wide_rows
+from idpair.plans.wide_table import wide_rows
 from idpair.sources.layouts import Layout, TableLayout
 from idpair.sources.tables import stack
-from idpair.storage.files import join_path
-from idpair.storage.versioned import VersionedTable
+from idpair.storage.files import draft_for, exists, join_path, publish_text, supersede
+from idpair.storage.parquet import write_table
 from idpair.storage.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -25,16 +24,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """A wide table and the folder that holds it, as a ``VersionedTable``."""
+    """A wide table and the plain Parquet folder that holds it."""
 
     spec: WideTableSpec
     folder: str
 
+    @property
+    def description(self) -> str:
+        """The spec as JSON."""
+        return json.dumps(asdict(self.spec), sort_keys=True)
+
     @property
     def label(self) -> str:
-        """Marks a finished build. It follows the description, so a changed one is built again."""
-        description = json.dumps(asdict(self.spec), sort_keys=True)
-        return hashlib.sha256(description.encode()).hexdigest()[:16]
+        """The file that marks a finished build. A changed description is built again."""
+        return f"_built-{hashlib.sha256(self.description.encode()).hexdigest()[:16]}.json"
 
 
 class Progress(Enum):
@@ -42,26 +45,30 @@ class Progress(Enum):
 
     SKIPPED = "skipped"
     BEGUN = "begun"
+    WRITTEN = "written"
     BUILT = "built"
 
 
 def run_steps(layout: Layout, builds: Sequence[Build]) -> Iterator[tuple[Build, Progress]]:
     """Do the unfinished builds in order, reporting each step; the run stops when iteration does.
 
-    The sources of all builds are checked before the first write. A table is complete only once its
-    commit exists, so whatever a stopped run left behind is ignored and built afresh.
+    The sources of all builds are checked before the first write. A table is written as a draft and
+    then renamed, so readers find it whole or not at all. Whatever else is in its place, such as an
+    earlier edition, is kept below ``_superseded`` beside it.
     """
     if len({join_path(build.folder) for build in builds}) < len(builds):
         raise ValueError("each table needs a folder of its own")
     checked = [read_inputs(layout, build.spec) for build in builds]
     for build, inputs in zip(builds, checked):
-        table = VersionedTable(layout.spark, build.folder)
-        if table.labels()[-1:] == [build.label]:
+        if exists(layout.spark, join_path(build.folder, build.label)):
             yield build, Progress.SKIPPED
             continue
-        begun = table.begin()
+        draft = draft_for(layout.spark, build.folder)
         yield build, Progress.BEGUN
-        table.replace(expand(tally_wide_rows(inputs)), build.label, begun)
+        write_table(wide_rows(inputs), draft)
+        yield build, Progress.WRITTEN
+        supersede(layout.spark, draft, build.folder)
+        publish_text(layout.spark, build.folder, build.label, build.description)
         yield build, Progress.BUILT
 
 
@@ -70,13 +77,13 @@ def run_builds(layout: Layout, builds: Sequence[Build]) -> DataFrame:
     reports = []
     for build, progress in run_steps(layout, builds):
         logger.info("%s: %s at %s", build.spec.name, progress.value, build.folder)
-        if progress is not Progress.BEGUN:
+        if progress in (Progress.SKIPPED, Progress.BUILT):
             reports.append(_measure(layout.spark, build, skipped=progress is Progress.SKIPPED))
     return stack(reports)
 
 
 def _measure(spark: SparkSession, build: Build, skipped: bool) -> DataFrame:
-    rows = VersionedTable(spark, build.folder).read()
+    rows = spark.read.parquet(build.folder)
     return rows.agg(
         F.lit(build.spec.name).alias("job"),
         F.lit(skipped).alias("skipped"),

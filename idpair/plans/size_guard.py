@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.bags import expand
-from idpair.plans.forecast import forecast_rows
+from idpair.plans.forecast import count_matches
 from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import MY_QUARTER, WideTableSpec
-from idpair.plans.wide_table import tally_wide_rows
+from idpair.plans.wide_table import tally_wide_rows, writable_rows
 from idpair.sources.layouts import Layout, TableLayout
 from idpair.storage.files import join_path, require_absent
 from idpair.storage.parquet import write_table
-from idpair.storage.workspace import output_folder
+from idpair.storage.workspace import materialize, output_folder
 
 
 def write_guarded_table(layout: Layout, spec: WideTableSpec, limit: int, folder: str) -> DataFrame:
@@ -25,10 +25,13 @@ def write_guarded_table(layout: Layout, spec: WideTableSpec, limit: int, folder:
     kept_folder, side_folder = join_path(folder, "kept"), join_path(folder, "set_aside")
     require_absent(layout.spark, kept_folder, side_folder)
 
+    inputs = inputs.narrowed()
+    matches = materialize(count_matches(inputs))
     flooding = F.col("old_ifa").isNotNull() & (F.col("output_rows") > limit)
-    set_aside = write_table(forecast_rows(inputs).where(flooding), side_folder)
-    kept = tally_wide_rows(inputs, without=set_aside.select("old_ifa"))
-    return write_table(expand(kept), kept_folder)
+    total = writable_rows(matches.where(~flooding), spec)
+    set_aside = write_table(matches.where(flooding).drop("pool_copies"), side_folder)
+    kept = tally_wide_rows(inputs, matches, without=set_aside.select("old_ifa"))
+    return write_table(expand(kept, total), kept_folder)
 
 
 def wide_table_size_guard(

@@ -3,78 +3,162 @@
 The wide tables do not need them: they read the sources in place.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.plans.spec import MY_QUARTER, TH_QUARTER
-from idpair.sources.schemas import AFFLUENCE, LISTS, TELCO
-from idpair.sources.tables import read_table
+from idpair.sources.keys import MARKET_MONTH
+from idpair.sources.layouts import FolderLayout, Layout, TableLayout
+from idpair.sources.schemas import AFFLUENCE, LIFESTAGES, LISTS, TELCO, Table
+from idpair.sources.tables import stack, stack_padded
 from idpair.storage.files import exists, join_path, require_absent
 from idpair.storage.parquet import add_files, read_written
 from idpair.storage.workspace import output_folder
 
-QUARTERLY_TABLES = (MY_QUARTER, TH_QUARTER)
-
-
-def stage(
-    source: DataFrame,
-    months: Mapping[str, Sequence[int]],
-    root: str,
-    subfolders: Sequence[str] = (),
+MarketMonths = Mapping[str, Sequence[int]]
+
+DELIVERY = ["source", *MARKET_MONTH, "lifestage"]
+_LEDGER = pa.schema(
+    (name, pa.int32() if name == "data_month" else pa.string()) for name in [*DELIVERY, "status"]
+)
+
+
+@dataclass(frozen=True)
+class Staging:
+    """The columns of a source to copy, and the months of each market."""
+
+    table: Table
+    months: MarketMonths
+
+    def read(self, layout: Layout) -> DataFrame:
+        """The rows to copy, after checking their columns."""
+        return stack(layout.read(self.table, *wanted) for wanted in self.months.items())
+
+    def folders(self, root: str) -> list[str]:
+        """The folder of each market and month."""
+        return [
+            join_path(root, f"market={market}", f"data_month={month}")
+            for market, months in self.months.items()
+            for month in months
+        ]
+
+    def write(self, rows: DataFrame, root: str) -> DataFrame:
+        """Copy ``rows`` below ``root`` and read them back as one table.
+
+        Market, month and list are stored as folder names, all other columns in the files. One scan
+        fills all folders, without a shuffle. ``root`` may hold other months, but if it has one of
+        these the job fails before it writes.
+        """
+        spark, lists = rows.sparkSession, ["lifestage"] * ("lifestage" in rows.columns)
+        require_absent(spark, *self.folders(root))
+        add_files(rows, root, [*MARKET_MONTH, *lists])
+        filled = [folder for folder in self.folders(root) if exists(spark, folder)]
+        staged = read_written(spark, rows.schema, root, *filled) if filled else rows.limit(0)
+        # List names are never null, but Spark reads the folder of an empty name back as null.
+        return staged.fillna("", lists) if lists else staged
+
+
+_MARKETS = (MY_QUARTER, TH_QUARTER)
+QUARTER = {
+    "telco": Staging(
+        TELCO.only(*MARKET_MONTH, "ifa", "gender", "age_cat", "cellular_carriers", "connection_type"),
+        {spec.market: spec.months for spec in _MARKETS},
+    ),
+    "affluence": Staging(
+        AFFLUENCE.only(*MARKET_MONTH, "ifa", "final_affluence"),
+        {spec.market: spec.months for spec in _MARKETS if spec.with_affluence},
+    ),
+    "lifestage": Staging(
+        LISTS.only(*MARKET_MONTH, "lifestage", "ifa"),
+        {spec.market: spec.audience_months for spec in _MARKETS},
+    ),
+}
+
+
+def stage_deliveries(
+    layout: FolderLayout, root: str, due: Mapping[str, Staging] = QUARTER
 ) -> DataFrame:
-    """Copy each market's ``months`` of ``source`` below ``root`` and read them back as one table.
+    """Stage each source below ``<root>/<source>``, and list every delivery that is due or found.
 
-    Market, month and the ``subfolders`` columns are stored as folder names, all other columns in
-    the files. One scan fills all folders, without a shuffle. ``root`` may hold other months, but
-    if it has one of these the job fails before it writes.
+    Its ``status`` is ``staged``, ``missing`` or ``not_due``, and its rows and ids are counted in
+    the copy. The usual lists are due, and any other that a path names. Nothing is written unless
+    all sources are in order and all folders are free.
     """
-    spark = source.sparkSession
-    targets = [
-        join_path(root, f"market={market}", f"data_month={month}")
-        for market, wanted in months.items()
-        for month in wanted
+    spark = layout.spark
+    sources = {name: staging.read(layout) for name, staging in due.items()}
+    for name, staging in due.items():
+        require_absent(spark, *staging.folders(join_path(root, name)))
+
+    entries = [(name, *entry) for name, staging in due.items() for entry in _ledger(layout, staging)]
+    ledger = pa.Table.from_pylist([dict(zip(_LEDGER.names, entry)) for entry in entries], _LEDGER)
+    copies = [
+        due[name].write(rows, join_path(root, name)).withColumn("source", F.lit(name))
+        for name, rows in sources.items()
     ]
-    require_absent(spark, *targets)
-
-    markets = (
-        (F.col("market") == market) & F.col("data_month").isin(*wanted)
-        for market, wanted in months.items()
+    return (
+        stack_padded([spark.createDataFrame(ledger), *copies])
+        .groupBy(*DELIVERY)
+        .agg(
+            F.max("status").alias("status"),
+            F.count_if(F.isnull("status")).alias("staged_rows"),
+            F.count_distinct("ifa").alias("staged_ids"),
+        )
     )
-    rows = source.where(reduce(or_, markets))
-    add_files(rows, root, ["market", "data_month", *subfolders])
 
-    filled = [folder for folder in targets if exists(spark, folder)]
-    return read_written(spark, rows.schema, root, *filled) if filled else rows.limit(0)
+
+def _ledger(layout: FolderLayout, staging: Staging) -> Iterator[tuple]:
+    found = {delivery[1:] for delivery in layout.deliveries(staging.table)}
+    per_list = "lifestage" in staging.table.schema.names
+    lists = {*LIFESTAGES, *(name for *_, name in found)} if per_list else {None}
+    due = {
+        (market, month, name)
+        for market, months in staging.months.items()
+        for month in months
+        for name in lists
+    }
+    statuses = {"staged": due & found, "missing": due - found, "not_due": found - due}
+    return ((*delivery, status) for status, deliveries in statuses.items() for delivery in deliveries)
 
 
-def stage_telco_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def _stage(source: str, layout: Layout, months: MarketMonths, output: str | None) -> DataFrame:
+    staging = replace(QUARTER[source], months=months)
+    return staging.write(staging.read(layout), output_folder(layout.spark, output, source))
+
+
+def stage_telco_months(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    months: MarketMonths = QUARTER["telco"].months,
+    layout: Layout | None = None,
+) -> DataFrame:
     """Stage the quarter's telco profiles of both markets with the dashboard's five columns."""
-    columns = ("ifa", "gender", "age_cat", "cellular_carriers", "connection_type")
-    telco = read_table(spark, data_dir, TELCO.only("market", "data_month", *columns))
-    months = {spec.market: spec.months for spec in QUARTERLY_TABLES}
-    return stage(telco, months, output_folder(spark, output, "telco"))
+    return _stage("telco", layout or TableLayout(spark, data_dir), months, output)
 
 
 def stage_affluence_months(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    market: str = MY_QUARTER.market,
+    months: Sequence[int] = MY_QUARTER.months,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Stage the quarter's affluence bands of MY, the only market that has any."""
-    table = AFFLUENCE.only("market", "data_month", "ifa", "final_affluence")
-    months = {MY_QUARTER.market: MY_QUARTER.months}
-    root = output_folder(spark, output, "affluence")
-    return stage(read_table(spark, data_dir, table), months, root).drop("market")
+    layout = layout or TableLayout(spark, data_dir)
+    return _stage("affluence", layout, {market: months}, output).drop("market")
 
 
 def stage_lifestage_lists(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    months: MarketMonths = QUARTER["lifestage"].months,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """Stage each market's audience lists by month and list, keeping both as columns."""
-    lists = read_table(spark, data_dir, LISTS.only("market", "data_month", "lifestage", "ifa"))
-    months = {spec.market: spec.audience_months for spec in QUARTERLY_TABLES}
-    staged = stage(lists, months, output_folder(spark, output, "lists"), subfolders=["lifestage"])
-    # List names are never null, but Spark reads the folder of an empty name back as null.
-    return staged.fillna({"lifestage": ""})
+    return _stage("lifestage", layout or TableLayout(spark, data_dir), months, output)

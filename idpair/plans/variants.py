@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.operators.bags import COPIES, expand
+from idpair.operators.bags import COPIES, expand, tally
 from idpair.operators.flatten import flat_columns
 from idpair.plans.inputs import read_inputs, read_pairs
 from idpair.plans.spec import MY_QUARTER, WideTableSpec
@@ -34,8 +34,8 @@ def pairs_with_sources(
 ) -> DataFrame:
     """Show a wide table before its carriers are unfolded, with the name of each audience list."""
     spec = replace(spec, list_columns=["lifestage"])
-    inputs = read_inputs(TableLayout(spark, data_dir), spec)
-    enriched = tally_joined_pairs(inputs.pairs, spec, inputs.sources)
+    inputs = read_inputs(TableLayout(spark, data_dir), spec).narrowed()
+    enriched = tally_joined_pairs(inputs.pairs, spec, list(map(tally, inputs.sources)))
     return expand(in_dashboard_order(enriched, spec))
 
 
@@ -44,12 +44,14 @@ def wide_table_weighted(
 ) -> DataFrame:
     """Write each distinct row of a wide table once, with the number of its ``copies``.
 
-    A dashboard that sums ``copies`` shows the same figures as one that counts all the rows.
+    A dashboard that sums ``copies`` shows the same figures as one that counts all the rows. The
+    count is a double, as it can exceed 64 bits. An id still has a row for every combination of its
+    distinct matches.
     """
     inputs = read_inputs(TableLayout(spark, data_dir), spec)
     folder = output_folder(spark, output, "weighted")
     require_absent(spark, folder)
-    bag = tally_wide_rows(inputs)
+    bag = tally_wide_rows(inputs.narrowed())
     distinct = bag.groupBy(*bag.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
     return write_table(distinct, folder)
 

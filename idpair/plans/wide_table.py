@@ -3,8 +3,8 @@
 The dashboard counts rows, so repeats are part of the result and nothing is deduplicated. A pair
 meets every device reported for either of its ids and every source row of its old id, in any of the
 table's months, and each combined row is repeated for all carriers of all rows of that id. An id's
-rows therefore grow with the square of its matches. The build works on tallies, which stay near the
-size of the input, and produces the repeats only while it writes.
+rows therefore grow with the square of its matches. The build works on tallies of the distinct rows,
+and produces the repeats only while it writes.
 """
 
 from collections.abc import Sequence
@@ -13,10 +13,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.operators.bags import attach, expand, explode_pooled, tally
+from idpair.operators.bags import COPIES, attach, expand, tally
 from idpair.operators.flatten import NESTED_COLUMNS, devices_by_id, flat_columns
 from idpair.operators.joins import without_keys
-from idpair.operators.sieve import sieve
+from idpair.plans.forecast import count_matches
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER, TH_QUARTER, WideTableSpec
 from idpair.sources.layouts import Layout, TableLayout
@@ -24,6 +24,13 @@ from idpair.storage.files import require_absent
 from idpair.storage.parquet import write_table
 from idpair.storage.workspace import materialize, output_folder
 
+# A table that is forecast to have more rows is not begun.
+MAX_ROWS = 1e14
+
+
+class TableTooLarge(ValueError):
+    """A wide table has more rows than can be written."""
+
 
 def tally_joined_pairs(
     pairs: DataFrame,
@@ -31,7 +38,7 @@ def tally_joined_pairs(
     sources: Sequence[DataFrame] = (),
     without: DataFrame | None = None,
 ) -> DataFrame:
-    """The pairs with their device records and with every row of ``sources`` for their old id.
+    """The pairs with their device records and with the tallied ``sources`` of their old id.
 
     The ``old_ifa`` listed in ``without`` get no rows but still lend their new devices to others.
     The new side is joined first, so that all other joins share one shuffle by the old id.
@@ -42,23 +49,54 @@ def tally_joined_pairs(
         kept = materialize(without_keys(kept, without, ["old_ifa"]))
 
     bag = tally(kept)
-    by_old_id = [tally(sieve(source, kept, ["old_ifa"])) for source in sources]
     if not spec.own_devices:
-        bag = attach(bag, [devices_by_id(pairs, "new")], "new_ifa", keys_from=kept)
-        by_old_id.insert(0, devices_by_id(pairs, "old", carry=month))
-    return attach(bag, by_old_id, "old_ifa", keys_from=kept)
+        bag = attach(bag, [devices_by_id(pairs, "new")], "new_ifa")
+        sources = [devices_by_id(pairs, "old", carry=month), *sources]
+    return attach(bag, sources, "old_ifa")
 
 
-def tally_wide_rows(inputs: WideInputs, without: DataFrame | None = None) -> DataFrame:
-    """The wide table as rows with ``copies``, leaving out the ``old_ifa`` listed in ``without``."""
-    enriched = tally_joined_pairs(inputs.pairs, inputs.spec, inputs.sources, without)
+def tally_wide_rows(
+    inputs: WideInputs, matches: DataFrame | None = None, without: DataFrame | None = None
+) -> DataFrame:
+    """The wide table as rows with ``copies``, leaving out the ``old_ifa`` listed in ``without``.
+
+    The inputs are read several times, so they should be ``narrowed``. ``matches`` is their stored
+    ``count_matches``, if that is at hand.
+    """
     if inputs.spec.own_carriers:
-        rows = enriched.withColumn(CARRIERS, F.explode_outer(CARRIERS))
+        telco, pool = inputs.telco.withColumn(CARRIERS, F.explode_outer(CARRIERS)), []
     else:
-        rows = explode_pooled(materialize(enriched), CARRIERS, "old_ifa")
+        # The pool of an id is its listed carriers, times the rows that each of its profiles is in.
+        matches = materialize(count_matches(inputs)) if matches is None else matches
+        telco = inputs.telco.drop(CARRIERS)
+        pool = [
+            tally(inputs.telco.select("old_ifa", F.explode(CARRIERS).alias(CARRIERS))),
+            matches.select("old_ifa", F.col("pool_copies").alias(COPIES)),
+        ]
+    sources = [*map(tally, [telco, *inputs.others]), *pool]
+    rows = tally_joined_pairs(inputs.pairs, inputs.spec, sources, without)
     return in_dashboard_order(rows, inputs.spec)
 
 
+def wide_rows(inputs: WideInputs) -> DataFrame:
+    """All rows of the wide table. One that is too large to write fails before it is joined."""
+    inputs = inputs.narrowed()
+    matches = materialize(count_matches(inputs))
+    total = writable_rows(matches, inputs.spec)
+    return expand(tally_wide_rows(inputs, matches), total)
+
+
+def writable_rows(forecast: DataFrame, spec: WideTableSpec) -> float:
+    """The number of rows in a forecast; raises ``TableTooLarge`` if it is over ``MAX_ROWS``."""
+    total = forecast.agg(F.sum("output_rows")).first()[0] or 0
+    if total > MAX_ROWS:
+        raise TableTooLarge(
+            f"{spec.name} would have {total:.3g} rows: set the heaviest ids aside with"
+            " wide_table_size_guard, or store counts with wide_table_weighted"
+        )
+    return total
+
+
 def in_dashboard_order(rows: DataFrame, spec: WideTableSpec) -> DataFrame:
     """Flatten the device records, which travel through the joins whole, and put carriers last."""
     added = rows.drop(*NESTED_COLUMNS, *spec.month_columns, CARRIERS).columns
@@ -73,7 +111,7 @@ def write_wide_table(layout: Layout, spec: WideTableSpec, folder: str | None = N
     inputs = read_inputs(layout, spec)
     folder = output_folder(layout.spark, folder, spec.name)
     require_absent(layout.spark, folder)
-    return write_table(expand(tally_wide_rows(inputs)), folder)
+    return write_table(wide_rows(inputs), folder)
 
 
 def wide_table_my_month(

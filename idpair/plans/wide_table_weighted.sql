@@ -1 +1 @@
-SELECT *, count(*) AS copies FROM (${plans/wide_table_my_quarter}) GROUP BY ALL
+SELECT *, count(*)::DOUBLE AS copies FROM (${plans/wide_table_my_quarter}) GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from idpair.functions.columns import most_frequent, or_zero, sum_where
 from idpair.functions.ids import loosely
 from idpair.operators.bags import COPIES, tally
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import matching
 from idpair.sources.keys import MARKET_MONTH, OWNER_MONTH
 from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO
 from idpair.sources.tables import read_homes, read_table, read_tables, stack
@@ -94,7 +94,7 @@ def _spellings(sources: Mapping[str, DataFrame], pairs: DataFrame, scope: list[s
         rows.select(*scope, "ifa", F.lit(name).alias("source")) for name, rows in sources.items()
     ).dropna(subset="ifa")
     wanted = pairs.withColumn("tidy", loosely("old_ifa"))
-    ids = sieve(ids.withColumn("tidy", loosely("ifa")), wanted, ["tidy", *scope])
+    ids = matching(ids.withColumn("tidy", loosely("ifa")), wanted, ["tidy", *scope])
     forms = F.array_distinct(F.array("ifa", "tidy"))
     as_written = F.col("spelling") == F.col("ifa")
     flags = (F.max(F.when(F.col("source") == name, as_written)).alias(name) for name in sources)

@@ -1,15 +1,18 @@
 """The two ways in which monthly sources are stored, behind one way to read them."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.sources.schemas import LIFESTAGES, Table
+from idpair.sources.schemas import Table
 from idpair.sources.tables import declared_columns, stack, table_path
 from idpair.storage.files import glob
+from idpair.storage.parquet import no_rows
 
 # Plain column names and how suppliers spell them. A job may ask for either.
 SUPPLIER_SPELLINGS = {
@@ -17,6 +20,9 @@ SUPPLIER_SPELLINGS = {
     "home_average_days_per_month": "home_average_days/month",
 }
 
+# What each placeholder of a path template stands for.
+PLACEHOLDERS = {"market": "[^/]+?", "month": r"\d{6}", "lifestage": "[^/]*?"}
+
 
 class Layout(Protocol):
     """Where the sources of a wide table come from."""
@@ -31,56 +37,79 @@ class Layout(Protocol):
 class TableLayout:
     """One table per source, in which market, month and list name are columns.
 
-    A table's files are listed once, so everything built from one layout sees the same files.
+    A table's files are listed once, so everything built from one layout sees the same files. With
+    ``landed_before``, a UTC time, the tables that record landings are read as they stood then.
     """
 
     spark: SparkSession
     data_dir: str
+    landed_before: str | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, table: Table, market: str, months: Sequence[int]) -> DataFrame:
         """Filter the table; a table without a ``market`` column belongs to one market already."""
         if table.name not in self._opened:
             self._opened[table.name] = self.spark.read.parquet(table_path(self.data_dir, table))
-        rows = declared_columns(self._opened[table.name], table, table.name)
+        rows = self._opened[table.name]
+        if self.landed_before and "landed_at" in rows.columns:
+            rows = rows.where(F.col("landed_at") < F.lit(self.landed_before).cast("timestamp_ntz"))
+        rows = declared_columns(rows, table, table.name)
         if "market" in table.schema.names:
             rows = rows.where(F.col("market") == market)
         return rows.where(F.col("data_month").isin(*months))
 
 
+class Delivery(NamedTuple):
+    """A supplier's folder and what its path says; ``None`` where the template says nothing."""
+
+    path: str
+    market: str | None
+    data_month: int | None
+    lifestage: str | None
+
+
 @dataclass(frozen=True)
 class FolderLayout:
     """One folder per delivery, as suppliers publish them: market, month and list are in the path.
 
     ``templates`` maps a table name to a path with the placeholders ``{market}``, ``{month}`` and,
     for audience lists, ``{lifestage}``. A path may end in a file pattern such as ``/*``. Folders
-    are read in place, and what their paths say comes back as columns.
+    are read in place, and what their paths say comes back as columns. Every list that is found
+    counts. A month without any folder is an error, unless ``allow_missing`` is set.
     """
 
     spark: SparkSession
     templates: Mapping[str, str]
-    lifestages: Sequence[str] = LIFESTAGES
+    allow_missing: bool = False
 
     def read(self, table: Table, market: str, months: Sequence[int]) -> DataFrame:
-        """Stack the months' folders. Single lists may be absent, a whole month may not."""
-        return stack(
-            self._read_folder(table, path, labels)
-            for month in months
-            for path, labels in self._folders(table, market, month).items()
-        )
-
-    def _folders(self, table: Table, market: str, month: int) -> dict[str, dict[str, object]]:
-        template = self.templates[table.name]
-        per_list = "{lifestage}" in template
-        lists = [{"lifestage": name} for name in self.lifestages] if per_list else [{}]
-        folders = {}
-        for label in lists:
-            path = template.format(market=market, month=month, **label)
-            if glob(self.spark, path):
-                folders[path] = {"market": market, "data_month": month, **label}
-        if not folders:
-            raise FileNotFoundError(f"{table.name}: nothing for {market} {month} at {template}")
-        return folders
+        """Stack the months' folders."""
+        folders = []
+        for month in months:
+            found = self.deliveries(table, market=market, month=month)
+            if not found and not self.allow_missing:
+                template = self.templates[table.name]
+                raise FileNotFoundError(f"{table.name}: nothing for {market} {month} at {template}")
+            for path, *_, lifestage in found:
+                named = {} if lifestage is None else {"lifestage": lifestage}
+                labels = {"market": market, "data_month": month, **named}
+                folders.append(self._read_folder(table, path, labels))
+        return stack(folders) if folders else no_rows(self.spark, table.schema)
+
+    def deliveries(self, table: Table, **fixed: object) -> list[Delivery]:
+        """The table's folders: all of them, or those of a ``market`` or a ``month``."""
+        template = self.templates[table.name].rstrip("/")
+        pattern, found = _path_pattern(template), {}
+        for path in glob(self.spark, template.format(**dict.fromkeys(PLACEHOLDERS, "*") | fixed)):
+            if match := pattern.search(path):
+                said = match.groupdict()
+                literal = {name: re.sub(r"[][{}*?\\]", r"\\\g<0>", said[name]) for name in said}
+                found[template.format(**literal)] = (
+                    said.get("market"),
+                    int(said["month"]) if "month" in said else None,
+                    _list_name(said["lifestage"]) if "lifestage" in said else None,
+                )
+        return [Delivery(path, *labels) for path, labels in found.items()]
 
     def _read_folder(self, table: Table, path: str, labels: Mapping[str, object]) -> DataFrame:
         asked = {SUPPLIER_SPELLINGS.get(name, name): name for name in table.schema.names}
@@ -90,3 +119,26 @@ class FolderLayout:
             .withColumns({name: F.lit(value) for name, value in labels.items()})
         )
         return declared_columns(rows, table, path)
+
+
+def _path_pattern(template: str) -> re.Pattern:
+    """Reads the placeholders' values off the end of a path. Hidden names are no deliveries."""
+    if "{" not in template:
+        return re.compile("")
+    tail = template[template.rfind("/", 0, template.index("{")) + 1 :]
+    pattern, seen = "/", set()
+    for part in re.split(r"(\{\w+\}|[*?])", tail):
+        name = part[1:-1]
+        if part in seen:
+            pattern += f"(?P={name})"
+        elif part.startswith("{"):
+            pattern += f"(?!(?<=/)[_.])(?P<{name}>{PLACEHOLDERS[name]})"
+            seen.add(part)
+        else:
+            pattern += {"*": "[^/]*", "?": "[^/]"}.get(part, re.escape(part))
+    return re.compile(f"{pattern}$")
+
+
+def _list_name(step: str) -> str:
+    """Paths percent-encode odd characters, and Spark has a word of its own for an empty name."""
+    return "" if step == "__HIVE_DEFAULT_PARTITION__" else unquote(step)

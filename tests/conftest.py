@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from idpair.operators import joins, proximity, sieve
+from idpair.operators import joins, proximity
 from idpair.session import settings
 from tests.messy import messy_rows
 from tests.tables import write_tables
@@ -33,6 +33,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,10 +76,8 @@ def no_broadcasts(spark):
 
 
 @pytest.fixture
-def as_if_huge(spark, no_broadcasts, monkeypatch):
-    """Send small tables down the paths of huge ones: salted joins, no Bloom filter, large sets."""
+def as_if_huge(no_broadcasts, monkeypatch):
+    """Send small tables down the paths of huge ones: salted joins, grids and large sets."""
     monkeypatch.setattr(joins, "HEAVY_ROWS", 3)
     monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(proximity, "FEW_POINTS", 2)
-    with settings(spark, {sieve.WORDS_SETTING: "4"}):
-        yield

@@ -3,10 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from idpair.operators import joins
 from idpair.operators.bags import COPIES, expand
-from idpair.operators.joins import balanced_join, heavy_keys, lookup_join, without_keys
-from idpair.operators.sieve import WORDS_SETTING, sieve
+from idpair.operators.fan_out import fan_out_join
+from idpair.operators.joins import (
+    balanced_join,
+    heavy_keys,
+    lookup_join,
+    matching,
+    repeated_join,
+    without_keys,
+)
 from idpair.session import settings
 from tests.comparison import bag
 
@@ -46,9 +52,7 @@ def assert_balanced(rows, total):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("most_salted", [1, 1000])
-def test_lookup_join_equals_a_plain_join(left, right, as_if_huge, monkeypatch, how, most_salted):
-    monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", most_salted)
+def test_lookup_join_equals_a_plain_join(left, right, as_if_huge, how):
     assert heavy_keys(left, ["key"]) is not None
     assert bag(lookup_join(left, [right], ["key"], how)) == bag(left.join(right, "key", how))
 
@@ -83,14 +87,21 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark, fixed_tasks):
     assert_balanced(rows, sum(counts.values()))
 
 
-@pytest.mark.parametrize(("words", "most_kept"), [(1, 20_000), (100, 3_000), (2**20, 1_010)])
-def test_a_sieve_of_any_size_keeps_every_wanted_row(spark, no_broadcasts, words, most_kept):
-    with settings(spark, {WORDS_SETTING: str(words)}):
-        kept = sieve(spark.range(20_000), spark.range(0, 20_000, 20), ["id"]).collect()
-    assert len(set(kept)) == len(kept) <= most_kept
-    assert {row.id for row in kept} >= set(range(0, 20_000, 20))
+def test_matching_equals_a_semi_join(left, right, as_if_huge):
+    assert bag(matching(left, right, ["key"])) == bag(left.join(right, "key", "left_semi"))
 
 
-def test_a_sieve_refuses_keys_that_would_hash_differently(left, right):
-    with pytest.raises(TypeError, match="key"):
-        sieve(left, right, ["key"])
+def test_a_repeated_join_equals_a_plain_join(left, right, as_if_huge):
+    assert bag(repeated_join(left, ["key"])(right)) == bag(left.join(right, "key"))
+
+
+def test_a_fan_out_join_equals_plain_left_joins(left, right, as_if_huge):
+    left, third = left.withColumn("key", left.key.cast("long")), right.toDF("key", "c")
+    expected = left.join(right, "key", "left").join(third, "key", "left")
+    assert bag(fan_out_join(left, [right, third], "key")) == bag(expected)
+
+
+def test_any_number_of_keys_can_be_heavy(spark, as_if_huge):
+    rows = spark.range(6000).select((F.col("id") % 1500).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert rows.where(heavy_keys(rows, ["key"])).count() == 6000

@@ -118,3 +118,11 @@ def test_a_wide_table_from_supplier_folders_keeps_what_their_paths_say(deliverie
 def test_a_month_that_was_not_delivered_is_an_error(deliveries):
     with pytest.raises(FileNotFoundError, match="lifestage_lists: nothing for TH 202101"):
         deliveries.read(LISTS, "TH", [202012, 202101])
+
+
+def test_every_list_is_read_whatever_its_name(spark, tmp_path):
+    folders = {"single": "single", "new_[list]*": "new_[list]*", "a%2Fb": "a/b"}
+    for folder in [*folders, "_draft"]:
+        write_file(tmp_path / folder / "202101" / "0.parquet", LISTS.only("ifa"), [{"ifa": folder}])
+    layout = FolderLayout(spark, {LISTS.name: f"{tmp_path}/{{lifestage}}/{{month}}/*"})
+    assert dict(layout.read(LISTS, "MY", [202101]).select("ifa", "lifestage").collect()) == folders

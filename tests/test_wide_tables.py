@@ -6,17 +6,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from idpair.plans.editions import compare_editions, edition_diff
 from idpair.plans.forecast import forecast_rows
 from idpair.plans.inputs import read_inputs
 from idpair.plans.runner import Build, Progress, run_builds, run_steps
 from idpair.plans.size_guard import wide_table_size_guard
 from idpair.plans.spec import MY_MONTH, MY_QUARTER, TH_QUARTER, WideTableSpec
 from idpair.plans.staging import stage_lifestage_lists, stage_telco_months
-from idpair.plans.wide_table import wide_table_my_month, wide_table_my_quarter, write_wide_table
+from idpair.plans.variants import wide_table_weighted
+from idpair.plans.wide_table import (
+    TableTooLarge,
+    wide_table_my_month,
+    wide_table_my_quarter,
+    write_wide_table,
+)
+from idpair.reports.measures import measures
 from idpair.sources.layouts import TableLayout
 from idpair.sources.schemas import SchemaError
-from idpair.storage.parquet import add_files
-from idpair.storage.versioned import VersionedTable
 from tests.comparison import bag
 from tests.tables import band, device, entry, files_below, home, pair, profile, rewrite
 
@@ -121,14 +127,52 @@ def test_the_guard_sets_aside_an_id_with_more_rows_than_64_bits_can_count(spark,
     assert dict(set_aside.collect()) == pytest.approx({"flood": enriched**2, "over": 5})
 
 
+def test_a_flood_can_be_counted_but_is_not_written(spark, tables, output):
+    data_dir = tables(
+        pairs=[pair("flood", f"new {number}") for number in range(200)],
+        telco=[profile("flood", ["Redtel"])] * 200,
+        affluence=[band("flood", "low")] * 200,
+        lists=[entry("flood")] * 200,
+    )
+    weighted = wide_table_weighted(spark, data_dir).collect()
+    assert sum(row.copies for row in weighted) == pytest.approx(200.0**10)
+    with pytest.raises(TableTooLarge, match="1.02e.23 rows"):
+        wide_table_my_quarter(spark, data_dir, output)
+    assert not Path(output).exists()
+
+
+def test_measures_tell_moves_from_the_rows_that_joins_make(spark, tables):
+    pairs = [pair("a", vendor, old=device(vendor), new=device(vendor)) for vendor in "PQ"]
+    inputs = read_inputs(TableLayout(spark, tables(pairs=pairs)), MY_MONTH)
+    total = measures(inputs).where("dimension = 'total'").first()
+    assert (total.moves, total.vendor_loyalty) == (2, 1)
+    assert (total.table_rows, total.row_vendor_loyalty) == (4, 0.5)
+
+
+def test_editions_differ_where_late_rows_landed(spark, tables, output):
+    late, odd = {"landed": "2021-04-08"}, device(price=float("nan"))
+    pairs = [pair(ifa, f"new {ifa}", old=odd) for ifa in ("same", "again", "revised", None)]
+    pairs += [pair("new", "x", **late), pair(None, "y", **late)]
+    telco = [profile("again"), profile("again", **late), profile("revised", ["A"], "F", **late)]
+    assert set(bag(edition_diff(spark, tables(pairs=pairs, telco=telco), output))) == {
+        ("again", 1, 2, 1, 0, ""),
+        ("revised", 1, 1, 1, 1, "cellular_carriers,gender"),
+        ("new", 0, 1, 1, 0, None),
+        (None, 1, 2, 1, 0, "new_ifa"),
+    }
+    spark.read.parquet(f"{output}/later").drop("gender").write.parquet(f"{output}/narrow")
+    with pytest.raises(SchemaError, match="gender"):
+        compare_editions(spark, f"{output}/narrow", f"{output}/later")
+
+
 def test_a_second_run_skips_finished_tables_and_rebuilds_a_half_written_one(spark, tables, output):
     layout = TableLayout(spark, tables(pairs=[pair("a", "x"), pair("b", "y", month=202102)]))
     first, second = (Build(spec, f"{output}/{spec.name}") for spec in (MY_MONTH, MY_QUARTER))
     for step in run_steps(layout, [first, second]):
-        if step == (second, Progress.BEGUN):
+        if step == (second, Progress.WRITTEN):
             break
-    (begun,) = Path(second.folder).iterdir()
-    add_files(VersionedTable(spark, first.folder).read(), str(begun))
+    assert not Path(second.folder).exists()
+    spark.read.parquet(first.folder).write.parquet(second.folder)
     finished_files = files_below(first.folder)
 
     report = run_builds(layout, [first, second])
@@ -137,6 +181,7 @@ def test_a_second_run_skips_finished_tables_and_rebuilds_a_half_written_one(spar
         (MY_QUARTER.name, False, 2): 1,
     }
     assert files_below(first.folder) == finished_files
+    assert bag(spark.read.parquet(second.folder)) == bag(write_wide_table(layout, MY_QUARTER))
 
     changed = Build(replace(MY_MONTH, months=[202102]), first.folder)
     assert next(run_steps(layout, [changed])) == (changed, Progress.BEGUN)
