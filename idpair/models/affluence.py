@@ -7,7 +7,7 @@ from idpair.dimensions.homes import best_homes
 from idpair.functions.columns import greatest_row
 from idpair.functions.geo import geohash_cell
 from idpair.functions.ids import loosely
-from idpair.models.features import describe_ids, is_held_out
+from idpair.models.features import carrier_sets, describe_ids, is_held_out
 from idpair.models.learners import classify
 from idpair.sources.keys import ID
 from idpair.sources.schemas import AFFLUENCE, TELCO
@@ -33,9 +33,10 @@ def impute_bands(telco: DataFrame, affluence: DataFrame, homes: DataFrame) -> Da
         "area": loosely("area"),
         "cell": loosely(geohash_cell("home_geohash6", 5)),
     }
-    features = ["age", "activity", "carrier", "fastest", "slowest", *places]
+    features = ["age", "activity", "carrier_set", "fastest", "slowest", *places]
     ids = materialize(
         describe_ids(telco)
+        .join(carrier_sets(telco), ID, "left")
         .join(best_homes(homes), ID, "left")
         .join(known_bands, ID, "left")
         .withColumns(places)

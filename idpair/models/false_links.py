@@ -12,15 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idpair.functions.ids import ZERO_ID
 from idpair.identity.home_distance import home_distances, tracked_links
-from idpair.models.features import describe_ids
+from idpair.models.features import carrier_sets, describe_ids
 from idpair.operators.flatten import SIDES
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import lookup_join, matching
 from idpair.operators.profiles import memberships
-from idpair.operators.sieve import sieve
 from idpair.sources.keys import HOUSEHOLD, ID, LINK
 from idpair.sources.schemas import HOUSEHOLDS, PAIRS, TELCO
-from idpair.sources.tables import read_homes, read_tables
+from idpair.sources.tables import read_homes, read_tables, stack_padded
 from idpair.storage.workspace import materialize
 
 SAME_HOME_KM = 1.0
@@ -62,11 +62,13 @@ def compare_ids(
     """Each link with the comparisons of ``EXPECTED_AGREEMENT``; null where a side is unknown."""
     linked = links.withColumn("ifa", F.explode(F.array("old_ifa", "new_ifa")))
     members = memberships(households).withColumnRenamed("old_ifa", "ifa")
-    members = materialize(sieve(members, linked, ID).distinct())
+    members = materialize(matching(members, linked, ID).distinct())
+    telco = matching(telco, linked, ID)
     people = materialize(
-        describe_ids(sieve(telco, linked, ID))
+        describe_ids(telco)
+        .join(carrier_sets(telco), ID, "left")
         .join(members.groupBy(*ID).agg(F.count("*").alias("households")), ID, "full")
-        .select(*ID, F.struct("gender", "age", "carrier", "households").alias("person"))
+        .select(*ID, F.struct("gender", "age", "carrier_set", "households").alias("person"))
     )
 
     rows = home_distances(links, homes)
@@ -81,7 +83,8 @@ def compare_ids(
         "distance_km",
         (F.col("distance_km") <= SAME_HOME_KM).alias("same_home"),
         "same_household",
-        *((old[name] == new[name]).alias(f"same_{name}") for name in ("gender", "age", "carrier")),
+        *((old[name] == new[name]).alias(f"same_{name}") for name in ("gender", "age")),
+        F.arrays_overlap(old["carrier_set"], new["carrier_set"]).alias("same_carrier"),
     )
 
 
@@ -125,10 +128,17 @@ def fit_mixture(compared: DataFrame, iterations: int = 200) -> Mixture:
 def score_links(
     pairs: DataFrame, telco: DataFrame, homes: DataFrame, households: DataFrame
 ) -> DataFrame:
-    """Every link between two different tracked ids, with its comparisons and its ``score``."""
-    links = tracked_links(pairs).where(F.col("old_ifa") != F.col("new_ifa"))
+    """Every distinct link with its comparisons and its ``score``, or the ``reason`` it has none."""
+    old, new = F.col("old_ifa"), F.col("new_ifa")
+    links = tracked_links(pairs).where(old != new)
     compared = materialize(compare_ids(links, telco, homes, households))
-    return compared.withColumn("score", fit_mixture(compared).score())
+    reason = (
+        F.when(old.isNull() | new.isNull(), "missing_id")
+        .when((old == ZERO_ID) | (new == ZERO_ID), "zero_id")
+        .when(old == new, "same_id")
+    )
+    unscored = pairs.select(*LINK, reason.alias("reason")).dropna(subset="reason").distinct()
+    return stack_padded([compared.withColumn("score", fit_mixture(compared).score()), unscored])
 
 
 def false_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:

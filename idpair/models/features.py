@@ -33,10 +33,10 @@ def log_band(amount: ColumnOrName, bands_per_doubling: int = 1) -> Column:
 def describe_ids(telco: DataFrame, by: Sequence[str] = tuple(ID)) -> DataFrame:
     """One row of numbers per tracked id, or whatever else ``by`` names.
 
-    ``gender``, ``age`` and ``carrier`` (the first listed) are codes of the newest known label,
-    equal where labels differ only in case or padding. ``carriers`` is the most listed at once, up
-    to 3; ``fastest`` and ``slowest`` rank the mobile networks used; ``activity`` is the band of the
-    most ad requests. Spark aggregates numbers in a hash table, where text would need two sorts.
+    ``gender`` and ``age`` are codes of the newest known label, equal where labels differ only in
+    case or padding. ``carriers`` is the most listed at once; ``fastest`` and ``slowest`` rank the
+    mobile networks used; ``activity`` is the band of the most ad requests. Spark aggregates numbers
+    in a hash table, where text would need two sorts.
     """
     network = F.nullif(F.array_position(F.lit(NETWORKS), loosely("connection_type")), F.lit(0))
     return (
@@ -46,8 +46,7 @@ def describe_ids(telco: DataFrame, by: Sequence[str] = tuple(ID)) -> DataFrame:
         .agg(
             _newest_code("gender").alias("gender"),
             _newest_code("age_cat").alias("age"),
-            _newest_code(F.get("cellular_carriers", 0)).alias("carrier"),
-            F.least(or_zero(F.max(F.array_size("cellular_carriers"))), F.lit(3)).alias("carriers"),
+            or_zero(F.max(F.array_size("cellular_carriers"))).alias("carriers"),
             F.max("network").alias("fastest"),
             F.min("network").alias("slowest"),
             log_band(F.max("ad_requests")).alias("activity"),
@@ -55,6 +54,21 @@ def describe_ids(telco: DataFrame, by: Sequence[str] = tuple(ID)) -> DataFrame:
     )
 
 
+def carrier_sets(telco: DataFrame) -> DataFrame:
+    """Per tracked id, the sorted ``carrier_set`` of all its rows in the last month that has any."""
+    seen = F.collect_set(F.struct("data_month", "carrier"))
+    newest = F.filter("seen", lambda entry: entry["data_month"] == F.col("last_month"))
+    return (
+        telco.where(is_tracked("ifa"))
+        .select(*ID, "data_month", F.explode("cellular_carriers").alias("carrier"))
+        .withColumn("carrier", loosely("carrier"))
+        .where(~F.col("carrier").isin(*NOT_KNOWN))
+        .groupBy(*ID)
+        .agg(seen.alias("seen"), F.max("data_month").alias("last_month"))
+        .select(*ID, F.sort_array(newest["carrier"]).alias("carrier_set"))
+    )
+
+
 def _newest_code(label: ColumnOrName) -> Column:
     """Aggregate: with the month above the code in one number, the greatest is the newest."""
     tidy = loosely(label)

@@ -1,18 +1,18 @@
 """Linear models over categorical features.
 
 Values are hashed, so there is no vocabulary to collect, and a null or unseen value has no effect.
-Examples with equal features are merged into one weighted row first, so an iteration costs far less
-than a pass over the examples.
+A list gives one feature per element. Examples with equal features are merged into one weighted row
+first, so an iteration costs far less than a pass over the examples.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.storage.workspace import materialize
@@ -39,9 +39,8 @@ def classify(
     )
     merged = examples.groupBy(*features, "label").agg(F.count("*").alias("weight"))
     training = merged.unionByName(prior, allowMissingColumns=True)
-    hasher = _hasher(features, CLASSIFIER_SLOTS)
-    model = _fit(LogisticRegression(maxIter=40, tol=1e-5), training, hasher)
-    scored = model.transform(hasher.transform(rows))
+    model = _fit(LogisticRegression(maxIter=40, tol=1e-5), training, features, CLASSIFIER_SLOTS)
+    scored = model.transform(_hashed(rows, features, CLASSIFIER_SLOTS))
     return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 
@@ -50,24 +49,30 @@ def regress(examples: DataFrame, rows: DataFrame, features: Sequence[str]) -> Da
     training = examples.groupBy(*features).agg(
         F.avg("label").alias("label"), F.count("*").alias("weight")
     )
-    hasher = _hasher(features, REGRESSION_SLOTS)
-    model = _fit(LinearRegression(solver="normal"), training, hasher)
+    model = _fit(LinearRegression(solver="normal"), training, features, REGRESSION_SLOTS)
     if model is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))
-    return model.transform(hasher.transform(rows)).drop("features")
+    return model.transform(_hashed(rows, features, REGRESSION_SLOTS)).drop("features")
 
 
-def _fit(learner: Estimator, training: DataFrame, hasher: FeatureHasher) -> Model | None:
+def _fit(
+    learner: Estimator, training: DataFrame, features: Sequence[str], slots: int
+) -> Model | None:
     training = materialize(training)
     (examples,) = training.agg(F.sum("weight")).first()
     if not examples:
         return None
     learner.setParams(weightCol="weight", regParam=PRIOR_STRENGTH / examples, standardization=False)
-    return learner.fit(hasher.transform(training))
+    return learner.fit(_hashed(training, features, slots))
 
 
-def _hasher(features: Sequence[str], slots: int) -> FeatureHasher:
-    names = list(features)
-    return FeatureHasher(
-        inputCols=names, categoricalCols=names, outputCol="features", numFeatures=slots
-    )
+def _hashed(rows: DataFrame, features: Sequence[str], slots: int) -> DataFrame:
+    types = dict(rows.dtypes)
+
+    def terms(name: str) -> Column:
+        values = F.col(name) if types[name].startswith("array") else F.array(name)
+        known = F.array_compact(F.coalesce(values.cast("array<string>"), F.array()))
+        return F.transform(known, lambda value: F.concat(F.lit(f"{name}="), value))
+
+    hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots)
+    return hasher.transform(rows.withColumn("_terms", F.concat(*map(terms, features)))).drop("_terms")

@@ -229,8 +229,21 @@ def test_links_between_different_people_get_the_highest_scores(spark, tables):
     assert scored.score.mean() == pytest.approx(0.1, abs=0.03)
 
 
-def test_every_link_between_two_tracked_ids_is_scored(spark, messy_dir):
-    scored = false_link_scores(spark, messy_dir)
+def test_a_carrier_counts_wherever_it_is_listed(spark, tables):
+    lists = {"a": ["A", "B"], "reordered": ["B", "A"], "last": ["C", None, " b"], "other": ["C"]}
+    pairs = [pair("a", ifa) for ifa in list(lists)[1:]]
+    data_dir = tables(pairs=pairs, telco=[profile(*entry) for entry in lists.items()])
+    scored = {row.new_ifa: row for row in false_link_scores(spark, data_dir).collect()}
+    assert [scored[ifa].same_carrier for ifa in list(lists)[1:]] == [True, True, False]
+    assert scored["reordered"].score == scored["last"].score < scored["other"].score
+
+
+def test_every_link_has_a_score_or_a_reason(spark, messy_dir):
+    links = false_link_scores(spark, messy_dir)
+    every_link = "SELECT DISTINCT market, old_ifa, new_ifa FROM device_pairs"
+    assert_matches_sql(links.select("market", "old_ifa", "new_ifa"), every_link, messy_dir)
+
+    scored = links.where("reason IS NULL")
     sql = f"""
         WITH members AS (
             FROM ({definition_sql("dimensions/household_member_rows")})
