@@ -30,6 +30,7 @@ from idpair.models.next_vendor import next_vendor_model
 from idpair.models.propensity import switch_propensity
 from idpair.models.segments import area_segments
 from idpair.plans.aligned import flat_pairs_by_row, wide_table_month_aligned
+from idpair.plans.editions import edition_diff
 from idpair.plans.forecast import output_size_forecast
 from idpair.plans.point_in_time import enrich_as_of
 from idpair.plans.runner import run_markets_with_restart
@@ -57,6 +58,7 @@ from idpair.reports.handsets import handset_age_at_switch, top_next_models
 from idpair.reports.households import household_switching
 from idpair.reports.lifestages import lifestage_overlap, lifestage_vendor_affinity
 from idpair.reports.long_run import model_long_run_share
+from idpair.reports.masking import masked_switch_export
 from idpair.reports.measures import dashboard_measures
 from idpair.reports.platforms import platform_os_migration
 from idpair.reports.prices import price_moves_by_affluence
@@ -79,6 +81,7 @@ _IN_LISTING_ORDER: tuple[Job, ...] = (
     run_markets_with_restart,
     output_size_forecast,
     wide_table_size_guard,
+    edition_diff,
     wide_table_weighted,
     wide_table_own_rows,
     wide_table_month_aligned,
@@ -129,6 +132,7 @@ _IN_LISTING_ORDER: tuple[Job, ...] = (
     cell_catchment,
     household_switching,
     lost_owner_lists,
+    masked_switch_export,
     # Identity
     identity_clusters,
     current_id_resolution,

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from idpair.functions.ids import is_tracked
 from idpair.operators.bags import COPIES, tally
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import lookup_join, matching
 from idpair.operators.profiles import telco_by_month, with_carrier
-from idpair.operators.sieve import sieve
 from idpair.operators.switches import NEW_VENDOR, count_switches, switched_ids, switches
 from idpair.reports.vendors import outcome_totals
 from idpair.sources.keys import ID, ID_MONTH, LINK, MARKET_MONTH, OWNER_MONTH
@@ -65,7 +64,7 @@ def _carriers_around_switches(pairs: DataFrame, telco: DataFrame) -> DataFrame:
     """
     linked = pairs.withColumn("ifa", F.explode(F.array("old_ifa", "new_ifa")))
     histories = (
-        with_carrier(sieve(telco.where(is_tracked("ifa")), linked, ID))
+        with_carrier(matching(telco.where(is_tracked("ifa")), linked, ID))
         .dropna(subset="carrier")
         .groupBy(*ID)
         .agg(F.sort_array(F.collect_set(F.struct("data_month", "carrier"))).alias("history"))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import greatest_row, or_zero, sum_where
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import lookup_join, matching
 from idpair.operators.profiles import memberships
-from idpair.operators.sieve import sieve
 from idpair.operators.switches import NEW_NAME, NEW_VENDOR, OLD_NAME, count_switches
 from idpair.sources.keys import HOUSEHOLD, OWNER, OWNER_MONTH
 from idpair.sources.schemas import HOUSEHOLDS, PAIRS
@@ -19,7 +18,7 @@ TOTALS = ("member_ids", "switches", "new_vendors", "handed_down")
 def household_totals(pairs: DataFrame, households: DataFrame) -> DataFrame:
     """Members, switches, distinct new vendors and handed-down handsets of every household."""
     members = memberships(households)
-    theirs = sieve(pairs, members, OWNER)
+    theirs = matching(pairs, members, OWNER)
     moves = materialize(
         count_switches(theirs, OWNER_MONTH, old=OLD_NAME, new=NEW_NAME, new_vendor=NEW_VENDOR)
     )

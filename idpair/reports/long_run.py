@@ -5,15 +5,10 @@ that nobody has left are both spread evenly, so the shares are proportional to t
 ``weight = 1 + DAMPING * inflow(weight)`` and neither group needs a term of its own.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.functions.columns import or_zero
-from idpair.operators.joins import lookup_join
+from idpair.operators.joins import lookup_join, repeated_join
 from idpair.reports.handsets import model_flows
 from idpair.sources.schemas import PAIRS
 from idpair.sources.tables import read_table
@@ -21,80 +16,52 @@ from idpair.storage.workspace import materialize
 
 DAMPING = 0.85
 
-# The most flows between models that one task is asked to solve.
-MAX_FLOWS_PER_TASK = 1_000_000
+# So many steps run as one job, after which the weights are stored and compared with the last ones.
+STEPS_PER_PASS = 12
+
+MODEL = ["old_name", "market"]
 
 
-def long_run_shares(
-    flows: DataFrame, tolerance: float = 1e-13, max_flows_per_task: int = MAX_FLOWS_PER_TASK
-) -> DataFrame:
+def long_run_shares(flows: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each market's ``long_run_share`` per ``device_name``, from its ``model_flows``.
 
-    Flows grow with the number of models, not of people. While no market has more of them than a
-    task may hold, each market is solved in one task; otherwise every step is a distributed join.
+    Every step is a join and a sum. They end once a pass moves no weight by more than ``tolerance``
+    of itself; the error that is then left is several times smaller.
     """
-    flows = materialize(flows)
-    crowded = flows.groupBy("market").count().where(F.col("count") > max_flows_per_task)
-    solve = _solve_in_tasks if crowded.isEmpty() else _solve_by_joins
-    return solve(flows, tolerance)
-
-
-def _steps_needed(tolerance: float) -> int:
-    return math.ceil(math.log(tolerance) / math.log(DAMPING))
-
-
-def _solve_in_tasks(flows: DataFrame, tolerance: float) -> DataFrame:
-    steps = _steps_needed(tolerance)
-
-    def solve(market: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([market.old_name, market.new_name]))
-        origin, destination = np.split(codes, 2)
-        switches = market.switches.to_numpy(float)
-        part = switches / np.bincount(origin, switches)[origin]
-        weight = np.ones(len(names))
-        for _ in range(steps):
-            weight = 1 + DAMPING * np.bincount(destination, weight[origin] * part, len(names))
-        shares = {"device_name": names, "long_run_share": weight / weight.sum()}
-        return pd.DataFrame({"market": market.market.iloc[0], **shares})
-
-    schema = "market string, device_name string, long_run_share double"
-    return flows.groupBy("market").applyInPandas(solve, schema)
-
-
-def _solve_by_joins(flows: DataFrame, tolerance: float) -> DataFrame:
-    origin = ["old_name", "market"]
-    leavers = flows.groupBy(*origin).agg(F.sum("switches").alias("leavers"))
-    parts = lookup_join(flows, [leavers], origin)
-    parts = materialize(parts.withColumn("part", F.col("switches") / F.col("leavers")))
-
-    names = F.explode(F.array("old_name", "new_name")).alias("device_name")
-    start = F.lit(1 / (1 - DAMPING)).alias("weight")
-    weights = materialize(flows.select("market", names, start).distinct())
-    for _ in range(_steps_needed(tolerance)):
-        weights = materialize(_next_weights(parts, weights))
-        if weights.where(F.col("change") > tolerance * F.col("weight")).isEmpty():
+    transitions = materialize(_transitions(materialize(flows)))
+    meet = repeated_join(transitions, MODEL)
+    stored = transitions.select(*MODEL, F.lit(1 / (1 - DAMPING)).alias("weight")).distinct()
+    inflow = F.sum(F.col("weight") * F.col("part"))
+    while True:
+        weights = earlier = stored
+        for _ in range(STEPS_PER_PASS):
+            arrivals = meet(weights).groupBy(F.col("new_name").alias("old_name"), "market")
+            weights = arrivals.agg((1 + DAMPING * inflow).alias("weight"))
+        stored = materialize(weights)
+        compared = stored.join(earlier.withColumnRenamed("weight", "earlier"), MODEL)
+        if compared.where(F.abs(F.col("earlier") / F.col("weight") - 1) > tolerance).isEmpty():
             break
 
-    totals = weights.groupBy("market").agg(F.sum("weight").alias("total"))
-    return lookup_join(weights, [totals], ["market"]).select(
-        "market", "device_name", (F.col("weight") / F.col("total")).alias("long_run_share")
+    totals = stored.groupBy("market").agg(F.sum("weight").alias("total"))
+    return lookup_join(stored, [totals], ["market"]).select(
+        "market",
+        F.col("old_name").alias("device_name"),
+        (F.col("weight") / F.col("total")).alias("long_run_share"),
     )
 
 
-def _next_weights(parts: DataFrame, weights: DataFrame) -> DataFrame:
-    origins = weights.select("market", F.col("device_name").alias("old_name"), "weight")
-    inflows = (
-        lookup_join(parts, [origins], ["old_name", "market"])
-        .groupBy("market", F.col("new_name").alias("device_name"))
-        .agg(F.sum(F.col("weight") * F.col("part")).alias("inflow"))
-    )
-    updated = 1 + DAMPING * or_zero("inflow")
-    return weights.join(inflows, ["device_name", "market"], "left").select(
-        "market",
-        "device_name",
-        F.abs(updated - F.col("weight")).alias("change"),
-        updated.alias("weight"),
+def _transitions(flows: DataFrame) -> DataFrame:
+    """The ``part`` of each model's leavers that go to each model.
+
+    Every model also sends nothing to itself, so that one without any inflow stays in the sums.
+    """
+    leavers = flows.groupBy(*MODEL).agg(F.sum("switches").alias("leavers"))
+    parts = lookup_join(flows, [leavers], MODEL).select(
+        *MODEL, "new_name", (F.col("switches") / F.col("leavers")).alias("part")
     )
+    models = flows.select(F.explode(F.array("old_name", "new_name")).alias("old_name"), "market")
+    stays = models.distinct().withColumns({"new_name": F.col("old_name"), "part": F.lit(0.0)})
+    return parts.unionByName(stays)
 
 
 def model_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:

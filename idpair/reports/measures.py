@@ -1,16 +1,21 @@
 """The dashboard's headline measures, computed from a wide table."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.functions.devices import grade_number, usable_price
+from idpair.operators.bags import COPIES
 from idpair.operators.flatten import SIDES
-from idpair.plans.inputs import read_inputs
+from idpair.plans.forecast import count_matches
+from idpair.plans.inputs import WideInputs, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES, WideTableSpec
 from idpair.plans.wide_table import tally_wide_rows
 from idpair.sources.layouts import TableLayout
 from idpair.sources.schemas import TELCO_ATTRIBUTES
-from idpair.sources.tables import stack
+from idpair.sources.tables import stack, stack_padded
+from idpair.storage.workspace import materialize
 
 # The columns that make two rows of a wide table the same move.
 MOVE = [
@@ -20,40 +25,56 @@ MOVE = [
 ]
 
 
-def measures(wide: DataFrame, spec: WideTableSpec) -> DataFrame:
+def measures(inputs: WideInputs) -> DataFrame:
     """The measures of a wide table in total and for every value of each dashboard filter.
 
-    A move, which is two ids with their vendors, platforms, prices and grades, counts once under
-    each value. So the table's repeats carry no weight, and its tally can stand in for it. Rates
-    are taken over the moves for which both sides are known.
+    Each is given twice. The plain ones count ``moves``: two ids with the vendors, platforms, prices
+    and grades of their own pair, once under each value. Those named ``row_`` are what a dashboard
+    shows that counts the ``table_rows``, with their repeats and with devices lent by other pairs.
+    Rates are taken where both sides are known.
     """
-    filters = _filters(spec)
+    inputs, filters, outcomes = inputs.narrowed(), _filters(inputs.spec), _outcomes()
     labelled = F.create_map(*(part for name in filters for part in (F.lit(name), F.col(name))))
+    values = {name: F.struct(own.cast("string").alias("value")) for name, own in filters.items()}
+
+    matches = materialize(count_matches(inputs))
+    as_reported = replace(inputs, spec=replace(inputs.spec, own_devices=True))
+    sets = (F.collect_set(value).alias(name) for name, value in values.items())
+    moves = tally_wide_rows(as_reported, matches).groupBy(*MOVE).agg(*sets, F.lit(1).alias("moves"))
+    singles = (F.array(value).alias(name) for name, value in values.items())
+    rows = tally_wide_rows(inputs, matches).select(*MOVE, *singles, COPIES)
+    return (
+        stack_padded([moves, rows])
+        .withColumns(outcomes)
+        .select(*outcomes, "moves", COPIES, F.explode(labelled).alias("dimension", "values"))
+        .select("*", F.inline("values"))
+        .groupBy("dimension", "value")
+        .agg(
+            F.count("moves").alias("moves"),
+            *(_weighted_mean(name, "moves").alias(name) for name in outcomes),
+            F.sum(COPIES).alias("table_rows"),
+            *(_weighted_mean(name, COPIES).alias(f"row_{name}") for name in outcomes),
+        )
+        .fillna({"table_rows": 0})
+    )
+
+
+def _outcomes() -> dict[str, Column]:
     old_price, new_price = (usable_price(f"{side}_price").cast("double") for side in SIDES)
     grades_up = grade_number("old_pricegrade") - grade_number("new_pricegrade")
-    rates = {
+    outcomes = {
         "vendor_loyalty": F.col("old_device_vendor") == F.col("new_device_vendor"),
         "platform_loyalty": F.col("old_platform") == F.col("new_platform"),
         "upgrade_rate": grades_up > 0,
         "downgrade_rate": grades_up < 0,
+        "mean_price_step": new_price - old_price,
     }
-    values = (
-        F.collect_set(F.struct(value.cast("string").alias("value"))).alias(name)
-        for name, value in filters.items()
-    )
-    return (
-        wide.groupBy(*MOVE)
-        .agg(*values)
-        .withColumns({name: holds.cast("int") for name, holds in rates.items()})
-        .withColumn("mean_price_step", new_price - old_price)
-        .select(*rates, "mean_price_step", F.explode(labelled).alias("dimension", "values"))
-        .select("*", F.inline("values"))
-        .groupBy("dimension", "value")
-        .agg(
-            F.count("*").alias("moves"),
-            *(F.avg(name).alias(name) for name in [*rates, "mean_price_step"]),
-        )
-    )
+    return {name: outcome.cast("double") for name, outcome in outcomes.items()}
+
+
+def _weighted_mean(name: str, weight: str) -> Column:
+    known = F.when(F.col(name).isNotNull(), F.col(weight))
+    return F.sum(F.col(name) * known) / F.sum(known)
 
 
 def _filters(spec: WideTableSpec) -> dict[str, Column]:
@@ -74,8 +95,6 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute moves, loyalty, trading up and price steps for every filter of each wide table."""
     layout = TableLayout(spark, data_dir)
     return stack(
-        measures(tally_wide_rows(read_inputs(layout, spec)), spec).select(
-            F.lit(spec.name).alias("job"), "*"
-        )
+        measures(read_inputs(layout, spec)).select(F.lit(spec.name).alias("job"), "*")
         for spec in DASHBOARD_TABLES
     )

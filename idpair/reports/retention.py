@@ -7,7 +7,7 @@ from idpair.functions.columns import sum_where
 from idpair.functions.ids import is_tracked
 from idpair.functions.months import month_index
 from idpair.operators.bags import COPIES, tally
-from idpair.operators.sieve import sieve
+from idpair.operators.joins import matching
 from idpair.operators.switches import NEW_VENDOR
 from idpair.sources.keys import ID
 from idpair.sources.schemas import PAIRS, TELCO
@@ -70,7 +70,7 @@ def cohort_activity(pairs: DataFrame, telco: DataFrame) -> DataFrame:
     months = F.sort_array(F.collect_set("data_month"))
     new_ids = pairs.withColumnRenamed("new_ifa", "ifa").dropna(subset="ifa")
     cohorts = new_ids.groupBy(*ID).agg(F.min("data_month").alias("cohort_month"))
-    activity = sieve(telco, new_ids, ID).groupBy(*ID).agg(months.alias("active"))
+    activity = matching(telco, new_ids, ID).groupBy(*ID).agg(months.alias("active"))
     patterns = tally(cohorts.join(activity, ID, "left").drop("ifa"))
     calendar = telco.select("market", "data_month").distinct()
     is_active = F.array_contains("active", F.col("data_month"))
