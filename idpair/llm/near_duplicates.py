@@ -6,6 +6,9 @@
 3. A bucket of several blocks may still hide links between them. Its texts are searched exactly, by
    prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Texts that only share a passage drop out
    there, and those already of one class are not compared again.
+
+Buckets and candidates grow with the corpus, so they are never broadcast: a trial on a small corpus
+runs the plan that a large one does.
 """
 
 import numpy as np
@@ -111,7 +114,7 @@ def _deal_into_blocks(texts: DataFrame) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"), F.max("blocks").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("bucket", "node"), F.col("blocks"))
-    dealt = lookup_join(members, [buckets], ["bucket"], "inner")
+    dealt = lookup_join(members, [buckets], ["bucket"], "inner", may_broadcast=False)
     return materialize(dealt.select("node", "class", "bucket", "blocks", block.alias("block")))
 
 
@@ -127,7 +130,7 @@ def _fetch_words(docs: DataFrame, sketches: DataFrame, texts: DataFrame) -> Data
     keys = sketches.select(_row_key(F.col("digest")))
     words = text_function(lambda text: hash_words(text).tobytes(), "binary")
     return materialize(
-        lookup_join(rows, [wanted], ["row_key"], "inner", keys_from=keys)
+        lookup_join(rows, [wanted], ["row_key"], "inner", keys_from=keys, may_broadcast=False)
         .dropDuplicates(["node"])
         .select("node", words("text").alias("words"))
     )
@@ -144,7 +147,8 @@ def _link(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame
         moved = once[before[once] != after[once]]
         return pa.table({"a": after[moved], "b": before[moved]})
 
-    links = tiles.join(words, "node").groupBy("tile").applyInArrow(link, "a long, b long")
+    filled = tiles.join(words.hint("merge"), "node")
+    links = filled.groupBy("tile").applyInArrow(link, "a long, b long")
     return materialize(connected_components(materialize(links)).toDF("class", "merged"))
 
 
