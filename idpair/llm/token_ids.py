@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words, of up to so many bytes: about 150 MB.
-CACHED_WORDS = 1_000_000
+# A worker remembers the ids of so many words, of up to so many bytes: about 70 MB.
+CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 40
 
 
@@ -46,7 +46,10 @@ class Encoder:
 
 
 class _Memo(dict):
-    """A bounded cache whose hits, unlike those of ``lru_cache``, cost one dictionary lookup."""
+    """A bounded cache whose hits, unlike those of ``lru_cache``, cost one dictionary lookup.
+
+    Frequent words tend to come first, so it makes room by forgetting the newest quarter.
+    """
 
     def __init__(self, compute: Callable[[bytes], bytes]):
         self.compute = compute
@@ -54,7 +57,8 @@ class _Memo(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self.compute(word)
         if len(self) >= CACHED_WORDS:
-            self.clear()
+            while len(self) > CACHED_WORDS * 3 // 4:
+                self.popitem()
         if len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids
