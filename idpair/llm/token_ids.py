@@ -1,19 +1,23 @@
 """Turning texts into token ids, held as little-endian unsigned 32-bit integers."""
 
+import os
 import struct
-from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property
+from itertools import filterfalse
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words, of up to so many bytes: about 70 MB.
-CACHED_WORDS = 400_000
+# A worker remembers the ids of so many words, of up to so many bytes: about 100 MB.
+CACHED_WORDS = 650_000
 CACHED_WORD_BYTES = 40
 
+# A rare word, put between others so that one call can encode them all.
+_DIVIDER = b" ` "
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -34,36 +38,48 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text, followed by the end id."""
-        parts = text.split() if self.by_word else [text]
-        return b"".join(map(self._known.__getitem__, parts)) + struct.pack("<I", self.end_id)
+        ids = self._encode_words(text.split()) if self.by_word else self._tokenize(text)
+        return ids + struct.pack("<I", self.end_id)
+
+    def _encode_words(self, words: list[bytes]) -> bytes:
+        known = self._known
+        new = list(set(filterfalse(known.__contains__, words)))
+        known.update(zip(new, self._tokenize_each(new)))
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_WORD_BYTES:
+                del known[word]
+        # Frequent words tend to come first, so the newest make room.
+        if len(known) > CACHED_WORDS:
+            for _ in range(len(known) - CACHED_WORDS * 3 // 4):
+                known.popitem()
+        return ids
+
+    def _tokenize_each(self, words: list[bytes]) -> list[bytes]:
+        """One call for all words, unless the divider's ids also occur within one of them."""
+        parts = self._tokenize(_DIVIDER.join(words)).split(self._divider_ids)
+        if len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts):
+            return parts
+        return list(map(self._tokenize, words))
+
+    def _tokenize(self, text: bytes) -> bytes:
+        texts = [text.decode(errors="replace")]
+        ids = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
-    def _known(self) -> "_Memo":
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives each core a worker of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return _Memo(partial(_tokenize, tokenizer))
-
-
-class _Memo(dict):
-    """A bounded cache whose hits, unlike those of ``lru_cache``, cost one dictionary lookup.
-
-    Frequent words tend to come first, so it makes room by forgetting the newest quarter.
-    """
-
-    def __init__(self, compute: Callable[[bytes], bytes]):
-        self.compute = compute
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.compute(word)
-        if len(self) >= CACHED_WORDS:
-            while len(self) > CACHED_WORDS * 3 // 4:
-                self.popitem()
-        if len(word) <= CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+        return tokenizer
 
+    @cached_property
+    def _divider_ids(self) -> bytes:
+        return self._tokenize(_DIVIDER) or b"\xff" * ID_BYTES
 
-def _tokenize(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
+    @cached_property
+    def _known(self) -> dict[bytes, bytes]:
+        return {}

@@ -70,7 +70,7 @@ def test_a_sequence_holds_k_pieces_of_class_k():
 
 
 @settings(deadline=None)
-@given(text=st.text(st.characters(codec="utf-8") | st.sampled_from(" \n'sΣ́ ")))
+@given(text=st.text(st.characters(codec="utf-8") | st.sampled_from(" \n`'sΣ́ ")))
 def test_encoding_by_word_changes_no_id(encoder, plain_ids, text):
     assert encoder.encode(text.encode()) == plain_ids(text).tobytes()
 
