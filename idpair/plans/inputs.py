@@ -43,7 +43,7 @@ class WideInputs:
         tagged = stack_padded(
             source.withColumn("_source", F.lit(number)) for number, source in enumerate(self.sources)
         )
-        kept = materialize(matching(tagged, self.pairs, ["old_ifa"]), partition_by=["_source"])
+        kept = materialize(matching(tagged, self.pairs, ["old_ifa"]))
         telco, *others = (
             kept.where(F.col("_source") == number).select(*source.columns)
             for number, source in enumerate(self.sources)

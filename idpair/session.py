@@ -5,10 +5,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No web page, and no noting of the Python line behind each expression, which slows planning down.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "idpair") -> SparkSession:
-    """The active session, or a new one configured by ``spark-submit``, with its web page off."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    """The active session, or a new one configured by ``spark-submit`` and ``SESSION_DEFAULTS``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from idpair.operators import joins, proximity
-from idpair.session import settings
+from idpair.session import SESSION_DEFAULTS, settings
 from tests.messy import messy_rows
 from tests.tables import write_tables
 
@@ -19,7 +19,7 @@ def spark():
     """The time zone is not UTC, so that a job that depends on it fails."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
