@@ -72,7 +72,7 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The blocks of any markup, however broken, with entities decoded and white space folded."""
     page = _Page()
-    page.feed(html)
+    page.feed(_ENDLESS_ENTITY.sub("\N{REPLACEMENT CHARACTER}", html))
     page.close()
     return page.described_blocks()
 
@@ -244,6 +244,9 @@ class _Page(HTMLParser):
 _OUTER_SHARE = 0.6
 _HEADLINE_BONUS = 3
 
+# Python refuses to read a number this long, and it is no character anyway.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+
 _LINE_BREAK = _Element("br")
 _HEADINGS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")

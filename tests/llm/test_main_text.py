@@ -79,6 +79,7 @@ def test_odd_and_missing_pages(spark, odd_corpus, empty_corpus):
         ("a<br>b<br/> <br>c<hr>d", ["a b", "c", "d"]),
         ("<p hidden>a<p>b<svg><path/><text>c</text></svg> d", ["b d"]),
         ("<![odd[x]]></div>1 < 2<p title='>'>c", ["1 < 2", "c"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless entity"),
     ],
 )
 def test_blocks(markup, expected):
