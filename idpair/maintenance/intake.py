@@ -56,7 +56,8 @@ def _later_landings(faultless: DataFrame, accepted: DataFrame) -> DataFrame:
     """
     key = [*LINK, "data_month"]
     repeated = materialize(faultless.groupBy(*key).count().where(F.col("count") > 1))
-    return expand(tally_remainder(matching(faultless, repeated, key), matching(accepted, repeated, key)))
+    landings, firsts = (matching(rows, repeated, key) for rows in (faultless, accepted))
+    return expand(tally_remainder(landings, firsts))
 
 
 def pair_intake_quarantine(

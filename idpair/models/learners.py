@@ -75,4 +75,5 @@ def _hashed(rows: DataFrame, features: Sequence[str], slots: int) -> DataFrame:
         return F.transform(known, lambda value: F.concat(F.lit(f"{name}="), value))
 
     hasher = HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots)
-    return hasher.transform(rows.withColumn("_terms", F.concat(*map(terms, features)))).drop("_terms")
+    with_terms = rows.withColumn("_terms", F.concat(*map(terms, features)))
+    return hasher.transform(with_terms).drop("_terms")

@@ -25,7 +25,7 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
 
 
 def count_matches(inputs: WideInputs) -> DataFrame:
-    """``forecast_rows``, and as ``pool_copies`` how often each listed carrier is in the id's pool."""
+    """``forecast_rows``, and as ``pool_copies`` how often each listed carrier is pooled."""
     counts = _flat_rows(inputs).join(_source_counts(inputs), "old_ifa", "left")
     per_profile = F.col("flat_rows") * _at_least_one(F.col("combinations"))
     enriched = per_profile * _at_least_one(F.col("profiles"))

@@ -41,7 +41,7 @@ class WideInputs:
         Most source rows belong to no pair, so all later steps are about the size of the pairs.
         """
         tagged = stack_padded(
-            source.withColumn("_source", F.lit(number)) for number, source in enumerate(self.sources)
+            rows.withColumn("_source", F.lit(number)) for number, rows in enumerate(self.sources)
         )
         kept = materialize(matching(tagged, self.pairs, ["old_ifa"]))
         telco, *others = (

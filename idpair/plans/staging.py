@@ -62,10 +62,11 @@ class Staging:
         return staged.fillna("", lists) if lists else staged
 
 
+_TELCO_COLUMNS = ("ifa", "gender", "age_cat", "cellular_carriers", "connection_type")
 _MARKETS = (MY_QUARTER, TH_QUARTER)
 QUARTER = {
     "telco": Staging(
-        TELCO.only(*MARKET_MONTH, "ifa", "gender", "age_cat", "cellular_carriers", "connection_type"),
+        TELCO.only(*MARKET_MONTH, *_TELCO_COLUMNS),
         {spec.market: spec.months for spec in _MARKETS},
     ),
     "affluence": Staging(
@@ -93,7 +94,7 @@ def stage_deliveries(
     for name, staging in due.items():
         require_absent(spark, *staging.folders(join_path(root, name)))
 
-    entries = [(name, *entry) for name, staging in due.items() for entry in _ledger(layout, staging)]
+    entries = [(name, *entry) for name in due for entry in _ledger(layout, due[name])]
     ledger = pa.Table.from_pylist([dict(zip(_LEDGER.names, entry)) for entry in entries], _LEDGER)
     copies = [
         due[name].write(rows, join_path(root, name)).withColumn("source", F.lit(name))
@@ -121,7 +122,7 @@ def _ledger(layout: FolderLayout, staging: Staging) -> Iterator[tuple]:
         for name in lists
     }
     statuses = {"staged": due & found, "missing": due - found, "not_due": found - due}
-    return ((*delivery, status) for status, deliveries in statuses.items() for delivery in deliveries)
+    return ((*delivery, status) for status in statuses for delivery in statuses[status])
 
 
 def _stage(source: str, layout: Layout, months: MarketMonths, output: str | None) -> DataFrame:

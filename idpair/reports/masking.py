@@ -59,11 +59,14 @@ def _released_cells(described: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_set("id").alias("ids"), F.collect_set("home").alias("homes"))
     )
     large = F.size("ids") >= k
-    pooled = [F.array_distinct(F.flatten(F.collect_list(own))).alias(own) for own in ("ids", "homes")]
+    pooled = [
+        F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("ids", "homes")
+    ]
     for length in reversed(range(CELL_LENGTH)):
         cell = F.when(large, F.col("cell")).otherwise(F.substring("cell", 1, length))
         groups = groups.groupBy("traits", cell.alias("cell"), large.alias("settled")).agg(*pooled)
-    return materialize(groups.where(large).select("traits", F.explode("homes").alias("home"), "cell"))
+    released = groups.where(large).select("traits", F.explode("homes").alias("home"), "cell")
+    return materialize(released)
 
 
 def masked_switch_export(

@@ -58,7 +58,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str, **notes: object) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(label, rows.schema, self._write(rows), notes=notes)
+        self._commit(label, rows.schema, self._write(rows), **notes)
 
     def append(self, rows: DataFrame, label: str, **notes: object) -> None:
         """Add ``rows`` to the table.
@@ -71,7 +71,7 @@ class VersionedTable:
             if len(commit["folders"]) > len(folders):
                 break
             folders, base = commit["folders"] + folders, commit["base"]
-        self._commit(label, rows.schema, folders, base, notes)
+        self._commit(label, rows.schema, folders, base, **notes)
 
     def replace_partitions(self, rows: DataFrame, label: str, outdated: Sequence[str]) -> None:
         """Put ``rows`` in place of the ``outdated`` partitions; all others keep their files."""
@@ -113,11 +113,11 @@ class VersionedTable:
         return ["/".join(path.split("/")[-len(steps) - 1 :]) for path in found]
 
     def _commit(
-        self, label: str, schema: StructType, folders: list, base: int = 0, notes: dict | None = None
+        self, label: str, schema: StructType, folders: list[str], base: int = 0, **notes: object
     ) -> None:
         commit = {"label": label, "schema": schema.jsonValue(), "folders": folders, "base": base}
         folder, name = self._commit_path(self._version() + 1).rsplit("/", 1)
-        files.publish_text(self.spark, folder, name, json.dumps(commit | {"notes": notes or {}}))
+        files.publish_text(self.spark, folder, name, json.dumps(commit | {"notes": notes}))
         logger.info("committed %s to %s", label, self.root)
 
     def _folders(self) -> list[str]:
@@ -141,7 +141,9 @@ class VersionedTable:
         return bisect_left(range(bound), True, key=is_last_or_later)
 
     def _commit_of(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._commit_path(version))) if version else {}
+        if not version:
+            return {}
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
 
     def _commit_path(self, version: int) -> str:
         return files.join_path(self.root, "_commits", f"{version:08d}.json")

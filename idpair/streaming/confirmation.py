@@ -83,8 +83,9 @@ def new_matches(log: DataFrame, batch: str) -> DataFrame:
     )
     fresh, landed = F.col("fresh"), F.col("landed_at")
     meetings = [(pairs.where(fresh), profiles), (pairs.where(~fresh), profiles.where(fresh))]
+    joined = (balanced_join(own.drop("fresh"), seen, NEW_ID) for own, seen in meetings)
     return (
-        stack(balanced_join(own.drop("fresh"), seen.drop("fresh"), NEW_ID) for own, seen in meetings)
+        stack(joined)
         .where(F.col("seen_at").between(landed - BEFORE, landed + AFTER))
         .withColumn("wait_days", F.datediff("seen_at", "landed_at"))
         .select(*PAIR, "landed_at", *PROFILE)

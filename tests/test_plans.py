@@ -12,7 +12,7 @@ from tests.tables import device, home, pair, profile
 
 HEAVY_IDS = {
     "a thousand pairs": {"pairs": [pair("a", f"{n}", old=device(f"{n}")) for n in range(1000)]},
-    "a thousand former ids": {"pairs": [pair(f"{n}", "x", new=device(f"{n}")) for n in range(1000)]},
+    "a thousand old ids": {"pairs": [pair(f"{n}", "x", new=device(f"{n}")) for n in range(1000)]},
     "one pair with many homes and profiles": {
         "pairs": [pair("a", "x")],
         "telco": [profile("a", gender=f"{n}") for n in range(500)],

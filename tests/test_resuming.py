@@ -28,7 +28,8 @@ def test_rows_of_a_month_already_seen_and_very_late_ones_count(spark, tmp_path,
     ]
     for number, landing in enumerate(landings):
         pairs = [pair("a", ifa, new=device(ifa), landed=day) for ifa, day in landing]
-        telco = [profile(ifa, gender=day, month=202101 + number, landed=day) for ifa, day in landing]
+        month = 202101 + number
+        telco = [profile(ifa, gender=day, month=month, landed=day) for ifa, day in landing]
         for table, rows in ((PAIRS, pairs), (TELCO, telco)):
             write_file(data_dir / f"{table.name}.parquet" / f"{number}.parquet", table, rows)
         result = JOBS[name](spark, str(data_dir), output)

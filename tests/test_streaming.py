@@ -96,7 +96,8 @@ def test_a_batch_joins_no_earlier_pair_to_an_earlier_profile(land, output, monke
 
 def test_matches_are_found_in_any_landing_order(spark, messy_dir, land, output):
     for pairs, telco in zip(halves("pairs"), halves("telco")):
-        confirmation.start_confirmation(land(PAIRS, pairs), land(TELCO, telco), output).awaitTermination()
+        feeds = land(PAIRS, pairs), land(TELCO, telco)
+        confirmation.start_confirmation(*feeds, output).awaitTermination()
         crash_before_the_checkpoint(output)
     stored = confirmation.confirmations(spark, output)
     assert_as_defined(stored, confirmation.stream_pair_telco_match, messy_dir)
@@ -132,7 +133,8 @@ def test_a_stop_between_logging_and_matching_doubles_nothing(spark, land, output
 
 def test_a_late_month_joins_two_spells(spark, land, output):
     def spells_after(*months):
-        spells.start_spells(land(TELCO, [profile("a", month=m) for m in months]), output).awaitTermination()
+        feed = land(TELCO, [profile("a", month=month) for month in months])
+        spells.start_spells(feed, output).awaitTermination()
         crash_before_the_checkpoint(output)
         return bag(spells.stored_spells(spark, output), "first_month", "last_month", "profile_rows")
 
