@@ -20,10 +20,15 @@ from idpair.sources.tables import stack
 _CELL = "_cell"
 
 
-def fan_out_join(rows: DataFrame, others: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-join ``rows`` to all ``others`` on ``key``. Their keys are counted first, in one job."""
+def fan_out_join(
+    rows: DataFrame, others: Sequence[DataFrame], key: str, all_light: bool = False
+) -> DataFrame:
+    """Left-join ``rows`` to all ``others`` on ``key``.
+
+    Their keys are counted first, in one job, unless the caller knows that they are ``all_light``.
+    """
     sides = [rows, *(other.dropna(subset=key) for other in others)]
-    grids = _grids(sides, key)
+    grids = None if all_light else _grids(sides, key)
     if grids is None:
         return _left_joins(sides, [key])
 

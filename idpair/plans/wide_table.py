@@ -13,9 +13,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idpair.operators import joins
 from idpair.operators.bags import COPIES, attach, expand, tally
 from idpair.operators.flatten import NESTED_COLUMNS, devices_by_id, flat_columns
-from idpair.operators.joins import without_keys
 from idpair.plans.forecast import count_matches
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER, TH_QUARTER, WideTableSpec
@@ -37,6 +37,7 @@ def tally_joined_pairs(
     spec: WideTableSpec,
     sources: Sequence[DataFrame] = (),
     without: DataFrame | None = None,
+    light_old_ids: bool = False,
 ) -> DataFrame:
     """The pairs with their device records and with the tallied ``sources`` of their old id.
 
@@ -46,13 +47,13 @@ def tally_joined_pairs(
     month = spec.month_columns
     kept = pairs.select([*NESTED_COLUMNS, *month] if spec.own_devices else ["old_ifa", "new_ifa"])
     if without is not None:
-        kept = materialize(without_keys(kept, without, ["old_ifa"]))
+        kept = materialize(joins.without_keys(kept, without, ["old_ifa"]))
 
     bag = tally(kept)
     if not spec.own_devices:
         bag = attach(bag, [devices_by_id(pairs, "new")], "new_ifa")
         sources = [devices_by_id(pairs, "old", carry=month), *sources]
-    return attach(bag, sources, "old_ifa")
+    return attach(bag, sources, "old_ifa", all_light=light_old_ids)
 
 
 def tally_wide_rows(
@@ -74,10 +75,17 @@ def tally_wide_rows(
             matches.select("old_ifa", F.col("pool_copies").alias(COPIES)),
         ]
     sources = [*map(tally, [telco, *inputs.others]), *pool]
-    rows = tally_joined_pairs(inputs.pairs, inputs.spec, sources, without)
+    light = matches is not None and _all_light(matches)
+    rows = tally_joined_pairs(inputs.pairs, inputs.spec, sources, without, light_old_ids=light)
     return in_dashboard_order(rows, inputs.spec)
 
 
+def _all_light(matches: DataFrame) -> bool:
+    """Whether the forecast proves that no old id is heavy, even if all of its matches differ."""
+    most_distinct = F.col("output_rows") / F.coalesce("pool_copies", F.lit(1))
+    return (matches.agg(F.max(most_distinct)).first()[0] or 0) < joins.HEAVY_ROWS
+
+
 def wide_rows(inputs: WideInputs) -> DataFrame:
     """All rows of the wide table. One that is too large to write fails before it is joined."""
     inputs = inputs.narrowed()
