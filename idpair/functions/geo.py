@@ -14,6 +14,9 @@ GEOHASH_DIGITS = "0123456789bcdefghjkmnpqrstuvwxyz"
 # A six-character geohash has 30 bits: 15 for each axis.
 AXIS_STEPS = 2**15
 
+# A plot is the cell of an eight-character geohash, about 38 by 19 metres: 20 bits for each axis.
+PLOT_STEPS = 2**20
+
 
 def geohash_prefix(geohash: ColumnOrName, length: int = 6) -> Column:
     """The first ``length`` characters of a geohash, or all of a shorter one."""
@@ -37,12 +40,30 @@ def geohash6(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     return F.when(on_grid, F.translate(digits, BASE32_DIGITS, GEOHASH_DIGITS))
 
 
-def _axis_step(degrees: Column, span: int) -> Column:
+def plot_of_geohash(geohash: ColumnOrName) -> Column:
+    """The plot as steps ``east`` and ``north``; null unless it has eight digits, in any case."""
+    cell = F.regexp_substr(F.lower(F.trim(geohash)), F.lit(rf"\A[{GEOHASH_DIGITS}]{{8}}"))
+    bits = F.lpad(F.conv(F.translate(cell, GEOHASH_DIGITS, BASE32_DIGITS), 32, 2), 40, "0")
+    east, north = (
+        F.conv(F.regexp_replace(bits, "(.)(.)", own), 2, 10).cast("long") for own in ("$1", "$2")
+    )
+    return F.when(cell.isNotNull(), F.struct(east.alias("east"), north.alias("north")))
+
+
+def plot_of_point(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """The ``plot_of_geohash`` that holds a point; null if that is unset or not on Earth."""
+    east = _axis_step(as_column(longitude), 360, PLOT_STEPS)
+    north = _axis_step(as_column(latitude), 180, PLOT_STEPS)
+    known = is_on_earth(latitude, longitude) & ~is_unset_point(latitude, longitude)
+    return F.when(known, F.struct(east.alias("east"), north.alias("north")))
+
+
+def _axis_step(degrees: Column, span: int, steps: int = AXIS_STEPS) -> Column:
     """Which of the equal steps of an axis holds ``degrees``.
 
     Dividing before shifting keeps a value just below a border on its own side of it.
     """
-    return F.floor(degrees / (span / AXIS_STEPS)) + AXIS_STEPS // 2
+    return F.floor(degrees / (span / steps)) + steps // 2
 
 
 def _spaced_bits(number: Column) -> Column:

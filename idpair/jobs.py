@@ -29,6 +29,7 @@ from idpair.models.next_price import new_price_model
 from idpair.models.next_vendor import next_vendor_model
 from idpair.models.propensity import switch_propensity
 from idpair.models.segments import area_segments
+from idpair.models.successors import successor_id_matching
 from idpair.plans.aligned import flat_pairs_by_row, wide_table_month_aligned
 from idpair.plans.editions import edition_diff
 from idpair.plans.forecast import output_size_forecast
@@ -158,6 +159,7 @@ _IN_LISTING_ORDER: tuple[Job, ...] = (
     lifestage_lookalikes,
     area_segments,
     false_link_scores,
+    successor_id_matching,
 )
 
 JOBS = {job.__name__: job for job in _IN_LISTING_ORDER}
