@@ -183,7 +183,7 @@ def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
     def describe(words: bytes) -> tuple:
         shingles = label_occurrences(method.shingles(np.frombuffer(words, np.uint32)))
-        return len(shingles), int(method.matches_needed(len(shingles))), shingles.view(np.int64)
+        return len(shingles), method.matches_needed(len(shingles)), shingles.view(np.int64)
 
     described = text_function(describe, "struct<size: long, needed: long, shingles: array<long>>")
     postings = materialize(texts.select("node", "class", described("words").alias("own"))).select(

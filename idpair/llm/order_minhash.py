@@ -1,8 +1,9 @@
 """Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, 2019) and banded alignment.
 
 A text is the sequence of its shingles: its runs of five words, without case and ASCII punctuation.
-The similarity of two texts is the share of the longer one's shingles that an alignment can match
-with the other's, in order. Unlike an overlap of sets, it falls when passages are repeated or moved.
+The similarity of two texts is the share of matches among the columns of their best alignment, where
+every unmatched shingle is a column of its own. For edits in place that is the Jaccard similarity of
+the shingles; unlike that, it also falls when passages are repeated or moved.
 """
 
 import string
@@ -28,8 +29,8 @@ class OrderMinHash:
     """How texts are sketched and when they count as near duplicates.
 
     Each of the ``sketches`` takes the ``samples`` shingles that its own hash ranks lowest, in the
-    order of the text. By default two texts at the ``threshold`` share a sketch with a probability
-    of 0.9998, and closer ones almost surely.
+    order of the text. By default two texts at the ``threshold`` share about half of their
+    sketches, and fewer than one such pair in a million shares none.
     """
 
     shingle_words: int = 5
@@ -64,9 +65,9 @@ class OrderMinHash:
             keys = (keys ^ sampled) * _ODD
         return keys.view(np.int64)
 
-    def matches_needed(self, shingles: np.ndarray | int) -> np.ndarray:
-        """How many of a text's shingles must be matched for it to have a near duplicate."""
-        return np.ceil(self.threshold * np.asarray(shingles) - 1e-9).astype(np.int64)
+    def matches_needed(self, shingles: int) -> int:
+        """How many of a text's shingles any near duplicate must match, whatever its own length."""
+        return int(_rounded_up(self.threshold * shingles))
 
     def merge_classes(self, texts: Sequence[np.ndarray], classes: np.ndarray) -> np.ndarray:
         """The ``classes`` of a few texts' words, after merging those that hold near duplicates.
@@ -74,8 +75,8 @@ class OrderMinHash:
         Two texts are aligned only if they share enough shingles and are not yet of one class.
         """
         shingles = [self.shingles(words) for words in texts]
-        own_need = self.matches_needed([len(own) for own in shingles])
-        needed = np.maximum.outer(own_need, own_need)
+        sizes = [len(own) for own in shingles]
+        needed = _rounded_up(np.add.outer(sizes, sizes) * self.threshold / (1 + self.threshold))
         possible = np.triu(_shared_counts(list(map(label_occurrences, shingles))) >= needed, 1)
         classes = classes.copy()
         for one in np.flatnonzero(possible.any(axis=1)):
@@ -151,6 +152,11 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return counts
 
 
+def _rounded_up(counts: np.ndarray | float) -> np.ndarray:
+    """The next whole numbers, where a mere rounding error above one does not count."""
+    return np.ceil(counts * (1 - 1e-12)).astype(np.int64)
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> np.uint64(32)) * _ODD
     return hashes ^ hashes >> np.uint64(29)

@@ -41,7 +41,7 @@ def classes_by_all_pairs(rows):
     texts = {text or "": shingles(text or "") for _, text in rows}
     bags, classes = {text: Counter(own) for text, own in texts.items()}, {own: own for own in texts}
     for one, other in combinations(sorted(texts, key=len), 2):
-        needed = max(len(texts[one]), len(texts[other]), 1) * 4 / 5
+        needed = max(len(texts[one]) + len(texts[other]), 1) * 4 / 9
         if len(texts[one]) >= needed and (bags[one] & bags[other]).total() >= needed:
             old, new = classes[other], classes[one]
             if old != new and common_subsequence(texts[one], texts[other]) >= needed:
@@ -63,8 +63,8 @@ def test_classes_equal_those_of_all_pairs(spark, any_corpus):
 def test_no_link_is_lost_between_blocks(spark, as_if_huge, monkeypatch, block_texts):
     """All texts are mostly one passage, so twins meet only in crowded buckets, if at all."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
-    method, passage = OrderMinHash(samples=1, sketches=1), prose("passage", 70)
-    texts = [edited(f"{passage} {prose(number // 3, 25)}", number, 2) for number in range(90)]
+    method, passage = OrderMinHash(samples=1, sketches=1), prose("passage", 140)
+    texts = [edited(f"{passage} {prose(number // 3, 50)}", number, 2) for number in range(90)]
     texts += [edited(passage, number, 1 + number % 3) for number in range(60)]
     buckets = [method.sketch(method.shingles(hash_words(text)))[0] for text in texts]
     crowded = Counter(buckets).most_common(1)[0][0]
@@ -102,6 +102,17 @@ def test_order_and_repeats_matter_but_case_and_punctuation_do_not():
     assert [(first == own).mean() > 0.6 for own in sketches] == [False, False, True]
 
 
+@pytest.mark.parametrize(
+    ("shared", "own", "others", "linked"),
+    [(80, 10, 10, True), (80, 11, 10, False), (80, 20, 0, True), (80, 21, 0, False)],
+)
+def test_texts_are_linked_from_a_jaccard_similarity_of_four_fifths(shared, own, others, linked):
+    start = prose("start", shared + 4)
+    texts = [f"{start} {prose('one', own)}", f"{start} {prose('other', others)}"]
+    classes = METHOD.merge_classes(list(map(hash_words, texts)), np.arange(2))
+    assert (classes[0] == classes[1]) == linked
+
+
 def test_long_texts_are_compared_to_their_ends():
     text = prose("long", 120_000)
     others = [edited(text, 0, 500), text[: len(text) * 3 // 4] + prose("tail", 30_000)]
