@@ -107,12 +107,35 @@ def format_conversations(
 
     Rows follow ``turn``, with null last and ties by role and text. Repeated rows are repeated
     turns, rows without an id make one conversation, and no rows give no rows. A conversation is one
-    value, so it must fit in a task; ``format_turns`` has no such limit.
+    value, so it must fit in a task; ``format_in_parts`` spreads those that do not.
     """
+    return _assemble(format_turns(turns, template, trained_role), ["conv_id"], template)
+
+
+def format_in_parts(
+    turns: DataFrame,
+    turns_per_part: int,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+) -> DataFrame:
+    """``format_conversations`` with a row for each ``part`` of so many turn numbers.
+
+    The parts of a conversation go to different tasks, so it may be of any length. Each parses on
+    its own and counts its spans from its own start. Joined in order, with the null part of the
+    unnumbered turns last, they are the text of the whole conversation.
+    """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
+    part = F.floor(F.col("turn") / turns_per_part)
+    checked = format_turns(turns, template, trained_role).withColumn("part", part)
+    return _assemble(checked, ["conv_id", "part"], template)
+
+
+def _assemble(checked: DataFrame, key: list[str], template: ChatTemplate) -> DataFrame:
     written = template.render(F.col("safe"))
     order = [F.isnull("turn"), F.col("turn"), F.col("safe")]
     so_far = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy(*key)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -122,13 +145,13 @@ def format_conversations(
         start = F.sum(size(written)).over(so_far) - size(F.lit(template.closing)) - length
         span += [start.alias(f"{prefix}start"), length.alias(f"{prefix}length")]
 
-    placed = format_turns(turns, template, trained_role).withColumn("span", F.struct(*span))
+    placed = checked.withColumn("span", F.struct(*span))
     ordered = F.sort_array(F.collect_list(F.struct("span", "trained", written.alias("written"))))
     return (
-        placed.groupBy("conv_id")
+        placed.groupBy(*key)
         .agg(ordered.alias("turns"))
         .select(
-            "conv_id",
+            *key,
             F.array_join("turns.written", "").alias("formatted"),
             F.filter("turns", lambda turn: turn["trained"])["span"].alias("loss_spans"),
         )

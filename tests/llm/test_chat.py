@@ -7,7 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from idpair.llm.chat import ChatTemplate, format_conversations, format_turns, read_back
+from idpair.llm.chat import (
+    ChatTemplate,
+    format_conversations,
+    format_in_parts,
+    format_turns,
+    read_back,
+)
 from idpair.llm.corpus import read_corpus
 from tests.llm.corpora import frame, read_rows
 
@@ -55,6 +61,26 @@ def test_no_text_can_forge_a_turn_or_move_the_mask(spark, template):
     assert plain == [own for role, own in turns if role == "assistant"]
 
 
+def test_parts_join_up_to_whole_conversations(spark, any_corpus):
+    def by_conversation(formatted):
+        joined = {}
+        for row in formatted.collect():
+            text, masked = joined.get(row.conv_id, ("", []))
+            own = [row.formatted[span.start :][: span.length] for span in row.loss_spans]
+            joined[row.conv_id] = (text + row.formatted, masked + own)
+        return joined
+
+    turns = read_corpus(spark, any_corpus, "conversations")
+    parts = format_in_parts(turns, 3).orderBy(F.asc_nulls_last("part"))
+    assert by_conversation(parts) == by_conversation(format_conversations(turns))
+
+
+def test_no_part_of_an_endless_conversation_outgrows_its_limit(spark):
+    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' role", "'</s>' text")
+    digests = read_back(format_in_parts(turns, 100))
+    assert [row.n_turns for row in digests.collect()] == [100] * 50
+
+
 def test_only_as_much_is_escaped_as_needed(spark):
     expected = {
         "a < b & [c]": "a < b & [c]",
