@@ -1,11 +1,11 @@
 """The share of owners that each model would hold if today's switching went on for ever.
 
-This is the PageRank of the flows between models. Owners who choose afresh and owners of a model
-that nobody has left are both spread evenly, so the shares are proportional to the solution of
-``weight = 1 + DAMPING * inflow(weight)`` and neither group needs a term of its own.
+This is the PageRank of the flows between models. Owners who choose afresh, and owners of a model
+that nobody has left, pass through a *pool* that deals them out evenly. No owner is lost that way,
+so the shares settle as fast as the flows mix, and a step needs no total over the market.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.joins import lookup_join, repeated_join
@@ -17,51 +17,70 @@ from idpair.storage.workspace import materialize
 DAMPING = 0.85
 
 # So many steps run as one job, after which the weights are stored and compared with the last ones.
-STEPS_PER_PASS = 12
+STEPS_PER_PASS = 8
 
 MODEL = ["old_name", "market"]
 
+# A state is a model's name behind a slash, or the pool, which thus cannot be taken for a model.
+STATE = ["state", "market"]
+POOL = "pool"
+
 
 def long_run_shares(flows: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each market's ``long_run_share`` per ``device_name``, from its ``model_flows``.
 
     Every step is a join and a sum. They end once a pass moves no weight by more than ``tolerance``
-    of itself; the error that is then left is several times smaller.
+    of itself; the error that is then left is smaller still.
     """
     transitions = materialize(_transitions(materialize(flows)))
-    meet = repeated_join(transitions, MODEL)
-    stored = transitions.select(*MODEL, F.lit(1 / (1 - DAMPING)).alias("weight")).distinct()
-    inflow = F.sum(F.col("weight") * F.col("part"))
+    meet = repeated_join(transitions, STATE)
+    stored = transitions.select(*STATE, F.lit(1.0).alias("weight")).distinct()
+    inflow = F.sum(F.col("weight") * F.col("part")).alias("weight")
     while True:
         weights = earlier = stored
         for _ in range(STEPS_PER_PASS):
-            arrivals = meet(weights).groupBy(F.col("new_name").alias("old_name"), "market")
-            weights = arrivals.agg((1 + DAMPING * inflow).alias("weight"))
+            weights = meet(weights).groupBy(F.col("target").alias("state"), "market").agg(inflow)
         stored = materialize(weights)
-        compared = stored.join(earlier.withColumnRenamed("weight", "earlier"), MODEL)
+        compared = stored.join(earlier.withColumnRenamed("weight", "earlier"), STATE)
         if compared.where(F.abs(F.col("earlier") / F.col("weight") - 1) > tolerance).isEmpty():
             break
 
-    totals = stored.groupBy("market").agg(F.sum("weight").alias("total"))
-    return lookup_join(stored, [totals], ["market"]).select(
+    models = stored.where(F.col("state") != POOL)
+    totals = models.groupBy("market").agg(F.sum("weight").alias("total"))
+    return lookup_join(models, [totals], ["market"]).select(
         "market",
-        F.col("old_name").alias("device_name"),
+        F.substr("state", F.lit(2)).alias("device_name"),
         (F.col("weight") / F.col("total")).alias("long_run_share"),
     )
 
 
 def _transitions(flows: DataFrame) -> DataFrame:
-    """The ``part`` of each model's leavers that go to each model.
+    """The ``part`` of each state's owners that go to each ``target``.
 
-    Every model also sends nothing to itself, so that one without any inflow stays in the sums.
+    Every state, the pool included, sends at least ``1 - DAMPING`` to the pool. So each step cuts
+    the error by that share at least, even if the flows only run in circles.
     """
-    leavers = flows.groupBy(*MODEL).agg(F.sum("switches").alias("leavers"))
-    parts = lookup_join(flows, [leavers], MODEL).select(
-        *MODEL, "new_name", (F.col("switches") / F.col("leavers")).alias("part")
+    leavers = materialize(
+        flows.select(*MODEL, "switches")
+        .union(flows.select("new_name", "market", F.lit(0)))
+        .groupBy(*MODEL)
+        .agg(F.sum("switches").alias("leavers"))
+    )
+    old, new = (F.concat(F.lit("/"), name) for name in ("old_name", "new_name"))
+    switching = _move(old, new, DAMPING * F.col("switches") / F.col("leavers"))
+    pool, even_part = F.lit(POOL), 1 / F.col("count")
+    pooling = F.array(
+        _move(old, pool, F.when(F.col("leavers") > 0, 1 - DAMPING).otherwise(1.0)),
+        _move(pool, old, DAMPING * even_part),
+        _move(pool, pool, (1 - DAMPING) * even_part),
     )
-    models = flows.select(F.explode(F.array("old_name", "new_name")).alias("old_name"), "market")
-    stays = models.distinct().withColumns({"new_name": F.col("old_name"), "part": F.lit(0.0)})
-    return parts.unionByName(stays)
+    switches = lookup_join(flows, [leavers], MODEL).select("market", F.inline(F.array(switching)))
+    models = lookup_join(leavers, [leavers.groupBy("market").count()], ["market"])
+    return switches.unionByName(models.select("market", F.inline(pooling)))
+
+
+def _move(state: Column, target: Column, part: Column) -> Column:
+    return F.struct(state.alias("state"), target.alias("target"), part.alias("part"))
 
 
 def model_long_run_share(spark: SparkSession, data_dir: str) -> DataFrame:
