@@ -11,6 +11,9 @@ from idpair.storage.parquet import write_table
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A batch for Python is held outside the heap on both sides, so long rows must not make it large.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -40,5 +43,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = make_folder(spark, shared_folder(spark), "idpair-scratch-", temporary=True)
-    with settings(spark, unless_set(spark, FREE_SHUFFLE_FILES)):
+    with settings(spark, unless_set(spark, FREE_SHUFFLE_FILES | SMALL_BATCHES)):
         return write_table(rows, join_path(folder, "rows"), partition_by)
