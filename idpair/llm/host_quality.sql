@@ -21,11 +21,13 @@ WITH split AS MATERIALIZED (
            length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+           len([n FOR n IN range(1, len(words)) IF words[n] = words[n + 1]]) AS n_stutters,
            coalesce(n_repeat_words, 0) AS n_repeat_words
     FROM split LEFT JOIN repeats USING (row)
 ), judged AS (
     SELECT *, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-           base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines AS failed
+           base_failed OR 10 * n_symbols > n_words OR 2 * n_dup_lines > n_lines
+               OR 100 * n_stutters > 40 * n_words AS failed
     FROM counts
 ), hosts AS (
     SELECT host, count(*) AS size, count(*) FILTER (failed) AS failures

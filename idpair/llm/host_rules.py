@@ -31,6 +31,7 @@ class QualityRules:
     max_repeated_words_percent: int = 20
     max_symbols_per_100_words: int = 10
     max_repeated_lines_percent: int = 50
+    max_stuttered_words_percent: int = 40
     max_host_failure_rate: float = 0.6
 
 
@@ -50,18 +51,19 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """One row per row of ``docs``, with its counts, its host's verdict and whether it is ``kept``.
 
     ``source`` names the host, plainly or as a URL. ``base_failed`` marks a text that is too short
-    or too repetitive, ``failed`` one that breaks any rule. A document is kept if it breaks none
-    and its host is not rejected.
+    or too repetitive. ``failed`` also marks one with too many symbols, repeated lines, or words
+    that equal the word before. A document is kept unless it failed or its host is rejected.
 
     A null text is empty, and so too short. A document without a source stands on its own text. A
     repeated row counts each time, a value exactly at a limit passes, and no rows give no rows.
+    Texts of any length are measured whole, and other columns are ignored, whatever their names.
     """
     measured = materialize(_measure(docs, F.col("doc_id"), rules))
     return _with_host_verdicts(measured, measured, rules).withColumnRenamed("document", "doc_id")
 
 
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged.
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns unchanged.
 
     The texts are measured a second time in place of being stored or shuffled.
     """
@@ -99,12 +101,14 @@ def _measure(docs: DataFrame, document: Column, rules: QualityRules) -> DataFram
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_words_percent * words
     cluttered = 100 * F.col("n_symbols") > rules.max_symbols_per_100_words * words
     echoing = 100 * F.col("n_dup_lines") > rules.max_repeated_lines_percent * F.col("n_lines")
+    stuttering = 100 * F.col("n_stutter_words") > rules.max_stuttered_words_percent * words
     base_failed = too_short | repetitive
+    failed = base_failed | cluttered | echoing | stuttering
     return docs.select(
         document.alias("document"),
         fields_of(_counts(or_empty("text"))),
         host_of(F.col("source")).alias("host"),
-    ).withColumns({"base_failed": base_failed, "failed": base_failed | cluttered | echoing})
+    ).withColumns({"base_failed": base_failed, "failed": failed})
 
 
 def _with_host_verdicts(measured: DataFrame, keys: DataFrame, rules: QualityRules) -> DataFrame:
@@ -129,6 +133,7 @@ def _with_host_verdicts(measured: DataFrame, keys: DataFrame, rules: QualityRule
 def _counts(text: Column) -> Column:
     def count(parts: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
+        stutters = F.filter(words, lambda word, index: word == F.get(words, index - 1))
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
@@ -136,6 +141,7 @@ def _counts(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
+            "n_stutter_words": F.size(stutters),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

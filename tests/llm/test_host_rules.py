@@ -40,6 +40,16 @@ def test_a_value_at_a_limit_passes(spark):
     ]
 
 
+def test_a_text_that_says_every_word_twice_fails_without_any_repeated_window(spark):
+    def doubling(count):
+        words = prose(0, 12).split()
+        return " ".join([f"{word} {word}" for word in words[:count]] + words[count:])
+
+    docs = frame(spark, [(count, doubling(count)) for count in (1, 8, 12)])
+    judged = bag(judge_documents(docs), "n_stutter_words", "base_failed", "kept")
+    assert set(judged) == {(1, False, True), (8, False, True), (12, False, False)}
+
+
 def test_the_prior_is_the_one_that_made_the_hosts(spark):
     chance = np.random.default_rng(0)
     documents = chance.integers(1, 60, 5000)
