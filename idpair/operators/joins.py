@@ -116,7 +116,7 @@ def _salted(
     well, and a task that is run again salts its rows as it did the first time.
     """
     salts = parallelism(rows.sparkSession)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *_hashable(rows)), F.lit(salts))
     first = F.lit(0) if split is None else F.when(split, dealt).otherwise(0)
     salted = rows.withColumn(_SALT, first)
     if copied is None:
@@ -125,5 +125,13 @@ def _salted(
     return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns; those that hold a map or a variant, which Spark refuses to hash, as text."""
+    return [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    ]
+
+
 def _or_false(test: Column | None) -> Column:
     return F.lit(False) if test is None else test

@@ -57,6 +57,12 @@ def test_lookup_join_equals_a_plain_join(left, right, as_if_huge, how):
     assert bag(lookup_join(left, [right], ["key"], how)) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("extra", ["struct(map('a', a))", "parse_json(string(a))"])
+def test_rows_that_hold_maps_or_variants_can_be_salted(left, right, as_if_huge, extra):
+    joined = lookup_join(left.withColumn("extra", F.expr(extra)), [right], ["key"])
+    assert bag(joined.drop("extra")) == bag(left.join(right, "key", "left"))
+
+
 def test_balanced_join_equals_a_plain_join(left, right, as_if_huge):
     assert bag(balanced_join(left, right, ["key"])) == bag(left.join(right, "key"))
 
