@@ -3,12 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from idpair.llm.corpus import read_corpus
 from idpair.llm.pseudonyms import KEY_SETTING
 from idpair.session import settings
 from tests.comparison import bag
+from tests.llm.corpora import frame, prose
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +36,20 @@ def test_a_stage_touches_only_its_own_cases(spark, odd_corpus, name, removed_or_
     assert Counter(row[0] for row in missing.elements()) == Counter(removed_or_changed)
 
 
+@pytest.mark.parametrize("name", ["quality_rules", "near_dedup", "decontamination", "pii"])
+def test_columns_of_any_name_and_type_pass_through(spark, odd_corpus, as_if_huge, name):
+    extras = {
+        "meta": F.create_map(F.lit("id"), "doc_id"),
+        "crawl.date `raw`": F.lit("x"),
+        "DOCUMENT": F.array(F.struct("text")),
+        "nothing": F.lit(None),
+    }
+    docs = frame(spark, [(own, prose(own), "site") for own in range(4)]).withColumns(extras)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus)
+    assert result.dtypes == docs.dtypes
+    assert result.orderBy("doc_id").collect() == docs.collect()
+
+
 @pytest.mark.parametrize("name", ["quality_rules", "pii"])
 def test_native_stages_run_no_python_and_shuffle_no_text(spark, small_dir, capsys, name):
     dict(corpus_pipeline.STAGES)[name](spark, read_corpus(spark, small_dir), small_dir).explain()
