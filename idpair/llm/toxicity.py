@@ -33,7 +33,7 @@ class Training:
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are learnt from. A
     model has at most ``max_terms`` terms, each with a G-statistic of ``min_evidence`` or more.
     Labels that only say 0 or 1 can be refined into ``toxic_grades`` grades above 0, which split the
-    toxic examples evenly by how heavily they use those terms.
+    toxic examples evenly by their score in a first fit to those labels.
     """
 
     max_examples: int = 30_000
@@ -72,7 +72,8 @@ def fit_severity(
     terms = _telling_terms(examples, toxic / total, training)
     features, grades = _collect_features(examples, terms)
     if training.toxic_grades:
-        grades = _refined(grades, features.times(np.ones(len(terms))), training.toxic_grades)
+        weights, _ = fit_ordinal(features, np.minimum(grades, 1), training.ridge)
+        grades = _refined(grades, features.times(weights), training.toxic_grades)
     weights, thresholds = fit_ordinal(features, grades, training.ridge)
     return SeverityModel(dict(zip(terms, weights.tolist())), thresholds.tolist())
 

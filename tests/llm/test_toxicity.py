@@ -39,6 +39,15 @@ def test_four_grades_are_told_apart_and_a_long_text_is_read_to_its_end(spark):
     assert all(row.grade == row.doc_id % 4 == round(row.expected_severity) for row in graded)
 
 
+def test_labels_of_0_and_1_are_refined_by_how_abusive_a_text_is(spark):
+    insults = ["", "grok", "grok " * 6]
+    docs = frame(spark, [(own, f"{prose(own)} {insults[own % 3]}") for own in range(90)])
+    marks = [(own, min(own % 3, 1)) for own in range(90)]
+    labels = spark.createDataFrame(marks, ["doc_id", "grade"])
+    graded = grade_documents(docs, fit_severity(docs, labels, Training(toxic_grades=2)))
+    assert all(row.grade == row.doc_id % 3 for row in graded.collect())
+
+
 def test_the_fit_recovers_known_weights_and_thresholds():
     chance = np.random.default_rng(0)
     matrix = chance.normal(size=(40_000, 3)) * (chance.random((40_000, 3)) < 0.5)
