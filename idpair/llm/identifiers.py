@@ -15,6 +15,7 @@ FIRST_DAY = date(1900, 1, 1)
 DAY_RADIX = 270
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 # Written forms of a date, by Spark's pattern for them. Where two can read it, the first counts.
 DATE_LAYOUTS = {
@@ -23,10 +24,18 @@ DATE_LAYOUTS = {
     "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
     "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
     "dd/MM/yyyy": r"\d\d/\d\d/\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}(?!\.\d)",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d/M/yyyy": r"\d\d?/\d\d?/\d{4}",
     "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
     "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
 }
 
+# Unbroken runs of digits and of Latin, Greek and Cyrillic letters of one case, by code point.
+ALPHABETS = "0-9 A-Z a-z À-Ö Ø-Þ à-ö ø-þ Α-Ρ Σ-Ω α-ρ σ-ω А-Я а-я".split()
+
 _DIGIT = "[0-9]"
 _SYMBOL = "[A-Za-z0-9]"
 
@@ -41,20 +50,26 @@ class Identifier:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Letters stay letters of their case and digits stay digits; the top-level domain is kept."""
+    """Every symbol of the ``ALPHABETS`` stays in its own; the top-level domain is kept."""
     name, ending = F.regexp_replace(value, r"\.[^.]*$", ""), F.substring_index(value, ".", -1)
+    firsts = F.lit([ord(first) for first, _, _ in ALPHABETS])
+    sizes = F.lit([ord(last) - ord(first) + 1 for first, _, last in ALPHABETS])
+
+    def described(code: Column) -> Column:
+        alphabet = F.size(F.filter(firsts, lambda first: first <= code)) - 1
+        first, size = firsts[alphabet], sizes[alphabet]
+        return F.struct(first.alias("first"), size.alias("size"), (code - first).alias("place"))
 
-    def zero_of(code: Column) -> Column:
-        return F.when(code <= ord("9"), ord("0")).otherwise(code - code % 32 + 1)
+    def written(first: Column, place: Column) -> Column:
+        return F.format_string("%c", (first + place).cast("int"))
 
-    def permuted(codes: Column) -> Column:
-        places = F.transform(codes, lambda code: code - zero_of(code))
-        sizes = F.transform(codes, lambda code: F.when(code <= ord("9"), 10).otherwise(26))
-        others = let(sizes, lambda radices: cipher.permute(places, radices, F.lit("email")))
-        return F.zip_with(codes, others, lambda code, place: F.char(zero_of(code) + place))
+    def permuted(symbols: Column) -> Column:
+        places = cipher.permute(symbols["place"], symbols["size"], F.lit("email"))
+        return F.zip_with(symbols["first"], places, written)
 
-    codes = F.transform(find_all(name, _SYMBOL), lambda symbol: F.ascii(symbol))
-    return F.concat_ws(".", replace_matches(name, _SYMBOL, let(codes, permuted)), ending)
+    pattern = f"[{''.join(ALPHABETS)}]"
+    symbols = F.transform(find_all(name, pattern), lambda own: let(F.ascii(own), described))
+    return F.concat_ws(".", replace_matches(name, pattern, let(symbols, permuted)), ending)
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -125,18 +140,27 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(other, "."))
 
 
-def _date(layout: str) -> Callable[[Column, Feistel], Column]:
+def _date(value: Column, cipher: Feistel) -> Column:
     """A day gets the same other day in every layout."""
+    readings = {
+        layout: F.when(value.rlike(rf"\A{pattern}\z"), F.try_to_date(value, layout))
+        for layout, pattern in DATE_LAYOUTS.items()
+    }
+
+    def written(halves: Column) -> Column:
+        other = F.date_add(F.lit(FIRST_DAY), (halves[0] * DAY_RADIX + halves[1]).cast("int"))
+        forms = (
+            F.when(reading.isNotNull(), F.date_format(other, layout))
+            for layout, reading in readings.items()
+        )
+        return F.coalesce(*forms)
 
-    def pseudonym(value: Column, cipher: Feistel) -> Column:
-        day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY))
+    def pseudonym(day: Column) -> Column:
         halves = F.array(F.floor(day / DAY_RADIX), day % DAY_RADIX)
         permuted = cipher.permute(halves, DAY_RADIX, F.lit("date"))
-        other = let(permuted, lambda halves: halves[0] * DAY_RADIX + halves[1]).cast("int")
-        written = F.date_format(F.date_add(F.lit(FIRST_DAY), other), layout)
-        return F.when(day.between(0, DAY_RADIX**2 - 1), written)
+        return F.when(day.between(0, DAY_RADIX**2 - 1), let(permuted, written))
 
-    return pseudonym
+    return let(F.datediff(F.coalesce(*readings.values()), F.lit(FIRST_DAY)), pseudonym)
 
 
 def _digits(value: Column) -> Column:
@@ -172,5 +196,5 @@ IDENTIFIERS = (
         _north_american_phone,
     ),
     Identifier("phone", r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d(?!\.\d)", _international_phone),
-    *(Identifier("date", pattern, _date(layout)) for layout, pattern in DATE_LAYOUTS.items()),
+    Identifier("date", "|".join(dict.fromkeys(DATE_LAYOUTS.values())), _date),
 )

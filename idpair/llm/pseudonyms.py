@@ -18,7 +18,7 @@ from idpair.llm.identifiers import IDENTIFIERS, Identifier
 KEY_SETTING = "spark.idpair.pseudonymSecret"
 TRIAL_KEY = "not a secret"
 
-_ANY_KIND = "|".join(dict.fromkeys(identifier.pattern for identifier in IDENTIFIERS))
+_ANY_KIND = "|".join(identifier.pattern for identifier in IDENTIFIERS)
 _CANDIDATE = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{_ANY_KIND})(?!\d)"
 
 
@@ -27,8 +27,9 @@ def replace_identifiers(text: Column, cipher: Feistel) -> Column:
 
     Whatever fails its validation, such as a card number with a wrong check digit or 30 February,
     stays as it is. A null text stays null, and texts may be of any length. The inverse cipher gives
-    the original back, except for days with a leading zero before a month's name and for dates with
-    slashes that put the day first, whose pseudonym may read as month first.
+    the original back, with two exceptions. A date may come back with other leading zeros or with its
+    month spelled out. And the pseudonym of a date with slashes that puts the day first may read as
+    month first.
     """
 
     def replace(found: Column) -> Column:
@@ -44,7 +45,8 @@ def replace_identifiers(text: Column, cipher: Feistel) -> Column:
 def pseudonymize_documents(docs: DataFrame, cipher: Feistel) -> DataFrame:
     """Every row of ``docs``, repeats included, with ``replace_identifiers`` applied to its text.
 
-    ``n_chars``, if there is such a column, moves with the text's length. No rows give no rows.
+    ``n_chars``, if there is such a column, moves with the text's length. All other columns stay as
+    they are, whatever their names, and no rows give no rows.
     """
     rows = docs.select(
         F.struct("*").alias("document"), fields_of(replace_identifiers(F.col("text"), cipher))

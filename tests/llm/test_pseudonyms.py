@@ -47,6 +47,9 @@ NOT_PERSONAL = [
     "666-09-9999",
     "192.0.2.256",
     "1.2.3.4.5",
+    "10.2.2019.4",
+    "13/13/1984",
+    "30 Feb 1984",
     "1983-02-29",
     "1492-10-12",
     "version 2.0 costs 1,200.50 @ 10%",
@@ -102,6 +105,28 @@ def test_a_value_stays_linked_across_its_spellings(pseudonyms):
     assert len(set(map(datetime.strptime, days, layouts))) == 1
 
 
+def test_dates_without_leading_zeros_or_with_short_months_get_the_same_day(spark, pseudonyms):
+    layouts = {
+        "29.2.1984": "%d.%m.%Y",
+        "2/29/1984": "%m/%d/%Y",
+        "29/2/1984": "%d/%m/%Y",
+        "29 Feb 1984": "%d %b %Y",
+        "Feb 29, 1984": "%b %d, %Y",
+    }
+    texts = [row.text for row in replaced(spark, layouts)]
+    days = set(map(datetime.strptime, texts, layouts.values()))
+    assert days == {datetime.fromisoformat(pseudonyms["1984-02-29"])}
+
+
+def test_addresses_in_other_alphabets_are_hidden_within_them(spark):
+    addresses = ["Иван.петров@пример.рф", "αλφαβητα@example.org", "éèêñçà7@example.org"]
+    shapes = [r"[А-Я][а-я]{3}\.[а-я]{6}@[а-я]{6}\.рф", "[α-ω]{8}@.*", r"[à-ö]{6}\d@.*"]
+    others = [row.text for row in replaced(spark, addresses)]
+    assert all(map(re.fullmatch, shapes, others))
+    assert not any(own[:4] in other for own, other in zip(addresses, others))
+    assert [row.text for row in replaced(spark, others, INVERSE)] == addresses
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = [*NOT_PERSONAL, "", None]
     assert replaced(spark, texts) == [(text, []) for text in texts]
