@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.taskcontext import TaskContext
 
-from idpair.llm.batches import share
+from idpair.llm.batches import share, slices
 from idpair.llm.corpus import read_corpus
 from idpair.llm.expressions import or_empty
 from idpair.llm.token_ids import ID_BYTES, Encoder
@@ -63,13 +63,10 @@ def pack_documents(
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = shared.value.encode(text.as_py())
-                tokens, start = len(ids) // ID_BYTES, 0
-                for length in cut_lengths(tokens, capacity, slack):
-                    own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
-                    yield Piece(doc_id, start, length, own, tokens)
-                    start += length
+            for rows in slices(batch["text"]):
+                encoded = shared.value.encode_all(batch["text"][rows])
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded):
+                    yield from _cut(doc_id, ids, capacity, slack)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
@@ -117,6 +114,14 @@ def fill_sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piec
     yield from _first_fit([piece for own in unfinished.values() for piece in own], capacity)
 
 
+def _cut(doc_id: object, ids: bytes, capacity: int, slack: float) -> Iterator[Piece]:
+    tokens, start = len(ids) // ID_BYTES, 0
+    for length in cut_lengths(tokens, capacity, slack):
+        own = ids[start * ID_BYTES : (start + length) * ID_BYTES]
+        yield Piece(doc_id, start, length, own, tokens)
+        start += length
+
+
 def _first_fit(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
     waiting = sorted(pieces, key=lambda piece: -piece.length)
     while waiting:

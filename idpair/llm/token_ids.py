@@ -7,6 +7,8 @@ from functools import cached_property
 from itertools import filterfalse
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
@@ -15,7 +17,8 @@ ID_BYTES = 4
 CACHED_WORDS = 650_000
 CACHED_WORD_BYTES = 40
 
-# A rare word, put between others so that one call can encode them all.
+# So many new words are encoded in one call, with a rare word between them.
+WORDS_PER_CALL = 64
 _DIVIDER = b" ` "
 
 
@@ -38,14 +41,32 @@ class Encoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a whole UTF-8 text, followed by the end id."""
-        ids = self._encode_words(text.split()) if self.by_word else self._tokenize(text)
-        return ids + struct.pack("<I", self.end_id)
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
+        return self.encode_all(pa.array([text], pa.binary()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """``encode`` for each of a few megabytes of binary texts, none of them null."""
+        if self.by_word:
+            encoded = self._encode_by_word(texts)
+        else:
+            encoded = map(self._tokenize, texts.to_pylist())
+        end = struct.pack("<I", self.end_id)
+        return [ids + end for ids in encoded]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        """Arrow splits and joins, so Python handles each distinct word only once."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(self._look_up(numbered.dictionary.to_pylist()), pa.binary())
+        in_texts = pa.ListArray.from_arrays(words.offsets, ids.take(numbered.indices))
+        return pc.binary_join(in_texts, b"").to_pylist()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
         known = self._known
-        new = list(set(filterfalse(known.__contains__, words)))
-        known.update(zip(new, self._tokenize_each(new)))
-        ids = b"".join(map(known.__getitem__, words))
+        new = list(filterfalse(known.__contains__, words))
+        for first in range(0, len(new), WORDS_PER_CALL):
+            some = new[first : first + WORDS_PER_CALL]
+            known.update(zip(some, self._tokenize_each(some)))
+        ids = list(map(known.__getitem__, words))
         for word in new:
             if len(word) > CACHED_WORD_BYTES:
                 del known[word]

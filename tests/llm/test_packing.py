@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -75,6 +76,12 @@ def test_encoding_by_word_changes_no_id(encoder, plain_ids, text):
     assert encoder.encode(text.encode()) == plain_ids(text).tobytes()
 
 
+def test_texts_encoded_together_keep_their_own_ids(encoder, plain_ids):
+    texts = ["left out", "", f" {prose(0, 300)} ` {prose(1)}\n", " \t", prose(0), "", "left out"]
+    together = encoder.encode_all(pa.array(texts, pa.binary())[1:-1])
+    assert together == [plain_ids(text).tobytes() for text in texts[1:-1]]
+
+
 def test_a_full_cache_changes_no_id(plain_ids, monkeypatch):
     monkeypatch.setattr(token_ids, "CACHED_WORDS", 3)
     assert word_encoder().encode(prose(0).encode()) == plain_ids(prose(0)).tobytes()
