@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the
 shared folder, so a lost executor costs part of one stage at most. All stages but the last return
-the columns that they were given, and the operator behind each says how it treats odd rows.
+the columns that they were given, whatever their names and types. Every stage reads texts of any
+length whole and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,45 @@ from idpair.storage.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, null and empty ones included, and those of bad hosts."""
+    """Drop documents that break a rule, null and empty ones included, and those of bad hosts.
+
+    A value exactly at a limit passes. A document without a source stands on its own text, and
+    repeated rows stay or go together.
+    """
     return drop_rejected(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the lowest id, of each group of repeated rows, copies and near copies.
+
+    A null id comes last, and between equal ids the text's digest decides. Null and empty texts are
+    copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark; null and empty ones stay."""
+    """Drop documents that hold a passage of the folder's benchmark; null and empty ones stay.
+
+    Only the text counts, so rows with a null id are judged too and repeats stay or go together.
+    """
     return drop_contaminated(docs, Benchmark(read_corpus(spark, sf_dir, "benchmark")))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers under the session's secret; every row stays."""
+    """Replace personal identifiers under the session's secret; every row stays.
+
+    Null and empty texts stay as they are, and repeated rows get the same pseudonyms.
+    """
     return pseudonymize_documents(docs, session_cipher(spark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as empty, and place its pieces in sequences of 2,048 ids."""
+    """Tokenize every row, a null text as empty, and place its pieces in sequences of 2,048 ids.
+
+    Rows with a null or repeated id are documents of their own. Of a row's columns, only ``doc_id``
+    is carried over to its pieces.
+    """
     return pack_documents(docs, word_encoder())
 
 

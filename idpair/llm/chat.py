@@ -107,7 +107,8 @@ def format_conversations(
 
     Rows follow ``turn``, with null last and ties by role and text. Repeated rows are repeated
     turns, rows without an id make one conversation, and no rows give no rows. A conversation is one
-    value, so it must fit in a task; ``format_in_parts`` spreads those that do not.
+    value, so it must fit in a task; ``format_in_parts`` spreads those that do not. Other columns
+    are ignored, whatever their names.
     """
     return _assemble(format_turns(turns, template, trained_role), ["conv_id"], template)
 

@@ -62,14 +62,15 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
     A null text has no words, on either side. An item with a null id marks words but is not listed.
     Repeated items count once, repeated documents stay repeated, and texts may be of any length.
-    Without items nothing is found, and no documents give no rows.
+    Without items nothing is found, and no documents give no rows. Items that share a window are all
+    listed. Other columns are ignored, whatever their names.
     """
     scanned = _scan(docs, F.col("doc_id"), benchmark)
     return scanned.select(F.col("document").alias("doc_id"), "found.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """The rows of ``docs`` in which ``find_contamination`` finds nothing, unchanged."""
+    """The rows of ``docs`` in which ``find_contamination`` finds nothing, with all columns."""
     scanned = _scan(docs, F.struct("*"), benchmark)
     return scanned.where(F.size("found.spans") == 0).select("document.*")
 

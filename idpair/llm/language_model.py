@@ -84,7 +84,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A null text is empty and has the end as its only token. Texts of any length are scored whole,
     rows with a null or repeated id stay rows of their own, and no rows give no rows. A model that
-    was fitted to no rows scores every text 0.
+    was fitted to no rows scores every text 0. Equal texts get equal scores, and other columns are
+    ignored, whatever their names.
     """
     partial = materialize(
         _score_common_words(docs, model.tree).withColumn("row", F.monotonically_increasing_id())

@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of each row, with a blank line between blocks.
 
     A page whose ``html`` is null, empty or all furniture has an empty text. Pages of any length are
-    read whole, repeated rows stay repeated, and no rows give no rows.
+    read whole, repeated rows stay repeated, and no rows give no rows. Of two articles with equally
+    much prose, the first counts. Other columns are ignored, whatever their names.
     """
 
     def main_text(blocks: Column) -> Column:

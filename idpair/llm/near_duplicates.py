@@ -36,7 +36,8 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
     A class holds all documents that a chain of copies and near duplicates connects. A null text is
     empty, and a text without words is grouped only with its exact copies. ``class_id`` is null
     only if all ids of the class are. Texts of any length are compared whole, repeated rows stay
-    repeated, and no rows give no rows.
+    repeated, and no rows give no rows. Texts exactly at the threshold are linked. Other columns are
+    ignored, whatever their names.
     """
     sketches = _sketch(docs, method)
     texts = _classify(docs, sketches, method)
@@ -47,7 +48,12 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Exactly one unchanged row of each class of ``duplicate_classes``: one with its lowest id."""
+    """Exactly one unchanged row of each class of ``duplicate_classes``: one with its lowest id.
+
+    A null id comes last. Between texts of the same id the lower MD5 digest wins, and of rows with
+    the same id and text any one stays. Null and empty texts make one class. Other columns pass
+    through, whatever their names, and no rows give no rows.
+    """
     texts = _classify(docs, _sketch(docs, method), method)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", _row_key(F.col("digest"))))
     chosen = texts.groupBy("class").agg(first["row_key"].alias("row_key"))

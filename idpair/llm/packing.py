@@ -53,6 +53,8 @@ def pack_documents(
 
     A null text is empty and gives the end id alone. Each row is a document, whether its id is
     null or repeated. A long text fills as many sequences as it needs, and no rows give no rows.
+    Pieces of equal length are placed in the order of id and text. Other columns are ignored,
+    whatever their names.
     """
     if capacity < 1 or slack < 0:
         raise ValueError("capacity must be positive and slack must not be negative")

@@ -27,9 +27,9 @@ def replace_identifiers(text: Column, cipher: Feistel) -> Column:
 
     Whatever fails its validation, such as a card number with a wrong check digit or 30 February,
     stays as it is. A null text stays null, and texts may be of any length. The inverse cipher gives
-    the original back, with two exceptions. A date may come back with other leading zeros or with its
-    month spelled out. And the pseudonym of a date with slashes that puts the day first may read as
-    month first.
+    the original back, with two exceptions. A date may come back with other leading zeros or with
+    its month spelled out. And the pseudonym of a date with slashes that puts the day first may read
+    as month first.
     """
 
     def replace(found: Column) -> Column:

@@ -83,7 +83,8 @@ def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     ``grade`` is the median and ``expected_severity`` the mean of the predicted grades. At even odds
     the lower grade is given. A null text is empty and has no terms, texts of any length are read
-    whole, repeated rows stay repeated, and no rows give no rows.
+    whole, repeated rows stay repeated, and no rows give no rows. Other columns are ignored,
+    whatever their names.
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda text: shared.value.score(text), "double")

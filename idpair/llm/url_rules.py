@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the verdict is ``default``. Rules without a pattern or verdict are ignored.
 
     A URL that is null or has no ``://`` has an empty host and path. URLs may be of any length,
-    repeated rows stay repeated, and no pages give no rows.
+    repeated rows stay repeated, and no pages give no rows. Other columns are ignored, whatever
+    their names.
     """
     urls = pages.select("page_id", *_parts(or_empty("url")))
     own_tokens = F.array_distinct(find_all(ascii_lower("address"), "[a-z0-9]+"))
