@@ -5,16 +5,18 @@ and a host that fails too often loses all its documents. A small host's rate say
 rate is first shrunk towards that of the other hosts by a beta prior fitted to them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.llm.corpus import read_corpus
-from idpair.llm.expressions import fields_of, find_all, let, or_empty
+from idpair.llm.expressions import fields_of, let, or_empty
 from idpair.operators.joins import lookup_join
 from idpair.storage.workspace import materialize
 
+SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 5
@@ -145,38 +147,56 @@ def _counts(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
+    words = F.array_remove(F.split(text, SPACE), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(find_all(text, WORD).alias("words"), lines.alias("lines")), count)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Distinct hashes spare most texts a sort."""
-    windows = F.size(words) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(1), windows)
+    """How many words lie in a window that occurs twice.
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, WINDOW_WORDS)
+    Only the windows whose hash occurs twice are written out and compared, and most texts have none.
+    """
 
     def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start"))
-
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    repeats = let(F.sort_array(F.transform(starts, placed)), _starts_of_repeats)
-    return (
-        F.when(windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == windows, 0)
-        .otherwise(let(repeats, _words_covered))
+        text = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    def count(hashes: Column) -> Column:
+        suspects = F.transform(_places_of_like_hashes(hashes), placed)
+        starts = F.sort_array(_with_equals(suspects, lambda window: window["text"])["start"])
+        distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(distinct, 0).otherwise(let(starts, _words_covered))
+
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    return F.when(F.size(words) > WINDOW_WORDS, let(hashes, count)).otherwise(0)
+
+
+def _window_hashes(hashes: Column) -> Column:
+    return F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - WINDOW_WORDS),
+        lambda start: F.xxhash64(*(hashes[start + step] for step in range(WINDOW_WORDS))),
     )
 
 
-def _starts_of_repeats(windows: Column) -> Column:
-    """Of windows sorted by text: the ascending starts of those that equal a neighbour."""
+def _places_of_like_hashes(hashes: Column) -> Column:
+    """The places of the hashes whose upper half occurs twice; the lower half carries the place."""
+    keys = F.transform(hashes, lambda own, place: own.bitwiseAND(-(1 << 32)) + place)
+    alike = _with_equals(keys, lambda key: F.shiftright(key, 32))
+    return F.transform(alike, lambda key: key.bitwiseAND((1 << 32) - 1).cast("int"))
+
+
+def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose ``key`` another has too. Sorting them must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def equals_a_neighbour(own: Column, index: Column) -> Column:
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return (key(own) == key(before)) | (key(own) == key(after))
 
-    def repeats(window: Column, index: Column) -> Column:
-        before, after = F.get(windows, index - 1), F.get(windows, index + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
+        return F.filter(ordered, equals_a_neighbour)
 
-    return F.sort_array(F.filter(windows, repeats)["start"])
+    return let(F.sort_array(values), among)
 
 
 def _words_covered(starts: Column) -> Column:

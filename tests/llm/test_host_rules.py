@@ -1,5 +1,7 @@
 """Quality rules for documents and hosts."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -50,6 +52,22 @@ def test_a_text_that_says_every_word_twice_fails_without_any_repeated_window(spa
     assert set(judged) == {(1, False, True), (8, False, True), (12, False, False)}
 
 
+def test_repeated_words_are_those_of_a_plain_count(spark):
+    """The longest text has enough windows for some different ones to share half of their hash."""
+
+    def repeated(words):
+        windows = list(zip(*(words[step:] for step in range(5))))
+        counts = Counter(windows)
+        starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+        return len({start + step for start in starts for step in range(5)})
+
+    chance = np.random.default_rng(0)
+    shapes = [(kinds, length) for kinds in (1, 2, 3) for length in range(40)] + [(60, 300_000)]
+    texts = [list(map(str, chance.integers(kinds, size=length))) for kinds, length in shapes]
+    judged = judge_documents(frame(spark, enumerate(map(" ".join, texts))))
+    assert bag(judged, "doc_id", "n_repeat_words") == Counter(enumerate(map(repeated, texts)))
+
+
 def test_the_prior_is_the_one_that_made_the_hosts(spark):
     chance = np.random.default_rng(0)
     documents = chance.integers(1, 60, 5000)
