@@ -1,44 +1,47 @@
 """Learning a variable-length language model from a corpus, and scoring documents with it.
 
-Spark counts the words of all training texts and then, a level of the suffix tree at a time, all
-grams that can be frequent. The tree holds what reaches a fixed share of the tokens, which bounds it
-at any corpus size, so it is broadcast. The counts of the rare words, which grow without bound, stay
-in a table and are joined.
+Spark counts the words and grams of all training texts, and keeps every level of the suffix tree in
+tables that grow with the corpus. Only the common words and the heavy grams are broadcast, both of
+bounded number; all others are joined, with the same result.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import or_zero
 from idpair.llm.batches import share, slices
 from idpair.llm.corpus import read_corpus
 from idpair.llm.expressions import or_empty
-from idpair.llm.suffix_tree import SuffixTree, tokenize
+from idpair.llm.grams import RARE, frequent_grams, number_words, total_weights
+from idpair.llm.suffix_tree import SuffixTree, grow_levels, tokenize
 from idpair.operators.joins import lookup_join
+from idpair.storage.shipping import ship_library
 from idpair.storage.workspace import materialize
 
 # A word is common if it is one in this many tokens, so there are never more common words.
 COMMON_WORDS = 5_000_000
 
+# Multiples of this add up without rounding, so the order in which tasks finish changes no score.
+WEIGHT_UNIT = 2.0**-38
+
 
 @dataclass(frozen=True)
 class TreeGrowth:
     """How far a suffix tree grows.
 
-    Contexts have up to ``depth`` words. A gram gets its own probability if it makes up
-    ``min_share`` of the tokens and occurs ``min_count`` times, so a level has at most
-    ``1 / min_share`` grams. A ``penalty`` of 1 makes the divergence test Schwarz's criterion.
+    Contexts have up to ``depth`` words. A gram gets its own probability if it occurs ``min_count``
+    times, at any corpus size. A ``penalty`` of 1 makes the divergence test Schwarz's criterion.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 3
     penalty: float = 1.0
 
@@ -56,24 +59,23 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, growth: TreeGrowth = TreeGrowth()) -> LanguageModel:
     """Learn from the whole text of every row; a null text is empty and a repeat counts again."""
     texts = docs.select(or_empty("text").alias("text"))
-    word_counts = materialize(_count(texts, "word string", _count_words))
+    word_counts = materialize(_count_words(texts))
     tokens, vocabulary = word_counts.agg(or_zero(F.sum("count")), F.count("*")).first()
 
-    common = word_counts.where(F.col("count") >= tokens / COMMON_WORDS).toArrow()
+    common = word_counts.where(_is_common(tokens)).toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
-    tree = SuffixTree.rooted(
-        words=common["word"].combine_chunks(),
-        counts=common["count"].to_numpy(),
-        mass=tokens + vocabulary + 1,
-        min_count=max(growth.min_count, math.ceil(growth.min_share * tokens)),
-    )
-    for _ in range(growth.depth):
-        grams = _frequent_grams(texts, tree)
-        if not grams.num_rows:
-            break
-        min_divergence = growth.penalty * math.log(tokens) / 2
-        tree = tree.grown(grams["key"].to_numpy(), grams["count"].to_numpy(), min_divergence)
-    return LanguageModel(tree, word_counts, tokens, vocabulary)
+    words, levels = common["word"].cast(pa.string()).combine_chunks(), ()
+    if tokens and growth.depth:
+        shared = share(docs.sparkSession, words)
+        frequent = frequent_grams(texts, shared, tokens, growth.depth + 1, growth.min_count)
+        shared.unpersist()
+        root = word_counts.where(F.col("count") >= growth.min_count).select(
+            F.col("word").alias("gram"),
+            "count",
+            ((F.col("count") + 1) / (tokens + vocabulary + 1)).alias("probability"),
+        )
+        levels = grow_levels(root, frequent, growth.depth, growth.penalty * math.log(tokens) / 2)
+    return LanguageModel(SuffixTree(words, levels), word_counts, tokens, vocabulary)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,86 +89,94 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     was fitted to no rows scores every text 0. Equal texts get equal scores, and other columns are
     ignored, whatever their names.
     """
-    partial = materialize(
-        _score_common_words(docs, model.tree).withColumn("row", F.monotonically_increasing_id())
-    )
+    spark, tree, words = docs.sparkSession, model.tree, _word_scores(model)
+    common = words.where(_is_common(model.tokens)).toArrow()
+    common = common.take(pc.index_in(tree.words, value_set=common["word"]))
+    shared = share(spark, tree.words)
+    partial = _score_common_words(docs, shared, share(spark, common.select(["log_count", "lift"])))
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
+
     rare_words = partial.select("row", F.explode("rare_words").alias("word"))
-    rare = (
-        lookup_join(rare_words, [model.word_counts], ["word"], "inner")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_score"))
+    joined = lookup_join(rare_words, [words], ["word"], "inner").select("row", "log_count", "lift")
+    if tree.levels:
+        weights = tree.weights().withColumn("weight", _in_units(F.col("weight")))
+        lifts = total_weights(partial, weights, shared, len(tree.levels) + 1)
+        lifts = lifts.withColumnRenamed("weight", "lift")
+        joined = joined.unionByName(lifts, allowMissingColumns=True)
+    rest = joined.groupBy("row").agg(
+        F.count("log_count").alias("n_rare"),
+        F.sum("log_count").alias("rare_score"),
+        F.sum("lift").alias("lift"),
     )
     log_mass = math.log10(model.tokens + model.vocabulary + 1)
     base_score = F.col("common_score") + or_zero("rare_score") - F.col("n_tokens") * log_mass
-    return partial.join(rare, "row", "left").select(
+    return partial.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + or_zero("n_rare")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("lift")).alias("score"),
+        (base_score + F.col("common_lift") + or_zero("lift")).alias("score"),
     )
 
 
-def _count(texts: DataFrame, key: str, count_slice: Callable[[pa.ListArray], tuple]) -> DataFrame:
-    """Add up the distinct values and counts that ``count_slice`` finds in each slice of tokens."""
-    name = key.split()[0]
+def _is_common(tokens: int) -> Column:
+    return F.col("count") >= tokens / COMMON_WORDS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                counted = count_slice(tokenize(batch["text"][rows]))
-                yield pa.record_batch(list(counted), names=[name, "count"])
-
-    partial = texts.mapInArrow(count, f"{key}, count long")
-    return partial.groupBy(name).agg(F.sum("count").alias("count"))
 
+def _in_units(weight: Column) -> Column:
+    return F.rint(weight / WEIGHT_UNIT) * WEIGHT_UNIT
 
-def _count_words(tokens: pa.ListArray) -> tuple:
-    return tuple(pc.value_counts(tokens.flatten()).flatten())
 
+def _count_words(texts: DataFrame) -> DataFrame:
+    ship_library(texts.sparkSession)
 
-def _frequent_grams(texts: DataFrame, tree: SuffixTree) -> pa.Table:
-    shared = share(texts.sparkSession, tree)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                counted = pc.value_counts(tokenize(batch["text"][rows]).flatten())
+                yield pa.record_batch(counted.flatten(), names=["word", "count"])
 
-    def count_grams(tokens: pa.ListArray) -> tuple:
-        keys = shared.value.candidates(*shared.value.number(tokens))
-        return np.unique(keys, return_counts=True)
+    partial = texts.mapInArrow(count, "word string, count long")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
-    frequent = _count(texts, "key long", count_grams).where(F.col("count") >= tree.min_count)
-    grams = materialize(frequent).toArrow().sort_by("key")
-    shared.unpersist()
-    return grams
 
+def _word_scores(model: LanguageModel) -> DataFrame:
+    """What each word adds to a score: by its count, and by being the context of one token."""
+    words = model.word_counts.withColumn("log_count", F.log10(F.col("count") + 1))
+    if not model.tree.levels:
+        return words.withColumn("lift", F.lit(0.0))
+    contexts = model.tree.levels[0].contexts.toDF("word", "lift")
+    return words.join(contexts, "word", "left").withColumn("lift", _in_units(or_zero("lift")))
 
-def _score_common_words(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = share(docs.sparkSession, tree)
 
+def _score_common_words(docs: DataFrame, words: Broadcast, scores: Broadcast) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                scores = _score_slice(shared.value, tokenize(batch["text"][rows]))
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], **scores})
+                scored = _score_slice(words.value, scores.value, tokenize(batch["text"][rows]))
+                yield pa.record_batch({"doc_id": batch["doc_id"][rows], **scored})
 
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_common long,"
-        " common_score double, lift double, rare_words array<string>"
+        " common_score double, common_lift double, numbers array<int>, rare_words array<string>"
     )
     return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(score, schema)
 
 
-def _score_slice(tree: SuffixTree, tokens: pa.ListArray) -> dict:
-    numbers, ends = tree.number(tokens)
+def _score_slice(words: pa.Array, scores: pa.Table, tokens: pa.ListArray) -> dict:
+    numbers, rare_words = number_words(tokens, words)
     offsets = tokens.offsets.to_numpy().astype(np.int64)
-    starts, rare = offsets[:-1], numbers < 0
-    n_tokens, n_rare = np.diff(offsets), np.add.reduceat(rare, starts, dtype=np.int64)
-    log_counts = np.append(np.log10(tree.levels[0].counts + 1), 0)
+    starts = offsets[:-1]
+    n_tokens, n_rare = np.diff(offsets), np.add.reduceat(numbers == RARE, starts, dtype=np.int64)
+    log_counts, lifts = (np.append(scores[name].to_numpy(), 0) for name in ("log_count", "lift"))
     rare_offsets = np.append(0, np.cumsum(n_rare)).astype(np.int32)
     return {
         "n_tokens": n_tokens,
         "n_common": n_tokens - n_rare,
         "common_score": np.add.reduceat(log_counts[numbers], starts),
-        "lift": np.add.reduceat(tree.lifts(numbers, ends), starts),
-        "rare_words": pa.ListArray.from_arrays(rare_offsets, tokens.flatten().filter(rare)),
+        "common_lift": np.add.reduceat(lifts[numbers], starts),
+        "numbers": pa.ListArray.from_arrays(tokens.offsets, numbers),
+        "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
     }
 
 

@@ -5,18 +5,21 @@ It has its own probabilities for the words that often follow, and leaves the res
 of its parent, the context without its oldest word. A context is retained only if what follows it
 diverges significantly from what its parent predicts.
 
-The tree is held in arrays, one ``Level`` per depth. A *gram* is a context with a word that follows
-it. Its key is made of their two numbers, and its own number is its place in its level.
+The tree is held in tables, one ``Level`` per depth. A *gram* is a context with a word that follows
+it. Both are spelt as their words, joined by spaces.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from idpair.functions.columns import or_zero
+from idpair.operators.joins import lookup_join
+from idpair.storage.workspace import materialize
 
 # Ends every text, and is the context of a text's first word. No lower-cased word can equal it.
 END = "END"
@@ -33,110 +36,100 @@ def tokenize(texts: pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent grams of one length.
+    """The frequent ``grams`` of one length, and the retained ones among their ``contexts``.
 
-    ``shorter`` numbers each gram without its oldest word, in the level above. ``lifts`` is log10 of
-    the factor by which a gram's context changes the probability of its word; ``other_lifts`` is the
-    same, per context, for all words without a gram. Both are 0 unless the context is ``retained``.
+    A ``gram`` has the ``probability`` of its word and a ``lift``: log10 of the factor by which its
+    context changes that probability. The ``other_lift`` of a ``context`` is the same for all words
+    without a gram, and is repeated with each gram. Both are 0 unless the context is retained.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    shorter: np.ndarray | None = None
-    retained: np.ndarray | None = None
-    lifts: np.ndarray | None = None
-    other_lifts: np.ndarray | None = None
+    grams: DataFrame
+    contexts: DataFrame
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The common ``words``, most frequent first, and a level for them and for each longer gram."""
+    """The common ``words``, most frequent first, and a level for each length of context."""
 
     words: pa.Array
-    min_count: int
     levels: tuple[Level, ...]
 
-    @classmethod
-    def rooted(cls, words: pa.Array, counts: np.ndarray, mass: int, min_count: int) -> "SuffixTree":
-        """The tree without contexts, in which a word has the probability ``(count + 1) / mass``."""
-        root = Level(pd.RangeIndex(len(counts)), counts, (counts + 1) / mass)
-        return cls(words, min_count, (root,))
-
-    def number(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each token of all texts, or -1 if it is rare, and where the texts end."""
-        numbers = pc.index_in(tokens.flatten(), value_set=self.words).fill_null(-1)
-        return numbers.to_numpy().astype(np.int64), tokens.offsets.to_numpy()[1:] - 1
-
-    def candidates(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The key of each gram, one longer than the tree's, whose both halves are frequent."""
-        *_, (contexts, grams) = self._walk(numbers, ends)
-        return self._keys(contexts, numbers)[(contexts >= 0) & (grams >= 0)]
-
-    def lifts(self, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Per token, log10 of its probability at the longest retained context over the root's."""
-        total = np.zeros(len(numbers))
-        walk = self._walk(numbers, ends)
-        contexts, _ = next(walk)
-        for level, (longer_contexts, grams) in zip(self.levels[1:], walk):
-            others = np.where(contexts >= 0, level.other_lifts[contexts], 0)
-            total += np.where(grams >= 0, level.lifts[grams], others)
-            contexts = longer_contexts
-        return total
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> "SuffixTree":
-        """The tree with one more level, made of frequent ``candidates`` and their counts.
-
-        A context is retained if its Kullback-Leibler divergence from its parent, summed over its
-        occurrences, reaches ``min_divergence`` for each probability that it adds. Its counts are
-        mixed with the parent's predictions, the more so the more varied they are (Witten-Bell).
+    def weights(self) -> DataFrame:
+        """What each occurrence of a ``gram`` adds to the lift of a text; a gram may have two rows.
+
+        A context adds its ``other_lift``, and a gram replaces that by its own ``lift``. Contexts of
+        one word are no grams and are left to the caller.
         """
-        above = self.levels[-1]
-        contexts, shorter = np.divmod(keys, len(self.words))
-        if above.shorter is not None:
-            shorter = above.keys.get_indexer(self._keys(above.shorter[contexts], shorter))
-        expected, observed = above.probabilities[shorter], counts / above.counts[contexts]
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.counts))
-
-        variety, other_counts = per_context(None), above.counts - per_context(counts)
-        others_expected = np.maximum(1 - per_context(expected), math.ulp(1))
-        other_ratios = other_counts / above.counts / others_expected
-        divergence = per_context(counts * np.log(observed / expected))
-        divergence += other_counts * np.log(np.where(other_counts > 0, other_ratios, 1))
-        retained = (variety > 0) & (divergence >= min_divergence * variety)
-
-        parent_weight = np.maximum(variety / (variety + above.counts), MIN_PARENT_WEIGHT)
-        own_weight = np.where(retained, 1 - parent_weight, 0)
-        factors = 1 + own_weight[contexts] * (observed / expected - 1)
-        level = Level(
-            keys=pd.Index(keys),
-            counts=counts,
-            probabilities=expected * factors,
-            shorter=shorter,
-            retained=retained,
-            lifts=np.log10(factors),
-            other_lifts=np.log10(1 + own_weight * (other_ratios - 1)),
-        )
-        return replace(self, levels=(*self.levels, level))
+        first, *deeper = self.levels
+        gain = (F.col("lift") - F.col("other_lift")).alias("weight")
+        weights = first.grams.select("gram", gain)
+        for level in deeper:
+            weights = weights.union(level.grams.select("gram", gain))
+            weights = weights.union(level.contexts.select("context", "other_lift"))
+        return weights.where(F.col("weight") != 0)
 
-    def _walk(self, numbers: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """Level by level: the gram that ends before each token and the one that ends with it.
 
-        Either is -1 where the tree has none. No context reaches back beyond the start of its text.
-        """
-        frequent = np.count_nonzero(self.levels[0].counts >= self.min_count)
-        grams = np.where(numbers < frequent, numbers, -1)
-        contexts = np.roll(grams, 1)
-        yield contexts, grams
-        for level in self.levels[1:]:
-            known = np.flatnonzero((contexts >= 0) & (grams >= 0))
-            grams = np.full(len(numbers), -1)
-            grams[known] = level.keys.get_indexer(self._keys(contexts[known], numbers[known]))
-            contexts = np.roll(grams, 1)
-            contexts[(ends + 1) % len(numbers)] = -1
-            yield contexts, grams
-
-    def _keys(self, contexts: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        return contexts * len(self.words) + numbers
+def grow_levels(
+    root: DataFrame, frequent: DataFrame, depth: int, min_divergence: float
+) -> tuple[Level, ...]:
+    """The levels that the ``frequent`` grams make, given the ``length`` and ``count`` of each.
+
+    ``root`` has every word as a ``gram`` with its ``count`` and ``probability``.
+    """
+    levels, counted, predicted = [], root, root
+    for words in range(1, depth + 1):
+        seen = counted.select(F.col("gram").alias("context"), F.col("count").alias("seen"))
+        parents = predicted.select(
+            F.col("gram").alias("shorter"), F.col("probability").alias("expected")
+        )
+        counted = frequent.where(F.col("length") == words + 1).select("gram", "count")
+        grams = counted.withColumn("shorter", F.substring_index("gram", " ", -words))
+        grams = lookup_join(grams, [parents], ["shorter"], "inner", may_broadcast=False)
+        grams = materialize(grams.drop("shorter"))
+        grams = grams.withColumn("context", F.substring_index("gram", " ", words))
+        contexts = materialize(_retained_contexts(grams, seen, min_divergence))
+        predicted = _predictions(grams, contexts)
+        levels.append(Level(predicted, contexts.select("context", "other_lift")))
+    return tuple(levels)
+
+
+def _retained_contexts(grams: DataFrame, seen: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts that differ enough from their parents, and how they are mixed with them.
+
+    A context is retained if its Kullback-Leibler divergence from its parent, summed over its
+    occurrences, reaches ``min_divergence`` for each probability that it adds. Its counts are
+    mixed with the parent's predictions, the more so the more varied they are (Witten-Bell).
+    """
+    count, total, variety = F.col("count"), F.col("seen"), F.col("variety")
+    sums = grams.groupBy("context").agg(
+        F.count("*").alias("variety"),
+        F.sum(count).alias("covered"),
+        F.sum("expected").alias("expected"),
+        F.sum(count * F.log(count / F.col("expected"))).alias("log_ratios"),
+    )
+    others = total - F.col("covered")
+    other_ratio = others / total / F.greatest(1 - F.col("expected"), F.lit(math.ulp(1)))
+    divergence = F.col("log_ratios") - F.col("covered") * F.log(total)
+    divergence += F.when(others > 0, others * F.log(other_ratio)).otherwise(0)
+    own_weight = 1 - F.greatest(variety / (variety + total), F.lit(MIN_PARENT_WEIGHT))
+    return (
+        sums.join(seen, "context")
+        .where(divergence >= min_divergence * variety)
+        .select(
+            "context",
+            "seen",
+            own_weight.alias("own_weight"),
+            F.log10(1 + own_weight * (other_ratio - 1)).alias("other_lift"),
+        )
+    )
+
+
+def _predictions(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+    ratio = F.col("count") / F.col("seen") / F.col("expected")
+    factor = 1 + or_zero(F.col("own_weight") * (ratio - 1))
+    return lookup_join(grams, [contexts], ["context"], may_broadcast=False).select(
+        "gram",
+        (F.col("expected") * factor).alias("probability"),
+        F.log10(factor).alias("lift"),
+        or_zero("other_lift").alias("other_lift"),
+    )

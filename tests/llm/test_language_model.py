@@ -7,17 +7,16 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from idpair.llm import language_model
+from idpair.llm import grams, language_model
 from idpair.llm.language_model import (
     TreeGrowth,
     fit_language_model,
     language_model_scores,
     score_documents,
 )
-from idpair.llm.suffix_tree import tokenize
+from idpair.llm.suffix_tree import END
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, read_rows
 
@@ -92,6 +91,30 @@ def test_rare_words_are_joined_to_their_counts(spark, as_if_huge, monkeypatch):
     assert_same_rows(score_documents(frame(spark, enumerate(texts)), model).collect(), expected)
 
 
+def test_a_passage_seen_three_times_is_learnt_among_millions_of_tokens(spark):
+    passage = "one seldom quoted passage"
+    texts = ["filler " * 100_000] * 31 + [passage] * 3
+    model = fit_language_model(frame(spark, enumerate(texts)))
+    _, score = plain_scorer(texts)
+    scored = score_documents(frame(spark, [(0, passage)]), model).collect()
+    assert_same_rows(scored, [(0, *score(passage))])
+
+
+@pytest.mark.parametrize("heavy_count", [2, 30])
+def test_rare_words_have_contexts_whichever_grams_are_heavy(
+    spark, as_if_huge, monkeypatch, heavy_count
+):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 15)
+    monkeypatch.setattr(grams, "HEAVY_COUNT", heavy_count)
+    monkeypatch.setattr(grams, "SAMPLED_SHARE", 1.0)
+    texts = patterned_texts()
+    model = fit_language_model(frame(spark, enumerate(texts[50:])))
+    assert {"x", "p", END} & set(model.tree.words.to_pylist()) == {"x"}
+    _, score = plain_scorer(texts[50:])
+    expected = [(number, *score(text)) for number, text in enumerate(texts)]
+    assert_same_rows(score_documents(frame(spark, enumerate(texts)), model).collect(), expected)
+
+
 def test_contexts_help_on_held_out_documents(spark, data_root):
     held_out = language_model_scores(spark, str(data_root / "sf0.01")).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.85 * len(held_out)
@@ -100,13 +123,20 @@ def test_contexts_help_on_held_out_documents(spark, data_root):
 def test_contexts_are_as_long_as_they_need_and_predictions_add_up(spark):
     model = fit_language_model(frame(spark, enumerate(patterned_texts())))
     tree, words = model.tree, model.tree.words.to_pylist()
-    root = np.append(tree.levels[0].probabilities, 1 / (model.tokens + model.vocabulary + 1))
+    counts = dict(model.word_counts.collect())
+    root = np.array([counts[word] + 1 for word in words] + [1])
+    root = root / (model.tokens + model.vocabulary + 1)
+    lifts = {row.gram: row.lift for level in tree.levels for row in level.grams.collect()}
+    other_lifts = dict(row for level in tree.levels for row in level.contexts.collect())
 
     def predictions(context):
-        endings = ["" if word == "END" else word for word in [*words, "unseen"]]
-        tokens = tokenize(pa.array([f"{context} {ending}" for ending in endings]))
-        places = tokens.offsets.to_numpy()[:-1] + len(context.split())
-        return root * 10 ** tree.lifts(*tree.number(tokens))[places]
+        before = [END, *context.split()]
+        suffixes = [" ".join(before[start:]) for start in range(len(before))]
+        total = [
+            sum(lifts.get(f"{suffix} {word}", other_lifts.get(suffix, 0)) for suffix in suffixes)
+            for word in [*words, "unseen"]
+        ]
+        return root * 10.0 ** np.array(total)
 
     for context in ("", "a", "c d", "a x y", "unseen x y"):
         assert predictions(context).sum() == pytest.approx(1)
