@@ -1,12 +1,17 @@
 """Matching former ids to their next ones. All ids and places are made up for the tests."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from idpair.functions.geo import plot_of_geohash, plot_of_point
 from idpair.functions.ids import ZERO_ID
+from idpair.models import neighbours
 from idpair.models.successors import find_candidates, successor_id_matching
 from tests.comparison import assert_matches_sql, bag
+from tests.stages import rows_written
 from tests.tables import home, household, pair, profile, uuid
 
 OWNERS_SQL = f"""
@@ -82,6 +87,61 @@ def test_a_crowd_at_one_place_gives_one_candidate_per_combination_of_traits(spar
     assert bag(candidates.groupBy("old_ifa").count(), "count") == {(6,): 20_000}
 
 
+def test_candidates_and_their_signs_equal_the_definition(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CROWD", 5)
+    chance = random.Random(0)
+    choices = ([1, 2, None], [0, 1, None], [0, None], [["a"], ["b"], ["a", "c"], None])
+    traits = {f"id{number}": [*map(chance.choice, choices)] for number in range(150)}
+    spots = [(kind, 9 * step + n) for step, kind in enumerate(["plot", "block"]) for n in range(3)]
+    homes = {ifa: chance.sample(spots, 3) for ifa in traits}
+
+    expected = Counter()
+    for old, (_, gender, age, carriers) in list(traits.items())[::2]:
+        shared, carried = defaultdict(set), defaultdict(set)
+        for spot in homes[old]:
+            residents, alike = [ifa for ifa in homes if spot in homes[ifa]], defaultdict(set)
+            for ifa in residents:
+                for carrier in traits[ifa][3] or [None]:
+                    alike[*traits[ifa][:3], carrier].add(ifa)
+            for (*_, carrier), ids in alike.items():
+                new = min(ids) if max(ids) == old else max(ids)
+                shared[new].add(f"{spot[0]}:{len(residents).bit_length() - 1}")
+                carried[new] |= {carrier in carriers} if carrier and carriers else set()
+        for new in shared.keys() - {old}:
+            month, *others, _ = traits[new]
+            same = [None if None in two else two[0] == two[1] for two in zip(others, (gender, age))]
+            same.append(max(carried[new], default=None))
+            expected[old, new, " ".join(sorted(shared[new])), month and month - 2, *same] += 1
+
+    people = spark.createDataFrame(
+        [(ifa, "MY", *own) for ifa, own in traits.items()],
+        "ifa string, market string, first_month int, gender int, age int, carriers array<string>",
+    ).withColumnRenamed("carriers", "carrier_set")
+    places = spark.createDataFrame(
+        [(ifa, "MY", *spot) for ifa in homes for spot in homes[ifa]],
+        "ifa string, market string, kind string, place long",
+    )
+    owners = spark.createDataFrame(
+        [(ifa, "MY", 2) for ifa in traits][::2], "old_ifa string, market string, switch_month int"
+    )
+    found = find_candidates(owners, places, people)
+    found = found.withColumn("shared_places", F.array_join("shared_places", " "))
+    assert bag(found, "old_ifa", "new_ifa", *neighbours.SIGNS) == expected
+
+
+def test_the_candidates_of_a_dense_place_are_neither_shuffled_nor_stored(spark, tables):
+    ids = [uuid(number) for number in range(300)]
+    data_dir = tables(
+        pairs=[pair(old, new) for old, new in zip(ids, reversed(ids))],
+        telco=[profile(ifa, age=ifa) for ifa in ids],
+        households=[household(1, ids)],
+    )
+    with rows_written(spark) as per_stage:
+        matched = successor_id_matching(spark, data_dir).collect()
+    assert len(matched) == len(ids) and all(row.matched_ifa for row in matched)
+    assert max(per_stage) < 10 * len(ids)
+
+
 def test_a_geohash_and_its_point_lie_on_the_same_plot(spark):
     geohashes = ["u4pruydqqvj", " U4PRUYDQ", "u4pruyd", "u4pruyda", None]
     point = plot_of_point(F.lit(57.64911), F.lit(10.40744))
