@@ -10,12 +10,22 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idpair.plans.inputs import CARRIERS, read_inputs
+from idpair import __version__
+from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import DASHBOARD_TABLES, WideTableSpec
 from idpair.plans.wide_table import wide_rows
 from idpair.sources.layouts import Layout, TableLayout
 from idpair.sources.tables import stack
-from idpair.storage.files import draft_for, exists, join_path, publish_text, supersede
+from idpair.storage.files import (
+    draft_for,
+    exists,
+    file_stamps,
+    join_path,
+    publish,
+    publish_text,
+    supersede,
+    waiting_for,
+)
 from idpair.storage.parquet import write_table
 from idpair.storage.workspace import output_folder
 
@@ -55,6 +65,9 @@ def run_steps(layout: Layout, builds: Sequence[Build]) -> Iterator[tuple[Build,
     The sources of all builds are checked before the first write. A table is written as a draft and
     then renamed, so readers find it whole or not at all. Whatever else is in its place, such as an
     earlier edition, is kept below ``_superseded`` beside it.
+
+    A table that a stopped run had written whole is published without being built again, unless its
+    description or any of its source files has changed since.
     """
     if len({join_path(build.folder) for build in builds}) < len(builds):
         raise ValueError("each table needs a folder of its own")
@@ -63,15 +76,25 @@ def run_steps(layout: Layout, builds: Sequence[Build]) -> Iterator[tuple[Build,
         if exists(layout.spark, join_path(build.folder, build.label)):
             yield build, Progress.SKIPPED
             continue
-        draft = draft_for(layout.spark, build.folder)
         yield build, Progress.BEGUN
-        write_table(wide_rows(inputs), draft)
+        written = waiting_for(layout.spark, build.folder, _edition(layout, build, inputs))
+        if not exists(layout.spark, written):
+            draft = draft_for(layout.spark, build.folder)
+            write_table(wide_rows(inputs), draft)
+            publish(layout.spark, draft, written)
         yield build, Progress.WRITTEN
-        supersede(layout.spark, draft, build.folder)
+        supersede(layout.spark, written, build.folder)
         publish_text(layout.spark, build.folder, build.label, build.description)
         yield build, Progress.BUILT
 
 
+def _edition(layout: Layout, build: Build, inputs: WideInputs) -> str:
+    """A digest of all that decides a table's rows."""
+    files = [uri for rows in (inputs.pairs, *inputs.sources) for uri in rows.inputFiles()]
+    made_from = [__version__, repr(layout), build.description, file_stamps(layout.spark, files)]
+    return hashlib.sha256(json.dumps(made_from).encode()).hexdigest()[:32]
+
+
 def run_builds(layout: Layout, builds: Sequence[Build]) -> DataFrame:
     """Finish all builds and return one row for each, measured on its stored table."""
     reports = []

@@ -25,7 +25,7 @@ PLACEHOLDERS = {"market": "[^/]+?", "month": r"\d{6}", "lifestage": "[^/]*?"}
 
 
 class Layout(Protocol):
-    """Where the sources of a wide table come from."""
+    """Where the sources of a wide table come from. Its ``repr`` names all that selects rows."""
 
     spark: SparkSession
 
@@ -41,7 +41,7 @@ class TableLayout:
     ``landed_before``, a UTC time, the tables that record landings are read as they stood then.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     data_dir: str
     landed_before: str | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
@@ -78,7 +78,7 @@ class FolderLayout:
     counts. A month without any folder is an error, unless ``allow_missing`` is set.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     templates: Mapping[str, str]
     allow_missing: bool = False
 

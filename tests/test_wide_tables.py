@@ -187,6 +187,30 @@ def test_a_second_run_skips_finished_tables_and_rebuilds_a_half_written_one(spar
     assert next(run_steps(layout, [changed])) == (changed, Progress.BEGUN)
 
 
+def stopped_before_publishing(spark, data_dir, output):
+    build = Build(MY_MONTH, f"{output}/table")
+    steps = run_steps(TableLayout(spark, data_dir), [build])
+    assert (build, Progress.WRITTEN) in steps and not Path(build.folder).exists()
+    return build
+
+
+def test_a_table_that_was_written_whole_is_not_written_again(spark, tables, output):
+    data_dir = tables(pairs=[pair("a", "x")])
+    build = stopped_before_publishing(spark, data_dir, output)
+    written = {path.name for path in Path(output).rglob("*.parquet")}
+    run_builds(TableLayout(spark.newSession(), data_dir), [build])
+    assert {path.name for path in Path(build.folder).glob("*.parquet")} == written
+    assert pq.read_table(build.folder)["old_ifa"].to_pylist() == ["a"]
+
+
+def test_a_written_table_is_built_again_if_a_source_changed(spark, tables, output):
+    data_dir = tables(pairs=[pair("a", "x"), pair("b", "y")])
+    build = stopped_before_publishing(spark, data_dir, output)
+    rewrite(Path(data_dir, "device_pairs.parquet"), lambda table: table.slice(1))
+    run_builds(TableLayout(spark, data_dir), [build])
+    assert bag(spark.read.parquet(build.folder), "old_ifa") == {("b",): 1}
+
+
 def test_a_run_checks_the_last_tables_sources_before_it_writes_the_first(spark, tables, output):
     data_dir = tables()
     rewrite(Path(data_dir, "home_locations_th.parquet"), lambda table: table.drop_columns("ifa"))
