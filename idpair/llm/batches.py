@@ -17,6 +17,9 @@ from idpair.storage.shipping import ship_library
 # About this much text is worked on at a time, however large Spark's batches are.
 SLICE_BYTES = 4 << 20
 
+# Batches of short rows are put together until they are this large.
+GATHERED_BYTES = 3 << 19
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about ``SLICE_BYTES`` each."""
@@ -26,6 +29,21 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
+def gathered(
+    batches: Iterator[pa.RecordBatch], least_bytes: int = GATHERED_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are never empty, and of which only the last is small."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, together with the code that it needs."""
     ship_library(spark)

@@ -17,15 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idpair.llm.batches import share, slices
+from idpair.llm.batches import gathered, share, slices
 from idpair.llm.suffix_tree import tokenize
-from idpair.session import parallelism
-from idpair.storage.workspace import materialize
+from idpair.llm.vocabulary import RARE, hash_words, mixed
+from idpair.storage.workspace import materialize, materialized
 
 # A task works on about this many windows at a time.
 BUCKET_WINDOWS = 500_000
@@ -39,18 +38,23 @@ SAMPLED_SHARE = 0.001
 COUNTING_PARTS = 2
 WEIGHING_PARTS = 5
 
-# In place of a common word's number: a word that is spelt out, and no word.
-RARE, NONE = -1, -2
+# In place of a word's number: no word.
+NONE = -2
+
+# The columns of a text as numbers. Spark moves them as bytes, without looking at each.
+NUMBERED = "numbers binary, rare_words array<string>"
 
 _EVERY_BUCKET = -1
 _BLOCKS = "part long, bucket long, numbers binary, rare_words array<string>, payload binary"
 
 
-def number_words(tokens: pa.ListArray, common: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Each token's place among the ``common`` words or ``RARE``, and the rare tokens in order."""
-    words = tokens.flatten()
-    numbers = pc.index_in(words, value_set=common)
-    return numbers.fill_null(RARE).to_numpy(), words.filter(numbers.is_null())
+def numbered_columns(numbers: np.ndarray, rare_words: pa.Array, offsets: np.ndarray) -> dict:
+    """What ``Vocabulary.number`` gives as ``NUMBERED``, in rows that are divided at ``offsets``."""
+    rare_offsets = np.searchsorted(np.flatnonzero(numbers == RARE), offsets).astype(np.int32)
+    return {
+        "numbers": _to_bytes(numbers, offsets.astype(np.int64)),
+        "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
+    }
 
 
 def frequent_grams(
@@ -61,21 +65,24 @@ def frequent_grams(
     The ``common`` words and the number of ``tokens`` affect only the cost.
     """
 
-    def windows_of(batch: pa.RecordBatch) -> Iterator[_Windows]:
-        for rows in slices(batch["text"]):
-            words = tokenize(batch["text"][rows])
-            yield _Windows.of_texts(*number_words(words, common.value), _lengths(words))
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                words = tokenize(batch["text"][rows])
+                columns = numbered_columns(*common.value.number(words), words.offsets.to_numpy())
+                yield pa.record_batch(columns)
 
     def count(blocks: pa.Table) -> pa.Table:
-        return _count_bucket(blocks, common.value, width, min_count)
-
-    dealer = _Dealer.sampled(texts, windows_of, tokens, width, COUNTING_PARTS)
-    counted = _stored(
-        dealer.blocks(texts, windows_of, part)
-        .groupBy("bucket")
-        .applyInArrow(count, "gram string, length long, count long, heavy boolean")
-        for part in range(dealer.parts)
-    )
+        return _count_bucket(blocks, common.value.words, width, min_count)
+
+    with materialized(texts.mapInArrow(number, NUMBERED)) as numbered:
+        dealer = _Dealer.sampled(numbered, tokens, width, COUNTING_PARTS)
+        counted = _stored(
+            dealer.blocks(numbered, _Windows.of_texts, part)
+            .groupBy("bucket")
+            .applyInArrow(count, "gram string, length long, count long, heavy boolean")
+            for part in range(dealer.parts)
+        )
     heavy = counted.where("heavy").groupBy("gram", "length").agg(F.sum("count").alias("count"))
     heavy = materialize(heavy.where(F.col("count") >= min_count))
     return counted.where(~F.col("heavy")).drop("heavy").unionByName(heavy)
@@ -84,39 +91,37 @@ def frequent_grams(
 def total_weights(texts: DataFrame, weights: DataFrame, common: Broadcast, width: int) -> DataFrame:
     """Per ``row`` of ``texts``, the summed ``weight`` of every occurrence of a ``gram`` in it.
 
-    ``texts`` has the ``numbers`` and ``rare_words`` that ``number_words`` gives, and ``n_tokens``.
+    ``texts`` has the ``NUMBERED`` columns and ``n_tokens``.
     A text without a weighted gram gets no row. Only the weights of heavy grams are broadcast.
     """
 
-    def windows_of(batch: pa.RecordBatch) -> Iterator[_Windows]:
-        numbers, rare = batch["numbers"].flatten().to_numpy(), batch["rare_words"].flatten()
-        yield _Windows.of_texts(numbers, rare, _lengths(batch["numbers"]), batch["row"].to_numpy())
-
-    def grams_of(batch: pa.RecordBatch) -> Iterator[_Windows]:
+    def grams_of(batch: pa.RecordBatch) -> _Windows:
         words = pc.split_pattern(batch["gram"].cast(pa.string()), " ")
-        numbered, starts = number_words(words, common.value), words.offsets.to_numpy()[:-1]
-        yield _Windows(*numbered, starts, _lengths(words), batch["weight"].to_numpy())
+        numbered, offsets = common.value.number(words), words.offsets.to_numpy()
+        return _Windows(*numbered, offsets[:-1], np.diff(offsets), batch["weight"].to_numpy())
 
     tokens = texts.agg(F.sum("n_tokens")).first()[0] or 0
     texts = texts.select("row", "numbers", "rare_words")
-    dealer = _Dealer.sampled(texts, windows_of, tokens, width, WEIGHING_PARTS)
+    dealer = _Dealer.sampled(texts, tokens, width, WEIGHING_PARTS)
     grams = materialize(dealer.blocks(weights, grams_of))
     is_heavy = F.col("bucket") == _EVERY_BUCKET
     head = share(texts.sparkSession, grams.where(is_heavy).toArrow())
+    buckets = dealer.buckets
 
     def weigh(windows: pa.Table, own_grams: pa.Table) -> pa.Table:
-        return _weigh_bucket(windows, [own_grams, head.value], width)
+        return _deal_sums(*_weigh_bucket(windows, [own_grams, head.value], width), buckets)
 
     totals = _stored(
-        dealer.blocks(texts, windows_of, part)
+        dealer.blocks(texts, _Windows.of_texts, part)
         .groupBy("bucket")
         .cogroup(grams.where(~is_heavy & (F.col("part") == part)).groupBy("bucket"))
-        .applyInArrow(weigh, "row long, weight double")
-        .transform(_sum_per_row)
+        .applyInArrow(weigh, "bucket long, rows binary, sums binary")
+        .groupBy("bucket")
+        .applyInArrow(_add_sums, "row long, weight double")
         for part in range(dealer.parts)
     )
     head.unpersist()
-    return _sum_per_row(totals)
+    return totals.groupBy("row").agg(F.sum("weight").alias("weight"))
 
 
 @dataclass(frozen=True)
@@ -130,41 +135,46 @@ class _Windows:
     payload: np.ndarray | None
 
     @classmethod
-    def of_texts(
-        cls, numbers: np.ndarray, rare: pa.Array, sizes: np.ndarray, rows: np.ndarray | None = None
-    ) -> "_Windows":
+    def of_texts(cls, batch: pa.RecordBatch) -> "_Windows":
         """A text's first window starts at the end mark before it; place -1 holds one, too."""
-        starts = np.arange(len(numbers)) - 1
+        numbers = _from_bytes([batch], "numbers", np.int32)
+        sizes = pc.binary_length(batch["numbers"]).to_numpy() // numbers.itemsize
+        starts = np.arange(-1, len(numbers) - 1)
         left = np.repeat(np.cumsum(sizes), sizes) - starts
-        return cls(numbers, rare, starts, left, None if rows is None else np.repeat(rows, sizes))
+        rows = np.repeat(batch["row"].to_numpy(), sizes) if "row" in batch.column_names else None
+        return cls(numbers, batch["rare_words"].flatten(), starts, left, rows)
 
     def codes(self) -> np.ndarray:
         """Per token, a value to hash that depends on the word alone."""
-        codes, rare = self.numbers.astype(np.uint64), self.rare_words.to_numpy(zero_copy_only=False)
-        codes[self.numbers == RARE] = hash_array(rare, categorize=False)
+        codes = self.numbers.astype(np.int64)
+        codes[np.flatnonzero(self.numbers == RARE)] = hash_words(self.rare_words)
         return codes
 
+    def parts(self, parts: int) -> np.ndarray:
+        """Each window's part, by a cheap hash of its first two numbers."""
+        numbers, odd = self.numbers.view(np.uint32), np.uint32(0x9E3779B1)
+        hashes = (np.roll(numbers, -1) + numbers * odd) * odd
+        return ((hashes >> 16) * parts >> 16).take(self.starts)
+
     def packed(self, chosen: np.ndarray, offsets: np.ndarray, width: int) -> dict:
         """The words of the ``chosen`` windows, in blocks that are divided at ``offsets``."""
-        steps = np.arange(width)
-        places = (self.starts[chosen, None] + steps).ravel()
-        numbers = self.numbers.take(places, mode="wrap")
-        numbers[(steps >= self.left[chosen, None]).ravel()] = NONE
-        rare = np.flatnonzero(numbers == RARE)
-        spelt = self.rare_words.take(np.cumsum(self.numbers == RARE)[places[rare]] - 1)
-        rare_offsets = np.searchsorted(rare, offsets * width).astype(np.int32)
-        return {
-            "numbers": _to_bytes(numbers, offsets * width),
-            "rare_words": pa.ListArray.from_arrays(rare_offsets, spelt),
-        }
+        starts, left = self.starts[chosen], self.left[chosen]
+        numbers = np.empty((len(chosen), width), np.int32)
+        for step in range(width):
+            numbers[:, step] = self.numbers.take(starts + step, mode="wrap")
+            numbers[np.flatnonzero(left <= step), step] = NONE
+        windows, steps = np.divmod(np.flatnonzero(numbers == RARE), width)
+        places = (starts[windows] + steps) % len(self.numbers)
+        spelt = self.rare_words.take(np.searchsorted(np.flatnonzero(self.numbers == RARE), places))
+        return numbered_columns(numbers.ravel(), spelt, offsets * width)
 
 
-_Reader = Callable[[pa.RecordBatch], Iterator[_Windows]]
+_Reader = Callable[[pa.RecordBatch], _Windows]
 
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Gives each window a part and a bucket, by the hash of its shortest gram that is not heavy."""
+    """Gives each window a bucket in its part, by the hash of its shortest gram that is light."""
 
     heavy: pd.Index
     width: int
@@ -172,26 +182,26 @@ class _Dealer:
     buckets: int
 
     @classmethod
-    def sampled(
-        cls, texts: DataFrame, read: _Reader, tokens: int, width: int, parts: int
-    ) -> "_Dealer":
+    def sampled(cls, texts: DataFrame, tokens: int, width: int, parts: int) -> "_Dealer":
         sampled_share = SAMPLED_SHARE
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chance = np.random.default_rng(TaskContext.get().partitionId())
-            for windows in _read_all(batches, read):
+            for windows in map(_Windows.of_texts, gathered(batches)):
                 chosen = np.flatnonzero(chance.random(len(windows.starts)) < sampled_share)
                 codes, starts, left = windows.codes(), windows.starts[chosen], windows.left[chosen]
-                keys = hash_array(codes[starts])
+                keys = mixed(codes[starts])
                 for step in range(1, width):
-                    keys = hash_array(keys + codes.take(starts + step, mode="wrap"))
-                    yield pa.record_batch({"key": keys[step < left].view(np.int64)})
+                    keys = mixed(keys + codes.take(starts + step, mode="wrap"))
+                    yield pa.record_batch({"key": keys[step < left]})
 
         least = max(HEAVY_COUNT, HEAVY_SHARE * tokens) * sampled_share
-        counts = texts.mapInArrow(sample, "key long").groupBy("key").count()
+        counts = texts.drop("row").mapInArrow(sample, "key long").groupBy("key").count()
         heavy = materialize(counts.where(F.col("count") >= least)).toArrow()["key"].to_numpy()
-        buckets = max(parallelism(texts.sparkSession), math.ceil(tokens / parts / BUCKET_WINDOWS))
-        return cls(pd.Index(heavy.astype(np.uint64)), width, parts, buckets)
+        # Every batch sends a block to every bucket, so spare buckets would only make tiny blocks.
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        buckets = max(cores, math.ceil(tokens / parts / BUCKET_WINDOWS))
+        return cls(pd.Index(heavy), width, parts, buckets)
 
     def blocks(self, rows: DataFrame, read: _Reader, part: int | None = None) -> DataFrame:
         """One ``part`` of the windows of texts or, without one, the grams that all parts look up.
@@ -200,59 +210,68 @@ class _Dealer:
         """
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._deal(windows, part) for windows in _read_all(batches, read))
+            return (self._deal(read(batch), part) for batch in gathered(batches))
 
         return rows.mapInArrow(deal, _BLOCKS)
 
     def _deal(self, windows: _Windows, part: int | None) -> pa.RecordBatch:
-        keys, heavy_length = self._keys(windows)
-        parts = keys % self.parts
-        chosen = np.arange(len(keys)) if part is None else np.flatnonzero(parts == part)
-        left, parts = windows.left[chosen], parts[chosen]
-        all_heavy = heavy_length[chosen] == np.minimum(left, self.width)
+        parts = windows.parts(self.parts)
+        chosen = np.arange(len(parts)) if part is None else np.flatnonzero(parts == part)
+        left, parts = windows.left[chosen], parts[chosen].astype(np.int64)
+        keys, heavy_length = self._keys(windows.codes(), windows.starts[chosen], left)
+        payload = heavy_length if windows.payload is None else windows.payload[chosen]
+        all_heavy = heavy_length == np.minimum(left, self.width)
         salts = all_heavy * (left + TaskContext.get().partitionId())
-        buckets = (keys[chosen] // self.parts + salts) % self.buckets
+        buckets = ((keys >> 16) + salts) % self.buckets
         if part is None:
             buckets[all_heavy] = _EVERY_BUCKET
 
         blocks = (buckets + 1) * self.parts + parts
         order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
         firsts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
-        chosen, offsets = chosen[order], np.append(firsts, len(order))
-        payload = heavy_length if windows.payload is None else windows.payload
+        offsets = np.append(firsts, len(order))
         return pa.record_batch(
             {
                 "part": parts[order[firsts]],
                 "bucket": buckets[order[firsts]],
-                **windows.packed(chosen, offsets, self.width),
-                "payload": _to_bytes(payload[chosen], offsets),
+                **windows.packed(chosen[order], offsets, self.width),
+                "payload": _to_bytes(payload[order], offsets),
             }
         )
 
-    def _keys(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
-        codes, starts = windows.codes(), windows.starts
-        keys = hash_array(hash_array(codes[starts]) + codes[starts + 1])
+    def _keys(
+        self, codes: np.ndarray, starts: np.ndarray, left: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        keys = mixed(mixed(codes[starts]) + codes[starts + 1])
         heavy_length = np.zeros(len(keys), np.int16)
         heavy = np.flatnonzero(self.heavy.get_indexer(keys) >= 0)
         for length in range(2, self.width + 1):
             heavy_length[heavy] = length
-            longer = heavy[np.minimum(windows.left[heavy], self.width) > length]
-            keys[longer] = hash_array(keys[longer] + codes[starts[longer] + length])
+            longer = heavy[np.minimum(left[heavy], self.width) > length]
+            keys[longer] = mixed(keys[longer] + codes[starts[longer] + length])
             heavy = longer[self.heavy.get_indexer(keys[longer]) >= 0]
-        return (keys >> 2).view(np.int64), heavy_length
+        return keys, heavy_length
 
 
 def _count_bucket(blocks: pa.Table, common: pa.Array, width: int, min_count: int) -> pa.Table:
-    """A heavy gram's count is only this bucket's share; every other gram's is complete."""
+    """A heavy gram's count is only this bucket's share; every other gram's is complete.
+
+    No gram is more frequent than its beginning, so only the windows of kept grams are read on.
+    """
     numbers, rare_words = _unpack([blocks], width, len(common))
     words, heavy_length = pa.concat_arrays([common, rare_words]), _payload([blocks], np.int16)
-    tables = []
-    for length, windows, grams in _grams(numbers):
+    windows, grams, tables = np.arange(len(numbers)), numbers[:, 0].astype(np.int64), []
+    for length in range(2, width + 1):
+        last_words = numbers[:, length - 1][windows]
+        present = last_words != NONE
+        windows = windows[present]
+        grams, _ = pd.factorize((grams * len(words) + last_words)[present])
         counts = np.bincount(grams)
         examples = np.empty(len(counts), np.int64)
         examples[grams] = windows
         heavy = heavy_length[examples] >= length
-        kept = np.flatnonzero(heavy | (counts >= min_count))
+        is_kept = heavy | (counts >= min_count)
+        kept, going_on = np.flatnonzero(is_kept), np.flatnonzero(is_kept[grams])
         spelt = (words.take(numbers[examples[kept], step]) for step in range(length))
         columns = {
             "gram": pc.binary_join_element_wise(*spelt, " "),
@@ -261,32 +280,57 @@ def _count_bucket(blocks: pa.Table, common: pa.Array, width: int, min_count: int
             "heavy": heavy[kept],
         }
         tables.append(pa.table(columns))
+        windows, grams = windows[going_on], grams[going_on]
     return pa.concat_tables(tables)
 
 
-def _weigh_bucket(texts: pa.Table, weighted: list[pa.Table], width: int) -> pa.Table:
+def _weigh_bucket(
+    texts: pa.Table, weighted: list[pa.Table], width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their sums. A window is read on only while some weighted gram begins like it."""
     numbers, _ = _unpack([*weighted, texts], width)
-    weights, totals = _payload(weighted, np.float64), np.zeros(len(numbers))
-    lengths = np.count_nonzero(numbers[: len(weights)] != NONE, axis=1)
-    for length, windows, grams in _grams(numbers):
-        known = windows[: np.searchsorted(windows, len(weights))]
-        own = np.where(lengths[known] == length, weights[known], 0)
-        totals[windows] += np.bincount(grams[: len(known)], own, len(grams))[grams]
-    owners, rows = pd.factorize(_payload([texts], np.int64))
-    sums = np.bincount(owners, totals[len(weights) :]).astype(np.float64)
-    return pa.table({"row": rows[sums != 0], "weight": sums[sums != 0]})
-
-
-def _grams(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: the windows that are as long, and numbers that tell their grams apart."""
-    windows, grams = np.arange(len(numbers)), numbers[:, 0].astype(np.int64)
-    distinct_words = int(numbers.max(initial=0)) + 1
-    for step in range(1, numbers.shape[1]):
-        words = numbers[:, step][windows]
-        present = words != NONE
-        windows = windows[present]
-        grams, _ = pd.factorize((grams * distinct_words + words)[present])
-        yield step + 1, windows, grams
+    # ``NONE`` counts as a word here, one that no gram has.
+    weights, distinct_words = _payload(weighted, np.float64), int(numbers.max(initial=0)) + 1 - NONE
+    known, met = np.split(numbers, [len(weights)])
+    entries, windows, totals = np.arange(len(known)), np.arange(len(met)), np.zeros(len(met))
+    known_grams, grams = known[:, 0].astype(np.int64), met[:, 0].astype(np.int64)
+    lasts = np.count_nonzero(known != NONE, axis=1) - 1
+    for step in range(1, width):
+        long_enough = lasts[entries] >= step
+        entries, known_grams = entries[long_enough], known_grams[long_enough]
+        known_grams, keys = pd.factorize(known_grams * distinct_words + known[:, step][entries])
+        own = np.bincount(known_grams, weights[entries] * (lasts[entries] == step))
+        grams = pd.Index(keys).get_indexer(grams * distinct_words + met[:, step][windows])
+        going_on = np.flatnonzero(grams >= 0)
+        windows, grams = windows[going_on], grams[going_on]
+        totals[windows] += own[grams]
+    return _sum_per_row(_payload([texts], np.int64), totals)
+
+
+def _deal_sums(rows: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
+    """A text has a sum in nearly every bucket, so sums are shuffled in blocks, as windows are."""
+    homes = (mixed(rows) >> 16) % buckets
+    order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+    firsts = np.flatnonzero(np.diff(homes[order], prepend=-1))
+    offsets = np.append(firsts, len(order))
+    return pa.table(
+        {
+            "bucket": homes[order[firsts]],
+            "rows": _to_bytes(rows[order], offsets),
+            "sums": _to_bytes(sums[order], offsets),
+        }
+    )
+
+
+def _add_sums(blocks: pa.Table) -> pa.Table:
+    rows, sums = _from_bytes([blocks], "rows", np.int64), _from_bytes([blocks], "sums", np.float64)
+    return pa.table(list(_sum_per_row(rows, sums)), names=["row", "weight"])
+
+
+def _sum_per_row(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners, distinct = pd.factorize(rows)
+    sums = np.bincount(owners, weights).astype(np.float64)
+    return distinct[sums != 0], sums[sums != 0]
 
 
 def _unpack(tables: list[pa.Table], width: int, common: int = 0) -> tuple[np.ndarray, pa.Array]:
@@ -313,17 +357,5 @@ def _from_bytes(tables: list[pa.Table], column: str, dtype: type) -> np.ndarray:
     return np.frombuffer(bytearray().join(blocks), dtype)
 
 
-def _read_all(batches: Iterator[pa.RecordBatch], read: _Reader) -> Iterator[_Windows]:
-    return (windows for batch in batches if batch.num_rows for windows in read(batch))
-
-
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy()
-
-
 def _stored(parts: Iterator[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(materialize, parts))
-
-
-def _sum_per_row(weights: DataFrame) -> DataFrame:
-    return weights.groupBy("row").agg(F.sum("weight").alias("weight"))

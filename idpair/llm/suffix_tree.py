@@ -84,7 +84,7 @@ def grow_levels(
         )
         counted = frequent.where(F.col("length") == words + 1).select("gram", "count")
         grams = counted.withColumn("shorter", F.substring_index("gram", " ", -words))
-        grams = lookup_join(grams, [parents], ["shorter"], "inner", may_broadcast=False)
+        grams = lookup_join(grams, [parents], ["shorter"], "inner")
         grams = materialize(grams.drop("shorter"))
         grams = grams.withColumn("context", F.substring_index("gram", " ", words))
         contexts = materialize(_retained_contexts(grams, seen, min_divergence))
@@ -127,7 +127,7 @@ def _retained_contexts(grams: DataFrame, seen: DataFrame, min_divergence: float)
 def _predictions(grams: DataFrame, contexts: DataFrame) -> DataFrame:
     ratio = F.col("count") / F.col("seen") / F.col("expected")
     factor = 1 + or_zero(F.col("own_weight") * (ratio - 1))
-    return lookup_join(grams, [contexts], ["context"], may_broadcast=False).select(
+    return lookup_join(grams, [contexts], ["context"]).select(
         "gram",
         (F.col("expected") * factor).alias("probability"),
         F.log10(factor).alias("lift"),

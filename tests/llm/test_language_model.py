@@ -7,18 +7,22 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from idpair.llm import grams, language_model
+from idpair.llm import grams, language_model, vocabulary
+from idpair.llm.batches import share
 from idpair.llm.language_model import (
     TreeGrowth,
     fit_language_model,
     language_model_scores,
     score_documents,
 )
-from idpair.llm.suffix_tree import END
+from idpair.llm.suffix_tree import END, tokenize
+from idpair.session import settings
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import frame, read_rows
+from tests.stages import rows_written
 
 
 def plain_scorer(training_texts, min_count=3):
@@ -115,6 +119,36 @@ def test_rare_words_have_contexts_whichever_grams_are_heavy(
     assert_same_rows(score_documents(frame(spark, enumerate(texts)), model).collect(), expected)
 
 
+def test_the_number_of_blocks_does_not_follow_the_shuffle_width(spark):
+    words = [f"w{number}" for number in range(20_000)]
+    texts = frame(spark, [(0, " ".join(3 * words))]).select("text")
+    common = share(spark, vocabulary.Vocabulary(pa.array([END, *words])))
+    cores = spark.sparkContext.defaultParallelism
+    wide = {"spark.sql.shuffle.partitions": str(100 * cores)}
+    with settings(spark, wide), rows_written(spark) as per_stage:
+        assert grams.frequent_grams(texts, common, 60_001, width=2, min_count=4).isEmpty()
+    assert max(per_stage) < 100 + cores
+
+
+def test_sums_travel_in_one_block_per_bucket_however_many_texts_there_are():
+    rows = np.arange(50_000) << 20
+    blocks = grams._deal_sums(rows, rows + 0.5, buckets=7)
+    totals = grams._add_sums(pa.concat_tables([blocks, blocks])).sort_by("row")
+    assert len(blocks) == 7
+    assert totals.to_pydict() == {"row": rows.tolist(), "weight": (2.0 * rows + 1).tolist()}
+
+
+def test_words_with_equal_hashes_are_told_apart(monkeypatch):
+    def by_length(words):
+        return np.array([len(word) for word in words.to_pylist()])
+
+    monkeypatch.setattr(vocabulary, "hash_words", by_length)
+    common = vocabulary.Vocabulary(pa.array(["a", "b", END]))
+    numbers, rare_words = common.number(tokenize(pa.array(["a b c a"])))
+    assert numbers.tolist() == [0, vocabulary.RARE, vocabulary.RARE, 0, 2]
+    assert rare_words.to_pylist() == ["b", "c"]
+
+
 def test_contexts_help_on_held_out_documents(spark, data_root):
     held_out = language_model_scores(spark, str(data_root / "sf0.01")).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.85 * len(held_out)
