@@ -4,14 +4,16 @@ A *gram* is two or more consecutive words, joined by spaces. A *window* is the l
 starts at some place, and stands for all its prefixes. Windows that begin alike meet in one bucket,
 so a token is shuffled once rather than once per length, and packed with others of its bucket.
 
-Windows that begin with a *heavy* gram are dealt out by their next word, or by a salt if there is
-none. Hashes and the sample that spots heavy grams decide only where windows meet, never a result.
+Windows that begin with a rare word are dealt out by that word, so they meet its own weights too.
+Those that begin with a common word, or a *heavy* word or gram, are dealt out by their next word, or
+by a salt if there is none. Hashes and the sample that spots what is heavy decide only where windows
+meet, never a result.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 
 from idpair.llm.batches import gathered, share, slices
 from idpair.llm.suffix_tree import tokenize
-from idpair.llm.vocabulary import RARE, hash_words, mixed
+from idpair.llm.vocabulary import RARE, Vocabulary, bytes_of, hash_words, mixed
+from idpair.session import parallelism
 from idpair.storage.workspace import materialize, materialized
 
 # A task works on about this many windows at a time.
@@ -41,20 +44,42 @@ WEIGHING_PARTS = 5
 # In place of a word's number: no word.
 NONE = -2
 
-# The columns of a text as numbers. Spark moves them as bytes, without looking at each.
-NUMBERED = "numbers binary, rare_words array<string>"
+# Tokens as numbers, and the rare words among them, each with a space behind it.
+# Spark moves both as bytes, without looking at each number or word.
+_TOKENS = "numbers binary, rare_words binary"
+
+# The columns of a text: its tokens, and the keys of a sample of its rare words and grams.
+NUMBERED = f"{_TOKENS}, sampled array<long>"
 
 _EVERY_BUCKET = -1
-_BLOCKS = "part long, bucket long, numbers binary, rare_words array<string>, payload binary"
+_BLOCKS = f"part long, bucket long, {_TOKENS}, payload binary"
+_COUNTS = "gram string, length long, count long, heavy boolean, seen long, alone boolean"
 
 
-def numbered_columns(numbers: np.ndarray, rare_words: pa.Array, offsets: np.ndarray) -> dict:
-    """What ``Vocabulary.number`` gives as ``NUMBERED``, in rows that are divided at ``offsets``."""
-    rare_offsets = np.searchsorted(np.flatnonzero(numbers == RARE), offsets).astype(np.int32)
-    return {
-        "numbers": _to_bytes(numbers, offsets.astype(np.int64)),
-        "rare_words": pa.ListArray.from_arrays(rare_offsets, rare_words),
-    }
+@dataclass(frozen=True)
+class TextPacker:
+    """Packs texts that will be read in windows of ``width`` words, and samples them on the way."""
+
+    width: int
+    sampled_share: float = field(default_factory=lambda: SAMPLED_SHARE)
+
+    def columns(self, numbers: np.ndarray, rare_words: pa.Array, offsets: np.ndarray) -> dict:
+        """What ``Vocabulary.number`` gives as ``NUMBERED``, in rows divided at ``offsets``."""
+        tokens = _Tokens(numbers, _spaced(rare_words))
+        chosen = self._chance.random(len(numbers)) < self.sampled_share
+        sample = _Windows.of_texts(tokens, offsets, chosen)
+        keys = [tokens.word_keys(sample.starts)]
+        for step in range(1, self.width):
+            keys.append(tokens.longer_keys(keys[-1], sample.starts + step))
+        present = np.arange(self.width) < sample.left[:, None]
+        present[:, 0] = numbers[sample.starts] == RARE
+        firsts = np.searchsorted(np.repeat(sample.starts, present.sum(axis=1)), offsets - 1)
+        sampled = pa.ListArray.from_arrays(firsts, np.column_stack(keys)[present])
+        return {**tokens.packed(offsets), "sampled": sampled}
+
+    @cached_property
+    def _chance(self) -> np.random.Generator:
+        return np.random.default_rng(TaskContext.get().partitionId())
 
 
 def frequent_grams(
@@ -62,14 +87,17 @@ def frequent_grams(
 ) -> DataFrame:
     """``length`` and ``count`` of each ``gram`` of up to ``width`` words seen ``min_count`` times.
 
-    The ``common`` words and the number of ``tokens`` affect only the cost.
+    A gram's context is all but its last word. Unless that is ``heavy`` or a common word, the row
+    also says how often the context was ``seen``, and whether this gram is ``alone`` in having it.
+    The ``common`` words and the number of ``tokens`` affect no count.
     """
+    packer = TextPacker(width)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
                 words = tokenize(batch["text"][rows])
-                columns = numbered_columns(*common.value.number(words), words.offsets.to_numpy())
+                columns = packer.columns(*common.value.number(words), words.offsets.to_numpy())
                 yield pa.record_batch(columns)
 
     def count(blocks: pa.Table) -> pa.Table:
@@ -78,103 +106,157 @@ def frequent_grams(
     with materialized(texts.mapInArrow(number, NUMBERED)) as numbered:
         dealer = _Dealer.sampled(numbered, tokens, width, COUNTING_PARTS)
         counted = _stored(
-            dealer.blocks(numbered, _Windows.of_texts, part)
-            .groupBy("bucket")
-            .applyInArrow(count, "gram string, length long, count long, heavy boolean")
+            dealer.windows(numbered, part).groupBy("bucket").applyInArrow(count, _COUNTS)
             for part in range(dealer.parts)
         )
     heavy = counted.where("heavy").groupBy("gram", "length").agg(F.sum("count").alias("count"))
     heavy = materialize(heavy.where(F.col("count") >= min_count))
-    return counted.where(~F.col("heavy")).drop("heavy").unionByName(heavy)
+    heavy = heavy.withColumns({"heavy": F.lit(True), "alone": F.lit(False)})
+    light = counted.where(~F.col("heavy")).withColumn("heavy", F.lit(False))
+    return light.unionByName(heavy, allowMissingColumns=True)
 
 
 def total_weights(texts: DataFrame, weights: DataFrame, common: Broadcast, width: int) -> DataFrame:
-    """Per ``row`` of ``texts``, the summed ``weight`` of every occurrence of a ``gram`` in it.
+    """Per ``row`` of ``texts``, the summed ``weights`` of every occurrence of a ``gram`` in it.
 
-    ``texts`` has the ``NUMBERED`` columns and ``n_tokens``.
+    ``texts`` has the ``NUMBERED`` columns and ``n_tokens``. All other columns of ``weights`` are
+    doubles and are summed apart. A single word counts as a gram here, unless it is ``common``.
     A text without a weighted gram gets no row. Only the weights of heavy grams are broadcast.
     """
-
-    def grams_of(batch: pa.RecordBatch) -> _Windows:
-        words = pc.split_pattern(batch["gram"].cast(pa.string()), " ")
-        numbered, offsets = common.value.number(words), words.offsets.to_numpy()
-        return _Windows(*numbered, offsets[:-1], np.diff(offsets), batch["weight"].to_numpy())
-
+    names = weights.drop("gram").columns
     tokens = texts.agg(F.sum("n_tokens")).first()[0] or 0
-    texts = texts.select("row", "numbers", "rare_words")
+    texts = texts.select("row", "numbers", "rare_words", "sampled")
     dealer = _Dealer.sampled(texts, tokens, width, WEIGHING_PARTS)
-    grams = materialize(dealer.blocks(weights, grams_of))
+    grams = materialize(dealer.grams(weights, common))
     is_heavy = F.col("bucket") == _EVERY_BUCKET
     head = share(texts.sparkSession, grams.where(is_heavy).toArrow())
     buckets = dealer.buckets
 
     def weigh(windows: pa.Table, own_grams: pa.Table) -> pa.Table:
-        return _deal_sums(*_weigh_bucket(windows, [own_grams, head.value], width), buckets)
+        rows, sums = _weigh_bucket(windows, [own_grams, head.value], width, len(names))
+        return _deal_sums(rows, sums, buckets)
+
+    def add(blocks: pa.Table) -> pa.Table:
+        return _add_sums(blocks, names)
 
     totals = _stored(
-        dealer.blocks(texts, _Windows.of_texts, part)
+        dealer.windows(texts, part)
         .groupBy("bucket")
         .cogroup(grams.where(~is_heavy & (F.col("part") == part)).groupBy("bucket"))
         .applyInArrow(weigh, "bucket long, rows binary, sums binary")
         .groupBy("bucket")
-        .applyInArrow(_add_sums, "row long, weight double")
+        .applyInArrow(add, ", ".join(["row long", *(f"{name} double" for name in names)]))
         for part in range(dealer.parts)
     )
     head.unpersist()
-    return totals.groupBy("row").agg(F.sum("weight").alias("weight"))
+    return totals.groupBy("row").agg(*(F.sum(name).alias(name) for name in names))
 
 
 @dataclass(frozen=True)
-class _Windows:
-    """Numbered tokens and, per window: its start, the words left in its text, and any payload."""
+class _Tokens:
+    """The numbers of consecutive tokens, and the rare words among them, each with its space."""
 
     numbers: np.ndarray
     rare_words: pa.Array
-    starts: np.ndarray
-    left: np.ndarray
-    payload: np.ndarray | None
 
     @classmethod
-    def of_texts(cls, batch: pa.RecordBatch) -> "_Windows":
-        """A text's first window starts at the end mark before it; place -1 holds one, too."""
-        numbers = _from_bytes([batch], "numbers", np.int32)
-        sizes = pc.binary_length(batch["numbers"]).to_numpy() // numbers.itemsize
-        starts = np.arange(-1, len(numbers) - 1)
-        left = np.repeat(np.cumsum(sizes), sizes) - starts
-        rows = np.repeat(batch["row"].to_numpy(), sizes) if "row" in batch.column_names else None
-        return cls(numbers, batch["rare_words"].flatten(), starts, left, rows)
+    def unpacked(cls, tables: list[pa.Table]) -> "_Tokens":
+        letters = _from_bytes(tables, "rare_words", np.uint8)
+        words = _to_bytes(letters, np.append(0, np.flatnonzero(letters == ord(" ")) + 1))
+        return cls(_from_bytes(tables, "numbers", np.int32), words.view(pa.string()))
+
+    def packed(self, offsets: np.ndarray) -> dict:
+        """The ``_TOKENS`` columns, in rows that are divided at ``offsets``."""
+        letters, starts = bytes_of(self.rare_words)
+        return {
+            "numbers": _to_bytes(self.numbers, offsets.astype(np.int64)),
+            "rare_words": _to_bytes(letters, starts[np.searchsorted(self.rare_places, offsets)]),
+        }
 
+    @cached_property
+    def rare_places(self) -> np.ndarray:
+        return np.flatnonzero(self.numbers == RARE)
+
+    @cached_property
     def codes(self) -> np.ndarray:
-        """Per token, a value to hash that depends on the word alone."""
-        codes = self.numbers.astype(np.int64)
-        codes[np.flatnonzero(self.numbers == RARE)] = hash_words(self.rare_words)
+        """Per token, a value to hash that depends on the word alone, and is negative if rare."""
+        codes = self.numbers.copy()
+        codes[self.rare_places] = ~(hash_words(self.rare_words) >> 31)
         return codes
 
+    def word_keys(self, places: np.ndarray) -> np.ndarray:
+        return self.codes[places].astype(np.int64) << 32
+
+    def longer_keys(self, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return mixed(keys + self.codes.take(places, mode="wrap"))
+
     def parts(self, parts: int) -> np.ndarray:
-        """Each window's part, by a cheap hash of its first two numbers."""
-        numbers, odd = self.numbers.view(np.uint32), np.uint32(0x9E3779B1)
-        hashes = (np.roll(numbers, -1) + numbers * odd) * odd
-        return ((hashes >> 16) * parts >> 16).take(self.starts)
+        """Per token, the part of the window that starts just before it, by a cheap hash."""
+        codes, odd = self.codes.view(np.uint32), np.uint32(0x9E3779B1)
+        hashes = np.roll(codes, -1)
+        hashes[self.rare_places] = 0
+        hashes += codes * odd
+        hashes *= odd
+        hashes >>= 16
+        hashes *= parts
+        hashes >>= 16
+        return np.roll(hashes, 1)
 
-    def packed(self, chosen: np.ndarray, offsets: np.ndarray, width: int) -> dict:
-        """The words of the ``chosen`` windows, in blocks that are divided at ``offsets``."""
-        starts, left = self.starts[chosen], self.left[chosen]
-        numbers = np.empty((len(chosen), width), np.int32)
-        for step in range(width):
-            numbers[:, step] = self.numbers.take(starts + step, mode="wrap")
-            numbers[np.flatnonzero(left <= step), step] = NONE
-        windows, steps = np.divmod(np.flatnonzero(numbers == RARE), width)
-        places = (starts[windows] + steps) % len(self.numbers)
-        spelt = self.rare_words.take(np.searchsorted(np.flatnonzero(self.numbers == RARE), places))
-        return numbered_columns(numbers.ravel(), spelt, offsets * width)
 
+@dataclass(frozen=True)
+class _Windows:
+    """Tokens and, per window: its start, the words left in its text, and any payload."""
 
-_Reader = Callable[[pa.RecordBatch], _Windows]
+    tokens: _Tokens
+    starts: np.ndarray
+    left: np.ndarray
+    payload: np.ndarray | None
+
+    @classmethod
+    def of_texts(
+        cls, tokens: _Tokens, offsets: np.ndarray, chosen: np.ndarray, rows: pa.Array | None = None
+    ) -> "_Windows":
+        """The windows that start just before a ``chosen`` token.
+
+        A text's first window starts at the end mark before it; place -1 holds one, too.
+        """
+        starts = np.flatnonzero(chosen) - 1
+        sizes = np.diff(np.searchsorted(starts, offsets - 1))
+        payload = None if rows is None else np.repeat(rows.to_numpy(), sizes)
+        return cls(tokens, starts, np.repeat(offsets[1:], sizes) - starts, payload)
+
+    @classmethod
+    def of_grams(cls, batch: pa.RecordBatch, common: Vocabulary) -> "_Windows":
+        """A window with the weights of each ``gram`` that is more than one common word."""
+        words = pc.split_pattern(batch["gram"].cast(pa.string()), " ")
+        (numbers, rare_words), offsets = common.number(words), words.offsets.to_numpy()
+        starts, left = offsets[:-1], np.diff(offsets)
+        kept = np.flatnonzero((left > 1) | (numbers[starts] == RARE))
+        weights = np.column_stack(batch.drop_columns("gram").columns)
+        return cls(_Tokens(numbers, _spaced(rare_words)), starts[kept], left[kept], weights[kept])
+
+    def spelt(self, order: np.ndarray, width: int) -> _Tokens:
+        """``width`` tokens for each window, in that ``order``."""
+        # While they are copied, rare tokens count down from here to say which rare word they are.
+        first_rare, tokens = NONE - 1, self.tokens
+        padded = np.pad(tokens.numbers, (1, width), constant_values=NONE)
+        padded[tokens.rare_places + 1] = first_rare - np.arange(len(tokens.rare_places))
+        padded[0] = padded[len(tokens.numbers)]
+        size = padded.itemsize
+        windows = np.ndarray(len(padded) - width, f"V{size * width}", padded, strides=(size,))
+        numbers = windows[self.starts[order] + 1].view(np.int32)
+        short = np.flatnonzero((self.left < width)[order])
+        for step in range(1, width):
+            numbers[short[self.left[order[short]] <= step] * width + step] = NONE
+        places = np.flatnonzero(numbers <= first_rare)
+        rare_words = tokens.rare_words.take(first_rare - numbers[places])
+        numbers[places] = RARE
+        return _Tokens(numbers, rare_words)
 
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Gives each window a bucket in its part, by the hash of its shortest gram that is light."""
+    """Gives each window a bucket in its part, by the hash of its shortest light beginning."""
 
     heavy: pd.Index
     width: int
@@ -183,72 +265,82 @@ class _Dealer:
 
     @classmethod
     def sampled(cls, texts: DataFrame, tokens: int, width: int, parts: int) -> "_Dealer":
-        sampled_share = SAMPLED_SHARE
-
-        def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chance = np.random.default_rng(TaskContext.get().partitionId())
-            for windows in map(_Windows.of_texts, gathered(batches)):
-                chosen = np.flatnonzero(chance.random(len(windows.starts)) < sampled_share)
-                codes, starts, left = windows.codes(), windows.starts[chosen], windows.left[chosen]
-                keys = mixed(codes[starts])
-                for step in range(1, width):
-                    keys = mixed(keys + codes.take(starts + step, mode="wrap"))
-                    yield pa.record_batch({"key": keys[step < left]})
-
-        least = max(HEAVY_COUNT, HEAVY_SHARE * tokens) * sampled_share
-        counts = texts.drop("row").mapInArrow(sample, "key long").groupBy("key").count()
+        least = max(HEAVY_COUNT, HEAVY_SHARE * tokens) * SAMPLED_SHARE
+        counts = texts.select(F.explode("sampled").alias("key")).groupBy("key").count()
         heavy = materialize(counts.where(F.col("count") >= least)).toArrow()["key"].to_numpy()
         # Every batch sends a block to every bucket, so spare buckets would only make tiny blocks.
         cores = texts.sparkSession.sparkContext.defaultParallelism
         buckets = max(cores, math.ceil(tokens / parts / BUCKET_WINDOWS))
         return cls(pd.Index(heavy), width, parts, buckets)
 
-    def blocks(self, rows: DataFrame, read: _Reader, part: int | None = None) -> DataFrame:
-        """One ``part`` of the windows of texts or, without one, the grams that all parts look up.
+    def windows(self, texts: DataFrame, part: int) -> DataFrame:
+        """One ``part`` of the windows of ``texts``, in blocks.
 
-        A window without a payload carries the length of its longest heavy gram instead.
+        A window carries the ``row`` of its text or else the length of its longest heavy beginning.
         """
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self._deal(read(batch), part) for batch in gathered(batches))
-
-        return rows.mapInArrow(deal, _BLOCKS)
-
-    def _deal(self, windows: _Windows, part: int | None) -> pa.RecordBatch:
-        parts = windows.parts(self.parts)
-        chosen = np.arange(len(parts)) if part is None else np.flatnonzero(parts == part)
-        left, parts = windows.left[chosen], parts[chosen].astype(np.int64)
-        keys, heavy_length = self._keys(windows.codes(), windows.starts[chosen], left)
-        payload = heavy_length if windows.payload is None else windows.payload[chosen]
-        all_heavy = heavy_length == np.minimum(left, self.width)
-        salts = all_heavy * (left + TaskContext.get().partitionId())
-        buckets = ((keys >> 16) + salts) % self.buckets
-        if part is None:
+            for batch in gathered(batches):
+                tokens = _Tokens.unpacked([batch])
+                offsets = bytes_of(batch["numbers"])[1] // tokens.numbers.itemsize
+                rows = batch["row"] if "row" in batch.column_names else None
+                windows = _Windows.of_texts(tokens, offsets, tokens.parts(self.parts) == part, rows)
+                yield self._deal(windows, part, salted=True)
+
+        return texts.drop("sampled").mapInArrow(deal, _BLOCKS)
+
+    def grams(self, weights: DataFrame, common: Broadcast) -> DataFrame:
+        """The weighted grams that the windows of all parts look up, in blocks."""
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in gathered(batches):
+                grams = _Windows.of_grams(batch, common.value)
+                parts = grams.tokens.parts(self.parts).take(grams.starts + 1, mode="wrap")
+                yield self._deal(grams, parts, salted=False)
+
+        # The weights come from many tables, and every part opens each file that is written here.
+        tasks = max(self.buckets, parallelism(weights.sparkSession))
+        return weights.coalesce(tasks).mapInArrow(deal, _BLOCKS)
+
+    def _deal(self, windows: _Windows, parts: np.ndarray | int, salted: bool) -> pa.RecordBatch:
+        keys, heavy_length = self._keys(windows)
+        payload = heavy_length if windows.payload is None else windows.payload
+        buckets = (keys >> 31) * self.buckets >> 31
+        all_heavy = np.flatnonzero(heavy_length == np.minimum(windows.left, self.width))
+        if salted:
+            salts = windows.left[all_heavy] + TaskContext.get().partitionId()
+            buckets[all_heavy] = (buckets[all_heavy] + salts) % self.buckets
+        else:
             buckets[all_heavy] = _EVERY_BUCKET
 
         blocks = (buckets + 1) * self.parts + parts
-        order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
-        firsts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
-        offsets = np.append(firsts, len(order))
+        sizes = np.bincount(blocks)
+        order = np.argsort(blocks.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        filled = np.flatnonzero(sizes)
+        offsets = np.append(0, np.cumsum(sizes[filled]))
         return pa.record_batch(
             {
-                "part": parts[order[firsts]],
-                "bucket": buckets[order[firsts]],
-                **windows.packed(chosen[order], offsets, self.width),
+                "part": filled % self.parts,
+                "bucket": filled // self.parts - 1,
+                **windows.spelt(order, self.width).packed(offsets * self.width),
                 "payload": _to_bytes(payload[order], offsets),
             }
         )
 
-    def _keys(
-        self, codes: np.ndarray, starts: np.ndarray, left: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        keys = mixed(mixed(codes[starts]) + codes[starts + 1])
-        heavy_length = np.zeros(len(keys), np.int16)
+    def _keys(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        tokens, starts, left = windows.tokens, windows.starts, windows.left
+        first_words = tokens.word_keys(starts)
+        rare = np.flatnonzero(first_words < 0)
+        light = rare[self.heavy.get_indexer(first_words[rare]) < 0]
+        keys = tokens.longer_keys(first_words, starts + 1)
+        heavy_length = np.ones(len(keys), np.int16)
+        keys[light], heavy_length[light] = mixed(first_words[light]), 0
         heavy = np.flatnonzero(self.heavy.get_indexer(keys) >= 0)
+        heavy = heavy[(heavy_length[heavy] == 1) & (left[heavy] > 1)]
         for length in range(2, self.width + 1):
             heavy_length[heavy] = length
             longer = heavy[np.minimum(left[heavy], self.width) > length]
-            keys[longer] = mixed(keys[longer] + codes[starts[longer] + length])
+            keys[longer] = tokens.longer_keys(keys[longer], starts[longer] + length)
             heavy = longer[self.heavy.get_indexer(keys[longer]) >= 0]
         return keys, heavy_length
 
@@ -259,25 +351,29 @@ def _count_bucket(blocks: pa.Table, common: pa.Array, width: int, min_count: int
     No gram is more frequent than its beginning, so only the windows of kept grams are read on.
     """
     numbers, rare_words = _unpack([blocks], width, len(common))
-    words, heavy_length = pa.concat_arrays([common, rare_words]), _payload([blocks], np.int16)
-    windows, grams, tables = np.arange(len(numbers)), numbers[:, 0].astype(np.int64), []
+    words = pa.concat_arrays([common, pc.ascii_rtrim(rare_words, " ")])
+    heavy_length, tables = _payload([blocks], np.int16), []
+    windows, grams = np.arange(len(numbers)), numbers[:, 0].astype(np.int64)
     for length in range(2, width + 1):
-        last_words = numbers[:, length - 1][windows]
+        last_words, seen = numbers[:, length - 1][windows], np.bincount(grams)
         present = last_words != NONE
         windows = windows[present]
-        grams, _ = pd.factorize((grams * len(words) + last_words)[present])
+        grams, keys = pd.factorize((grams * len(words) + last_words)[present])
         counts = np.bincount(grams)
         examples = np.empty(len(counts), np.int64)
         examples[grams] = windows
-        heavy = heavy_length[examples] >= length
-        is_kept = heavy | (counts >= min_count)
+        is_kept = (heavy_length[examples] >= length) | (counts >= min_count)
         kept, going_on = np.flatnonzero(is_kept), np.flatnonzero(is_kept[grams])
-        spelt = (words.take(numbers[examples[kept], step]) for step in range(length))
+        examples, contexts = examples[kept], keys[kept] // len(words)
+        whole_context = heavy_length[examples] < length - 1
+        spelt = (words.take(numbers[examples, step]) for step in range(length))
         columns = {
             "gram": pc.binary_join_element_wise(*spelt, " "),
             "length": np.full(len(kept), length),
             "count": counts[kept],
-            "heavy": heavy[kept],
+            "heavy": heavy_length[examples] >= length,
+            "seen": pa.array(seen[contexts], mask=~whole_context),
+            "alone": whole_context & (np.bincount(contexts)[contexts] == 1),
         }
         tables.append(pa.table(columns))
         windows, grams = windows[going_on], grams[going_on]
@@ -285,26 +381,36 @@ def _count_bucket(blocks: pa.Table, common: pa.Array, width: int, min_count: int
 
 
 def _weigh_bucket(
-    texts: pa.Table, weighted: list[pa.Table], width: int
+    texts: pa.Table, weighted: list[pa.Table], width: int, columns: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Rows and their sums. A window is read on only while some weighted gram begins like it."""
     numbers, _ = _unpack([*weighted, texts], width)
+    weights = _payload(weighted, np.float64).reshape(-1, columns)
+    owners, rows = pd.factorize(_payload([texts], np.int64))
+    sums = np.zeros((columns, len(rows)))
     # ``NONE`` counts as a word here, one that no gram has.
-    weights, distinct_words = _payload(weighted, np.float64), int(numbers.max(initial=0)) + 1 - NONE
+    distinct_grams = distinct_words = int(numbers.max(initial=0)) + 1 - NONE
     known, met = np.split(numbers, [len(weights)])
-    entries, windows, totals = np.arange(len(known)), np.arange(len(met)), np.zeros(len(met))
+    entries, windows = np.arange(len(known)), np.arange(len(met))
     known_grams, grams = known[:, 0].astype(np.int64), met[:, 0].astype(np.int64)
     lasts = np.count_nonzero(known != NONE, axis=1) - 1
-    for step in range(1, width):
-        long_enough = lasts[entries] >= step
-        entries, known_grams = entries[long_enough], known_grams[long_enough]
-        known_grams, keys = pd.factorize(known_grams * distinct_words + known[:, step][entries])
-        own = np.bincount(known_grams, weights[entries] * (lasts[entries] == step))
-        grams = pd.Index(keys).get_indexer(grams * distinct_words + met[:, step][windows])
-        going_on = np.flatnonzero(grams >= 0)
-        windows, grams = windows[going_on], grams[going_on]
-        totals[windows] += own[grams]
-    return _sum_per_row(_payload([texts], np.int64), totals)
+    for step in range(width):
+        if step:
+            known_grams, keys = pd.factorize(known_grams * distinct_words + known[:, step][entries])
+            grams = pd.Index(keys).get_indexer(grams * distinct_words + met[:, step][windows])
+            going_on = np.flatnonzero(grams >= 0)
+            windows, grams, distinct_grams = windows[going_on], grams[going_on], len(keys)
+        ends = lasts[entries] == step
+        ending, is_weighted = known_grams[ends], np.zeros(distinct_grams, bool)
+        is_weighted[ending] = True
+        hits = np.flatnonzero(is_weighted[grams])
+        hit_rows, hit_grams = owners[windows[hits]], grams[hits]
+        for total, values in zip(sums, weights[entries[ends]].T):
+            if values.any():
+                total += np.bincount(hit_rows, np.bincount(ending, values)[hit_grams], len(rows))
+        entries, known_grams = entries[~ends], known_grams[~ends]
+    kept = np.flatnonzero(sums.any(axis=0))
+    return rows[kept], sums.take(kept, axis=1).T
 
 
 def _deal_sums(rows: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
@@ -317,44 +423,44 @@ def _deal_sums(rows: np.ndarray, sums: np.ndarray, buckets: int) -> pa.Table:
         {
             "bucket": homes[order[firsts]],
             "rows": _to_bytes(rows[order], offsets),
-            "sums": _to_bytes(sums[order], offsets),
+            "sums": _to_bytes(sums.take(order, axis=0), offsets),
         }
     )
 
 
-def _add_sums(blocks: pa.Table) -> pa.Table:
-    rows, sums = _from_bytes([blocks], "rows", np.int64), _from_bytes([blocks], "sums", np.float64)
-    return pa.table(list(_sum_per_row(rows, sums)), names=["row", "weight"])
-
-
-def _sum_per_row(rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    owners, distinct = pd.factorize(rows)
-    sums = np.bincount(owners, weights).astype(np.float64)
-    return distinct[sums != 0], sums[sums != 0]
+def _add_sums(blocks: pa.Table, names: Sequence[str] = ("weight",)) -> pa.Table:
+    owners, rows = pd.factorize(_from_bytes([blocks], "rows", np.int64))
+    sums = _from_bytes([blocks], "sums", np.float64).reshape(-1, len(names))
+    return pa.table([rows, *(np.bincount(owners, values) for values in sums.T)], ["row", *names])
 
 
 def _unpack(tables: list[pa.Table], width: int, common: int = 0) -> tuple[np.ndarray, pa.Array]:
     """A row of numbers per window, and the rare words, which are numbered after the common ones."""
-    numbers = _from_bytes(tables, "numbers", np.int32)
-    lists = (chunk for table in tables if table.num_rows for chunk in table["rare_words"].chunks)
-    spelt = pa.chunked_array([words.flatten().cast(pa.string()) for words in lists], pa.string())
-    rare = spelt.combine_chunks().dictionary_encode()
-    numbers[numbers == RARE] = max(common, numbers.max(initial=RARE) + 1) + rare.indices.to_numpy()
+    tokens = _Tokens.unpacked(tables)
+    numbers, places = tokens.numbers, tokens.rare_places
+    rare = tokens.rare_words.dictionary_encode()
+    numbers[places] = max(common, numbers.max(initial=RARE) + 1) + rare.indices.to_numpy()
     return numbers.reshape(-1, width), rare.dictionary
 
 
+def _spaced(words: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(words, "", " ")
+
+
 def _payload(tables: list[pa.Table], dtype: type) -> np.ndarray:
     return _from_bytes(tables, "payload", dtype)
 
 
 def _to_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    buffers = [None, pa.py_buffer(offsets * row_bytes), pa.py_buffer(values.ravel())]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
 def _from_bytes(tables: list[pa.Table], column: str, dtype: type) -> np.ndarray:
-    blocks = (block for table in tables if table.num_rows for block in table[column].to_pylist())
-    return np.frombuffer(bytearray().join(blocks), dtype)
+    columns = (pa.chunked_array(table[column]) for table in tables if table.num_rows)
+    blocks = (bytes_of(chunk)[0] for values in columns for chunk in values.chunks if len(chunk))
+    return np.concatenate([np.empty(0, np.uint8), *blocks]).view(dtype)
 
 
 def _stored(parts: Iterator[DataFrame]) -> DataFrame:

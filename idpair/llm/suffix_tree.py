@@ -11,10 +11,11 @@ it. Both are spelt as their words, joined by spaces.
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idpair.functions.columns import or_zero
@@ -58,76 +59,91 @@ class SuffixTree:
         """What each occurrence of a ``gram`` adds to the lift of a text; a gram may have two rows.
 
         A context adds its ``other_lift``, and a gram replaces that by its own ``lift``. Contexts of
-        one word are no grams and are left to the caller.
+        one word count as grams here.
         """
-        first, *deeper = self.levels
         gain = (F.col("lift") - F.col("other_lift")).alias("weight")
-        weights = first.grams.select("gram", gain)
-        for level in deeper:
-            weights = weights.union(level.grams.select("gram", gain))
-            weights = weights.union(level.contexts.select("context", "other_lift"))
-        return weights.where(F.col("weight") != 0)
+        weights = (level.grams.select("gram", gain).union(level.contexts) for level in self.levels)
+        return reduce(DataFrame.union, weights).where(F.col("weight") != 0)
 
 
 def grow_levels(
     root: DataFrame, frequent: DataFrame, depth: int, min_divergence: float
 ) -> tuple[Level, ...]:
-    """The levels that the ``frequent`` grams make, given the ``length`` and ``count`` of each.
+    """The levels that the ``frequent`` grams make, which have the columns of ``frequent_grams``.
 
-    ``root`` has every word as a ``gram`` with its ``count`` and ``probability``.
+    ``root`` has every word as a ``gram`` with its ``count`` and ``probability``. A gram that is
+    alone in its context holds all that is known of it, and so is neither grouped nor joined to it.
     """
-    levels, counted, predicted = [], root, root
+    levels, spread, predicted = [], root, root
     for words in range(1, depth + 1):
-        seen = counted.select(F.col("gram").alias("context"), F.col("count").alias("seen"))
         parents = predicted.select(
             F.col("gram").alias("shorter"), F.col("probability").alias("expected")
         )
-        counted = frequent.where(F.col("length") == words + 1).select("gram", "count")
-        grams = counted.withColumn("shorter", F.substring_index("gram", " ", -words))
-        grams = lookup_join(grams, [parents], ["shorter"], "inner")
-        grams = materialize(grams.drop("shorter"))
+        counted = frequent.where(F.col("length") == words + 1)
+        shorter = F.substring_index("gram", " ", -words).alias("shorter")
+        grams = counted.select("gram", "count", "seen", "alone", shorter)
+        grams = materialize(lookup_join(grams, [parents], ["shorter"], "inner").drop("shorter"))
         grams = grams.withColumn("context", F.substring_index("gram", " ", words))
-        contexts = materialize(_retained_contexts(grams, seen, min_divergence))
-        predicted = _predictions(grams, contexts)
-        levels.append(Level(predicted, contexts.select("context", "other_lift")))
+
+        alone = _mixed(grams.where("alone").withColumns(_terms()), min_divergence)
+        others = grams.where(~F.col("alone"))
+        contexts = materialize(_retained(_mixed(_context_sums(others, spread), min_divergence)))
+        others = lookup_join(others.drop("seen", "alone"), [contexts], ["context"])
+        predicted = _predictions(others).union(_predictions(alone))
+        contexts = contexts.union(_retained(alone)).select("context", "other_lift")
+        levels.append(Level(predicted, contexts))
+        spread = counted.where("heavy")
     return tuple(levels)
 
 
-def _retained_contexts(grams: DataFrame, seen: DataFrame, min_divergence: float) -> DataFrame:
-    """The contexts that differ enough from their parents, and how they are mixed with them.
+def _terms() -> dict[str, Column]:
+    """What a gram adds to each of the sums of its context."""
+    count, expected = F.col("count"), F.col("expected")
+    return {
+        "variety": F.lit(1),
+        "covered": count,
+        "expected_share": expected,
+        "log_ratios": count * F.log(count / expected),
+    }
+
+
+def _context_sums(grams: DataFrame, spread: DataFrame) -> DataFrame:
+    """The sums of each context. Where its grams lack how often it was seen, ``spread`` has that."""
+    sums = (F.sum(term).alias(name) for name, term in _terms().items())
+    return (
+        grams.groupBy("context")
+        .agg(F.max("seen").alias("seen"), *sums)
+        .join(spread.select(F.col("gram").alias("context"), "count"), "context", "left")
+        .withColumn("seen", F.coalesce("seen", "count"))
+    )
+
+
+def _mixed(sums: DataFrame, min_divergence: float) -> DataFrame:
+    """Add how each context is mixed with its parent, or nulls unless the two differ enough.
 
     A context is retained if its Kullback-Leibler divergence from its parent, summed over its
     occurrences, reaches ``min_divergence`` for each probability that it adds. Its counts are
     mixed with the parent's predictions, the more so the more varied they are (Witten-Bell).
     """
-    count, total, variety = F.col("count"), F.col("seen"), F.col("variety")
-    sums = grams.groupBy("context").agg(
-        F.count("*").alias("variety"),
-        F.sum(count).alias("covered"),
-        F.sum("expected").alias("expected"),
-        F.sum(count * F.log(count / F.col("expected"))).alias("log_ratios"),
-    )
+    total, variety = F.col("seen"), F.col("variety")
     others = total - F.col("covered")
-    other_ratio = others / total / F.greatest(1 - F.col("expected"), F.lit(math.ulp(1)))
+    other_ratio = others / total / F.greatest(1 - F.col("expected_share"), F.lit(math.ulp(1)))
     divergence = F.col("log_ratios") - F.col("covered") * F.log(total)
     divergence += F.when(others > 0, others * F.log(other_ratio)).otherwise(0)
     own_weight = 1 - F.greatest(variety / (variety + total), F.lit(MIN_PARENT_WEIGHT))
-    return (
-        sums.join(seen, "context")
-        .where(divergence >= min_divergence * variety)
-        .select(
-            "context",
-            "seen",
-            own_weight.alias("own_weight"),
-            F.log10(1 + own_weight * (other_ratio - 1)).alias("other_lift"),
-        )
-    )
+    sums = sums.withColumn("own_weight", F.when(divergence >= min_divergence * variety, own_weight))
+    return sums.withColumn("other_lift", F.log10(1 + F.col("own_weight") * (other_ratio - 1)))
+
+
+def _retained(contexts: DataFrame) -> DataFrame:
+    retained = contexts.where(F.isnotnull("own_weight"))
+    return retained.select("context", "seen", "own_weight", "other_lift")
 
 
-def _predictions(grams: DataFrame, contexts: DataFrame) -> DataFrame:
+def _predictions(grams: DataFrame) -> DataFrame:
     ratio = F.col("count") / F.col("seen") / F.col("expected")
     factor = 1 + or_zero(F.col("own_weight") * (ratio - 1))
-    return lookup_join(grams, [contexts], ["context"]).select(
+    return grams.select(
         "gram",
         (F.col("expected") * factor).alias("probability"),
         F.log10(factor).alias("lift"),

@@ -41,16 +41,29 @@ def hash_words(words: pa.Array) -> np.ndarray:
     """A number from 0 up for each word, the same in every process."""
     hashes = [np.empty(0, np.int64)]
     for start in range(0, len(words), _HASHED_AT_ONCE):
-        some = words.slice(start, _HASHED_AT_ONCE).cast(pa.string())
-        _, offsets, data = some.buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(some) + 1, 4 * some.offset)
-        places = np.arange(offsets[0], offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
-        letters = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-        sums = np.append(0, np.cumsum(mixed(places << 8 | letters)))
-        hashes.append(mixed(np.diff(sums[offsets - offsets[0]])))
+        letters, offsets = bytes_of(words.slice(start, _HASHED_AT_ONCE))
+        # Words are read in pieces of eight bytes, and what lies behind a word is shifted out.
+        counts = (np.diff(offsets) + 7) >> 3
+        firsts = np.append(0, np.cumsum(counts))
+        owners = np.repeat(np.arange(len(counts)), counts)
+        places = (offsets - 8 * firsts)[owners] + np.arange(0, 8 * len(owners), 8)
+        left = offsets[1:][owners] - places
+        padded = np.append(letters, np.zeros(8, np.uint8))
+        pieces = np.ndarray(len(letters), "<i8", padded, strides=(1,))[places]
+        pieces <<= 8 * np.maximum(8 - left, 0)
+        sums = np.append(0, np.cumsum(mixed(mixed(pieces) + left)))
+        hashes.append(mixed(np.diff(sums[firsts])))
     return np.concatenate(hashes)
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binary values in a row, and the offsets that divide them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A hash from 0 up of each 64-bit number."""
     bits = ~values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

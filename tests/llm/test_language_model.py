@@ -138,6 +138,42 @@ def test_sums_travel_in_one_block_per_bucket_however_many_texts_there_are():
     assert totals.to_pydict() == {"row": rows.tolist(), "weight": (2.0 * rows + 1).tolist()}
 
 
+def test_rare_tokens_are_not_shuffled_one_by_one(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 15)
+    texts, long_text = patterned_texts(), "unseen a x y p " * 30_000
+    model = fit_language_model(frame(spark, enumerate(texts)))
+    with rows_written(spark) as per_stage:
+        scored = score_documents(frame(spark, [(0, long_text)]), model).collect()
+    assert_same_rows(scored, [(0, *plain_scorer(texts)[1](long_text))])
+    assert max(per_stage) < 5_000
+
+
+def test_grams_that_are_alone_in_their_context_are_not_grouped(spark, no_broadcasts):
+    words = 3_000
+    texts = [" ".join(f"w{number}" for number in range(words))] * 3
+    with rows_written(spark) as per_stage:
+        model = fit_language_model(frame(spark, enumerate(texts)))
+    scored = score_documents(frame(spark, [(0, texts[0])]), model).collect()
+    assert_same_rows(scored, [(0, *plain_scorer(texts)[1](texts[0]))])
+    assert sum(per_stage) < 22 * words
+
+
+def test_without_contexts_rare_words_still_score_by_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 15)
+    texts = patterned_texts()
+    model = fit_language_model(frame(spark, enumerate(texts[50:])), TreeGrowth(depth=0))
+    scores = map(plain_scorer(texts[50:])[1], texts)
+    expected = [(number, *own[:3], own[2]) for number, own in enumerate(scores)]
+    assert_same_rows(score_documents(frame(spark, enumerate(texts)), model).collect(), expected)
+
+
+def test_a_hash_depends_on_all_of_a_word_and_on_nothing_beside_it():
+    words = ["x" * before + "é" + "x" * after for before in range(20) for after in range(20)]
+    hashes = vocabulary.hash_words(pa.array(words)).tolist()
+    assert len(set(hashes)) == len(words)
+    assert vocabulary.hash_words(pa.array(["other", *words[::-1]])[1:]).tolist() == hashes[::-1]
+
+
 def test_words_with_equal_hashes_are_told_apart(monkeypatch):
     def by_length(words):
         return np.array([len(word) for word in words.to_pylist()])
