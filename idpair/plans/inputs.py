@@ -9,6 +9,7 @@ from idpair.functions.geo import geohash_prefix
 from idpair.operators.flatten import NESTED_COLUMNS
 from idpair.operators.joins import matching
 from idpair.plans.spec import WideTableSpec
+from idpair.session import settings, unless_set
 from idpair.sources.keys import MARKET_MONTH
 from idpair.sources.layouts import Layout
 from idpair.sources.schemas import AFFLUENCE, LISTS, PAIRS, TELCO, TELCO_ATTRIBUTES, homes_table
@@ -39,11 +40,16 @@ class WideInputs:
         """The inputs with only the source rows of the pairs' old ids, found in one stored join.
 
         Most source rows belong to no pair, so all later steps are about the size of the pairs.
+        Each source gets a folder of its own, so a step reads only the sources that it needs.
         """
         tagged = stack_padded(
             rows.withColumn("_source", F.lit(number)) for number, rows in enumerate(self.sources)
         )
-        kept = materialize(matching(tagged, self.pairs, ["old_ifa"]))
+        # A task that may keep more files open than there are sources need not sort by source.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(len(self.sources) + 1)}
+        spark = tagged.sparkSession
+        with settings(spark, unless_set(spark, open_files)):
+            kept = materialize(matching(tagged, self.pairs, ["old_ifa"]), partition_by=["_source"])
         telco, *others = (
             kept.where(F.col("_source") == number).select(*source.columns)
             for number, source in enumerate(self.sources)

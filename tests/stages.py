@@ -1,24 +1,33 @@
-"""What Spark's stages wrote while a test ran."""
+"""What Spark's stages read and wrote while a test ran."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def rows_written(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+def rows_written(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds the rows that each of its stages shuffled or stored."""
-    context, group, written = spark.sparkContext, uuid4().hex, []
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, count: Callable[[JavaObject], int]) -> Iterator[list[int]]:
+    context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield written
+        yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
         for number in filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds):
-            stage = store.lastStageAttempt(number)
-            written.append(stage.shuffleWriteRecords() + stage.outputRecords())
+            counts.append(count(store.lastStageAttempt(number)))

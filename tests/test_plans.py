@@ -8,7 +8,9 @@ from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER
 from idpair.plans.wide_table import tally_wide_rows, wide_rows
 from idpair.sources.layouts import TableLayout
-from tests.tables import device, home, pair, profile
+from tests.comparison import bag
+from tests.stages import rows_read
+from tests.tables import device, entry, home, pair, profile
 
 HEAVY_IDS = {
     "a thousand pairs": {"pairs": [pair("a", f"{n}", old=device(f"{n}")) for n in range(1000)]},
@@ -52,6 +54,38 @@ def test_a_wide_table_reads_its_sources_in_one_join(spark, small_dir, no_broadca
     assert sum("telco_profiles.parquet" in eager for eager in run_so_far()) == 2
 
 
+@pytest.fixture
+def odd_inputs(spark, tables):
+    """Null, empty and repeated ids, rows that belong to no pair, and no affluence at all."""
+    data_dir = tables(
+        pairs=[pair("a", "x"), pair("a", "x"), pair("", None), pair(None, "x")],
+        telco=[profile("a"), profile("a"), profile("", gender=""), profile(None), profile("b")],
+        lists=[entry("a"), entry("a"), entry(None), entry("b")],
+        homes_my=[home("a"), home(None)],
+    )
+    return read_inputs(TableLayout(spark, data_dir), MY_MONTH)
+
+
+def test_narrowing_keeps_the_repeats_and_nulls_of_paired_ids(odd_inputs, as_if_huge):
+    telco, affluence, lists, homes = odd_inputs.narrowed().sources
+    assert bag(telco, "old_ifa", "gender") == {("a", None): 2, ("", ""): 1}
+    assert bag(affluence) == {}
+    assert bag(lists) == {("a",): 2}
+    assert bag(homes, "old_ifa", "home_geohash6") == {("a", None): 1}
+
+
+def test_a_narrowed_source_is_read_without_the_others(spark, odd_inputs):
+    sources = odd_inputs.narrowed().sources
+    with rows_read(spark) as read:
+        kept = sum(len(source.collect()) for source in sources)
+    assert sum(read) == kept == 6
+
+
+def test_narrowed_sources_are_stored_without_a_sort(odd_inputs, run_so_far):
+    odd_inputs.narrowed()
+    assert not [plan for plan in run_so_far() if "Sort" in plan]
+
+
 def test_the_forecast_reads_only_ids_and_lists(spark, small_dir, no_broadcasts, run_so_far):
     plan = plan_of(output_size_forecast(spark, small_dir))
     assert plan.count("FileScan") <= 17 and plan.count("Exchange hashpartitioning") <= 12
