@@ -33,19 +33,24 @@ def tally_remainder(rows: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def attach(
-    bag: DataFrame, sources: Sequence[DataFrame], key: str, all_light: bool = False
+    bag: DataFrame,
+    sources: Sequence[DataFrame],
+    key: str,
+    all_light: bool = False,
+    null_rows: float = 0,
 ) -> DataFrame:
     """Left-join tallied ``sources`` to a tallied ``bag`` on ``key``, as if all repeats were there.
 
     A row meets every source row with its key. Where a source has none, or the key is null, the
     row stays once with nulls. The counts become doubles, since their product can exceed 64 bits;
-    they are exact up to 2**53. ``all_light`` is as in ``fan_out_join``.
+    they are exact up to 2**53. ``all_light`` and ``null_rows`` are as in ``fan_out_join``.
     """
     counts = [f"_copies_{position}" for position in range(len(sources))]
     others = [source.withColumnRenamed(COPIES, count) for source, count in zip(sources, counts)]
     factors = (F.coalesce(count, F.lit(1)) for count in counts)
     copies = math.prod(factors, start=F.col(COPIES).cast("double"))
-    return fan_out_join(bag, others, key, all_light).withColumn(COPIES, copies).drop(*counts)
+    joined = fan_out_join(bag, others, key, all_light, null_rows)
+    return joined.withColumn(COPIES, copies).drop(*counts)
 
 
 def expand(bag: DataFrame, total_rows: float = 0) -> DataFrame:

@@ -19,16 +19,24 @@ from idpair.sources.tables import stack
 
 _CELL = "_cell"
 
+# ``xxhash64`` skips a null, and so returns its seed.
+_NULL_HASH = 42
+
 
 def fan_out_join(
-    rows: DataFrame, others: Sequence[DataFrame], key: str, all_light: bool = False
+    rows: DataFrame,
+    others: Sequence[DataFrame],
+    key: str,
+    all_light: bool = False,
+    null_rows: float = 0,
 ) -> DataFrame:
     """Left-join ``rows`` to all ``others`` on ``key``.
 
     Their keys are counted first, in one job, unless the caller knows that they are ``all_light``.
+    That leaves out the ``null_rows`` which have no key; if they are many, all tasks share them.
     """
     sides = [rows, *(other.dropna(subset=key) for other in others)]
-    grids = None if all_light else _grids(sides, key)
+    grids = _null_grid(sides, null_rows) if all_light else _grids(sides, key)
     if grids is None:
         return _left_joins(sides, [key])
 
@@ -71,6 +79,15 @@ def _grids(sides: Sequence[DataFrame], key: str) -> DataFrame | None:
     return F.broadcast(sides[0].sparkSession.createDataFrame(grids))
 
 
+def _null_grid(sides: Sequence[DataFrame], null_rows: float) -> DataFrame | None:
+    """``_grids`` if only null can be heavy. It matches nothing, so only the first side is split."""
+    if null_rows < joins.HEAVY_ROWS:
+        return None
+    spark = sides[0].sparkSession
+    axes = [math.ceil(parallelism(spark) / joins.HEAVY_TASK_SHARE)] + [1] * (len(sides) - 1)
+    return F.broadcast(spark.createDataFrame(pa.table({"_key": [_NULL_HASH], "_axes": [axes]})))
+
+
 def _axes(counts: Sequence[int], cells: float) -> list[int]:
     """Halve the side with the most rows per place until there are enough cells.
 

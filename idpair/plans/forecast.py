@@ -1,6 +1,7 @@
 """The size of a wide table, worked out from counts before it is built."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,23 @@ from idpair.plans.spec import DASHBOARD_TABLES
 from idpair.sources.layouts import TableLayout
 from idpair.sources.tables import stack, stack_padded
 
+# What ``count_matches`` adds to a forecast for the sake of the build.
+BUILD_COLUMNS = ("pool_copies", "most_new_devices", "unlinked_rows")
+
+
+class Sizes(NamedTuple):
+    """A wide table's rows, and bounds on the distinct rows that one key gives in its two joins.
+
+    ``per_*`` hold for every id on that side, ``without_*`` for the rows that have none. Without a
+    forecast nothing is bounded.
+    """
+
+    output_rows: float = math.inf
+    per_old_id: float = math.inf
+    per_new_id: float = math.inf
+    without_old_id: float = math.inf
+    without_new_id: float = math.inf
+
 
 def forecast_rows(inputs: WideInputs) -> DataFrame:
     """How many rows each ``old_ifa``, null included, has after each step of the build.
@@ -21,11 +39,14 @@ def forecast_rows(inputs: WideInputs) -> DataFrame:
     ``output_rows`` their carriers. The last three are doubles because they can exceed 64 bits.
     Only ids and list lengths are read, and the sources are counted per id before they are joined.
     """
-    return count_matches(inputs).drop("pool_copies")
+    return count_matches(inputs).drop(*BUILD_COLUMNS)
 
 
 def count_matches(inputs: WideInputs) -> DataFrame:
-    """``forecast_rows``, and as ``pool_copies`` how often each listed carrier is pooled."""
+    """``forecast_rows``, and as ``pool_copies`` how often each listed carrier is pooled.
+
+    No pair of the id meets over ``most_new_devices``, and ``unlinked_rows`` of them lack a new id.
+    """
     counts = _flat_rows(inputs).join(_source_counts(inputs), "old_ifa", "left")
     per_profile = F.col("flat_rows") * _at_least_one(F.col("combinations"))
     enriched = per_profile * _at_least_one(F.col("profiles"))
@@ -40,7 +61,22 @@ def count_matches(inputs: WideInputs) -> DataFrame:
         enriched.alias("enriched_rows"),
         output.alias("output_rows"),
         F.when(F.col("elements") > 0, per_profile).alias("pool_copies"),
+        "most_new_devices",
+        "unlinked_rows",
+    )
+
+
+def sum_up(matches: DataFrame) -> Sizes:
+    """The sizes in one pass over ``count_matches``; the bounds hold even if all matches differ."""
+    most_distinct = F.col("output_rows") / F.coalesce("pool_copies", F.lit(1))
+    sizes = matches.agg(
+        F.sum("output_rows").alias("output_rows"),
+        F.max(F.when(F.isnotnull("old_ifa"), most_distinct)).alias("per_old_id"),
+        (F.max("most_new_devices") ** 2).alias("per_new_id"),
+        F.max(F.when(F.isnull("old_ifa"), most_distinct)).alias("without_old_id"),
+        F.sum("unlinked_rows").alias("without_new_id"),
     )
+    return Sizes(**sizes.fillna(0).first().asDict())
 
 
 def _source_counts(inputs: WideInputs) -> DataFrame:
@@ -66,13 +102,20 @@ def _flat_rows(inputs: WideInputs) -> DataFrame:
     links = inputs.pairs.select("old_ifa", "new_ifa")
     pair_rows = F.count("*")
     if inputs.spec.own_devices:
+        new_devices = F.lit(1.0)
         flat_rows = pair_rows.cast("double")
     else:
         shared_new_ids = tally(links.select("new_ifa")).where(F.col(COPIES) > 1)
         links = lookup_join(links, [shared_new_ids], ["new_ifa"])
         old_devices = F.when(F.col("old_ifa").isNotNull(), pair_rows).otherwise(1)
-        flat_rows = old_devices * F.sum(_at_least_one(F.col(COPIES)))
-    return links.groupBy("old_ifa").agg(pair_rows.alias("pair_rows"), flat_rows.alias("flat_rows"))
+        new_devices = _at_least_one(F.col(COPIES))
+        flat_rows = old_devices * F.sum(new_devices)
+    return links.groupBy("old_ifa").agg(
+        pair_rows.alias("pair_rows"),
+        flat_rows.alias("flat_rows"),
+        F.max(new_devices).alias("most_new_devices"),
+        F.count_if(F.isnull("new_ifa")).alias("unlinked_rows"),
+    )
 
 
 def _at_least_one(count: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idpair.operators.bags import expand
-from idpair.plans.forecast import count_matches
+from idpair.plans.forecast import BUILD_COLUMNS, count_matches, sum_up
 from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import MY_QUARTER, WideTableSpec
 from idpair.plans.wide_table import tally_wide_rows, writable_rows
@@ -28,8 +28,8 @@ def write_guarded_table(layout: Layout, spec: WideTableSpec, limit: int, folder:
     inputs = inputs.narrowed()
     matches = materialize(count_matches(inputs))
     flooding = F.col("old_ifa").isNotNull() & (F.col("output_rows") > limit)
-    total = writable_rows(matches.where(~flooding), spec)
-    set_aside = write_table(matches.where(flooding).drop("pool_copies"), side_folder)
+    total = writable_rows(sum_up(matches.where(~flooding)), spec)
+    set_aside = write_table(matches.where(flooding).drop(*BUILD_COLUMNS), side_folder)
     kept = tally_wide_rows(inputs, matches, without=set_aside.select("old_ifa"))
     return write_table(expand(kept, total), kept_folder)
 

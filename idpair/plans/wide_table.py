@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from idpair.operators import joins
 from idpair.operators.bags import COPIES, attach, expand, tally
 from idpair.operators.flatten import NESTED_COLUMNS, devices_by_id, flat_columns
-from idpair.plans.forecast import count_matches
+from idpair.plans.forecast import Sizes, count_matches, sum_up
 from idpair.plans.inputs import CARRIERS, WideInputs, read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER, TH_QUARTER, WideTableSpec
 from idpair.sources.layouts import Layout, TableLayout
@@ -37,12 +37,13 @@ def tally_joined_pairs(
     spec: WideTableSpec,
     sources: Sequence[DataFrame] = (),
     without: DataFrame | None = None,
-    light_old_ids: bool = False,
+    sizes: Sizes = Sizes(),
 ) -> DataFrame:
     """The pairs with their device records and with the tallied ``sources`` of their old id.
 
     The ``old_ifa`` listed in ``without`` get no rows but still lend their new devices to others.
-    The new side is joined first, so that all other joins share one shuffle by the old id.
+    The new side is joined first, so that all other joins share one shuffle by the old id. A join
+    counts its ids, which takes its tallies a second time, only if ``sizes`` allows a heavy one.
     """
     month = spec.month_columns
     kept = pairs.select([*NESTED_COLUMNS, *month] if spec.own_devices else ["old_ifa", "new_ifa"])
@@ -51,18 +52,22 @@ def tally_joined_pairs(
 
     bag = tally(kept)
     if not spec.own_devices:
-        bag = attach(bag, [devices_by_id(pairs, "new")], "new_ifa")
+        devices = devices_by_id(pairs, "new")
+        bag = attach(bag, [devices], "new_ifa", _all_light(sizes.per_new_id), sizes.without_new_id)
         sources = [devices_by_id(pairs, "old", carry=month), *sources]
-    return attach(bag, sources, "old_ifa", all_light=light_old_ids)
+    return attach(bag, sources, "old_ifa", _all_light(sizes.per_old_id), sizes.without_old_id)
 
 
 def tally_wide_rows(
-    inputs: WideInputs, matches: DataFrame | None = None, without: DataFrame | None = None
+    inputs: WideInputs,
+    matches: DataFrame | None = None,
+    without: DataFrame | None = None,
+    sizes: Sizes | None = None,
 ) -> DataFrame:
     """The wide table as rows with ``copies``, leaving out the ``old_ifa`` listed in ``without``.
 
     The inputs are read several times, so they should be ``narrowed``. ``matches`` is their stored
-    ``count_matches``, if that is at hand.
+    ``count_matches`` and ``sizes`` its ``sum_up``, if those are at hand.
     """
     if inputs.spec.own_carriers:
         telco, pool = inputs.telco.withColumn(CARRIERS, F.explode_outer(CARRIERS)), []
@@ -75,28 +80,29 @@ def tally_wide_rows(
             matches.select("old_ifa", F.col("pool_copies").alias(COPIES)),
         ]
     sources = [*map(tally, [telco, *inputs.others]), *pool]
-    light = matches is not None and _all_light(matches)
-    rows = tally_joined_pairs(inputs.pairs, inputs.spec, sources, without, light_old_ids=light)
+    if sizes is None:
+        sizes = Sizes() if matches is None else sum_up(matches)
+    rows = tally_joined_pairs(inputs.pairs, inputs.spec, sources, without, sizes)
     return in_dashboard_order(rows, inputs.spec)
 
 
-def _all_light(matches: DataFrame) -> bool:
-    """Whether the forecast proves that no old id is heavy, even if all of its matches differ."""
-    most_distinct = F.col("output_rows") / F.coalesce("pool_copies", F.lit(1))
-    return (matches.agg(F.max(most_distinct)).first()[0] or 0) < joins.HEAVY_ROWS
+def _all_light(most_rows: float) -> bool:
+    """Whether the forecast's bound on the rows of one id proves that no id is heavy."""
+    return most_rows < joins.HEAVY_ROWS
 
 
 def wide_rows(inputs: WideInputs) -> DataFrame:
     """All rows of the wide table. One that is too large to write fails before it is joined."""
     inputs = inputs.narrowed()
     matches = materialize(count_matches(inputs))
-    total = writable_rows(matches, inputs.spec)
-    return expand(tally_wide_rows(inputs, matches), total)
+    sizes = sum_up(matches)
+    total = writable_rows(sizes, inputs.spec)
+    return expand(tally_wide_rows(inputs, matches, sizes=sizes), total)
 
 
-def writable_rows(forecast: DataFrame, spec: WideTableSpec) -> float:
+def writable_rows(forecast: Sizes, spec: WideTableSpec) -> float:
     """The number of rows in a forecast; raises ``TableTooLarge`` if it is over ``MAX_ROWS``."""
-    total = forecast.agg(F.sum("output_rows")).first()[0] or 0
+    total = forecast.output_rows
     if total > MAX_ROWS:
         raise TableTooLarge(
             f"{spec.name} would have {total:.3g} rows: set the heaviest ids aside with"

@@ -107,6 +107,12 @@ def test_a_fan_out_join_equals_plain_left_joins(left, right, as_if_huge):
     assert bag(fan_out_join(left, [right, third], "key")) == bag(expected)
 
 
+def test_null_keys_are_dealt_out_although_all_others_are_light(spark, fixed_tasks):
+    rows, lookup = spark.range(ROWS), spark.range(ROWS).toDF("key")
+    rows = rows.withColumn("key", F.when(rows.id % 3 > 0, rows.id))
+    assert_balanced(fan_out_join(rows, [lookup], "key", all_light=True, null_rows=ROWS / 3), ROWS)
+
+
 def test_any_number_of_keys_can_be_heavy(spark, as_if_huge):
     rows = spark.range(6000).select((F.col("id") % 1500).alias("key"))
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from idpair.plans.forecast import output_size_forecast
 from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER
-from idpair.plans.wide_table import tally_wide_rows, wide_rows
+from idpair.plans.wide_table import tally_wide_rows, wide_rows, wide_table_my_month
 from idpair.sources.layouts import TableLayout
-from tests.comparison import bag
+from tests.comparison import assert_as_defined, bag
 from tests.stages import rows_read
 from tests.tables import device, entry, home, pair, profile
 
@@ -86,6 +86,19 @@ def test_narrowed_sources_are_stored_without_a_sort(odd_inputs, run_so_far):
     assert not [plan for plan in run_so_far() if "Sort" in plan]
 
 
+@pytest.mark.parametrize("nulls", [2, 12_000])
+def test_light_ids_are_tallied_once_however_many_are_null(spark, tables, run_so_far, nulls):
+    pairs = [pair("a", "x"), pair("a", "x"), pair("", "x"), pair(None, "x"), pair(None, None)]
+    pairs += [pair(*ids) for n in range(nulls) for ids in [(None, f"{n}"), (f"{n}", None)]]
+    data_dir = tables(pairs=pairs, telco=[profile(ifa, ["Redtel", None]) for ifa in ("a", None)])
+    rows = wide_rows(read_inputs(TableLayout(spark, data_dir), MY_MONTH))
+    aggregates = [plan for plan in run_so_far() if "Aggregate" in plan]
+    assert not [plan for plan in aggregates if "device_new" in plan]
+    # The forecast is written once and read once.
+    assert sum("output_rows" in plan for plan in aggregates) == 2
+    assert_as_defined(rows, wide_table_my_month, data_dir)
+
+
 def test_the_forecast_reads_only_ids_and_lists(spark, small_dir, no_broadcasts, run_so_far):
     plan = plan_of(output_size_forecast(spark, small_dir))
     assert plan.count("FileScan") <= 17 and plan.count("Exchange hashpartitioning") <= 12
