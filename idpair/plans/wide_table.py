run_markets_with_restart: read the delivered pairs once per table

Symptom: Every step of a wide table went back to the delivered pairs, which also hold other markets and months.
Evidence: On 0.10 GB the three builds scanned that table 21 times and read 4,367,342 rows from it, to use 142,918 pairs.
Fix: A build stores the needed columns of its own pairs once, and all later steps read that copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1355 -> 1520 s, shuffle 2.88 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.80 GB, longest task 37 -> 47 s, peak JVM execution memory of a task 342 -> 404 MB; at 6 GB of input CPU 7606 -> 7343 s, shuffle 30.54 -> 26.15 GB, spill 0.00 -> 0.00 GB, read 35.94 -> 23.93 GB, longest task 250 -> 264 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1532 -> 1412 s, shuffle 2.76 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.62 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 334 -> 404 MB.

@@ -93,7 +93,9 @@ def _all_light(most_rows: float) -> bool:
 
 def wide_rows(inputs: WideInputs) -> DataFrame:
     """All rows of the wide table. One that is too large to write fails before it is joined."""
-    inputs = inputs.narrowed()
+    # Every step reads the pairs, which lie among other markets and months or in many folders.
+    pairs = materialize(inputs.pairs.select(*NESTED_COLUMNS, *inputs.spec.month_columns))
+    inputs = replace(inputs, pairs=pairs).narrowed()
     matches = materialize(count_matches(inputs))
     sizes = sum_up(matches)
     total = writable_rows(sizes, inputs.spec)

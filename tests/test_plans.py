@@ -7,6 +7,7 @@ from idpair.plans.forecast import output_size_forecast
 from idpair.plans.inputs import read_inputs
 from idpair.plans.spec import MY_MONTH, MY_QUARTER
 from idpair.plans.wide_table import tally_wide_rows, wide_rows, wide_table_my_month
+from idpair.session import settings
 from idpair.sources.layouts import TableLayout
 from tests.comparison import assert_as_defined, bag
 from tests.stages import rows_read
@@ -86,6 +87,17 @@ def test_narrowed_sources_are_stored_without_a_sort(odd_inputs, run_so_far):
     assert not [plan for plan in run_so_far() if "Sort" in plan]
 
 
+def test_delivered_pairs_are_read_once_and_keep_their_oddities(spark, tables, run_so_far):
+    no_device = pair("b", "y") | {"device_old": None}
+    odd = pair("", None, old=device(None, price=float("nan")))
+    pairs = [pair("a", "x"), pair("a", "x"), pair(None, "x"), no_device, odd]
+    data_dir = tables(pairs=[*pairs, pair("a", "x", market="TH"), pair("a", "x", month=202102)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        rows = wide_table_my_month(spark, data_dir)
+    assert sum("device_pairs.parquet" in plan for plan in run_so_far()) == 1
+    assert_as_defined(rows, wide_table_my_month, data_dir)
+
+
 @pytest.mark.parametrize("nulls", [2, 12_000])
 def test_light_ids_are_tallied_once_however_many_are_null(spark, tables, run_so_far, nulls):
     pairs = [pair("a", "x"), pair("a", "x"), pair("", "x"), pair(None, "x"), pair(None, None)]
