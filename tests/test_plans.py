@@ -75,7 +75,7 @@ def test_narrowing_keeps_the_repeats_and_nulls_of_paired_ids(odd_inputs, as_if_h
     assert bag(homes, "old_ifa", "home_geohash6") == {("a", None): 1}
 
 
-def test_a_narrowed_source_is_read_without_the_others(spark, odd_inputs):
+def test_a_narrowed_source_is_read_without_the_others(spark, odd_inputs, no_broadcasts):
     sources = odd_inputs.narrowed().sources
     with rows_read(spark) as read:
         kept = sum(len(source.collect()) for source in sources)
